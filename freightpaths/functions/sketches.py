@@ -1,0 +1,16 @@
+"""Fixed-size summaries for distinct counts."""
+
+from __future__ import annotations
+
+# 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 kB.
+_LOG_REGISTERS = 14
+
+
+def distinct_sketch(*columns: str) -> str:
+    """An aggregate that summarises the distinct combinations of the columns, null being a value.
+
+    ``hll_sketch_estimate`` reads such a sketch and ``hll_union_agg`` combines several.
+    """
+    # The hash passes over nulls, so each column also contributes whether it is null.
+    hashed = ", ".join(f"{column}, {column} IS NULL" for column in columns)
+    return f"hll_sketch_agg(xxhash64({hashed}), {_LOG_REGISTERS})"
