@@ -10,31 +10,24 @@ from freightpaths.functions.expressions import exprs, literal, one_of
 from freightpaths.functions.routes import MARKET
 from freightpaths.functions.sketches import distinct_sketch
 from freightpaths.runtime.joins import stack
+from freightpaths.sources.files import few_rows
 
 _PATH_TYPE = ["mode", "source_priority", "stops"]
 
 
 def stage_ledger(stages: Mapping[str, DataFrame], approximate: bool = False) -> DataFrame:
-    """Rows, distinct markets and distinct routes of each stage, all in one aggregation.
+    """Rows, distinct markets and distinct routes of each stage, all counted in one job.
 
     Null counts as a value, and ``routes`` is null for a stage without that column. Approximate
     counts take fixed memory and shuffle only one sketch per stage and task.
     """
-
-    def distinct(*columns: str) -> str:
-        if approximate:
-            return f"hll_sketch_estimate({distinct_sketch(*columns)})"
-        return f"count(DISTINCT struct({', '.join(columns)}))"
-
     with_routes = [name for name, stage in stages.items() if "route" in stage.columns]
     rows = stack(
         stage.selectExpr(f"{literal(name)} AS stage", *MARKET, "route" if name in with_routes else "'' AS route")
         for name, stage in stages.items()
     )
-    counts = rows.groupBy("stage").agg(
-        *exprs("count(*) AS row_count", f"{distinct(*MARKET)} AS markets", f"{distinct('route')} AS routes")
-    )
-    names = rows.sparkSession.sql(f"VALUES {', '.join(f'({literal(name)})' for name in stages)} AS stages(stage)")
+    counts = _estimated_counts(rows) if approximate else _exact_counts(rows)
+    names = few_rows(rows.sparkSession, [[name] for name in stages], "stage string")
     return names.join(counts, "stage", "left").selectExpr(
         "stage",
         "coalesce(row_count, 0) AS row_count",
@@ -70,3 +63,28 @@ def circuity_quantiles(paths: DataFrame, accuracy: int = 2000) -> DataFrame:
         .agg(*exprs("count(*) AS paths", f"percentile_approx(circuity, array(0.5, 0.9, 0.99), {accuracy}) AS q"))
         .selectExpr(*_PATH_TYPE, "paths", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )
+
+
+def _exact_counts(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupingSets([["stage", *MARKET], ["stage", "route"]], "stage", *MARKET, "route")
+        .agg(*exprs("count(*) AS copies", "grouping(route) = 0 AS is_route"))
+        .groupBy("stage")
+        .agg(
+            *exprs(
+                "sum(IF(is_route, copies, 0)) AS row_count",
+                "count_if(NOT is_route) AS markets",
+                "count_if(is_route) AS routes",
+            )
+        )
+    )
+
+
+def _estimated_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("stage").agg(
+        *exprs(
+            "count(*) AS row_count",
+            f"hll_sketch_estimate({distinct_sketch(*MARKET)}) AS markets",
+            f"hll_sketch_estimate({distinct_sketch('route')}) AS routes",
+        )
+    )

@@ -4,14 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, timedelta
-from typing import NamedTuple
-
-
-class RelaxedTier(NamedTuple):
-    """One way for a relaxed two-stop path to qualify: a straighter whole buys looser sub-legs."""
-
-    circuity_below: float
-    sub_leg_at_most: float
 
 
 @dataclass(frozen=True)
@@ -39,7 +31,8 @@ class RoutingConfig:
     #: Limits for the one extra path given to a market without wide-body service.
     relaxed_max_circuity: float = 3.0
     relaxed_max_miles: float = 7000.0
-    relaxed_tiers: tuple[RelaxedTier, ...] = (RelaxedTier(3.0, 1.5), RelaxedTier(1.7, 2.0))
+    #: With two stops it must fit one tier: circuity below the first value, both halves within the second.
+    relaxed_tiers: tuple[tuple[float, float], ...] = ((3.0, 1.5), (1.7, 2.0))
 
     #: Trucks extend a market's best flight paths, and any other above this many wide-bodies per day.
     truck_base_size: int = 10

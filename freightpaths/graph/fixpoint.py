@@ -21,7 +21,7 @@ def least_values(seeds: DataFrame, keys: list[str], value: str, extend: Callable
     count_improved = {"improved": "count_if(improved)"}
     best = materialize(seeds.selectExpr(*keys, value, "true AS improved"), **count_improved)
     while best.metrics["improved"]:
-        offers = extend(best.narrowed(lambda frame: frame.where("improved").drop("improved")))
+        offers = extend(best.where("improved", rows=best.metrics["improved"]).select(*keys, value))
         merged = (
             stack([best.frame.selectExpr(*keys, value, f"{value} AS known"), offers])
             .groupBy(*keys)

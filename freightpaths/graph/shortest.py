@@ -17,34 +17,32 @@ def fewest_legs(flight_edges: Stage) -> DataFrame:
 
     A breadth-first search from all stations at once. Chains are counted, never listed.
     """
-    onward = flight_edges.frame.where("origin_open").selectExpr("origin AS dest", "dest AS onward")
-    known = flight_edges.frame.selectExpr(*MARKET, "1 AS legs", "1L AS shortest_chains")
+    onward = flight_edges.where("origin_open").select("origin AS dest", "dest AS onward")
+    known = flight_edges.select(*MARKET, "1 AS legs", "1L AS shortest_chains")
     legs, newly_linked = 1, flight_edges.rows
     while newly_linked:
         longer = (
-            fan_out_join(known.where(f"legs = {legs}"), onward, ["dest"], flight_edges.is_small)
+            fan_out_join(known.where(f"legs = {legs}", rows=newly_linked), onward, ["dest"])
             .where("origin <> onward")
             .selectExpr("origin", "onward AS dest", "legs + 1 AS legs", "shortest_chains AS longer_chains")
         )
-        merged = (
-            stack([known, longer])
+        merged = materialize(
+            stack([known.frame, longer])
             .groupBy(*MARKET)
             .agg(*exprs("min(legs) AS legs", "coalesce(max(shortest_chains), sum(longer_chains)) AS shortest_chains"))
         )
-        legs += 1
-        step = materialize(merged, newly_linked=f"count_if(legs = {legs})")
-        known, newly_linked = step.frame, step.metrics["newly_linked"]
-    return known
+        known, legs, newly_linked = merged, legs + 1, merged.rows - known.rows
+    return known.frame
 
 
 def shortest_miles(edges: Stage, geography: Geography) -> DataFrame:
     """For each linked pair, the least ``distance`` by any mix of flights and trucks, and its ``circuity``."""
     links = materialize(edges.frame.selectExpr(*MARKET, f"{micromiles('distance')} AS length").distinct())
-    onward = links.frame.selectExpr("origin AS dest", "dest AS onward", "length AS onward_length")
+    onward = links.select("origin AS dest", "dest AS onward", "length AS onward_length")
 
     def travel_on(chains: Stage) -> DataFrame:
         return (
-            fan_out_join(chains.frame, onward, ["dest"], links.is_small)
+            fan_out_join(chains, onward, ["dest"])
             .where("origin <> onward")
             .selectExpr("origin", "onward AS dest", "length + onward_length AS length")
         )

@@ -79,7 +79,10 @@ class DetourLimits:
 
     def measure(self, rows: DataFrame) -> DataFrame:
         """Add ``gcd``, the direct distance of each row's market, its ``band`` and its ``max_circuity``."""
-        measured = self.geography.with_distance(rows)
+        return self.with_limit(self.geography.with_distance(rows))
+
+    def with_limit(self, measured: DataFrame) -> DataFrame:
+        """Add the ``band`` and ``max_circuity`` for each row's ``gcd``."""
         if len(self._first_bands) > MAX_INLINED_BANDS:
             return self._join_bands(materialize(measured).frame)
         return measured.selectExpr(
@@ -113,7 +116,7 @@ class DetourLimits:
         distances = measured.where("gcd IS NOT NULL").selectExpr("gcd", f"{bucket('gcd')} AS bucket").distinct()
         bands = self._bands.selectExpr("*", f"explode(sequence({bucket('start_mile')}, {bucket('end_mile')})) AS bucket")
         matches = (
-            fan_out_join(distances, bands, ["bucket"], right_is_small=False)
+            fan_out_join(materialize(distances), materialize(bands), ["bucket"])
             .where("gcd >= start_mile AND gcd < end_mile")
             .groupBy("gcd")
             .agg(*exprs("min(line_no) AS band", "min_by(max_circuity, line_no) AS max_circuity"))

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 
 from freightpaths.functions.routes import MARKET, route_of
 from freightpaths.functions.text import strip
-from freightpaths.operators.geography import Geography, miles_between
+from freightpaths.operators.geography import DetourLimits, miles_between
+from freightpaths.operators.paths import MEASURED_COLUMNS
+from freightpaths.operators.search import within_limit
 
 # Where each three-letter code starts in a line. The destination comes before the connections.
 _FIELD_STARTS = {"origin": 1, "dest": 4, "cp_1": 7, "cp_2": 10}
@@ -44,28 +46,30 @@ def parse_manual_routes(lines: DataFrame) -> DataFrame:
     )
 
 
-def manual_proposals(parsed: DataFrame, geography: Geography) -> DataFrame:
-    """The distinct routes whose legs all have a length. They need not be flown, so they carry no service."""
+def manual_paths(parsed: DataFrame, limits: DetourLimits) -> DataFrame:
+    """The distinct routes whose legs all have a length and that keep their market's detour limit.
+
+    No other rule applies. The legs need not be flown, so these paths carry no service.
+    """
     routes = (
         parsed.where("status = 'ok'")
         .selectExpr(*MARKET, "route", "stops", "cp_1", "coalesce(cp_2, cp_1) AS last_cp")
         .distinct()
     )
     stations = ["origin", "cp_1", "last_cp", "dest"]
-    legs = {f"to_{end}": miles_between(start, end) for start, end in pairwise(stations)}
+    lengths = {f"to_{end}": miles_between(start, end) for start, end in pairwise(stations)}
+    located = limits.geography.locate(routes, stations, ["lat", "lon"])
     return (
-        geography.locate(routes, stations, ["lat", "lon"])
-        .withColumns(legs)
+        limits.with_limit(located.withColumns({**lengths, "gcd": miles_between(*MARKET)}))
         .selectExpr(
-            *MARKET,
-            "route",
+            "*",
             "slice(array(cp_1, last_cp), 1, stops) AS via",
-            "stops",
             "to_cp_1 + IF(stops = 2, to_last_cp, 0) + to_dest AS distance",
+            "distance / gcd AS circuity",
             "0D AS tot_freq",
             "0D AS tot_wb",
             "0 AS wb_available",
-            "'manual' AS kind",
         )
-        .where("distance IS NOT NULL")
+        .where(within_limit())
+        .selectExpr(*MEASURED_COLUMNS, "'manual' AS kind")
     )

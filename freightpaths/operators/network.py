@@ -58,17 +58,18 @@ def truck_services(lanes: DataFrame, config: RoutingConfig) -> DataFrame:
 
 
 def network_edges(services: DataFrame, geography: Geography, config: RoutingConfig) -> DataFrame:
-    """The services that have a length and may cross the borders they cross.
+    """The services that have a length and may carry freight between their ends.
 
-    A flight may leave the home country only from a station with customs, and a truck may not leave
-    a closed country. Each edge carries its ends' ``country`` and ``open``, so that the path search
-    can apply the connection rules without looking stations up again.
+    A flight must go from a station that sends freight to one that receives it, and may leave the
+    home country only from a station with customs. A truck may not leave a closed country. Each edge
+    carries its ends' ``country`` and ``open``, so that the path search can apply the connection
+    rules without looking stations up again.
     """
     is_export = f"{is_home('origin_country', config)} AND NOT {is_home('dest_country', config)}"
-    allowed = f"IF(mode = 'F', origin_customs OR NOT ({is_export}), {may_truck('origin_country', 'dest_country', config)})"
+    may_fly = f"origin_outbound AND dest_inbound AND (origin_customs OR NOT ({is_export}))"
     return (
-        geography.locate(services, MARKET, ["lat", "lon", "country", "customs", "open"])
-        .where(allowed)
+        geography.locate(services, MARKET, ["lat", "lon", "country", "inbound", "outbound", "customs", "open"])
+        .where(f"IF(mode = 'F', {may_fly}, {may_truck('origin_country', 'dest_country', config)})")
         .withColumn("distance", miles_between(*MARKET))
         .where("distance IS NOT NULL")
         .selectExpr(*MARKET, "mode", *EDGE_MEASURES, "origin_country", "dest_country", "origin_open", "dest_open")

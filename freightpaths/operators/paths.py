@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 
 from freightpaths.functions.routes import MARKET, market_rank, whole_km, whole_miles
 
-PROPOSAL_COLUMNS = [*MARKET, "route", "via", "stops", "distance", "tot_freq", "tot_wb", "wb_available"]
 PATH_COLUMNS = [*MARKET, "route", "stops", "distance", "circuity", "tot_freq", "tot_wb", "wb_available"]
+#: What every kind of path carries: the published columns, its connections and its market's direct distance.
+MEASURED_COLUMNS = [*PATH_COLUMNS, "via", "gcd"]
 
 MAX_CONNECTIONS = 4
 

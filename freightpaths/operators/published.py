@@ -45,11 +45,11 @@ def overlay_current_routes(export: DataFrame, current: DataFrame, config: Routin
         active = active.join(export.select(end).distinct(), end, "left_semi")
 
     # Two one-sided joins in place of a full outer join, whose hot keys Spark cannot split.
-    computed = export.join(active, ROUTE_KEY, "left")
-    current_only = active.join(export, ROUTE_KEY, "left_anti")
+    in_use = active.join(export, ROUTE_KEY, "left")
+    new = export.join(active.selectExpr(*ROUTE_KEY).distinct(), ROUTE_KEY, "left_anti")
     order = f"coalesce(priority, {_CURRENT_ONLY_PRIORITY}), distance_km, current_priority, current_km, route"
     return (
-        computed.unionByName(current_only, allowMissingColumns=True)
+        in_use.unionByName(new, allowMissingColumns=True)
         .selectExpr(*ROUTE_KEY, f"{market_rank(order)} AS place", "coalesce(distance_km, current_km) AS km")
         .where(f"place <= {config.guide_size}")
         .selectExpr(*ROUTE_KEY, "place AS priority", "km AS distance_km")

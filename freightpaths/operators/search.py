@@ -3,7 +3,7 @@
 Flights joined to flights give the one-stop paths, which are stored with their own circuity. Two
 one-stop paths that overlap in one leg give a two-stop path. Every rule about three consecutive
 stations is therefore a predicate on one side of that second join, and Catalyst pushes it below
-the join: paths that a caller filters out for such a reason are never built.
+the join: paths that a caller rules out for such a reason are never built.
 """
 
 from __future__ import annotations
@@ -17,22 +17,37 @@ from freightpaths.operators.geography import DetourLimits
 from freightpaths.runtime.joins import fan_out_join, stack
 from freightpaths.runtime.stage import Stage, materialize
 
+_SUB_LEG_MEASURES = ("front_circuity", "front_limit", "back_circuity", "back_limit")
 
-def simple_paths(flight_edges: Stage, limits: DetourLimits, config: RoutingConfig) -> DataFrame:
-    """All paths of one to three flights that visit no station twice, with no rule applied yet.
+
+class PathSearch:
+    """The paths of one to three flights that visit no station twice.
 
     A path has its market, ``route``, connections ``via``, ``stops`` and these measures:
 
     * ``distance``, ``tot_freq`` and ``tot_wb``, added in travel order because rankings compare them
       as doubles;
-    * ``all_widebody``, and the same as the 0/1 ``wb_available``;
+    * ``all_widebody``, whether every leg has wide-body service;
     * ``gateway_ok`` and ``country_ok``, the verdicts of the connection rules;
     * for two stops, the circuity and limit of the first two legs (``front_circuity``,
       ``front_limit``) and of the last two (``back_circuity``, ``back_limit``).
     """
-    connections = materialize(limits.with_circuity(_connections(flight_edges)).drop("gcd"))
-    paths = stack([_nonstop(flight_edges.frame), _one_stop(connections.frame, config), _two_stop(connections, config)])
-    return paths.selectExpr("*", "IF(all_widebody, 1, 0) AS wb_available")
+
+    def __init__(self, flight_edges: Stage, limits: DetourLimits, config: RoutingConfig) -> None:
+        self.flight_edges, self.limits, self.config = flight_edges, limits, config
+        self._connections = materialize(limits.with_circuity(_connections(flight_edges)))
+
+    def paths(self, condition: str = "true") -> DataFrame:
+        """The paths that meet a condition on the measures above.
+
+        They also get their market's ``gcd`` and ``max_circuity``, their ``circuity``, and
+        ``all_widebody`` as the 0/1 ``wb_available``.
+        """
+        shorter = stack(
+            [_nonstop(self.flight_edges.frame, self.limits), _one_stop(self._connections.frame, self.config)]
+        ).selectExpr("*", *(f"double(NULL) AS {name}" for name in _SUB_LEG_MEASURES))
+        two_stop = self.limits.with_circuity(_two_stop(self._connections, self.config).where(condition))
+        return stack([shorter.where(condition), two_stop]).selectExpr("*", "int(all_widebody) AS wb_available")
 
 
 def within_limit(scale: str = "1") -> str:
@@ -49,7 +64,7 @@ def sub_legs_within_limit(scale: str = "1") -> str:
 
 def _connections(flight_edges: Stage) -> DataFrame:
     """Each pair of flights that meet at a ``hub``, with the second one's own measures kept."""
-    arriving = flight_edges.frame.selectExpr(
+    arriving = flight_edges.select(
         "origin",
         "origin_country",
         "dest AS hub",
@@ -60,7 +75,7 @@ def _connections(flight_edges: Stage) -> DataFrame:
         "wb AS first_wb",
         "wb_available = 1 AS first_widebody",
     )
-    leaving = flight_edges.frame.selectExpr(
+    leaving = flight_edges.select(
         "origin AS hub",
         "dest",
         "dest_country",
@@ -70,7 +85,7 @@ def _connections(flight_edges: Stage) -> DataFrame:
         "wb_available = 1 AS last_widebody",
     )
     return (
-        fan_out_join(arriving, leaving, ["hub"], flight_edges.is_small)
+        fan_out_join(arriving, leaving, ["hub"])
         .where("origin <> dest")
         .selectExpr(
             "* EXCEPT (first_distance, first_freq, first_wb, first_widebody, last_widebody)",
@@ -82,8 +97,8 @@ def _connections(flight_edges: Stage) -> DataFrame:
     )
 
 
-def _nonstop(flight_edges: DataFrame) -> DataFrame:
-    return flight_edges.selectExpr(
+def _nonstop(flight_edges: DataFrame, limits: DetourLimits) -> DataFrame:
+    return limits.with_limit(flight_edges.selectExpr("*", "distance AS gcd")).selectExpr(
         *MARKET,
         f"{route_of('origin', 'dest')} AS route",
         "CAST(array() AS array<string>) AS via",
@@ -94,6 +109,9 @@ def _nonstop(flight_edges: DataFrame) -> DataFrame:
         "wb_available = 1 AS all_widebody",
         "true AS gateway_ok",
         "true AS country_ok",
+        "gcd",
+        "max_circuity",
+        "1D AS circuity",
     )
 
 
@@ -109,11 +127,14 @@ def _one_stop(connections: DataFrame, config: RoutingConfig) -> DataFrame:
         "all_widebody",
         "hub_open AS gateway_ok",
         f"{one_stop_countries_ok('origin_country', 'hub_country', 'dest_country', config)} AS country_ok",
+        "gcd",
+        "max_circuity",
+        "circuity",
     )
 
 
 def _two_stop(connections: Stage, config: RoutingConfig) -> DataFrame:
-    front = connections.frame.selectExpr(
+    front = connections.select(
         "origin",
         "hub AS cp_1",
         "dest AS cp_2",
@@ -128,7 +149,7 @@ def _two_stop(connections: Stage, config: RoutingConfig) -> DataFrame:
         "circuity AS front_circuity",
         "max_circuity AS front_limit",
     )
-    back = connections.frame.selectExpr(
+    back = connections.select(
         "origin AS cp_1",
         "hub AS cp_2",
         "dest",
@@ -143,7 +164,7 @@ def _two_stop(connections: Stage, config: RoutingConfig) -> DataFrame:
     )
     countries_ok = two_stop_countries_ok("origin_country", "cp_1_country", "cp_2_country", "dest_country", config)
     return (
-        fan_out_join(front, back, ["cp_1", "cp_2"], connections.is_small)
+        fan_out_join(front, back, ["cp_1", "cp_2"])
         .where("origin <> dest")
         .selectExpr(
             *MARKET,
@@ -156,9 +177,6 @@ def _two_stop(connections: Stage, config: RoutingConfig) -> DataFrame:
             "front_widebody AND back_widebody AS all_widebody",
             "cp_1_open AND cp_2_open AS gateway_ok",
             f"{countries_ok} AS country_ok",
-            "front_circuity",
-            "front_limit",
-            "back_circuity",
-            "back_limit",
+            *_SUB_LEG_MEASURES,
         )
     )

@@ -7,66 +7,58 @@ from pyspark.sql import DataFrame
 from freightpaths.config import RoutingConfig
 from freightpaths.functions.expressions import literal
 from freightpaths.functions.routes import MARKET, market_rank
-from freightpaths.operators.geography import DetourLimits
-from freightpaths.operators.paths import PROPOSAL_COLUMNS, SOURCE_PRIORITY, one_per_route
-from freightpaths.operators.search import sub_legs_within_limit, within_limit
+from freightpaths.operators.paths import MEASURED_COLUMNS, SOURCE_PRIORITY, one_per_route
+from freightpaths.operators.search import PathSearch, sub_legs_within_limit, within_limit
 from freightpaths.runtime.joins import spread, stack
 
+STATION_RULES = "gateway_ok AND country_ok"
 
-def candidate_paths(simple_paths: DataFrame, limits: DetourLimits) -> DataFrame:
-    """The paths that keep their market's detour limit. A market without a limit has none."""
-    return limits.with_circuity(simple_paths).where(within_limit())
+_STRICT_RULES = f"{STATION_RULES} AND {sub_legs_within_limit()}"
 
 
-def strict_paths(simple_paths: DataFrame, limits: DetourLimits) -> DataFrame:
+def candidate_paths(search: PathSearch, condition: str = "true") -> DataFrame:
+    """The paths that meet the condition and keep their market's detour limit. A market without a limit has none."""
+    return search.paths(condition).where(within_limit())
+
+
+def strict_paths(search: PathSearch) -> DataFrame:
     """The paths that meet the detour, sub-leg, gateway and country rules."""
-    return candidate_paths(_strict_proposals(simple_paths), limits)
+    return candidate_paths(search, _STRICT_RULES).selectExpr(*MEASURED_COLUMNS, "'strict' AS kind")
 
 
-def flight_only_paths(
-    simple_paths: DataFrame, limits: DetourLimits, config: RoutingConfig, manual_proposals: DataFrame | None = None
-) -> DataFrame:
+def flight_only_paths(search: PathSearch, config: RoutingConfig, manual_paths: DataFrame | None = None) -> DataFrame:
     """Strict, relaxed and manual paths together, told apart by ``kind``; no route comes twice.
 
-    A manual path only has to keep the detour limit, and gives way to the same route if the search
-    has found it.
+    One search serves the first two kinds. A manual path gives way to the same route from either.
     """
-    proposals = [_strict_proposals(simple_paths), _relaxed_proposals(simple_paths, config)]
-    if manual_proposals is not None:
-        proposals.append(manual_proposals)
-    admitted = limits.with_circuity(stack(proposals)).where(
-        f"IF(kind = 'relaxed', {_within_relaxed_limits(config)}, {within_limit()})"
+    may_be_relaxed = _may_be_relaxed(config)
+    kind = (
+        f"CASE WHEN {_STRICT_RULES} AND {within_limit()} THEN 'strict'"
+        f" WHEN {may_be_relaxed} AND {_within_relaxed_limits(config)} THEN 'relaxed' END AS kind"
+    )
+    found = (
+        search.paths(f"({_STRICT_RULES}) OR ({may_be_relaxed})")
+        .selectExpr(*MEASURED_COLUMNS, kind, f"{STATION_RULES} AS stations_ok")
+        .where("kind IS NOT NULL")
     )
-    paths = _recover_widebody(spread(admitted, *MARKET))
-    return paths if manual_proposals is None else one_per_route(paths, SOURCE_PRIORITY)
+    if manual_paths is None:
+        return _recover_widebody(found)
+    return one_per_route(_recover_widebody(stack([found, manual_paths])), SOURCE_PRIORITY)
 
 
-def _strict_proposals(simple_paths: DataFrame) -> DataFrame:
-    return simple_paths.where(f"gateway_ok AND country_ok AND {sub_legs_within_limit()}").selectExpr(
-        *PROPOSAL_COLUMNS, "'strict' AS kind"
-    )
+def _sub_legs_at_most(circuity: float) -> str:
+    return " AND ".join(f"coalesce({half}_circuity, 0) <= {literal(circuity)}" for half in ("front", "back"))
 
 
-def _relaxed_proposals(simple_paths: DataFrame, config: RoutingConfig) -> DataFrame:
-    """All-wide-body paths short enough to be relaxed. The station rules are carried along, not applied."""
-    loosest = literal(max((tier.sub_leg_at_most for tier in config.relaxed_tiers), default=0.0))
-    return simple_paths.where(
-        f"all_widebody AND distance <= {literal(config.relaxed_max_miles)}"
-        f" AND coalesce(front_circuity, 0) <= {loosest} AND coalesce(back_circuity, 0) <= {loosest}"
-    ).selectExpr(
-        *PROPOSAL_COLUMNS,
-        "'relaxed' AS kind",
-        "gateway_ok AND country_ok AS stations_ok",
-        "greatest(front_circuity, back_circuity, 0) AS worst_sub_leg",
-    )
+def _may_be_relaxed(config: RoutingConfig) -> str:
+    """What a relaxed path must meet whatever its market's direct distance. The station rules come later."""
+    loosest = max((halves for _, halves in config.relaxed_tiers), default=0.0)
+    return f"all_widebody AND distance <= {literal(config.relaxed_max_miles)} AND {_sub_legs_at_most(loosest)}"
 
 
 def _within_relaxed_limits(config: RoutingConfig) -> str:
     """The detour limits of relaxed paths, which ignore the mileage bands."""
-    tiers = [
-        f"(circuity < {literal(tier.circuity_below)} AND worst_sub_leg <= {literal(tier.sub_leg_at_most)})"
-        for tier in config.relaxed_tiers
-    ]
+    tiers = [f"(circuity < {literal(whole)} AND {_sub_legs_at_most(halves)})" for whole, halves in config.relaxed_tiers]
     return f"circuity <= {literal(config.relaxed_max_circuity)} AND ({' OR '.join(['stops < 2', *tiers])})"
 
 
@@ -77,7 +69,8 @@ def _recover_widebody(paths: DataFrame) -> DataFrame:
     """
     widebody_rank = market_rank("wb_available DESC, kind = 'relaxed', circuity, route")
     return (
-        paths.selectExpr("*", f"{widebody_rank} AS widebody_rank")
+        spread(paths, *MARKET)
+        .selectExpr("*", f"{widebody_rank} AS widebody_rank")
         .where("kind <> 'relaxed' OR (widebody_rank = 1 AND stations_ok)")
-        .selectExpr("* EXCEPT (widebody_rank, stations_ok, worst_sub_leg)")
+        .selectExpr("* EXCEPT (widebody_rank, stations_ok)")
     )

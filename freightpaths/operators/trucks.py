@@ -77,7 +77,7 @@ def truck_proposals(base: DataFrame, flight_edges: Stage, truck_edges: Stage, co
 
 def truck_candidates(proposals: DataFrame, limits: DetourLimits) -> DataFrame:
     """The proposals within their new market's detour limit; a route may come in several variants."""
-    return limits.with_circuity(proposals).where(within_limit())
+    return limits.with_circuity(proposals).where(within_limit()).drop("max_circuity")
 
 
 def preferred_variants(candidates: DataFrame) -> DataFrame:

@@ -44,10 +44,9 @@ def drivable_lanes(
     for axis in _AXES:
         cube = f"floor(dest_{axis} / {side})"
         ends = ends.selectExpr("*", f"explode(sequence({cube} - 1, {cube} + 1)) AS {axis}")
-    ends = materialize(ends)
 
     straight_line = f"sqrt({' + '.join(f'pow(origin_{axis} - dest_{axis}, 2)' for axis in _AXES)})"
-    close = fan_out_join(starts, ends.frame, list(_AXES), ends.is_small).where(
+    close = fan_out_join(materialize(starts), materialize(ends), list(_AXES)).where(
         f"{straight_line} <= {side} AND {may_truck('origin_country', 'dest_country', config)}"
     )
     return geography.with_distance(close.selectExpr(*MARKET), "distance").where(f"distance <= {literal(max_miles)}")
@@ -103,9 +102,7 @@ def lane_openings(
     """
     geography, flights = limits.geography, flight_edges.frame
     stations = geography.stations.frame
-    shortest = materialize(
-        with_flown_legs(base, flight_edges).groupBy(*MARKET).agg(*exprs("min(distance) AS flown"))
-    ).frame
+    shortest = materialize(with_flown_legs(base, flight_edges).groupBy(*MARKET).agg(*exprs("min(distance) AS flown")))
 
     def extended_by(origins: DataFrame, dests: DataFrame, airport_end: str, far_end: str) -> DataFrame:
         lanes = materialize(
@@ -113,8 +110,8 @@ def lane_openings(
                 f"{airport_end} AS airport", far_end, "struct(origin, dest, distance) AS lane"
             )
         )
-        flown = shortest.selectExpr(f"{far_end} AS airport", airport_end, "flown")
-        return fan_out_join(flown, lanes.frame, ["airport"], lanes.is_small).selectExpr(
+        flown = shortest.select(f"{far_end} AS airport", airport_end, "flown")
+        return fan_out_join(flown, lanes, ["airport"]).selectExpr(
             *MARKET, "lane", "flown + lane.distance AS distance"
         )
 

@@ -14,23 +14,19 @@ from freightpaths.config import RoutingConfig
 from freightpaths.functions.expressions import array_literal, exprs, literal
 from freightpaths.functions.routes import MARKET
 from freightpaths.functions.rules import is_home
-from freightpaths.operators.geography import DetourLimits, Geography
 from freightpaths.operators.network import lane_ends
-from freightpaths.operators.search import sub_legs_within_limit, within_limit
-from freightpaths.operators.selection import candidate_paths
+from freightpaths.operators.search import PathSearch, sub_legs_within_limit, within_limit
+from freightpaths.operators.selection import STATION_RULES, candidate_paths
 from freightpaths.runtime.stage import materialize
 from freightpaths.sources.files import few_rows
 
 
-def circuity_limit_what_if(
-    simple_paths: DataFrame, limits: DetourLimits, percents: Sequence[int] = (90, 100, 110, 125)
-) -> DataFrame:
+def circuity_limit_what_if(search: PathSearch, percents: Sequence[int] = (90, 100, 110, 125)) -> DataFrame:
     """Strict paths, markets and wide-body markets with every detour limit scaled to each of the percentages."""
     scales = {percent: literal(percent / 100) for percent in percents}
     kept = {percent: f"{within_limit(scale)} AND {sub_legs_within_limit(scale)}" for percent, scale in scales.items()}
-    loosest = simple_paths.where(f"gateway_ok AND country_ok AND {sub_legs_within_limit(scales[max(percents)])}")
     markets = (
-        limits.with_circuity(loosest)
+        search.paths(f"{STATION_RULES} AND {sub_legs_within_limit(scales[max(percents)])}")
         .groupBy(*MARKET)
         .agg(
             *exprs(
@@ -47,11 +43,11 @@ def circuity_limit_what_if(
     return markets.selectExpr(f"array({scenarios}) AS scenarios").selectExpr("inline(scenarios)")
 
 
-def gateway_what_if(simple_paths: DataFrame, flight_edges: DataFrame, limits: DetourLimits) -> DataFrame:
+def gateway_what_if(search: PathSearch) -> DataFrame:
     """For each flown home station that is no gateway, the strict paths and markets it alone would open."""
     market = "OVER (PARTITION BY origin, dest)"
     gains = (
-        _paths_but_for_gateways(simple_paths, limits)
+        _paths_but_for_gateways(search)
         .where("cp_1_open OR cp_2_open")
         .groupBy(*exprs(*MARKET, "CASE WHEN NOT cp_1_open THEN cp_1 WHEN NOT cp_2_open THEN cp_2 END AS code"))
         .agg(*exprs("count(*) AS paths", "bool_or(all_widebody) AS has_widebody"))
@@ -70,15 +66,13 @@ def gateway_what_if(simple_paths: DataFrame, flight_edges: DataFrame, limits: De
             )
         )
     )
-    closed = limits.geography.locate(lane_ends(flight_edges), ["code"], ["open"]).where("NOT code_open")
+    closed = _flown_stations(search).where("NOT code_open")
     return closed.join(gains, "code", "left").selectExpr(
         "code", *(f"coalesce({name}, 0) AS {name}" for name in gains.columns if name != "code")
     )
 
 
-def select_gateways(
-    simple_paths: DataFrame, flight_edges: DataFrame, limits: DetourLimits, config: RoutingConfig, count: int = 14
-) -> DataFrame:
+def select_gateways(search: PathSearch, config: RoutingConfig, count: int = 14) -> DataFrame:
     """Gateways picked one at a time, each for the most markets it adds; ties go to the least code.
 
     A market is described by its options: the sets of at most two home stations that one of its
@@ -87,14 +81,16 @@ def select_gateways(
     """
     needed = ", ".join(f"IF({is_home(f'{cp}_country', config)}, {cp}, NULL)" for cp in ("cp_1", "cp_2"))
     needs = materialize(
-        _paths_but_for_gateways(simple_paths, limits)
+        _paths_but_for_gateways(search)
         .groupBy(*MARKET)
         .agg(*exprs(f"sort_array(collect_set(sort_array(array_compact(array({needed}))))) AS options"))
         .groupBy(*exprs("IF(size(options[0]) = 0, NULL, options) AS options"))
         .agg(*exprs("count(*) AS markets")),
         need_none="coalesce(sum(IF(options IS NULL, markets, 0)), 0)",
     )
-    first_codes = _first_home_stations(flight_edges, limits.geography, config, count)
+    # The least codes are enough to decide every pick that gains nothing.
+    candidates = _flown_stations(search).where(is_home("code_country", config))
+    first_codes = [row.code for row in candidates.orderBy("code").take(count)]
 
     chosen, picks, covered = [], [], needs.metrics["need_none"]
     for pick_no in range(1, len(first_codes) + 1):
@@ -102,20 +98,18 @@ def select_gateways(
         chosen.append(code)
         covered += gain
         picks.append((pick_no, code, covered, gain))
-    return few_rows(flight_edges.sparkSession, picks, "pick_no int, code string, markets_covered bigint, gain bigint")
+    return few_rows(needs.frame.sparkSession, picks, "pick_no int, code string, markets_covered bigint, gain bigint")
 
 
-def _paths_but_for_gateways(simple_paths: DataFrame, limits: DetourLimits) -> DataFrame:
+def _paths_but_for_gateways(search: PathSearch) -> DataFrame:
     """The paths that would be strict if every station were a gateway, with facts about their connections."""
-    paths = candidate_paths(simple_paths.where(f"country_ok AND {sub_legs_within_limit()}"), limits)
+    paths = candidate_paths(search, f"country_ok AND {sub_legs_within_limit()}")
     connections = paths.selectExpr(*MARKET, "all_widebody", "get(via, 0) AS cp_1", "get(via, 1) AS cp_2")
-    return limits.geography.locate(connections, ["cp_1", "cp_2"], ["country", "open"])
+    return search.limits.geography.locate(connections, ["cp_1", "cp_2"], ["country", "open"])
 
 
-def _first_home_stations(flight_edges: DataFrame, geography: Geography, config: RoutingConfig, count: int) -> list[str]:
-    """The least codes among the flown home stations: enough to decide every pick that gains nothing."""
-    flown = geography.locate(lane_ends(flight_edges), ["code"], ["country"]).where(is_home("code_country", config))
-    return [row.code for row in flown.orderBy("code").take(count)]
+def _flown_stations(search: PathSearch) -> DataFrame:
+    return search.limits.geography.locate(lane_ends(search.flight_edges.frame), ["code"], ["country", "open"])
 
 
 def _best_addition(needs: DataFrame, chosen: list[str]) -> tuple[str, int] | None:

@@ -15,11 +15,14 @@ from freightpaths.runtime.stage import materialize
 from freightpaths.sources.filesystem import FileSystem
 from freightpaths.sources.inputs import Inputs
 
+#: A quarter of weekly run dates, both ends included.
+DEFAULT_WEEKS = 14
+
 _SCHEMA = "origin string, dest string, service_days int, avg_freq double, wb double, wb_available int, as_of date"
 _COMPLETE = "_COMPLETE"
 
 
-def weekly_run_dates(last: date, weeks: int) -> list[date]:
+def weekly_run_dates(last: date, weeks: int = DEFAULT_WEEKS) -> list[date]:
     """So many dates a week apart, ending with ``last``."""
     return [last - timedelta(weeks=back) for back in reversed(range(weeks))]
 

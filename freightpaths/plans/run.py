@@ -7,9 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from freightpaths.config import RoutingConfig
-from freightpaths.operators import manual, network, published, ranking, schedule, search, selection, stations, trucks
+from freightpaths.operators import manual, network, published, ranking, schedule, selection, stations, trucks
 from freightpaths.operators.geography import DetourLimits, Geography
 from freightpaths.operators.paths import finalize
+from freightpaths.operators.search import PathSearch
 from freightpaths.runtime.concurrency import concurrently
 from freightpaths.runtime.stage import Stage, materialize
 from freightpaths.sources.files import no_rows
@@ -35,7 +36,7 @@ class Run:
         self.config = config
         self.spark = inputs.spark
         if lanes is not None:
-            self.lanes = lanes
+            self.flown_lanes = materialize(lanes)
 
     def station_dimension(self, *sources: str) -> DataFrame:
         """One row per station, from all four station inputs or only the named ones."""
@@ -80,14 +81,14 @@ class Run:
         return self.between_freight_stations(schedule.count_flights(self.operated_flights))
 
     @cached_property
-    def lanes(self) -> DataFrame:
-        """Daily frequency and wide-body service per flown lane."""
-        return schedule.lane_statistics(self.counted_flights, self.config)
+    def flown_lanes(self) -> Stage:
+        """The statistics of every lane that the carrier flies: all that later stages need of the schedule."""
+        return materialize(schedule.lane_statistics(schedule.count_flights(self.operated_flights), self.config))
 
     @cached_property
-    def stored_lanes(self) -> Stage:
-        """:attr:`lanes`, checkpointed: all that later stages need of the schedule."""
-        return materialize(self.lanes)
+    def lanes(self) -> DataFrame:
+        """Daily frequency and wide-body service of the lanes between freight stations."""
+        return self.between_freight_stations(self.flown_lanes.frame)
 
     @cached_property
     def truck_lanes(self) -> DataFrame:
@@ -107,7 +108,7 @@ class Run:
     @cached_property
     def flight_edges(self) -> Stage:
         """The network's flights."""
-        lanes, geography = concurrently(self.spark, lambda: self.stored_lanes, lambda: self.geography)
+        lanes, geography = concurrently(self.spark, lambda: self.flown_lanes, lambda: self.geography)
         return materialize(network.network_edges(network.flight_services(lanes.frame), geography, self.config))
 
     @cached_property
@@ -128,9 +129,9 @@ class Run:
         return self.limits.measure(universe).selectExpr("origin", "dest", "gcd", "max_circuity")
 
     @cached_property
-    def simple_paths(self) -> DataFrame:
-        """Every path of up to three flights, before any rule."""
-        return search.simple_paths(self.flight_edges, self.limits, self.config)
+    def search(self) -> PathSearch:
+        """The paths of up to three flights, before any rule."""
+        return PathSearch(self.flight_edges, self.limits, self.config)
 
     @cached_property
     def manual_routes(self) -> DataFrame:
@@ -140,8 +141,8 @@ class Run:
     @cached_property
     def flight_only_paths(self) -> DataFrame:
         """Strict, relaxed and manual paths, ranked as bases for trucks."""
-        entered = manual.manual_proposals(self.manual_routes, self.geography)
-        return trucks.with_base_rank(selection.flight_only_paths(self.simple_paths, self.limits, self.config, entered))
+        paths = selection.flight_only_paths(self.search, self.config, manual.manual_paths(self.manual_routes, self.limits))
+        return trucks.with_base_rank(paths)
 
     @cached_property
     def stored_flight_only(self) -> Stage:

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from freightpaths.functions.expressions import one_of
+from freightpaths.functions.routes import ROUTE_KEY
 from freightpaths.operators import ranking, selection
 from freightpaths.operators.paths import PATH_COLUMNS, to_wide
 from freightpaths.plans.run import Run
@@ -26,7 +27,7 @@ def run_stages(run: Run) -> dict[str, DataFrame]:
     def of_kinds(*kinds: str) -> DataFrame:
         return paths.where(one_of("kind", kinds)).selectExpr(*PATH_COLUMNS)
 
-    stages = {"lanes": run.stored_lanes.frame, "truck_lanes": run.truck_lanes, "strict": of_kinds("strict")}
+    stages = {"lanes": run.lanes, "truck_lanes": run.truck_lanes, "strict": of_kinds("strict")}
     for count, kind in enumerate(_KINDS[1:], 2):
         stages[f"after_{kind}"] = of_kinds(*_KINDS[:count])
         stages[f"{kind}_only"] = of_kinds(kind)
@@ -57,9 +58,7 @@ def route_progress(run: Run) -> tuple[DataFrame, dict[str, DataFrame]]:
     export = materialize(ranking.export_pool(ranking.interleaved_pool(paths, run.config), run.config)).frame
     pooled = ranking.small_shipment_pool(paths, run.config).unionByName(ranking.large_shipment_pool(paths))
     candidates = materialize(
-        selection.candidate_paths(run.simple_paths, run.limits).selectExpr(
-            "origin", "dest", "route", "gateway_ok AND country_ok AS stations_ok"
-        )
+        selection.candidate_paths(run.search).selectExpr(*ROUTE_KEY, f"{selection.STATION_RULES} AS stations_ok")
     ).frame
     return ranking.short_list(export, run.config), {
         "below_top_seven": export,

@@ -36,7 +36,7 @@ def circuity_quantiles(spark: SparkSession, source: Source, config: RoutingConfi
 def unserved_market_reasons(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Why each market between flown stations ends up without any route."""
     run = open_run(spark, source, config)
-    return coverage.unserved_market_reasons(run.markets, run.simple_paths, run.paths)
+    return coverage.unserved_market_reasons(run.markets, run.search.paths(), run.paths)
 
 
 def country_pair_coverage(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:

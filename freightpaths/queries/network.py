@@ -66,7 +66,7 @@ def network_summary(spark: SparkSession, source: Source, config: RoutingConfig =
     """The counts of stations, lanes and edges by which to judge whether a run's inputs are complete."""
     run = open_run(spark, source, config)
     edges = run.edges.frame
-    return input_quality.network_summary(run.geography, run.truck_only_stations, run.stored_lanes.frame, edges)
+    return input_quality.network_summary(run.geography, run.truck_only_stations, run.lanes, edges)
 
 
 def station_data_gaps(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:

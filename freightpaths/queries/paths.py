@@ -20,25 +20,25 @@ def manual_route_parse(spark: SparkSession, source: Source, config: RoutingConfi
 def flight_path_candidates(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """All flight paths of up to two stops within their detour limit, before any station rule."""
     run = open_run(spark, source, config)
-    return selection.candidate_paths(run.simple_paths, run.limits).selectExpr(*PATH_COLUMNS)
+    return selection.candidate_paths(run.search).selectExpr(*PATH_COLUMNS)
 
 
 def strict_flight_paths(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The flight paths that meet the detour, gateway, country and sub-leg rules, graded per market."""
     run = open_run(spark, source, config)
-    return finalize(selection.strict_paths(run.simple_paths, run.limits)).selectExpr(*PATH_COLUMNS, "grade")
+    return finalize(selection.strict_paths(run.search)).selectExpr(*PATH_COLUMNS, "grade")
 
 
 def markets_without_widebody(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The markets where large freight has no strict all-wide-body path."""
     run = open_run(spark, source, config)
-    return coverage.markets_without_widebody(run.markets, selection.strict_paths(run.simple_paths, run.limits))
+    return coverage.markets_without_widebody(run.markets, selection.strict_paths(run.search))
 
 
 def widebody_recovery_paths(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """One wide-body path under relaxed detour limits for each market that has no strict one."""
     run = open_run(spark, source, config)
-    paths = selection.flight_only_paths(run.simple_paths, run.limits, config)
+    paths = selection.flight_only_paths(run.search, config)
     return paths.where("kind = 'relaxed'").selectExpr(*PATH_COLUMNS)
 
 

@@ -23,19 +23,19 @@ def leg_outage_fallbacks(spark: SparkSession, source: Source, config: RoutingCon
 def circuity_limit_what_if(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """How strict paths and served markets respond to tighter or looser detour limits."""
     run = open_run(spark, source, config)
-    return what_if.circuity_limit_what_if(run.simple_paths, run.limits)
+    return what_if.circuity_limit_what_if(run.search)
 
 
 def gateway_what_if(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The paths and markets that each home station would open as one more gateway."""
     run = open_run(spark, source, config)
-    return what_if.gateway_what_if(run.simple_paths, run.flight_edges.frame, run.limits)
+    return what_if.gateway_what_if(run.search)
 
 
 def gateway_set_selection(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Fourteen gateways picked one at a time for the greatest coverage, to judge the present set against."""
     run = open_run(spark, source, config)
-    return what_if.select_gateways(run.simple_paths, run.flight_edges.frame, run.limits, config)
+    return what_if.select_gateways(run.search, config)
 
 
 def truck_lane_proposals(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -17,8 +17,6 @@ from freightpaths.runtime.stage import materialize
 from freightpaths.sources.sinks import overwrite_table
 from freightpaths.timetable import capacity, connections, revisions
 
-BACKFILL_WEEKS = 14
-
 
 def schedule_quarantine(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The faults of the raw feed per carrier, after storing its clean and faulty rows apart."""
@@ -58,7 +56,7 @@ def carrier_lane_shares(spark: SparkSession, source: Source, config: RoutingConf
 
 def lane_statistics_backfill(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lane statistics for past weekly run dates, each from what the warehouse held by then."""
-    run_dates = backfill.weekly_run_dates(config.as_of, BACKFILL_WEEKS)
+    run_dates = backfill.weekly_run_dates(config.as_of)
     return backfill.backfill_lanes(open_inputs(spark, source), config, run_dates, scratch_folder(spark, "lanes"))
 
 

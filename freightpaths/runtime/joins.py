@@ -8,11 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from freightpaths.functions.expressions import exprs
-from freightpaths.runtime.stage import materialize
+from freightpaths.runtime.stage import Stage, materialize
 
 #: The most left-hand rows of one key that :func:`fan_out_join` keeps together, on average.
 ROWS_PER_SALT = 128
 
+# A join that cannot yield more rows than this is over before a shuffle would be.
+_ROWS_FOR_ONE_TASK = 2_000_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
@@ -24,26 +27,27 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, on: list[str], right_is_small: bool) -> DataFrame:
+def fan_out_join(left: Stage, right: Stage, on: list[str]) -> DataFrame:
     """An inner many-to-many equi-join whose output is spread evenly, however hot a key is.
 
     Adaptive execution balances a join by the bytes that go in. A hub with a few thousand rows on
     each side looks tiny to it, yet yields millions of rows in one task. So the left rows are
-    spread over all tasks. A right side that was measured as small is broadcast to them. Otherwise
-    each hot key is salted in proportion to its left rows, and its right rows are repeated per
-    salt, which adds about one shuffled row for every ``ROWS_PER_SALT`` rows of output.
+    spread over all tasks, and a right side that was measured as small is broadcast to them.
+    Otherwise each hot key is salted in proportion to its left rows and its right rows are repeated
+    per salt, which adds about one shuffled row for every ``ROWS_PER_SALT`` rows of output.
     """
-    if right_is_small:
-        return spread(left).join(right.hint("broadcast"), on)
+    if right.is_small:
+        worth_spreading = left.rows * right.rows > _ROWS_FOR_ONE_TASK
+        return (spread(left.frame) if worth_spreading else left.frame).join(right.lookup(), on)
 
     hot_keys = materialize(
-        left.groupBy(*on).agg(*exprs(f"ceil(count(*) / {ROWS_PER_SALT}) AS salts")).where("salts > 1")
+        left.frame.groupBy(*on).agg(*exprs(f"ceil(count(*) / {ROWS_PER_SALT}) AS salts")).where("salts > 1")
     ).lookup()
-    salted = left.join(hot_keys, on, "left").selectExpr(
+    salted = left.frame.join(hot_keys, on, "left").selectExpr(
         "* EXCEPT (salts)", "pmod(xxhash64(*), coalesce(salts, 1)) AS salt"
     )
-    repeated = right.join(hot_keys, on, "left").selectExpr(
+    repeated = right.frame.join(hot_keys, on, "left").selectExpr(
         "* EXCEPT (salts)", "explode(sequence(0L, coalesce(salts, 1) - 1)) AS salt"
     )
     keys = [*on, "salt"]
-    return spread(salted, *keys).join(spread(repeated, *keys), keys).drop("salt")
+    return spread(salted, *keys).join(spread(repeated, *keys).hint("merge"), keys).drop("salt")

@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs write a checkpoint per step; Spark drops those that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run generates a few hundred classes; the default cache of 100 would compile each of them anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every column costs several round trips to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -37,9 +37,13 @@ class Stage:
         """The stage after a step that adds no data. Its measures stay, now as upper bounds."""
         return replace(self, frame=narrow(self.frame))
 
-    def where(self, condition: str) -> Stage:
-        """The stage narrowed to some of its rows."""
-        return self.narrowed(lambda frame: frame.where(condition))
+    def where(self, condition: str, rows: int | None = None) -> Stage:
+        """The stage narrowed to some of its rows, whose number the caller may have measured."""
+        return replace(self, frame=self.frame.where(condition), rows=self.rows if rows is None else rows)
+
+    def select(self, *columns: str) -> Stage:
+        """The stage narrowed to some of its columns, possibly under other names."""
+        return self.narrowed(lambda frame: frame.selectExpr(*columns))
 
     def union(self, other: Stage) -> Stage:
         """The rows of both stages."""

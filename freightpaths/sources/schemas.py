@@ -70,7 +70,7 @@ INPUTS = {
             "loaded_at": "timestamp_ntz",
         },
     ),
-    "truck_schedule": InputSpec(Delivery.CSV_WITH_HEADER, _text("lane", "run_date", "dep_time", "haulier", "remarks")),
+    "truck_schedule": InputSpec(Delivery.CSV_WITH_HEADER, _text("lane")),
     "manual_route_lines": InputSpec(Delivery.FIXED_WIDTH, _LINES, optional=True),
     "current_routes": InputSpec(
         Delivery.CSV_BY_POSITION,
