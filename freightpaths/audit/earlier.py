@@ -90,8 +90,7 @@ def stage_delta(earlier_paths: DataFrame, stages: Sequence[str] = ("flight", "al
 
 def rerank(earlier_paths: DataFrame, config: RoutingConfig) -> DataFrame:
     """The guide that today's ranking makes of the earlier system's full path table."""
-    contenders = ranking.slot_contenders(_rankable_paths(earlier_paths), config)
-    return ranking.short_list(ranking.export_pool(ranking.interleaved_pool(contenders, config), config), config)
+    return ranking.rank_guide(ranking.slot_contenders(_rankable_paths(earlier_paths), config), config)
 
 
 def _rankable_paths(earlier_paths: DataFrame) -> DataFrame:

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 
 from freightpaths.config import RoutingConfig
 from freightpaths.functions.expressions import exprs
-from freightpaths.functions.routes import MARKET, stations_of
+from freightpaths.functions.routes import MARKET, ROUTE_KEY, stations_of
+from freightpaths.operators.network import EDGE_MEASURES
 from freightpaths.operators.paths import MAX_CONNECTIONS
 from freightpaths.operators.ranking import GUIDE_COLUMNS
+from freightpaths.operators.sequences import LEG, legs_with_edges
+from freightpaths.runtime.stage import Stage
 
 
 def routes_by_market(guide: DataFrame) -> DataFrame:
@@ -46,6 +49,30 @@ def sample_markets(guide: DataFrame, per_origin: int = 5, seed: int = 0) -> Data
     return guide.selectExpr("*", f"{draw} AS draw").where(f"draw <= {per_origin}").selectExpr(*GUIDE_COLUMNS)
 
 
+def route_legs(guide: DataFrame, paths: DataFrame, edges: Stage) -> DataFrame:
+    """Each leg of each computed route with its mode and service. An unflown leg of a manual route has no measures."""
+    mode = "IF((front_truck AND leg_index = 0) OR (end_truck AND leg_index = stops), 'T', 'F')"
+    details = paths.selectExpr(
+        *ROUTE_KEY,
+        "concat(array(origin), via, array(dest)) AS stations",
+        f"transform(sequence(0, stops), leg_index -> {mode}) AS modes",
+    )
+    legs = legs_with_edges(guide.join(details, ROUTE_KEY), edges, *ROUTE_KEY, "priority")
+    return legs.selectExpr(*ROUTE_KEY, "priority", "leg_no", *LEG, "mode", *EDGE_MEASURES)
+
+
+def edge_usage(legs: DataFrame, edges: DataFrame) -> DataFrame:
+    """For every edge, unused ones included, the routes, first choices and markets of :func:`route_legs` on it."""
+    used = (
+        legs.groupBy(*LEG, "mode", *MARKET)
+        .agg(*exprs("count(DISTINCT priority) AS routes", "bool_or(priority = 1) AS is_first"))
+        .groupBy(*exprs("leg_origin AS origin", "leg_dest AS dest", "mode"))
+        .agg(*exprs("sum(routes) AS routes", "count(*) AS markets", "count_if(is_first) AS first_choices"))
+    )
+    counts = (f"coalesce({name}, 0) AS {name}" for name in ("routes", "markets", "first_choices"))
+    return edges.join(used, [*MARKET, "mode"], "left").selectExpr(*MARKET, "mode", "freq", "wb", *counts)
+
+
 def check_integrity(guide: DataFrame, config: RoutingConfig) -> DataFrame:
     """For each market of any loaded guide, which of a guide's laws it keeps. A null never passes."""
 

@@ -82,8 +82,9 @@ def _stream(inputs: Inputs, config: RoutingConfig, options: Namespace) -> None:
 
 
 def _query(inputs: Inputs, config: RoutingConfig, options: Namespace) -> None:
-    """Run a named query, store its result as a table and show the first rows."""
-    overwrite_table(QUERIES[options.name](inputs.spark, inputs, config), options.output, options.format).show()
+    """Run a named query, store its result as a table of that name and show the first rows."""
+    result = QUERIES[options.name](inputs.spark, inputs, config)
+    overwrite_table(result, f"{options.output}/{options.name}", options.format).show()
 
 
 def _parser() -> ArgumentParser:

@@ -11,7 +11,7 @@ from freightpaths.functions.expressions import exprs, literal
 from freightpaths.functions.rules import widebody_available
 from freightpaths.operators.geography import DetourLimits
 from freightpaths.operators.network import EDGE_MEASURES
-from freightpaths.operators.sequences import LEG, explode_legs, rule_verdicts, with_rule_facts
+from freightpaths.operators.sequences import LEG, explode_legs, legs_with_edges, rule_verdicts, with_rule_facts
 from freightpaths.operators.trucks import truck_position
 from freightpaths.runtime.stage import Stage
 
@@ -40,7 +40,7 @@ def check_modes(itineraries: DataFrame) -> DataFrame:
 def itinerary_legs(itineraries: DataFrame, edges: Stage) -> DataFrame:
     """The legs of the well-formed itineraries with their edge's measures; ``complete`` if all have an edge."""
     well_formed = itineraries.where(_WELL_FORMED).dropDuplicates(["itinerary_id"])
-    return _legs_with_edges(well_formed, edges).selectExpr(
+    return legs_with_edges(well_formed, edges, "itinerary_id").selectExpr(
         "itinerary_id",
         "leg_no",
         "leg_origin AS origin",
@@ -60,7 +60,7 @@ def score_itineraries(
         .selectExpr("*", _PATTERN_VERDICT)
         .selectExpr("itinerary_id", "verdict", "IF(verdict = 'ok', stations, NULL) AS stations", "modes")
     )
-    legs = with_rule_facts(_legs_with_edges(checked, edges, "verdict"), limits.geography, truck_only)
+    legs = with_rule_facts(legs_with_edges(checked, edges, "itinerary_id", "verdict"), limits.geography, truck_only)
     gathered = legs.groupBy("itinerary_id", "verdict").agg(
         *exprs(
             "min_by(leg_origin, leg_no) AS origin",
@@ -122,9 +122,3 @@ def frequent_legs(itineraries: DataFrame, share: float = 0.002, error: float = 0
         .selectExpr("from_json(leg, 'array<string>') AS ends", "uses", "total_uses")
         .selectExpr("ends[0] AS origin", "ends[1] AS dest", "uses", "total_uses")
     )
-
-
-def _legs_with_edges(itineraries: DataFrame, edges: Stage, *keep: str) -> DataFrame:
-    legs = explode_legs(itineraries, "itinerary_id", *keep, "modes[leg_index] AS mode")
-    known = edges.lookup("origin AS leg_origin", "dest AS leg_dest", "mode", *EDGE_MEASURES)
-    return legs.join(known, [*LEG, "mode"], "left")

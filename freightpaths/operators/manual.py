@@ -51,6 +51,37 @@ def manual_paths(parsed: DataFrame, limits: DetourLimits) -> DataFrame:
 
     No other rule applies. The legs need not be flown, so these paths carry no service.
     """
+    return (
+        _measured_routes(parsed, limits)
+        .where(within_limit())
+        .selectExpr("*", "0D AS tot_freq", "0D AS tot_wb", "0 AS wb_available")
+        .selectExpr(*MEASURED_COLUMNS, "'manual' AS kind")
+    )
+
+
+def line_outcomes(parsed: DataFrame, limits: DetourLimits, paths: DataFrame, guide: DataFrame) -> DataFrame:
+    """What became of each line of the file, and the ``priority`` under which its route is published, if it is."""
+    routes = (
+        _measured_routes(parsed, limits)
+        .join(paths.where("kind = 'manual'").selectExpr("route", "true AS added"), "route", "left")
+        .join(guide.selectExpr("route", "priority"), "route", "left")
+        .selectExpr(
+            "route",
+            """CASE WHEN circuity IS NULL THEN 'no_distance'
+                    WHEN max_circuity IS NULL THEN 'no_band'
+                    WHEN circuity > max_circuity THEN 'too_circuitous'
+                    WHEN added THEN 'added'
+                    ELSE 'already_found' END AS outcome""",
+            "circuity",
+            "priority",
+        )
+    )
+    return parsed.join(routes, "route", "left").selectExpr(
+        "line_no", "route", "coalesce(outcome, status) AS outcome", "circuity", "priority"
+    )
+
+
+def _measured_routes(parsed: DataFrame, limits: DetourLimits) -> DataFrame:
     routes = (
         parsed.where("status = 'ok'")
         .selectExpr(*MARKET, "route", "stops", "cp_1", "coalesce(cp_2, cp_1) AS last_cp")
@@ -59,17 +90,9 @@ def manual_paths(parsed: DataFrame, limits: DetourLimits) -> DataFrame:
     stations = ["origin", "cp_1", "last_cp", "dest"]
     lengths = {f"to_{end}": miles_between(start, end) for start, end in pairwise(stations)}
     located = limits.geography.locate(routes, stations, ["lat", "lon"])
-    return (
-        limits.with_limit(located.withColumns({**lengths, "gcd": miles_between(*MARKET)}))
-        .selectExpr(
-            "*",
-            "slice(array(cp_1, last_cp), 1, stops) AS via",
-            "to_cp_1 + IF(stops = 2, to_last_cp, 0) + to_dest AS distance",
-            "distance / gcd AS circuity",
-            "0D AS tot_freq",
-            "0D AS tot_wb",
-            "0 AS wb_available",
-        )
-        .where(within_limit())
-        .selectExpr(*MEASURED_COLUMNS, "'manual' AS kind")
+    return limits.with_limit(located.withColumns({**lengths, "gcd": miles_between(*MARKET)})).selectExpr(
+        "*",
+        "slice(array(cp_1, last_cp), 1, stops) AS via",
+        "to_cp_1 + IF(stops = 2, to_last_cp, 0) + to_dest AS distance",
+        "distance / gcd AS circuity",
     )

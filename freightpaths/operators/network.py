@@ -81,10 +81,11 @@ def market_universe(flight_edges: DataFrame, geography: Geography) -> DataFrame:
 
     Only coverage reports need this list; the search never does. Each row made is a row returned.
     Origins are dealt into blocks and the destinations are repeated per block, so the work is
-    spread evenly and neither side is broadcast.
+    spread evenly however many stations there are.
     """
     nodes = materialize(geography.locate(lane_ends(flight_edges), ["code"], ["inbound", "outbound"]))
     blocks = max(1, ceil(nodes.rows / ROWS_PER_SALT))
     origins = nodes.frame.where("code_outbound").selectExpr("code AS origin", f"pmod(hash(code), {blocks}) AS block")
     dests = nodes.frame.where("code_inbound").selectExpr("code AS dest", f"explode(sequence(0, {blocks - 1})) AS block")
-    return spread(origins, "block").join(spread(dests, "block"), "block").where("origin <> dest").selectExpr(*MARKET)
+    pairs = spread(origins, blocks, "block").join(spread(dests, blocks, "block"), "block")
+    return pairs.where("origin <> dest").selectExpr(*MARKET)

@@ -86,6 +86,11 @@ def short_list(export: DataFrame, config: RoutingConfig) -> DataFrame:
     return export.where(f"priority <= {config.guide_size}")
 
 
+def rank_guide(paths: DataFrame, config: RoutingConfig) -> DataFrame:
+    """All the steps from a set of paths to its short lists."""
+    return short_list(export_pool(interleaved_pool(paths, config), config), config)
+
+
 def slot_contenders(paths: DataFrame, config: RoutingConfig) -> DataFrame:
     """The few paths of each market that could win a slot; the others cannot affect any position.
 

@@ -1,7 +1,7 @@
 """From the industry schedule to the carrier's service on each lane.
 
 The schedule is by far the largest input. Its filters reach the scan, and everything that reduces it
-is a chain of aggregations that combine on the map side, so a hub, a lane or a much-repeated row
+starts with an aggregation that combines on the map side, so a hub, a lane or a much-repeated row
 never has to fit one task.
 """
 
@@ -16,15 +16,19 @@ from freightpaths.functions.expressions import exprs, literal
 from freightpaths.functions.routes import MARKET
 from freightpaths.functions.rules import is_widebody, widebody_available
 from freightpaths.operators.stations import freight_directions
-from freightpaths.runtime.joins import spread
 
 #: One dated departure, which the schedule lists once for each publication and seller.
 FLIGHT = ["op_carrier", "op_flight", "origin", "dest", "dep_date", "dep_minute"]
 VERSION = [*FLIGHT, "published"]
 FLIGHT_COLUMNS = [*VERSION, "equipment", "widebody", "dep_gmt", "arr_gmt"]
 
+#: A window's partition for one flight. The number leads because Spark sorts fastest on a varied first column.
+SAME_FLIGHT = "op_flight, dep_date, dep_minute, origin, dest, op_carrier"
+
 IS_IDENTIFIED = " AND ".join(f"{column} IS NOT NULL" for column in VERSION)
 
+_COPIES_PER_CHUNK = 10_000
+
 
 def trim_codes(schedule: DataFrame) -> DataFrame:
     """The schedule without the spaces that pad its station and aircraft codes."""
@@ -67,14 +71,18 @@ def between_freight_stations(rows: DataFrame, station_products: DataFrame) -> Da
     )
 
 
-def latest_schedule(flights: DataFrame) -> DataFrame:
-    """Every row of each flight's newest publication; ties and repeats all stay.
+def latest_rows(flights: DataFrame) -> DataFrame:
+    """The distinct rows of each flight's newest publication, each with its number of ``copies``."""
+    distinct = flights.where(IS_IDENTIFIED).groupBy(*FLIGHT_COLUMNS).agg(*exprs("count(*) AS copies"))
+    dated = distinct.selectExpr("*", f"rank() OVER (PARTITION BY {SAME_FLIGHT} ORDER BY published DESC) AS age")
+    return dated.where("age = 1").drop("age")
 
-    An aggregate and a semi-join take the place of a window, because Spark can split a hot key of
-    a join but not of a window. Rows that lack part of their key match nothing and drop out.
-    """
-    newest = flights.groupBy(*FLIGHT).agg(*exprs("max(published) AS published"))
-    return flights.join(newest, VERSION, "left_semi")
+
+def repeat_copies(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` says. A much-repeated row is dealt out to many tasks in chunks."""
+    chunks = rows.selectExpr("*", f"explode(sequence(0L, copies - 1, {_COPIES_PER_CHUNK}L)) AS made").hint("rebalance")
+    repeated = chunks.selectExpr("*", f"explode(sequence(1L, least(copies - made, {_COPIES_PER_CHUNK}))) AS copy")
+    return repeated.drop("copies", "made", "copy")
 
 
 def version_counts(flights: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -91,17 +99,12 @@ def by_lane_day(versions: DataFrame) -> DataFrame:
 
     With repeats already counted, one day of one lane is a small group.
     """
-    return spread(versions, *MARKET, "dep_date")
-
+    return versions.repartition(*MARKET, "dep_date")
 
-def add_up_versions(versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """:func:`version_counts` of several loads as if they had been counted together."""
-    return versions.groupBy(*within, *VERSION).agg(*exprs("sum(flights) AS flights", "sum(widebodies) AS widebodies"))
 
-
-def newest_counts(versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def newest_counts(versions: DataFrame) -> DataFrame:
     """Of :func:`version_counts`, each flight's newest: the latest schedule with one row per flight."""
-    return versions.groupBy(*within, *FLIGHT).agg(
+    return versions.groupBy(*FLIGHT).agg(
         *exprs(
             "max(published) AS published",
             "max_by(flights, published) AS flights",
@@ -115,6 +118,16 @@ def count_flights(flights: DataFrame) -> DataFrame:
     return newest_counts(by_lane_day(version_counts(flights)))
 
 
+def add_versions(counted_flights: DataFrame, versions: DataFrame) -> DataFrame:
+    """:func:`count_flights` brought up to date with the :func:`version_counts` of a further load.
+
+    Rows of a flight's newest publication add to its counts, a newer publication replaces them, and
+    an older one changes nothing.
+    """
+    together = by_lane_day(counted_flights.unionByName(versions)).groupBy(*VERSION)
+    return newest_counts(together.agg(*exprs("sum(flights) AS flights", "sum(widebodies) AS widebodies")))
+
+
 def lane_statistics(counted_flights: DataFrame, config: RoutingConfig, within: Sequence[str] = ()) -> DataFrame:
     """Flights and wide-bodies per day on each lane, from :func:`newest_counts`.
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from freightpaths.config import RoutingConfig
 from freightpaths.functions.expressions import literal
-from freightpaths.functions.routes import MARKET, market_rank
+from freightpaths.functions.routes import MARKET, ROUTE_KEY, market_rank
 from freightpaths.operators.paths import MEASURED_COLUMNS, SOURCE_PRIORITY, one_per_route
 from freightpaths.operators.search import PathSearch, sub_legs_within_limit, within_limit
-from freightpaths.runtime.joins import spread, stack
+from freightpaths.runtime.joins import stack
 
 STATION_RULES = "gateway_ok AND country_ok"
 
@@ -29,21 +29,49 @@ def strict_paths(search: PathSearch) -> DataFrame:
 def flight_only_paths(search: PathSearch, config: RoutingConfig, manual_paths: DataFrame | None = None) -> DataFrame:
     """Strict, relaxed and manual paths together, told apart by ``kind``; no route comes twice.
 
-    One search serves the first two kinds. A manual path gives way to the same route from either.
+    A relaxed path is kept only as the most direct one of a market that has no strict wide-body
+    path. The station rules are tested after that pick, and if it fails them there is no runner-up.
+    A manual path gives way to the same route from the search.
     """
+    found = _strict_and_relaxed(search, config)
+    paths = (
+        _with_widebody_rank(found if manual_paths is None else stack([found, manual_paths]))
+        .where(f"kind <> 'relaxed' OR (widebody_rank = 1 AND {STATION_RULES})")
+        .selectExpr(*MEASURED_COLUMNS, "kind")
+    )
+    return paths if manual_paths is None else one_per_route(paths, SOURCE_PRIORITY)
+
+
+def rejected_recoveries(search: PathSearch, config: RoutingConfig) -> DataFrame:
+    """The markets whose relaxed pick broke a station rule, each with the lawful runner-up it was not given."""
+    runner_up = f"min(IF({STATION_RULES}, struct(circuity, route), NULL)) OVER (PARTITION BY origin, dest)"
+    return (
+        _with_widebody_rank(_strict_and_relaxed(search, config).where("wb_available = 1"))
+        .selectExpr("*", f"{runner_up} AS runner_up")
+        .where(f"widebody_rank = 1 AND NOT ({STATION_RULES})")
+        .selectExpr(
+            *ROUTE_KEY,
+            "circuity",
+            "gateway_ok",
+            "country_ok",
+            "runner_up.route AS runner_up_route",
+            "runner_up.circuity AS runner_up_circuity",
+        )
+    )
+
+
+def _strict_and_relaxed(search: PathSearch, config: RoutingConfig) -> DataFrame:
+    """The strict paths and all contenders for a relaxed one, from a single search."""
     may_be_relaxed = _may_be_relaxed(config)
     kind = (
         f"CASE WHEN {_STRICT_RULES} AND {within_limit()} THEN 'strict'"
         f" WHEN {may_be_relaxed} AND {_within_relaxed_limits(config)} THEN 'relaxed' END AS kind"
     )
-    found = (
+    return (
         search.paths(f"({_STRICT_RULES}) OR ({may_be_relaxed})")
-        .selectExpr(*MEASURED_COLUMNS, kind, f"{STATION_RULES} AS stations_ok")
+        .selectExpr(*MEASURED_COLUMNS, kind, "gateway_ok", "country_ok")
         .where("kind IS NOT NULL")
     )
-    if manual_paths is None:
-        return _recover_widebody(found)
-    return one_per_route(_recover_widebody(stack([found, manual_paths])), SOURCE_PRIORITY)
 
 
 def _sub_legs_at_most(circuity: float) -> str:
@@ -62,15 +90,7 @@ def _within_relaxed_limits(config: RoutingConfig) -> str:
     return f"circuity <= {literal(config.relaxed_max_circuity)} AND ({' OR '.join(['stops < 2', *tiers])})"
 
 
-def _recover_widebody(paths: DataFrame) -> DataFrame:
-    """Keep a relaxed path only as the most direct one of a market that has no strict wide-body path.
-
-    The station rules are tested after the pick. If it fails them there is no runner-up.
-    """
+def _with_widebody_rank(paths: DataFrame) -> DataFrame:
+    """Rank each market's wide-body paths first: the strict ones, then the relaxed ones by circuity."""
     widebody_rank = market_rank("wb_available DESC, kind = 'relaxed', circuity, route")
-    return (
-        spread(paths, *MARKET)
-        .selectExpr("*", f"{widebody_rank} AS widebody_rank")
-        .where("kind <> 'relaxed' OR (widebody_rank = 1 AND stations_ok)")
-        .selectExpr("* EXCEPT (widebody_rank, stations_ok)")
-    )
+    return paths.repartition(*MARKET).selectExpr("*", f"{widebody_rank} AS widebody_rank")

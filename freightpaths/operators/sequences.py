@@ -13,6 +13,7 @@ from freightpaths.functions.expressions import exprs
 from freightpaths.functions.routes import micromiles, stations_of
 from freightpaths.functions.rules import one_stop_countries_ok, two_stop_countries_ok
 from freightpaths.operators.geography import DetourLimits, Geography, miles_between
+from freightpaths.operators.network import EDGE_MEASURES
 from freightpaths.runtime.stage import Stage
 
 LEG = ["leg_origin", "leg_dest"]
@@ -31,6 +32,13 @@ def explode_legs(rows: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def legs_with_edges(rows: DataFrame, edges: Stage, *keep: str) -> DataFrame:
+    """The legs of rows with ``stations`` and ``modes``, each with the measures of its edge, or nulls."""
+    legs = explode_legs(rows, *keep, "modes[leg_index] AS mode")
+    known = edges.lookup("origin AS leg_origin", "dest AS leg_dest", "mode", *EDGE_MEASURES)
+    return legs.join(known, [*LEG, "mode"], "left")
+
+
 def with_rule_facts(legs: DataFrame, geography: Geography, truck_only: Stage) -> DataFrame:
     """Add to legs what :func:`rule_verdicts` needs to know about their stations."""
     return geography.locate(legs, LEG, ["country", "open"]).join(

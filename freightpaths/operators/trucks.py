@@ -11,7 +11,7 @@ from freightpaths.functions.rules import widebody_available
 from freightpaths.operators.geography import DetourLimits
 from freightpaths.operators.paths import SOURCE_PRIORITY, one_per_route
 from freightpaths.operators.search import within_limit
-from freightpaths.runtime.joins import spread, stack
+from freightpaths.runtime.joins import stack
 from freightpaths.runtime.stage import Stage
 
 _BASE_ORDER = f"stops, {SOURCE_PRIORITY}, tot_freq DESC, circuity, wb_available DESC, tot_wb DESC, route"
@@ -82,7 +82,7 @@ def truck_candidates(proposals: DataFrame, limits: DetourLimits) -> DataFrame:
 
 def preferred_variants(candidates: DataFrame) -> DataFrame:
     """One row per route, partitioned by market."""
-    return one_per_route(spread(candidates, *MARKET), _VARIANT_ORDER)
+    return one_per_route(candidates.repartition(*MARKET), _VARIANT_ORDER)
 
 
 def add_truck_paths(flight_only: DataFrame, candidates: DataFrame, config: RoutingConfig) -> DataFrame:

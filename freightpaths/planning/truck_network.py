@@ -20,6 +20,7 @@ from freightpaths.runtime.stage import Stage, materialize
 MAX_LANE_MILES = 300.0
 
 _AXES = ("x", "y", "z")
+_LANE = ["lane_origin", "lane_dest"]
 
 
 def drivable_lanes(
@@ -107,12 +108,12 @@ def lane_openings(
     def extended_by(origins: DataFrame, dests: DataFrame, airport_end: str, far_end: str) -> DataFrame:
         lanes = materialize(
             drivable_lanes(origins, dests, geography, config, max_miles).selectExpr(
-                f"{airport_end} AS airport", far_end, "struct(origin, dest, distance) AS lane"
+                f"{airport_end} AS airport", far_end, "origin AS lane_origin", "dest AS lane_dest", "distance AS driven"
             )
         )
         flown = shortest.select(f"{far_end} AS airport", airport_end, "flown")
         return fan_out_join(flown, lanes, ["airport"]).selectExpr(
-            *MARKET, "lane", "flown + lane.distance AS distance"
+            *MARKET, *_LANE, "driven", "flown + driven AS distance"
         )
 
     extended = stack(
@@ -124,17 +125,16 @@ def lane_openings(
     reach = materialize(
         limits.with_circuity(extended)
         .where(within_limit())
-        .selectExpr(*MARKET, "lane")
+        .selectExpr(*MARKET, *_LANE, "driven")
         .join(paths.selectExpr(*MARKET).distinct(), MARKET, "left_anti")
     ).frame
-    costs = materialize(reach.groupBy("lane").agg(*exprs("lane.distance / count(*) AS miles_per_market")))
+    costs = materialize(reach.groupBy(*_LANE).agg(*exprs("min(driven) / count(*) AS miles_per_market")))
     return (
-        reach.join(costs.lookup(), "lane")
-        .groupBy(*MARKET)
-        .agg(*exprs("min(struct(miles_per_market, lane)).lane AS lane"))
-        .groupBy("lane")
-        .agg(*exprs("count(*) AS markets_gained"))
-        .selectExpr("lane.*", "markets_gained")
+        reach.join(costs.lookup(), _LANE)
+        .selectExpr("*", f"{market_rank('miles_per_market, lane_origin, lane_dest')} AS place")
+        .where("place = 1")
+        .groupBy(*exprs("lane_origin AS origin", "lane_dest AS dest"))
+        .agg(*exprs("min(driven) AS distance", "count(*) AS markets_gained"))
     )
 
 

@@ -30,19 +30,22 @@ def weekly_run_dates(last: date, weeks: int = DEFAULT_WEEKS) -> list[date]:
 def lanes_as_of(inputs: Inputs, config: RoutingConfig, run_dates: Sequence[date]) -> DataFrame:
     """The lane statistics of each run date ``as_of``, over its own horizon and the rows loaded before it.
 
-    The schedule is scanned once for all dates, and counted before it is repeated for them.
+    The schedule is scanned once for all dates. A row counts from the day after it was loaded until
+    a newer publication of its flight was, so no date has to look for the newest publication itself.
     """
     first, last = min(run_dates), max(run_dates)
     all_horizons = replace(config, as_of=first, horizon_days=config.horizon_days + (last - first).days)
     flights = schedule.operated_flights(inputs.read("flight_schedule"), all_horizons)
     known = flights.selectExpr("*", "date(loaded_at) AS load_date").where(f"load_date < {literal(last)}")
     eligible = schedule.between_freight_stations(known, inputs.read("station_products"))
-    visible = (
+    newer = "ORDER BY unix_date(published) DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    counted = (
         schedule.by_lane_day(schedule.version_counts(eligible, ["load_date"]))
+        .selectExpr("*", f"min(load_date) OVER (PARTITION BY {schedule.SAME_FLIGHT} {newer}) AS superseded_on")
         .selectExpr("*", f"explode({array_literal(sorted(set(run_dates)))}) AS as_of")
-        .where(f"load_date < as_of AND datediff(dep_date, as_of) BETWEEN 0 AND {config.horizon_days}")
+        .where("load_date < as_of AND (superseded_on IS NULL OR superseded_on >= as_of)")
+        .where(f"datediff(dep_date, as_of) BETWEEN 0 AND {config.horizon_days}")
     )
-    counted = schedule.newest_counts(schedule.add_up_versions(visible, ["as_of"]), ["as_of"])
     return schedule.lane_statistics(counted, config, ["as_of"])
 
 

@@ -46,7 +46,8 @@ def earlier_ledger(inputs: Inputs, tables: Mapping[str, str], approximate: bool
     """The stage ledger of the earlier system: its catalog ``tables`` by stage, and its guide file as 'final'.
 
     A stage that is absent, unreadable or empty is reported and left out; an empty guide file counts
-    0. The stages become the views ``earlier_<stage>`` and the result ``earlier_stage_ledger``.
+    0. The stages become the views ``earlier_<stage>`` and the result ``earlier_stage_ledger``, or
+    ``earlier_stage_estimates`` if it is approximate.
     """
 
     def stage_table(stage: str) -> DataFrame:
@@ -65,7 +66,7 @@ def earlier_ledger(inputs: Inputs, tables: Mapping[str, str], approximate: bool
         log.warning("The earlier stage %s has no rows", stage)
 
     ledger = counted.frame.where(f"row_count > 0 OR stage = {literal(FINAL_STAGE)}")
-    register_views(stages | {"stage_ledger": ledger}, "earlier_")
+    register_views(stages | {"stage_estimates" if approximate else "stage_ledger": ledger}, "earlier_")
     return ledger
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -70,10 +71,15 @@ class Run:
         """The carrier's own passenger listings within the horizon, in all publications."""
         return schedule.operated_flights(self.inputs.read("flight_schedule"), self.config)
 
+    @cached_property
+    def latest_rows(self) -> DataFrame:
+        """The distinct rows of each freight-carrying flight's newest publication, with their ``copies``."""
+        return schedule.latest_rows(self.between_freight_stations(self.operated_flights))
+
     @cached_property
     def latest_schedule(self) -> DataFrame:
-        """The rows of each freight-carrying flight's newest publication."""
-        return schedule.latest_schedule(self.between_freight_stations(self.operated_flights))
+        """:attr:`latest_rows` with every repeat as a row of its own."""
+        return schedule.repeat_copies(self.latest_rows)
 
     @cached_property
     def counted_flights(self) -> DataFrame:
@@ -108,8 +114,9 @@ class Run:
     @cached_property
     def flight_edges(self) -> Stage:
         """The network's flights."""
-        lanes, geography = concurrently(self.spark, lambda: self.flown_lanes, lambda: self.geography)
-        return materialize(network.network_edges(network.flight_services(lanes.frame), geography, self.config))
+        geography = self._beside_schedule(lambda: self.geography)
+        services = network.flight_services(self.flown_lanes.frame)
+        return materialize(network.network_edges(services, geography, self.config))
 
     @cached_property
     def truck_edges(self) -> Stage:
@@ -120,7 +127,7 @@ class Run:
     @cached_property
     def edges(self) -> Stage:
         """Flights and truck legs together."""
-        return self.flight_edges.union(self.truck_edges)
+        return self._beside_schedule(lambda: self.truck_edges).union(self.flight_edges)
 
     @cached_property
     def markets(self) -> DataFrame:
@@ -131,24 +138,30 @@ class Run:
     @cached_property
     def search(self) -> PathSearch:
         """The paths of up to three flights, before any rule."""
-        return PathSearch(self.flight_edges, self.limits, self.config)
+        limits = self._beside_schedule(lambda: self.limits)
+        return PathSearch(self.flight_edges, limits, self.config)
 
     @cached_property
     def manual_routes(self) -> DataFrame:
         """The parsed lines of the hand-kept route file."""
         return manual.parse_manual_routes(self.inputs.read("manual_route_lines"))
 
+    @cached_property
+    def entered_paths(self) -> Stage:
+        """The hand-entered routes that keep their detour limit, whether or not the search finds them too."""
+        return materialize(manual.manual_paths(self.manual_routes, self.limits))
+
     @cached_property
     def flight_only_paths(self) -> DataFrame:
         """Strict, relaxed and manual paths, ranked as bases for trucks."""
-        paths = selection.flight_only_paths(self.search, self.config, manual.manual_paths(self.manual_routes, self.limits))
-        return trucks.with_base_rank(paths)
+        entered = self._beside_schedule(lambda: self.entered_paths)
+        return trucks.with_base_rank(selection.flight_only_paths(self.search, self.config, entered.frame))
 
     @cached_property
     def stored_flight_only(self) -> Stage:
-        """:attr:`flight_only_paths`, checkpointed for the truck stage, whose edges are built meanwhile."""
-        paths = self.flight_only_paths
-        return concurrently(self.spark, lambda: materialize(paths), lambda: self.truck_edges)[0]
+        """:attr:`flight_only_paths`, checkpointed for the truck stage."""
+        self._beside_schedule(lambda: (self.truck_edges, self.entered_paths))
+        return materialize(self.flight_only_paths)
 
     @cached_property
     def truck_candidates(self) -> DataFrame:
@@ -198,3 +211,7 @@ class Run:
         if not self.config.overlay_current_routes:
             return ranking.short_list(self.export_pool, self.config)
         return published.overlay_current_routes(materialize(self.export_pool).frame, self.current_routes, self.config)
+
+    def _beside_schedule[T](self, build: Callable[[], T]) -> T:
+        """Build small stages while the schedule, by far the largest input, is being reduced."""
+        return concurrently(self.spark, build, lambda: self.flown_lanes)[0]

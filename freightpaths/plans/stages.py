@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from freightpaths.audit.guides import route_legs
 from freightpaths.functions.expressions import one_of
 from freightpaths.functions.routes import ROUTE_KEY
 from freightpaths.operators import ranking, selection
@@ -70,6 +71,12 @@ def route_progress(run: Run) -> tuple[DataFrame, dict[str, DataFrame]]:
     }
 
 
+def published_legs(run: Run) -> DataFrame:
+    """The legs of the computed guide's routes."""
+    paths = run.stored_paths.frame
+    return route_legs(ranking.rank_guide(paths, run.config), paths, run.edges)
+
+
 def register_views(stages: Mapping[str, DataFrame], prefix: str = "") -> None:
     """Make each stage a temporary view under its own name, after an optional prefix."""
     for name, stage in stages.items():

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freightpaths.audit import guides
 from freightpaths.config import RoutingConfig
 from freightpaths.operators import published, ranking
+from freightpaths.plans import stages
 from freightpaths.plans.history import GuideHistory
 from freightpaths.plans.publish import GuideOutputs, publish_guide
 from freightpaths.queries.common import DEFAULT_CONFIG, Source, open_inputs, open_run
@@ -73,3 +74,14 @@ def guide_history_merge(spark: SparkSession, source: Source, config: RoutingConf
     history.merge(published.load_guide_file(run.inputs.read("earlier_guide")), previous_month)
     history.merge(run.guide, config.as_of)
     return history.read()
+
+
+def guide_route_legs(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The published routes leg by leg, saying which legs are driven and how often the others are flown."""
+    return stages.published_legs(open_run(spark, source, config))
+
+
+def edge_guide_usage(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How many published routes and first choices rest on each flight and truck edge, beside its service."""
+    run = open_run(spark, source, config)
+    return guides.edge_usage(stages.published_legs(run), run.edges.frame)

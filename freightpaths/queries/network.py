@@ -29,7 +29,7 @@ def operated_flights(spark: SparkSession, source: Source, config: RoutingConfig
 
 def latest_schedule(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The rows of the newest publication of every own flight between freight stations."""
-    return open_run(spark, source, config).latest_schedule.selectExpr(*FLIGHT_COLUMNS)
+    return open_run(spark, source, config).latest_schedule
 
 
 def lane_statistics(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightpaths.audit import coverage
 from freightpaths.config import RoutingConfig
-from freightpaths.operators import selection, trucks
+from freightpaths.operators import manual, ranking, selection, trucks
 from freightpaths.operators.paths import PATH_COLUMNS, finalize, to_wide
 from freightpaths.queries.common import DEFAULT_CONFIG, Source, open_run
 
@@ -73,3 +73,17 @@ def all_paths(spark: SparkSession, source: Source, config: RoutingConfig = DEFAU
     paths = to_wide(run.paths)
     paths.createOrReplaceTempView("all_paths")
     return paths
+
+
+def widebody_recovery_rejections(
+    spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The markets left without wide-body service because their best relaxed path broke a station rule."""
+    return selection.rejected_recoveries(open_run(spark, source, config).search, config)
+
+
+def manual_route_outcomes(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What became of each hand-entered line, so that its keepers can repair or retire it."""
+    run = open_run(spark, source, config)
+    paths = run.stored_paths.frame
+    return manual.line_outcomes(run.manual_routes, run.limits, paths, ranking.rank_guide(paths, config))

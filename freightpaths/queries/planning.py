@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from freightpaths.audit import comparison
 from freightpaths.config import RoutingConfig
 from freightpaths.operators import trucks
 from freightpaths.planning import outages, truck_network, what_if
 from freightpaths.queries.common import DEFAULT_CONFIG, Source, open_run
 
+#: A horizon of four weeks, the as-of date included.
+NEAR_TERM_DAYS = 27
+
 
 def station_outage_impact(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """How much of the guide depends on each connecting station, and the markets its closure would strand."""
@@ -51,3 +57,9 @@ def truck_network_design(spark: SparkSession, source: Source, config: RoutingCon
     base = trucks.base_pool(run.stored_flight_only.frame, config)
     openings = truck_network.lane_openings(base, paths, run.flight_edges, run.limits, config)
     return truck_network.design_network(lanes, truck_network.spare_lanes(paths, lanes), openings)
+
+
+def near_term_guide_diff(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The routes that would come, go or move if the guide looked only four weeks ahead."""
+    runs = [open_run(spark, source, rules) for rules in (config, replace(config, horizon_days=NEAR_TERM_DAYS))]
+    return comparison.route_diff(*(run.guide for run in runs)).where("change <> 'same'")

@@ -1,15 +1,6 @@
 -- Hand-entered routes within their detour limit that the search did not find.
--- uses: manual_route_parse, station_distances, strict_flight_paths, widebody_recovery_paths
-WITH routes AS (
-    SELECT DISTINCT origin, dest, route, stops, string_split(route, '-') AS s FROM manual_route_parse WHERE status = 'ok'
-)
-SELECT r.origin, r.dest, route, stops,
-       a.gcd + b.gcd + CASE WHEN stops = 2 THEN c.gcd ELSE 0 END AS distance,
-       distance / m.gcd AS circuity, 0e0 AS tot_freq, 0e0 AS tot_wb, 0 AS wb_available
-FROM routes r
-JOIN station_distances m ON m.origin = r.origin AND m.dest = r.dest
-JOIN station_distances a ON a.origin = s[1] AND a.dest = s[2]
-JOIN station_distances b ON b.origin = s[2] AND b.dest = s[3]
-LEFT JOIN station_distances c ON c.origin = s[3] AND c.dest = s[4]
-WHERE circuity <= m.max_circuity
+-- uses: manual_route_lengths, strict_flight_paths, widebody_recovery_paths
+SELECT * EXCLUDE (max_circuity), 0e0 AS tot_freq, 0e0 AS tot_wb, 0 AS wb_available
+FROM manual_route_lengths
+WHERE circuity <= max_circuity
   AND route NOT IN (SELECT route FROM strict_flight_paths UNION SELECT route FROM widebody_recovery_paths)

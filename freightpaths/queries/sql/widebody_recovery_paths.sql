@@ -1,10 +1,5 @@
 -- The most direct relaxed wide-body path of each market that needs one, if it passes the station rules.
--- uses: simple_flight_paths, markets_without_widebody
+-- uses: relaxed_candidates
 SELECT origin, dest, route, stops, distance, circuity, tot_freq, tot_wb, wb_available
-FROM simple_flight_paths SEMI JOIN markets_without_widebody USING (origin, dest)
-WHERE wb_available = 1 AND circuity <= 3 AND distance <= 7000
-  AND (stops < 2
-       OR (circuity < 3 AND coalesce(front_circuity, 0) <= 1.5 AND coalesce(back_circuity, 0) <= 1.5)
-       OR (circuity < 1.7 AND coalesce(front_circuity, 0) <= 2 AND coalesce(back_circuity, 0) <= 2))
-QUALIFY row_number() OVER (PARTITION BY origin, dest ORDER BY circuity, route) = 1
-    AND len(closed_connections) = 0 AND country_ok
+FROM relaxed_candidates
+WHERE picked AND gateway_ok AND country_ok

@@ -7,8 +7,7 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from freightpaths.config import RoutingConfig
-from freightpaths.functions.routes import ROUTE_KEY
-from freightpaths.operators import schedule
+from freightpaths.operators import ranking, schedule
 from freightpaths.plans import backfill
 from freightpaths.plans.quarantine import quarantine_schedule
 from freightpaths.queries.common import DEFAULT_CONFIG, Source, open_inputs, open_run
@@ -69,21 +68,20 @@ def approx_station_flights(spark: SparkSession, source: Source, config: RoutingC
 def gateway_connection_counts(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """For every flight into a gateway, the onward flights that its freight could catch."""
     run = open_run(spark, source, config)
-    return connections.onward_connections(connections.timed_flights(run.latest_schedule), materialize(run.gateways))
+    return connections.onward_connections(connections.timed_flights(run.latest_rows), materialize(run.gateways))
 
 
 def guide_transit_times(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """When freight handed in a week into the horizon arrives by each of the guide's flight-only routes."""
     run = open_run(spark, source, config)
-    published = run.interleaved_pool.where(f"position <= {config.guide_size} AND mode = 'F'")
-    routes = published.selectExpr(*ROUTE_KEY, "position AS priority")
-    return connections.transit_times(routes, connections.timed_flights(run.latest_schedule), _handed_in(config))
+    routes = ranking.short_list(ranking.export_pool(run.interleaved_pool.where("mode = 'F'"), config), config)
+    return connections.transit_times(routes, connections.timed_flights(run.latest_rows), _handed_in(config))
 
 
 def earliest_arrivals(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """How soon freight handed in at each gateway a week into the horizon can reach every other station."""
     run = open_run(spark, source, config)
-    flights = connections.timed_flights(run.latest_schedule)
+    flights = connections.timed_flights(run.latest_rows)
     return connections.earliest_arrivals(flights, run.gateways, _handed_in(config))
 
 

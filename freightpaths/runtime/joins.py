@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +14,8 @@ from freightpaths.runtime.stage import Stage, materialize
 #: The most left-hand rows of one key that :func:`fan_out_join` keeps together, on average.
 ROWS_PER_SALT = 128
 
-# A join that cannot yield more rows than this is over before a shuffle would be.
-_ROWS_FOR_ONE_TASK = 2_000_000
+# Fewer left-hand rows than this are not worth a task of their own.
+_ROWS_PER_TASK = 1_500
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -22,9 +23,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Repartition over all shuffle partitions, which adaptive execution would merge for a small input."""
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def spread(frame: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Repartition for so many tasks, up to the session's shuffle partitions, which adaptive execution may not merge."""
+    available = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(max(1, min(tasks, available)), *keys)
 
 
 def fan_out_join(left: Stage, right: Stage, on: list[str]) -> DataFrame:
@@ -36,9 +38,9 @@ def fan_out_join(left: Stage, right: Stage, on: list[str]) -> DataFrame:
     Otherwise each hot key is salted in proportion to its left rows and its right rows are repeated
     per salt, which adds about one shuffled row for every ``ROWS_PER_SALT`` rows of output.
     """
+    tasks = ceil(left.rows / _ROWS_PER_TASK)
     if right.is_small:
-        worth_spreading = left.rows * right.rows > _ROWS_FOR_ONE_TASK
-        return (spread(left.frame) if worth_spreading else left.frame).join(right.lookup(), on)
+        return (spread(left.frame, tasks) if tasks > 1 else left.frame).join(right.lookup(), on)
 
     hot_keys = materialize(
         left.frame.groupBy(*on).agg(*exprs(f"ceil(count(*) / {ROWS_PER_SALT}) AS salts")).where("salts > 1")
@@ -50,4 +52,4 @@ def fan_out_join(left: Stage, right: Stage, on: list[str]) -> DataFrame:
         "* EXCEPT (salts)", "explode(sequence(0L, coalesce(salts, 1) - 1)) AS salt"
     )
     keys = [*on, "salt"]
-    return spread(salted, *keys).join(spread(repeated, *keys).hint("merge"), keys).drop("salt")
+    return spread(salted, tasks, *keys).join(spread(repeated, tasks, *keys).hint("merge"), keys).drop("salt")

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth it even when a later step has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ranking does much work per byte, so even modest shuffles deserve all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Iterative jobs write a checkpoint per step; Spark drops those that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run generates a few hundred classes; the default cache of 100 would compile each of them anew.

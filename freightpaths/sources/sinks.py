@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,17 @@ from pyspark.sql import DataFrame
 from freightpaths.sources.files import CSV_DIALECT
 from freightpaths.sources.filesystem import FileSystem
 
+# What table writers leave in a folder: data files, partition folders, and hidden markers and logs.
+_TABLE_FILE = re.compile(r"part-|deletion_vector_|\w+=|[._]")
+
 
 def overwrite_table(frame: DataFrame, path: str, table_format: str = "parquet") -> DataFrame:
-    """Replace the table at ``path``, schema included, and return it as read back."""
+    """Replace the table at ``path``, schema included, and return it as read back.
+
+    Spark empties the folder first, so a path that holds anything but a table's files is refused.
+    """
+    if strays := [name for name in FileSystem(frame.sparkSession, path).names_in(path) if not _TABLE_FILE.match(name)]:
+        raise FileExistsError(f"{path} is not a table and will not be overwritten: it holds {strays[0]}")
     frame.write.format(table_format).mode("overwrite").option("overwriteSchema", "true").save(path)
     reader = frame.sparkSession.read.format(table_format)
     # Formats with a transaction log refuse a given schema; plain Parquet would need a job to find it.

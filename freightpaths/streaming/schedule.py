@@ -38,11 +38,7 @@ class ScheduleUpsert(StreamJob):
 
 
 class LaneStatisticsRefresh(StreamJob):
-    """Keeps the carrier's lane statistics current.
-
-    Its memory is one row per flight: the newest publication and its counts. Rows of that same
-    publication add to the counts, a newer one replaces them, and an older one changes nothing.
-    """
+    """Keeps the carrier's lane statistics current. All it remembers is one row of counts per flight."""
 
     source = "flight_schedule"
 
@@ -60,7 +56,7 @@ class LaneStatisticsRefresh(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = schedule.version_counts(schedule.operated_flights(batch, self.config))
-        self.flights.merge(arrived, _add_counts, batch_id)
+        self.flights.merge(arrived, schedule.add_versions, batch_id)
 
         flights, lanes = self.flights.current(), self.lanes.current()
         if lanes.batch_id < flights.batch_id:
@@ -143,7 +139,3 @@ def changed_markets(old_guide: DataFrame, new_guide: DataFrame) -> DataFrame:
     """The markets in which two computed guides differ in any row."""
     rows = stack([old_guide, new_guide]).groupBy(*GUIDE_COLUMNS).agg(*exprs("count(*) AS guides"))
     return rows.where("guides = 1").selectExpr(*MARKET).distinct()
-
-
-def _add_counts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return schedule.newest_counts(schedule.add_up_versions(schedule.by_lane_day(stack([stored, arrived]))))

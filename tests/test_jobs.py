@@ -88,7 +88,7 @@ def test_nothing_is_written_without_any_path(triangle, tmp_path):
 
 @pytest.mark.parametrize(
     ("arguments", "table", "rows"),
-    [(["query", "lane_statistics"], "", 2), (["quarantine"], "clean", 2), (["backfill", "--weeks", "2"], "", 4)],
+    [(["query", "lane_statistics"], "lane_statistics", 2), (["quarantine"], "clean", 2), (["backfill", "--weeks", "2"], "", 4)],
 )
 def test_commands_store_their_results(spark, triangle, command, arguments, table, rows):
     triangle.flights("AAA-BBB", "BBB-CCC")

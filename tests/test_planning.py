@@ -9,7 +9,7 @@ import numpy as np
 
 from freightpaths.functions.geodesy import METRES_PER_MILE, geodesic_metres
 from freightpaths.planning import truck_network, what_if
-from freightpaths.queries.planning import truck_network_design
+from freightpaths.queries.planning import near_term_guide_diff, truck_network_design
 from tests.support.brute_force import RandomNetwork
 from tests.support.sql import SqlResults, rows_of
 from tests.support.world import CONFIG, WIDE, World
@@ -79,3 +79,14 @@ def test_carrying_out_the_truck_design_gains_what_it_claims_and_loses_nothing(sp
     after = coverage(world)
     assert all(after.get(market, -1) >= wide for market, wide in before.items())
     assert len(after) - len(before) >= sum(row.markets_gained for row in opened) > 0
+
+
+def test_a_nonstop_that_starts_after_four_weeks_is_missing_in_the_near_term(spark, world):
+    for code, lat, west in [("AAA", 0, 0), ("BBB", 1, 5), ("CCC", 0, 10)]:
+        world.station(code, lat, west)
+    world.flight("AAA", "BBB", day=0)
+    world.flight("BBB", "CCC", day=27)
+    world.flight("AAA", "CCC", day=28)
+    world.flight("AAA", None, day=1)
+    changes = near_term_guide_diff(spark, world.write()).select("route", "change", "old_priority", "new_priority")
+    assert rows_of(changes) == [("AAA-BBB-CCC", "moved", 2, 1), ("AAA-CCC", "dropped", 1, None)]

@@ -50,7 +50,7 @@ def test_header_columns_are_picked_by_name_and_kept_as_written(read):
 
 
 def test_a_truck_timetable_needs_only_its_lane_column(read):
-    assert rows_of(read("truck_schedule.csv", "driver,lane\nx,AAABBB\n").select("lane")) == [("AAABBB",)]
+    assert rows_of(read("truck_schedule.csv", "haulier,lane\nx,AAABBB\n").select("lane")) == [("AAABBB",)]
 
 
 def test_a_header_without_a_needed_column_is_an_error(read):
@@ -88,6 +88,13 @@ def test_overwriting_a_table_replaces_its_schema(spark, tmp_path):
     assert rows_of(sinks.overwrite_table(frame(spark, SCHEMA, ("a", 1)), str(tmp_path), "orc")) == [("a", 1)]
 
 
+def test_a_folder_that_is_no_table_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        sinks.overwrite_table(spark.range(3), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_many_parts_become_one_sorted_file(spark, configure, tmp_path):
     configure("spark.sql.shuffle.partitions", "5")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
