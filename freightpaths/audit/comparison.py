@@ -39,7 +39,9 @@ def route_diff(old_guide: DataFrame, new_guide: DataFrame) -> DataFrame:
     """Every route of either guide as added, dropped, moved or the same, with its priorities and change in length."""
 
     def side(guide: DataFrame, name: str) -> DataFrame:
-        return guide.selectExpr(*ROUTE_KEY, f"true AS in_{name}", f"priority AS {name}_priority", f"distance_km AS {name}_km")
+        return guide.selectExpr(
+            *ROUTE_KEY, f"true AS in_{name}", f"priority AS {name}_priority", f"distance_km AS {name}_km"
+        )
 
     return (
         side(one_row_per_route(old_guide), "old")

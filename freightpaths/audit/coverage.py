@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from freightpaths.functions.expressions import exprs
 from freightpaths.functions.routes import MARKET
 from freightpaths.operators.geography import Geography
+from freightpaths.runtime.joins import stack
+from freightpaths.sources.files import few_rows
 
 
 def markets_without_widebody(markets: DataFrame, strict_paths: DataFrame) -> DataFrame:
@@ -50,16 +52,21 @@ def country_pair_coverage(paths: DataFrame, geography: Geography) -> DataFrame:
             "min(circuity) AS best_circuity",
         )
     )
+    # A rollup of no rows has no total, so one row that counts for nothing is added.
+    no_market = few_rows(paths.sparkSession, [[None]], "origin string")
     return (
-        geography.locate(markets, MARKET, ["country"])
+        stack([geography.locate(markets, MARKET, ["country"]), no_market])
         .rollup(*exprs("origin_country", "dest_country"))
         .agg(
             *exprs(
-                "count(*) AS markets",
+                "count(origin) AS markets",
                 "count_if(has_nonstop) AS nonstop_markets",
                 "count_if(has_widebody) AS widebody_markets",
                 "count_if(needs_truck) AS truck_dependent_markets",
                 "avg(best_circuity) AS mean_best_circuity",
+                "grouping(origin_country) = 1 AS is_total",
             )
         )
+        .where("markets > 0 OR is_total")
+        .drop("is_total")
     )

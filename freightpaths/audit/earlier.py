@@ -36,7 +36,7 @@ def stored_routes(stage: str, table: DataFrame) -> DataFrame:
 
 
 def path_labels(earlier_paths: DataFrame) -> DataFrame:
-    """Each flat path as a list of stations and under the labels that other systems use; blank connections are skipped."""
+    """Each flat path as a list of stations, without blank connections, and as the labels that other systems use."""
     return (
         earlier_paths.where("stage NOT IN ('lanes', 'export') AND origin IS NOT NULL AND dest IS NOT NULL")
         .selectExpr("stage", *MARKET, _PATH)
@@ -70,7 +70,9 @@ def stage_delta(earlier_paths: DataFrame, stages: Sequence[str] = ("flight", "al
     """
     flat_route = route_of("trim(origin)", *(f"nullif(trim({column}), '')" for column in _CONNECTIONS), "trim(dest)")
     held = {stage: f"in_stage_{number}" for number, stage in enumerate(stages)}
-    steps = ", ".join(f"struct({literal(a)}, {literal(b)}, {held[a]} AS was, {held[b]} AS is)" for a, b in pairwise(stages))
+    steps = ", ".join(
+        f"struct({literal(a)}, {literal(b)}, {held[a]} AS was, {held[b]} AS is)" for a, b in pairwise(stages)
+    )
     return (
         earlier_paths.where(one_of("stage", stages))
         .selectExpr(
@@ -98,7 +100,9 @@ def _rankable_paths(earlier_paths: DataFrame) -> DataFrame:
     finite = " AND ".join(f"abs({name}) < double('inf')" for name in ("tot_freq", "tot_wb", "circuity"))
     measures = ["stops", "by_truck", "tot_freq", "tot_wb", "wb_available", "circuity", "distance"]
     return (
-        earlier_paths.where(f"stage = 'all' AND mode IN ('F', 'T') AND {finite} AND distance BETWEEN 0 AND {_MAX_MILES}")
+        earlier_paths.where(
+            f"stage = 'all' AND mode IN ('F', 'T') AND {finite} AND distance BETWEEN 0 AND {_MAX_MILES}"
+        )
         .dropna(subset=[*MARKET, "wb_available"])
         .selectExpr("* EXCEPT (route, stops)", _PATH)
         .selectExpr("*", f"{route_of('path')} AS route", "size(path) - 2 AS stops", "mode = 'T' AS by_truck")

@@ -16,7 +16,9 @@ from freightpaths.runtime.stage import Stage
 
 def routes_by_market(guide: DataFrame) -> DataFrame:
     """One row per market of a computed guide, with its handful of ``choices`` in priority order."""
-    return guide.groupBy(*MARKET).agg(*exprs("sort_array(collect_list(struct(priority, route, distance_km))) AS choices"))
+    return guide.groupBy(*MARKET).agg(
+        *exprs("sort_array(collect_list(struct(priority, route, distance_km))) AS choices")
+    )
 
 
 def requested_markets(itineraries: DataFrame) -> DataFrame:

@@ -59,7 +59,9 @@ def _publish(inputs: Inputs, config: RoutingConfig, options: Namespace) -> None:
 
 def _reconcile(inputs: Inputs, config: RoutingConfig, options: Namespace) -> None:
     """Snapshot this run's export and an earlier one, and store the markets lost and gained."""
-    result = reconcile.reconcile(Run(inputs, config).export_pool, options.earlier_export, options.output, options.format)
+    result = reconcile.reconcile(
+        Run(inputs, config).export_pool, options.earlier_export, options.output, options.format
+    )
     overwrite_table(result.markets, f"{options.output}/markets", options.format)
 
 
@@ -112,7 +114,9 @@ def _parser() -> ArgumentParser:
 
     stream = command(_stream)
     stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'; else stop when caught up")
+    stream.add_argument(
+        "--every", metavar="INTERVAL", help="keep running, such as '5 minutes'; else stop when caught up"
+    )
     stream.add_argument("--files-per-batch", type=int, help="the most input files in one batch")
     return parser
 

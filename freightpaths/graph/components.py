@@ -9,7 +9,9 @@ from freightpaths.functions.routes import MARKET
 from freightpaths.graph.fixpoint import least_values
 from freightpaths.operators.network import lane_ends
 from freightpaths.runtime.joins import stack
+from freightpaths.runtime.scratch import scratch_folder
 from freightpaths.runtime.stage import Stage, materialize
+from freightpaths.sources.sinks import overwrite_table
 
 # The directions in which each kind of label travels along an edge, as (from, to).
 _TRAVEL = {
@@ -35,16 +37,21 @@ def components(edges: DataFrame) -> DataFrame:
         undecided = labels.where("upstream <> downstream")
         remaining = materialize(
             edges.join(undecided.lookup("code AS origin", "upstream", "downstream"), "origin")
-            .join(undecided.lookup("code AS dest", "upstream", "downstream"), ["dest", "upstream", "downstream"], "semi")
+            .join(
+                undecided.lookup("code AS dest", "upstream", "downstream"), ["dest", "upstream", "downstream"], "semi"
+            )
             .selectExpr(*MARKET)
         )
         if not remaining.rows:
             break
-        edges = remaining.frame
+        # Unlike a checkpoint, a table resets Catalyst's size estimate, which would compound from pass to pass.
+        edges = overwrite_table(remaining.frame, scratch_folder(edges.sparkSession, "edges"))
         labels = _least_codes(edges, ["upstream", "downstream"])
 
     grouped = materialize(
-        stations.join(stack(settled), "code", "left").selectExpr("code", "coalesce(strong_id, code) AS strong_id", "weak_id")
+        stations.join(stack(settled), "code", "left").selectExpr(
+            "code", "coalesce(strong_id, code) AS strong_id", "weak_id"
+        )
     ).frame
     sized = grouped
     for kind in ("strong", "weak"):
@@ -55,7 +62,9 @@ def components(edges: DataFrame) -> DataFrame:
 def _least_codes(edges: DataFrame, kinds: list[str]) -> Stage:
     """One row per station with a column for each kind of label. All kinds spread in the same iteration."""
     moves = ", ".join(
-        f"struct('{kind}' AS kind, {start} AS code, {end} AS neighbour)" for kind in kinds for start, end in _TRAVEL[kind]
+        f"struct('{kind}' AS kind, {start} AS code, {end} AS neighbour)"
+        for kind in kinds
+        for start, end in _TRAVEL[kind]
     )
     links = edges.selectExpr(f"inline(array({moves}))")
 

@@ -70,7 +70,14 @@ def impute_widebodies(schedule: DataFrame, geography: Geography, config: Routing
     cases = materialize(
         geography.locate(distinct_cases, MARKET, ["lat", "lon"]).selectExpr(*distinct_cases.columns, _ARC_IF_KNOWN)
     ).frame
-    features = ["least(greatest(seats, 0), 1000)", "seats <= 0", "IF(seats <= 0, arc, 0)", "arc", "sqrt(arc)", "arc IS NULL"]
+    features = [
+        "least(greatest(seats, 0), 1000)",
+        "seats <= 0",
+        "IF(seats <= 0, arc, 0)",
+        "arc",
+        "sqrt(arc)",
+        "arc IS NULL",
+    ]
     is_open = f"body = 'unknown' OR {HELD_OUT_FLIGHT}"
     probability = fit_probability(cases.where(f"NOT ({is_open})"), "body = 'wide'", features)
     return cases.where(is_open).selectExpr(*distinct_cases.columns, f"{probability} AS probability")

@@ -46,5 +46,7 @@ def _fit(estimator: Estimator, examples: DataFrame, label: str, features: Sequen
         F.expr(f"double({label}) AS label"), array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features")
     )
     model = estimator.fit(vectors)
-    weighted = (f"{literal(float(weight))} * {term}" for weight, term in zip(model.coefficients.toArray(), terms, strict=True))
+    weighted = (
+        f"{literal(float(weight))} * {term}" for weight, term in zip(model.coefficients.toArray(), terms, strict=True)
+    )
     return link.format(f"({' + '.join([literal(model.intercept), *weighted])})")

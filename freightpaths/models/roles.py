@@ -48,7 +48,9 @@ def station_roles(flight_edges: DataFrame, roles: int = 5, restarts: int = 3, se
     points = stations.frame.selectExpr("code", *(f"{standardised(name)} AS {name}" for name in _MEASURES))
     points = points.withColumn("features", array_to_vector(F.array(*_MEASURES)))
     # Unlike the block solver, the row solver copes with fewer distinct stations than roles.
-    starts = (KMeans(k=roles, seed=seed + n, maxIter=100, solver="row", predictionCol="cluster") for n in range(restarts))
+    starts = (
+        KMeans(k=roles, seed=seed + n, maxIter=100, solver="row", predictionCol="cluster") for n in range(restarts)
+    )
     models = concurrently(points.sparkSession, *(partial(start.fit, points) for start in starts))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 

@@ -114,7 +114,9 @@ class DetourLimits:
             return f"floor(least(greatest({miles}, 0), {_LONGEST_GEODESIC_MILES}) / {_BUCKET_MILES})"
 
         distances = measured.where("gcd IS NOT NULL").selectExpr("gcd", f"{bucket('gcd')} AS bucket").distinct()
-        bands = self._bands.selectExpr("*", f"explode(sequence({bucket('start_mile')}, {bucket('end_mile')})) AS bucket")
+        bands = self._bands.selectExpr(
+            "*", f"explode(sequence({bucket('start_mile')}, {bucket('end_mile')})) AS bucket"
+        )
         matches = (
             fan_out_join(materialize(distances), materialize(bands), ["bucket"])
             .where("gcd >= start_mile AND gcd < end_mile")

@@ -53,7 +53,9 @@ def truck_services(lanes: DataFrame, config: RoutingConfig) -> DataFrame:
     """Truck lanes as input for :func:`network_edges`."""
     frequency = literal(float(config.truck_frequency))
     return (
-        strip_ends(lanes).distinct().selectExpr("*", "'T' AS mode", f"{frequency} AS freq", "0D AS wb", "0 AS wb_available")
+        strip_ends(lanes).distinct().selectExpr(
+            "*", "'T' AS mode", f"{frequency} AS freq", "0D AS wb", "0 AS wb_available"
+        )
     )
 
 

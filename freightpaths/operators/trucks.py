@@ -111,18 +111,11 @@ def with_flown_legs(base: DataFrame, flight_edges: Stage) -> DataFrame:
     Manual paths drop out here unless every leg is flown and every connection is open; those that
     stay take on the real service of their legs.
     """
-    paths = base.selectExpr(
-        *MARKET,
-        "route",
-        "via",
-        "stops",
-        "distance",
-        "origin AS station_0",
-        *(
-            f"CASE WHEN stops >= {leg} THEN via[{leg - 1}] WHEN stops = {leg - 1} THEN dest ELSE route END AS station_{leg}"
-            for leg in _FLIGHT_LEGS
-        ),
+    # Beyond its last station a path is padded with its route, which matches no edge and, unlike null, is no hot key.
+    stations = (
+        f"coalesce(get(via, {leg - 1}), IF(stops = {leg - 1}, dest, route)) AS station_{leg}" for leg in _FLIGHT_LEGS
     )
+    paths = base.selectExpr(*MARKET, "route", "via", "stops", "distance", "origin AS station_0", *stations)
     for leg in _FLIGHT_LEGS:
         ends = [f"station_{leg - 1}", f"station_{leg}"]
         measures = (f"{name} AS leg_{leg}_{name}" for name in ("distance", "freq", "wb", "origin_open"))

@@ -41,10 +41,10 @@ class GuideHistory:
         same guide again changes nothing, and another guide for the same day corrects that day.
         """
         base, day, closing_part = self.table.current(), literal(effective), int(f"{effective:%Y%m%d}")
-        routes = one_row_per_route(guide.where("priority IS NOT NULL")).selectExpr(*ROUTE_KEY, "priority AS new_priority")
+        routes = one_row_per_route(guide.where("priority IS NOT NULL"))
         matched = materialize(
             self.table.read([_OPEN_PART], base)
-            .join(routes, ROUTE_KEY, "full")
+            .join(routes.selectExpr(*ROUTE_KEY, "priority AS new_priority"), ROUTE_KEY, "full")
             .selectExpr("*", "priority IS DISTINCT FROM new_priority AS changed"),
             changes="count_if(changed)",
             later=f"count_if(valid_from > {day})",

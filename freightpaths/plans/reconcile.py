@@ -82,7 +82,9 @@ class Reconciliation:
         return self.markets.where(f"status = {literal(status)}").orderBy(*MARKET).limit(count)
 
 
-def reconcile(new_export: DataFrame, old_export_table: str, folder: str, table_format: str = "parquet") -> Reconciliation:
+def reconcile(
+    new_export: DataFrame, old_export_table: str, folder: str, table_format: str = "parquet"
+) -> Reconciliation:
     """Store a snapshot of both exports' routes in ``folder`` and compare the markets of the stored snapshots."""
     spark = new_export.sparkSession
     old, new = concurrently(
@@ -90,7 +92,9 @@ def reconcile(new_export: DataFrame, old_export_table: str, folder: str, table_f
         lambda: overwrite_table(route_keys(spark.table(old_export_table)), f"{folder}/old_export", table_format),
         lambda: overwrite_table(route_keys(new_export), f"{folder}/new_export", table_format),
     )
-    differences = materialize(market_diff(old, new), **{status: f"count_if(status = '{status}')" for status in STATUSES})
+    differences = materialize(
+        market_diff(old, new), **{status: f"count_if(status = '{status}')" for status in STATUSES}
+    )
     result = Reconciliation(differences.frame, differences.metrics)
     for status in STATUSES:
         listed = ", ".join(f"{row.origin}-{row.dest}" for row in result.first_markets(status).collect())

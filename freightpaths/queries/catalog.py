@@ -21,7 +21,9 @@ from freightpaths.queries import (
     timetable,
 )
 
-_MODULES = (network, paths, guide, diagnostics, reconciliation, itineraries, timetable, graph, planning, models, streams)
+_MODULES = (
+    network, paths, guide, diagnostics, reconciliation, itineraries, timetable, graph, planning, models, streams
+)
 
 #: Every public function of the query modules, by its name.
 QUERIES: dict[str, Callable[..., DataFrame]] = {

@@ -33,7 +33,9 @@ WITH usable AS (
     QUALIFY row_number() OVER (PARTITION BY origin, dest, route ORDER BY slot, pool) = 1
 )
 SELECT origin, dest, route,
-       CAST(row_number() OVER (PARTITION BY origin, dest ORDER BY slot, stops, grade, miles, route) AS INTEGER) AS priority,
+       CAST(row_number() OVER (
+           PARTITION BY origin, dest ORDER BY slot, stops, grade, miles, route
+       ) AS INTEGER) AS priority,
        CAST(round(distance / 0.62137119::DOUBLE) AS DECIMAL(8, 0)) AS distance_km
 FROM taken
 QUALIFY priority <= 7

@@ -17,7 +17,9 @@ WITH pools AS (
     QUALIFY row_number() OVER (PARTITION BY origin, dest, route ORDER BY slot, pool) = 1
 )
 SELECT origin, dest, route,
-       CAST(row_number() OVER (PARTITION BY origin, dest ORDER BY slot, stops, grade, miles, route) AS INTEGER) AS position,
+       CAST(row_number() OVER (
+           PARTITION BY origin, dest ORDER BY slot, stops, grade, miles, route
+       ) AS INTEGER) AS position,
        slot, pool, grade, stops, mode, miles, distance_km
 FROM taken
 QUALIFY "position" <= 40

@@ -1,7 +1,8 @@
 -- Each itinerary's verdict under all rules, and the scores of those that pass.
 -- uses: itinerary_mode_check, itinerary_legs, sequence_verdicts, station_distances
 WITH totals AS (
-    SELECT itinerary_id, max(mode) AS mode, CAST(count(*) - 1 AS INTEGER) AS stops, min(wb_available) AS least_available,
+    SELECT itinerary_id, max(mode) AS mode, CAST(count(*) - 1 AS INTEGER) AS stops,
+           min(wb_available) AS least_available,
            list_reduce(list(distance ORDER BY leg_no), lambda x, y: x + y) AS distance,
            list_reduce(list(freq ORDER BY leg_no), lambda x, y: x + y) AS tot_freq,
            list_reduce(list(wb ORDER BY leg_no), lambda x, y: x + y) AS tot_wb

@@ -8,10 +8,13 @@ WITH served AS (
     FROM (SELECT DISTINCT origin, dest, service FROM served)
     EXCEPT FROM served
 ), runs AS (
-    SELECT *, dep_date - CAST(row_number() OVER (PARTITION BY origin, dest, service ORDER BY dep_date) AS INTEGER) AS run
+    SELECT *,
+           dep_date - CAST(row_number() OVER by_day AS INTEGER) AS run
     FROM unserved
+    WINDOW by_day AS (PARTITION BY origin, dest, service ORDER BY dep_date)
 )
-SELECT origin, dest, service, min(dep_date) AS gap_start, max(dep_date) AS gap_end, CAST(count(*) AS INTEGER) AS gap_days
+SELECT origin, dest, service, min(dep_date) AS gap_start, max(dep_date) AS gap_end,
+       CAST(count(*) AS INTEGER) AS gap_days
 FROM runs
 GROUP BY origin, dest, service, run
 HAVING count(*) >= 7

@@ -13,6 +13,7 @@ SELECT line_no,
             ELSE 'ok' END AS status,
        CASE WHEN status = 'ok' THEN f[2] END AS origin,
        CASE WHEN status = 'ok' THEN f[3] END AS dest,
-       CASE WHEN status = 'ok' THEN concat_ws('-', f[2], f[4], CASE WHEN length(f[5]) = 3 THEN f[5] END, f[3]) END AS route,
+       CASE WHEN status = 'ok'
+            THEN concat_ws('-', f[2], f[4], CASE WHEN length(f[5]) = 3 THEN f[5] END, f[3]) END AS route,
        CASE WHEN status = 'ok' THEN 1 + CAST(length(f[5]) = 3 AS INTEGER) END AS stops
 FROM fields

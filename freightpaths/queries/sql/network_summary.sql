@@ -7,7 +7,8 @@ SELECT count(lat) AS located_stations,
        count(*) FILTER (customs) AS customs_stations,
        (SELECT count(*) FROM truck_only_stations) AS truck_only_stations,
        (SELECT count(*) FROM lane_statistics) AS lanes,
-       (SELECT count(*) FROM lane_statistics ANTI JOIN station_distances USING (origin, dest)) AS lanes_without_distance,
+       (SELECT count(*) FROM lane_statistics ANTI JOIN station_distances USING (origin, dest))
+           AS lanes_without_distance,
        (SELECT count(*) FROM flight_nodes) AS flight_nodes,
        (SELECT count(*) FROM network_edges WHERE mode = 'F') AS flight_edges,
        (SELECT count(*) FROM network_edges WHERE mode = 'T') AS truck_edges

@@ -31,7 +31,8 @@ WITH RECURSIVE reduced AS (
            c2a * (pow(6378137, 2) - polar * polar) / (polar * polar) AS u,
            1 + u / 16384 * (4096 + u * (-768 + u * (320 - 175 * u))) AS a,
            u / 1024 * (256 + u * (-128 + u * (74 - 47 * u))) AS b,
-           b * ss * (c2m + b / 4 * (cs * (2 * c2m * c2m - 1) - b / 6 * c2m * (4 * ss * ss - 3) * (4 * c2m * c2m - 3))) AS cut,
+           b * ss * (c2m + b / 4 * (cs * (2 * c2m * c2m - 1)
+                                    - b / 6 * c2m * (4 * ss * ss - 3) * (4 * c2m * c2m - 3))) AS cut,
            round(polar * a * (arc - cut) / 1609.344::DOUBLE, 6) AS gcd
     FROM iteration
     WHERE moved < 1e-12

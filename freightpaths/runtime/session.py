@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Iterative jobs write a checkpoint per step; Spark drops those that nothing refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every itinerary they have seen, which belongs on disk and not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A run generates a few hundred classes; the default cache of 100 would compile each of them anew.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column costs several round trips to the JVM.

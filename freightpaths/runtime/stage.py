@@ -47,7 +47,9 @@ class Stage:
 
     def union(self, other: Stage) -> Stage:
         """The rows of both stages."""
-        return Stage(self.frame.unionByName(other.frame), self.rows + other.rows, self.size_bytes + other.size_bytes, {})
+        return Stage(
+            self.frame.unionByName(other.frame), self.rows + other.rows, self.size_bytes + other.size_bytes, {}
+        )
 
     def lookup(self, *columns: str) -> DataFrame:
         """The given columns, or all, as one side of a join: broadcast if small, else shuffled."""

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -41,18 +42,25 @@ class FileSystem:
             stream.write(text.encode())
 
     def concatenate(self, path: str, heading: str, parts: Sequence[str]) -> None:
-        """Write a file that holds the heading and then the parts, streamed without decoding them."""
-        with closing(self._files.create(self._path(path), False)) as target:
-            target.write(heading.encode())
-            for part in parts:
-                with closing(self._files.open(self._path(part))) as source:
-                    source.transferTo(target)
+        """Make a file of the heading and then the parts, which lie beside it and may be used up.
+
+        A file system such as HDFS only relinks the parts' blocks. Elsewhere their bytes are copied.
+        """
+        target, sources = self._path(path), [self._path(part) for part in parts]
+        sources = [source for source in sources if self._files.getFileStatus(source).getLen()]
+        relink = sources and self._files.hasPathCapability(target, "fs.capability.paths.concat")
+        with closing(self._files.create(target, False)) as whole:
+            whole.write(heading.encode())
+            for source in [] if relink else sources:
+                with closing(self._files.open(source)) as part:
+                    part.transferTo(whole)
+        if relink:
+            self._files.concat(target, self._java_array(self._path, sources))
 
     def rename(self, source: str, target: str, replace: bool = False) -> None:
         """Give a finished file its name in one step. Fails if the name is taken, unless ``replace``."""
         rename = self._hadoop.fs.Options.Rename
-        options = self._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE if replace else rename.NONE
+        options = self._java_array(rename, [rename.OVERWRITE if replace else rename.NONE])
         context = self._hadoop.fs.FileContext.getFileContext(self._files.getUri(), self._configuration)
         context.rename(*(self._files.makeQualified(self._path(path)) for path in (source, target)), options)
 
@@ -65,3 +73,9 @@ class FileSystem:
             yield folder.toString()
         finally:
             self._files.delete(folder, True)
+
+    def _java_array(self, element_class: JavaClass, elements: Sequence[JavaObject]) -> JavaObject:
+        array = self._gateway.new_array(element_class, len(elements))
+        for index, element in enumerate(elements):
+            array[index] = element
+        return array

@@ -30,7 +30,7 @@ def overwrite_table(frame: DataFrame, path: str, table_format: str = "parquet")
 def write_csv_file(frame: DataFrame, file: str, order: Sequence[str]) -> None:
     """Write one sorted CSV file with header under exactly the given name.
 
-    The cluster sorts and formats the rows as range-ordered parts. Their bytes are then joined and
+    The cluster sorts and formats the rows as range-ordered parts. These are then joined and
     the result is renamed into place, so a reader sees the old file or the whole new one.
     """
     files = FileSystem(frame.sparkSession, file)
@@ -40,5 +40,5 @@ def write_csv_file(frame: DataFrame, file: str, order: Sequence[str]) -> None:
         if not names:
             raise RuntimeError(f"no CSV part was written for {file}")
         parts = [f"{staging}/parts/{name}" for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
-        files.concatenate(f"{staging}/whole.csv", ",".join(frame.columns) + "\n", parts)
-        files.rename(f"{staging}/whole.csv", file, replace=True)
+        files.concatenate(f"{staging}/parts/whole.csv", ",".join(frame.columns) + "\n", parts)
+        files.rename(f"{staging}/parts/whole.csv", file, replace=True)

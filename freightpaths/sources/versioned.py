@@ -47,10 +47,12 @@ class VersionedTable:
 
     def current(self) -> Version:
         """The newest version; number 0 if nothing was ever stored."""
-        manifests = [name for name in self._files.names_in(f"{self.path}/versions") if name.endswith(".json")]
-        if not manifests:
-            return Version()
-        return Version(**json.loads(self._files.read_text(f"{self.path}/versions/{manifests[-1]}")))
+        # Versions are numbered without gaps, so a doubling search finds the last without listing them all.
+        number, step = 0, 1
+        while step:
+            found = self._files.is_file(self._manifest(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        return Version(**json.loads(self._files.read_text(self._manifest(number)))) if number else Version()
 
     def read(self, parts: Collection[int] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of all parts, or of the given ones, in the newest or the given version."""
@@ -71,7 +73,7 @@ class VersionedTable:
         kept = {part: folder for part, folder in base.folders.items() if int(part) not in parts}
         written = {name.removeprefix(_PART_PREFIX): f"{data}/{name}" for name in self._parts_in(data)}
         version = Version(base.number + 1, base.batch_id if batch_id is None else batch_id, kept | written)
-        manifest = f"{self.path}/versions/{version.number:012d}.json"
+        manifest = self._manifest(version.number)
         with self._files.staging_folder(beside=manifest) as staging:
             self._files.write_text(f"{staging}/manifest", json.dumps(asdict(version)))
             self._files.rename(f"{staging}/manifest", manifest)
@@ -107,5 +109,8 @@ class VersionedTable:
         stored = [f"{data}/{part}" for data in writes for part in self._parts_in(data)]
         return [f"{self.path}/{folder}" for folder in stored if folder not in in_use]
 
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
+
     def _parts_in(self, data: str) -> list[str]:
         return [name for name in self._files.names_in(f"{self.path}/{data}") if name.startswith(_PART_PREFIX)]

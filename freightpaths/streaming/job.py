@@ -39,7 +39,7 @@ class StreamJob(ABC):
         """The job's main table as it is stored now."""
 
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Start from the saved progress. With an interval such as '5 minutes' it runs on; without, it ends when caught up."""
+        """Start from the saved progress, to run at an interval such as '5 minutes' or else until caught up."""
         writer = (
             self.prepare(self.inputs.stream(self.source, files_per_batch))
             .writeStream.outputMode(self.output_mode)

@@ -44,7 +44,7 @@ def weekly_capacity(counted_flights: DataFrame, config: RoutingConfig) -> DataFr
 
 
 def service_gaps(counted_flights: DataFrame, config: RoutingConfig, min_days: int = 7) -> DataFrame:
-    """The long runs of days in the horizon on which a lane lacks any flight, or lacks the wide-bodies it has at other times."""
+    """The long runs of days on which a lane has no flight, or none of the wide-bodies it has at other times."""
     by_day = "(PARTITION BY origin, dest, service ORDER BY dep_date)"
     before = f"struct(coalesce(previous_day + 1, {literal(config.as_of)}) AS gap_start, dep_date - 1 AS gap_end)"
     after = f"IF(next_day IS NULL, struct(dep_date + 1 AS gap_start, {literal(config.horizon_end)} AS gap_end), NULL)"
@@ -66,7 +66,9 @@ def carrier_shares(counted_flights: DataFrame) -> DataFrame:
         counted_flights.groupBy(*MARKET, "op_carrier")
         .agg(*exprs("sum(flights) AS flights", "sum(widebodies) AS widebody_flights"))
         .selectExpr(
-            "*", f"flights / sum(flights) OVER ({lane}) AS share", f"rank() OVER ({lane} ORDER BY flights DESC) AS share_rank"
+            "*",
+            f"flights / sum(flights) OVER ({lane}) AS share",
+            f"rank() OVER ({lane} ORDER BY flights DESC) AS share_rank",
         )
         .selectExpr("*", f"sum(share * share) OVER ({lane}) AS concentration")
     )

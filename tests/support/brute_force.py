@@ -56,7 +56,9 @@ class RandomNetwork:
         customs = {code for code in self.codes if chance.random() < 0.8}
         place = {code: (chance.randint(100, 220) / 4, chance.randint(240, 440) / 4) for code in self.codes}
         for code in self.codes:
-            world.station(code, *place[code], self.country[code], gateway=code in self.gateways, customs=code in customs)
+            world.station(
+                code, *place[code], self.country[code], gateway=code in self.gateways, customs=code in customs
+            )
         for band in _BANDS:
             world.band(*band)
 
@@ -127,7 +129,9 @@ class RandomNetwork:
 
     def _flown_trips(self, origin: str, dest: str) -> Iterable[Trip]:
         others = [code for code in self.codes if code not in (origin, dest)]
-        return filter(None, (self._trip((origin, *via, dest)) for stops in range(3) for via in permutations(others, stops)))
+        return filter(
+            None, (self._trip((origin, *via, dest)) for stops in range(3) for via in permutations(others, stops))
+        )
 
     def _trip(self, stations: tuple[str, ...], front: bool = False, end: bool = False) -> Trip | None:
         legs = [self.flown.get(leg) for leg in pairwise(stations[front : len(stations) - end])]
@@ -163,7 +167,9 @@ def _halves(trip: Trip) -> list[tuple[str, ...]]:
 
 
 def _truck_bases(trips: list[Trip]) -> list[Trip]:
-    ranked = sorted(trips, key=lambda t: (len(t.stations), t.by_hand, -t.freq, t.circuity, not t.wide, -t.wb, t.stations))
+    ranked = sorted(
+        trips, key=lambda t: (len(t.stations), t.by_hand, -t.freq, t.circuity, not t.wide, -t.wb, t.stations)
+    )
     return ranked[:10] + [trip for trip in ranked[10:] if trip.wb > 0]
 
 

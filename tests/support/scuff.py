@@ -23,7 +23,10 @@ def write_scuffed_copy(source: Path, target: Path, seed: int = 11) -> None:
             rows = list({row["itinerary_id"]: row for row in rows}.values())
         if "line_no" not in table.column_names:
             rows = [
-                {key: None if key not in _NEVER_NULL and chance.random() < 0.01 else value for key, value in row.items()}
+                {
+                    key: None if key not in _NEVER_NULL and chance.random() < 0.01 else value
+                    for key, value in row.items()
+                }
                 for row in rows
             ]
             rows += chance.choices(rows, k=len(rows) // 10) + [chance.choice(rows)] * (len(rows) // 2)

@@ -77,7 +77,9 @@ class World:
         self.add("station_facilities", code=code, facility_type="CUSTOMS", customs_port="NY"[customs])
         self.add("station_master", code=code, country=country, gateway="NY"[gateway and country == "US"])
 
-    def flight(self, origin: str | None, dest: str | None, equipment: str | None = NARROW, day: int = 0, **other: Any) -> None:
+    def flight(
+        self, origin: str | None, dest: str | None, equipment: str | None = NARROW, day: int = 0, **other: Any
+    ) -> None:
         """Add a valid schedule row with a flight number of its own; ``other`` overrides any column."""
         number, carrier = other.get("op_flight", len(self.rows["flight_schedule"]) + 1), other.get("op_carrier", "ZZ")
         leaves = datetime(2024, 1, 1, 12) + timedelta(days=day)

@@ -27,8 +27,11 @@ def test_the_estimated_ledger_is_close_to_the_exact_one(spark, scuffed, scuffed_
 
 
 def test_the_ledger_sketch_holds_beyond_its_own_size(spark):
-    stage = spark.range(400_000).selectExpr("string(id % 300) AS origin", "string(id % 301) AS dest", "string(id) AS route")
-    assert rows_of(ledger.stage_ledger({"big": stage}, approximate=True)) == [("big", 400_000, close_to(90_300), close_to(400_000))]
+    stage = spark.range(400_000).selectExpr(
+        "string(id % 300) AS origin", "string(id % 301) AS dest", "string(id) AS route"
+    )
+    estimated = ledger.stage_ledger({"big": stage}, approximate=True)
+    assert rows_of(estimated) == [("big", 400_000, close_to(90_300), close_to(400_000))]
 
 
 def test_monthly_sketches_combine_into_all_months(spark, scuffed, scuffed_sql):
@@ -45,7 +48,9 @@ def test_monthly_sketches_combine_into_all_months(spark, scuffed, scuffed_sql):
 
 def test_circuity_quantiles_are_within_one_percent_of_their_rank(sample_run, sample_sql):
     groups = defaultdict(list)
-    for *key, circuity in rows_of(sample_sql.table("all_paths").select(["mode", "source_priority", "stops", "circuity"])):
+    for *key, circuity in rows_of(
+        sample_sql.table("all_paths").select(["mode", "source_priority", "stops", "circuity"])
+    ):
         groups[tuple(key)].append(circuity)
     estimates = rows_of(ledger.circuity_quantiles(sample_run.paths))
     assert [row[:4] for row in estimates] == [(*key, len(values)) for key, values in sorted(groups.items())]
@@ -56,7 +61,10 @@ def test_circuity_quantiles_are_within_one_percent_of_their_rank(sample_run, sam
 
 
 def test_frequent_legs_equal_counting_every_leg(spark, scuffed):
-    routings = {row["itinerary_id"]: row["stations"] or [] for row in pq.read_table(f"{scuffed}/itineraries.parquet").to_pylist()}
+    routings = {
+        row["itinerary_id"]: row["stations"] or []
+        for row in pq.read_table(f"{scuffed}/itineraries.parquet").to_pylist()
+    }
     uses = Counter(leg for stations in routings.values() for leg in pairwise(stations) if None not in leg)
     found = {row[:2]: row[2:] for row in rows_of(QUERIES["frequent_itinerary_legs"](spark, scuffed))}
     assert {leg for leg, count in uses.items() if count >= 0.002 * uses.total()} <= set(found)
@@ -73,7 +81,11 @@ def test_frequent_legs_are_found_among_more_legs_than_the_summary_holds(spark):
 
 def test_the_market_sample_is_whole_even_and_repeatable(spark):
     guide = spark.range(200 * 40 * 2).selectExpr(
-        "string(id DIV 80) AS origin", "lpad(string(id DIV 2 % 40), 2, '0') AS dest", "string(id) AS route", "id % 2 + 1 AS priority", "1 AS distance_km"
+        "string(id DIV 80) AS origin",
+        "lpad(string(id DIV 2 % 40), 2, '0') AS dest",
+        "string(id) AS route",
+        "id % 2 + 1 AS priority",
+        "1 AS distance_km",
     )
     guide = guide.where("origin <> '0' OR dest < '03'")
     drawn = rows_of(guides.sample_markets(guide))

@@ -52,12 +52,16 @@ def test_a_geodesic_is_symmetric_and_independent_of_its_batch(a, b):
 
 
 def test_there_is_no_distance_for_unknown_equal_or_antipodal_positions(spark):
-    pairs = frame(spark, "a double, b double, c double, d double", (None, 0, 1, 1), (5, 5, 5, 5), (0, 0, 0.5, 179.7), (0, 0, 0, 1))
+    pairs = frame(
+        spark, "a double, b double, c double, d double", (None, 0, 1, 1), (5, 5, 5, 5), (0, 0, 0.5, 179.7), (0, 0, 0, 1)
+    )
     assert [row[0] for row in pairs.select(geodesic_miles(*"abcd")).collect()] == [None, None, None, 69.170725]
 
 
 def test_the_straight_line_is_just_short_of_the_geodesic(spark):
-    pairs = frame(spark, "a double, b double, c double, d double", (0, 0, 4, 0), (88, 10, 88, -170), (-40, 179, -41, -178))
+    pairs = frame(
+        spark, "a double, b double, c double, d double", (0, 0, 4, 0), (88, 10, 88, -170), (-40, 179, -41, -178)
+    )
     axes = zip(cartesian_miles("a", "b"), cartesian_miles("c", "d"), strict=True)
     chord = " + ".join(f"pow({start} - {end}, 2)" for start, end in axes)
     ratios = pairs.withColumn("miles", geodesic_miles(*"abcd")).selectExpr(f"sqrt({chord}) / miles")
@@ -65,7 +69,17 @@ def test_the_straight_line_is_just_short_of_the_geodesic(spark):
 
 
 def test_literals_survive_the_trip_through_sql(spark):
-    values = ["it's \\ ${env:HOME}", "", -7, 0.1, float("inf"), date(2024, 2, 29), datetime(2024, 3, 10, 2, 30), timedelta(hours=30), None]
+    values = [
+        "it's \\ ${env:HOME}",
+        "",
+        -7,
+        0.1,
+        float("inf"),
+        date(2024, 2, 29),
+        datetime(2024, 3, 10, 2, 30),
+        timedelta(hours=30),
+        None,
+    ]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
     assert evaluate(spark, one_of("x", []), "string", ["GB"]) == [False]
 
@@ -95,6 +109,8 @@ def test_widebodies_are_known_by_prefix(spark):
 
 def test_country_rules_for_every_sequence_of_countries(spark):
     sequences = frame(spark, "a string, b string, c string, d string", *product(["US", "GB", "FR", ""], repeat=4))
-    judged = sequences.selectExpr("*", rules.one_stop_countries_ok(*"abc", CONFIG), rules.two_stop_countries_ok(*"abcd", CONFIG))
+    judged = sequences.selectExpr(
+        "*", rules.one_stop_countries_ok(*"abc", CONFIG), rules.two_stop_countries_ok(*"abcd", CONFIG)
+    )
     for *countries, one_stop, two_stops in judged.collect():
         assert (one_stop, two_stops) == (countries_allowed(countries[:3]), countries_allowed(countries)), countries

@@ -16,7 +16,9 @@ from tests.support.world import frame
 def edges_of(spark, closed: str = "", **miles: float):
     """Edges between one-letter stations, named like ``ab=3.0``. The number is both length and frequency."""
     rows = [(*lane, length, length, lane[0] not in closed) for lane, length in miles.items()]
-    return materialize(frame(spark, "origin string, dest string, distance double, freq double, origin_open boolean", *rows))
+    return materialize(
+        frame(spark, "origin string, dest string, distance double, freq double, origin_open boolean", *rows)
+    )
 
 
 def test_rings_linked_one_way_are_separate_strong_groups(spark):
@@ -63,4 +65,6 @@ def test_pagerank_solves_its_equations_with_dead_ends_and_unreached_stations(spa
 
 def test_an_empty_network_has_no_groups_ranks_or_chains(spark):
     nothing = edges_of(spark)
-    assert [rows.count() for rows in (components(nothing.frame), pagerank(nothing.frame), shortest.fewest_legs(nothing))] == [0] * 3
+    assert [
+        rows.count() for rows in (components(nothing.frame), pagerank(nothing.frame), shortest.fewest_legs(nothing))
+    ] == [0] * 3

@@ -28,15 +28,36 @@ def run(world):
 
 
 def test_trucks_may_only_be_the_first_and_last_leg(spark):
-    patterns = {"F": "none", "TF": "front", "FT": "end", "TFFT": "both", "T": None, "TT": None, "TTF": None, "FTF": None}
-    checked = itineraries.check_modes(submitted(spark, *((["X"] * (len(modes) + 1), list(modes)) for modes in patterns)))
+    patterns = {
+        "F": "none",
+        "TF": "front",
+        "FT": "end",
+        "TFFT": "both",
+        "T": None,
+        "TT": None,
+        "TTF": None,
+        "FTF": None,
+    }
+    checked = itineraries.check_modes(
+        submitted(spark, *((["X"] * (len(modes) + 1), list(modes)) for modes in patterns))
+    )
     assert [row[1:] for row in rows_of(checked)] == [("ok" if end else "bad_pattern", end) for end in patterns.values()]
 
 
 def test_lists_that_do_not_fit_together_are_malformed(spark):
     pair = ["A", "B"]
-    faulty = [(None, ["F"]), (pair, None), ([], []), (["A"], []), (["A", None], ["F"]), (pair, [None]), (pair, ["f"]), (pair, ["F", "F"])]
-    assert [row[1] for row in rows_of(itineraries.check_modes(submitted(spark, *faulty)))] == ["malformed"] * len(faulty)
+    faulty = [
+        (None, ["F"]),
+        (pair, None),
+        ([], []),
+        (["A"], []),
+        (["A", None], ["F"]),
+        (pair, [None]),
+        (pair, ["f"]),
+        (pair, ["F", "F"]),
+    ]
+    checked = itineraries.check_modes(submitted(spark, *faulty))
+    assert [row[1] for row in rows_of(checked)] == ["malformed"] * len(faulty)
 
 
 def test_the_first_broken_rule_is_the_verdict(spark, run):
@@ -56,6 +77,8 @@ def test_the_first_broken_rule_is_the_verdict(spark, run):
 
 def test_a_very_long_route_is_measured_whole(spark, run):
     route = "AAA-BBB-" * 20_000 + "DEP"
-    audited = current.audit_routes(frame(spark, GUIDE_SCHEMA, ("AAA", "DEP", route, 1, 9)), run.edges, run.limits).first()
+    audited = current.audit_routes(
+        frame(spark, GUIDE_SCHEMA, ("AAA", "DEP", route, 1, 9)), run.edges, run.limits
+    ).first()
     assert (audited.legs, audited.unserved_legs, audited.km_wrong, audited.within_limit) == (40_000, 1, True, False)
     assert audited.circuity == pytest.approx((39_999 * 5 + 6) / 11)

@@ -55,7 +55,12 @@ def test_delivered_files_become_a_table_and_two_sorted_files(spark, triangle, co
     triangle.flights("AAA-BBB", "BBB-CCC", "AAA-CCC")
     folder = Path(triangle.write())
     # Made-up files, with a heading and a cut line among the stations. The manual file is missing.
-    lines = ["STATIONS", *(row["line"] for row in triangle.rows["station_lines"]), "CCC cut", station_line("DDD", 0, 11)]
+    lines = [
+        "STATIONS",
+        *(row["line"] for row in triangle.rows["station_lines"]),
+        "CCC cut",
+        station_line("DDD", 0, 11),
+    ]
     delivered = {
         "station_lines.txt": "\n".join(lines),
         "station_products.csv": "direction,code,product_type\nB,AAA,GENERAL\nB,BBB,GENERAL\nI,CCC,GENERAL",
@@ -75,7 +80,9 @@ def test_delivered_files_become_a_table_and_two_sorted_files(spark, triangle, co
     command(*publish, "--history", str(tmp_path / "history"))
     by_priority = ["AAA-BBB", "AAA-CCC", "AAA-BBB-CCC", "AAA-CCC-DDD", "AAA-BBB-CCC-DDD", "BBB-CCC", "BBB-CCC-DDD"]
     assert routes_in(output / "guide.csv") == by_priority
-    assert routes_in(output / "guide_report.csv") == sorted(by_priority, key=lambda route: (route[:3], route[-3:], route))
+    assert routes_in(output / "guide_report.csv") == sorted(
+        by_priority, key=lambda route: (route[:3], route[-3:], route)
+    )
     assert column(spark.read.parquet(str(output / "guide")), "route") == sorted(by_priority)
     assert column(GuideHistory(spark, str(tmp_path / "history")).as_of(JANUARY), "route") == sorted(by_priority)
 
@@ -88,7 +95,11 @@ def test_nothing_is_written_without_any_path(triangle, tmp_path):
 
 @pytest.mark.parametrize(
     ("arguments", "table", "rows"),
-    [(["query", "lane_statistics"], "lane_statistics", 2), (["quarantine"], "clean", 2), (["backfill", "--weeks", "2"], "", 4)],
+    [
+        (["query", "lane_statistics"], "lane_statistics", 2),
+        (["quarantine"], "clean", 2),
+        (["backfill", "--weeks", "2"], "", 4),
+    ],
 )
 def test_commands_store_their_results(spark, triangle, command, arguments, table, rows):
     triangle.flights("AAA-BBB", "BBB-CCC")
@@ -147,7 +158,9 @@ def test_a_backfill_resumes_after_a_stop_and_redoes_single_dates(triangle, tmp_p
     triangle.flight("AAA", "BBB", op_flight=1)
     triangle.flight("AAA", "BBB", WIDE, op_flight=1, published=date(2023, 12, 2), loaded_at=datetime(2023, 12, 25))
     inputs, path = triangle.inputs(), str(tmp_path / "lanes")
-    compute = Mock(wraps=backfill.lanes_as_of, side_effect=[backfill.lanes_as_of(inputs, CONFIG, MONDAYS[:1]), OSError("stopped")])
+    compute = Mock(
+        wraps=backfill.lanes_as_of, side_effect=[backfill.lanes_as_of(inputs, CONFIG, MONDAYS[:1]), OSError("stopped")]
+    )
     monkeypatch.setattr(backfill, "lanes_as_of", compute)
     with pytest.raises(OSError, match="stopped"):
         backfill.backfill_lanes(inputs, CONFIG, MONDAYS, path, dates_per_pass=1)
@@ -183,7 +196,9 @@ def test_faulty_schedule_rows_are_stored_unchanged_with_their_first_fault(spark,
 
 
 def test_the_earlier_ledger_goes_on_past_absent_and_damaged_stages(spark, world, tmp_path, caplog):
-    routes = frame(spark, "origin string, dest string, route string", ("A", "B", "A-B"), ("A", "B", None), (None, "B", None))
+    routes = frame(
+        spark, "origin string, dest string, route string", ("A", "B", "A-B"), ("A", "B", None), (None, "B", None)
+    )
     for name in ("sound_export", "damaged_lanes"):
         routes.write.saveAsTable(name, path=str(tmp_path / name))
     # A deliberately corrupted file.
@@ -197,7 +212,14 @@ def test_the_earlier_ledger_goes_on_past_absent_and_damaged_stages(spark, world,
 
 
 def test_a_reconciliation_counts_and_lists_markets(spark, tmp_path):
-    old = [(" A", "B", "A-B"), ("C", "D", "C-D"), ("C", "D", "C-D "), ("C", "D", None), (None, "B", "X"), ("E", "F", "E-F")]
+    old = [
+        (" A", "B", "A-B"),
+        ("C", "D", "C-D"),
+        ("C", "D", "C-D "),
+        ("C", "D", None),
+        (None, "B", "X"),
+        ("E", "F", "E-F"),
+    ]
     frame(spark, "origin string, dest string, route string", *old).createOrReplaceTempView("old_export")
     new = frame(spark, GUIDE_SCHEMA, ("A", "B", "A-X-B", 1, 1), ("B", "A", "B-A", 1, 1))
     result = reconcile.reconcile(new, "old_export", str(tmp_path))

@@ -69,8 +69,9 @@ def test_route_scores_order_most_pairs_as_planners_did(spark, tables):
 
 def test_station_roles_are_tight_and_every_station_is_near_its_own(spark, tables):
     measures = SqlResults(tables).query(
-        """SELECT code, count(*) FILTER (origin = code), count(*) FILTER (dest = code), sum(freq) FILTER (origin = code),
-                  sum(wb) FILTER (origin = code), max(distance) FILTER (origin = code)
+        """SELECT code, count(*) FILTER (origin = code), count(*) FILTER (dest = code),
+                  sum(freq) FILTER (origin = code), sum(wb) FILTER (origin = code),
+                  max(distance) FILTER (origin = code)
            FROM flight_nodes JOIN flight_edges ON code IN (origin, dest) GROUP BY code ORDER BY code""",
         "flight_nodes",
     )

@@ -41,7 +41,13 @@ def test_the_last_usable_line_places_a_station(world):
 
 
 def test_station_flags_hold_if_any_row_says_so(world):
-    products = [("AAA\t", "EXPRESS", "I"), ("AAA", "LIVE", " O"), ("BBB", "MAIL ", "B"), ("BBB", None, "B"), (" ", "X", "B")]
+    products = [
+        ("AAA\t", "EXPRESS", "I"),
+        ("AAA", "LIVE", " O"),
+        ("BBB", "MAIL ", "B"),
+        ("BBB", None, "B"),
+        (" ", "X", "B"),
+    ]
     for code, product_type, direction in products:
         world.add("station_products", code=code, product_type=product_type, direction=direction)
     for code, facility_type, port in [("AAA", "CUSTOMS", "N"), ("AAA", "CUSTOMS", "Y"), ("BBB", "COOLER", "Y")]:
@@ -58,7 +64,9 @@ def test_station_flags_hold_if_any_row_says_so(world):
 def test_only_own_passenger_flights_within_the_horizon_are_operated(world):
     for day in (-1, 0, 120, 121):
         world.flight("AAA", "BBB", day=day, op_flight=day)
-    for fault in ({"mkt_carrier": "YY"}, {"mkt_flight": 999}, {"passenger": "N"}, {"publish_code": "X"}, {"publish_code": None}):
+    for fault in (
+        {"mkt_carrier": "YY"}, {"mkt_flight": 999}, {"passenger": "N"}, {"publish_code": "X"}, {"publish_code": None}
+    ):
         world.flight("AAA", "BBB", **fault)
     world.flight("AAA", "BBB", op_carrier="YY", op_flight=77, day=130)
     assert column(world.run().operated_flights, "op_flight") == [0, 120]

@@ -17,7 +17,9 @@ from tests.support.world import CONFIG, WIDE, World
 
 def coverage(world: World) -> dict[tuple[str, str], int]:
     """Each served market, and whether it has wide-body service."""
-    markets = SqlResults(world.write()).query("SELECT origin, dest, max(wb_available) FROM all_paths GROUP BY ALL", "all_paths")
+    markets = SqlResults(world.write()).query(
+        "SELECT origin, dest, max(wb_available) FROM all_paths GROUP BY ALL", "all_paths"
+    )
     return {(origin, dest): wide for origin, dest, wide in rows_of(markets)}
 
 
@@ -56,7 +58,9 @@ def test_nearby_stations_are_found_across_the_pole_and_the_date_line(world):
     miles = geodesic_metres(*np.array([(*stations[a], *stations[b]) for a, b in pairs]).T) / METRES_PER_MILE
     geography = world.run().geography
     lanes = truck_network.drivable_lanes(geography.stations.frame, geography.stations.frame, geography, CONFIG, 300.0)
-    assert rows_of(lanes.drop("distance")) == [pair for pair, length in zip(pairs, miles, strict=True) if 1e-6 < length <= 300]
+    assert rows_of(lanes.drop("distance")) == [
+        pair for pair, length in zip(pairs, miles, strict=True) if 1e-6 < length <= 300
+    ]
 
 
 def test_carrying_out_the_truck_design_gains_what_it_claims_and_loses_nothing(spark, world):

@@ -13,8 +13,17 @@ from tests.support.world import CONFIG, frame
 
 
 def one_market(spark, *paths: tuple):
-    rows = frame(spark, "route string, stops int, mode string, tot_freq double, circuity double, wb_available int", *paths)
-    constants = {"'O'": "origin", "'D'": "dest", "1": "source_priority", "0D": "tot_wb", "9BD": "miles", "14BD": "distance_km"}
+    rows = frame(
+        spark, "route string, stops int, mode string, tot_freq double, circuity double, wb_available int", *paths
+    )
+    constants = {
+        "'O'": "origin",
+        "'D'": "dest",
+        "1": "source_priority",
+        "0D": "tot_wb",
+        "9BD": "miles",
+        "14BD": "distance_km",
+    }
     return rows.selectExpr("*", *(f"{value} AS {name}" for value, name in constants.items()))
 
 
@@ -56,7 +65,12 @@ def test_a_route_in_both_pools_uses_up_two_frequency_slots(paths):
 
 @pytest.mark.parametrize(
     ("cap", "expected"),
-    [({"small_pool_size": 3}, "naefbg"), ({"large_pool_offers": 1}, "naebc"), ({"interleaved_size": 3}, "nae"), ({"export_size": 2}, "na")],
+    [
+        ({"small_pool_size": 3}, "naefbg"),
+        ({"large_pool_offers": 1}, "naebc"),
+        ({"interleaved_size": 3}, "nae"),
+        ({"export_size": 2}, "na"),
+    ],
 )
 def test_each_cap_is_a_parameter(paths, cap, expected):
     config = replace(CONFIG, **cap)
@@ -66,7 +80,14 @@ def test_each_cap_is_a_parameter(paths, cap, expected):
 def test_cutting_a_crowded_market_to_its_contenders_changes_no_position(spark):
     chance = random.Random(5)
     crowd = [
-        (f"r{n}", chance.randint(1, 2), chance.choice("FT"), chance.randint(1, 60), chance.randint(10, 40) / 10, chance.randint(0, 1))
+        (
+            f"r{n}",
+            chance.randint(1, 2),
+            chance.choice("FT"),
+            chance.randint(1, 60),
+            chance.randint(10, 40) / 10,
+            chance.randint(0, 1),
+        )
         for n in range(600)
     ]
     paths = one_market(spark, ("n", 0, "F", 1, 1.0, 1), *crowd)

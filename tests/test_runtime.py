@@ -6,7 +6,7 @@ import random
 import re
 from itertools import accumulate
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, call
 
 import pytest
 
@@ -27,10 +27,10 @@ def plan_of(capsys):
     return explain
 
 
-def session_without_checkpoints(master: str, setting: str | None) -> Mock:
+def cluster_session(setting: str | None, in_use: str | None = None) -> Mock:
     session = Mock()
-    session.sparkContext.master = master
-    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    session.sparkContext.getCheckpointDir.return_value = in_use
     session.conf.get.return_value = setting
     return session
 
@@ -60,10 +60,14 @@ def test_a_stage_is_broadcast_only_within_the_sessions_threshold(spark, configur
 
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        checkpoint_folder(session_without_checkpoints("yarn", None))
-    named = session_without_checkpoints("yarn", "/shared/checkpoints")
-    checkpoint_folder(named)
-    named.sparkContext.setCheckpointDir.assert_called_once_with("/shared/checkpoints")
+        checkpoint_folder(cluster_session(None))
+
+
+@pytest.mark.parametrize(("in_use", "changes"), [(None, 1), ("file:/elsewhere/1f2e", 1), ("file:/shared/1f2e", 0)])
+def test_checkpoints_follow_the_sessions_setting(in_use, changes):
+    session = cluster_session("/shared/", in_use)
+    checkpoint_folder(session)
+    assert session.sparkContext.setCheckpointDir.call_args_list == [call("/shared/")] * changes
 
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "salted"])
@@ -83,13 +87,24 @@ def test_a_hot_key_is_shared_among_all_tasks(spark, configure, threshold):
 def test_weighted_order_statistics_are_exact(spark, monkeypatch, sorted_values):
     monkeypatch.setattr(order_statistics, "MAX_SORTED_VALUES", sorted_values)
     chance = random.Random(3)
-    groups = {"spread": [chance.random() for _ in range(300)], "clumped": [1.0] * 90 + [1 + n / 1e4 for n in range(40)] + [3.0], "one": [7.0]}
+    groups = {
+        "spread": [chance.random() for _ in range(300)],
+        "clumped": [1.0] * 90 + [1 + n / 1e4 for n in range(40)] + [3.0],
+        "one": [7.0],
+    }
     rows = [(name, value, chance.randint(1, 3)) for name, values in groups.items() for value in sorted(values)]
     expected = []
     for name in sorted(groups):
         values, weights = zip(*(row[1:] for row in rows if row[0] == name), strict=True)
-        expected.append((name, next(v for v, total in zip(values, accumulate(weights), strict=True) if 10 * total >= 9 * sum(weights))))
-    found = order_statistics.value_at_weight(frame(spark, "g string, v double, w int", *rows), "g", "v", "w", "ceil(0.9 * total)")
+        expected.append(
+            (
+                name,
+                next(v for v, total in zip(values, accumulate(weights), strict=True) if 10 * total >= 9 * sum(weights)),
+            )
+        )
+    found = order_statistics.value_at_weight(
+        frame(spark, "g string, v double, w int", *rows), "g", "v", "w", "ceil(0.9 * total)"
+    )
     assert rows_of(found) == expected
 
 

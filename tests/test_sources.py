@@ -77,7 +77,8 @@ def test_only_the_manual_file_may_be_missing(spark, tmp_path):
 
 
 def test_a_catalog_table_is_read_with_the_declared_columns(spark):
-    frame(spark, "gateway string, code string, opened int, country string", ("Y", "AAA", 1950, "US")).createOrReplaceTempView("master")
+    master = frame(spark, "gateway string, code string, opened int, country string", ("Y", "AAA", 1950, "US"))
+    master.createOrReplaceTempView("master")
     assert rows_of(Inputs(spark, {"station_master": "table:master"}).read("station_master")) == [("AAA", "US", "Y")]
     with pytest.raises(ValueError, match="unknown inputs"):
         Inputs(spark, {"stations": "table:master"})
@@ -95,7 +96,10 @@ def test_a_folder_that_is_no_table_is_not_overwritten(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_many_parts_become_one_sorted_file(spark, configure, tmp_path):
+@pytest.mark.parametrize("file_system", ["LocalFileSystem", "RawLocalFileSystem"], ids=["copied", "relinked"])
+def test_many_parts_become_one_sorted_file(spark, configure, tmp_path, file_system):
+    configure("fs.file.impl", f"org.apache.hadoop.fs.{file_system}")
+    configure("fs.file.impl.disable.cache", "true")
     configure("spark.sql.shuffle.partitions", "5")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     file = tmp_path / "out" / "numbers.csv"

@@ -52,14 +52,18 @@ def feed_in_thirds(job_type: type[StreamJob], spark, tables: str, folder: Path)
         (OriginDemand, "stream_origin_demand"),
     ],
 )
-def test_batches_stops_and_arrival_order_do_not_change_the_result(spark, scuffed, scuffed_sql, tmp_path, job_type, statement):
+def test_batches_stops_and_arrival_order_do_not_change_the_result(
+    spark, scuffed, scuffed_sql, tmp_path, job_type, statement
+):
     assert_same(feed_in_thirds(job_type, spark, scuffed, tmp_path).result(), scuffed_sql.table(statement))
 
 
 def test_each_itinerary_is_accepted_or_set_aside_exactly_once(spark, scuffed, scuffed_sql, tmp_path):
     job = feed_in_thirds(ItineraryScoring, spark, scuffed, tmp_path)
     assert_same(job.result(), scuffed_sql.table("stream_itinerary_scores"))
-    others = scuffed_sql.query("SELECT itinerary_id, verdict FROM itinerary_scores WHERE verdict <> 'ok'", "itinerary_scores")
+    others = scuffed_sql.query(
+        "SELECT itinerary_id, verdict FROM itinerary_scores WHERE verdict <> 'ok'", "itinerary_scores"
+    )
     assert_same(job.quarantined().select("itinerary_id", "verdict"), others)
 
 
@@ -91,4 +95,4 @@ def test_the_stored_guide_follows_each_load(world, tmp_path):
     assert "AAA-FAR-CCC" not in column(job.result(), "route")
     after = job.guide.current()
     assert after.number == before.number + 1
-    assert len(after.folders.items() - before.folders.items()) == 1, "only the part with the changed market is rewritten"
+    assert len(after.folders.items() - before.folders.items()) == 1, "other parts are not rewritten"

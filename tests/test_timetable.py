@@ -44,19 +44,34 @@ def test_transit_times_equal_following_each_route(spark, flights):
     for route in sorted(routes):
         legs, earliest, landed = 0, ready, None
         for start in range(0, len(route) - 1, 2):
-            landed = min((f[4] for f in flights if f"{f[1]}-{f[2]}" == route[start : start + 3] and f[3] >= earliest), default=None)
+            landed = min(
+                (f[4] for f in flights if f"{f[1]}-{f[2]}" == route[start : start + 3] and f[3] >= earliest),
+                default=None,
+            )
             if landed is None:
                 break
             legs, earliest = legs + 1, landed + 2 * HOUR
         expected.append((route, legs, landed))
-    guide = frame(spark, "origin string, dest string, route string, priority int", *((r[0], r[-1], r, 1) for r in routes))
+    guide = frame(
+        spark, "origin string, dest string, route string, priority int", *((r[0], r[-1], r, 1) for r in routes)
+    )
     found = connections.transit_times(guide, frame(spark, TIMED, *flights), ready)
     assert rows_of(found.select("route", "legs_flown", "arrival")) == expected
 
 
 def test_earliest_arrivals_need_two_hours_to_connect(spark):
-    hours = [("G", "A", -1, 1), ("G", "A", 0, 2), ("A", "B", 3, 4), ("A", "B", 4, 6), ("B", "C", 8, 9), ("G", "C", 0, 30), ("C", "G", 12, 13)]
-    timed = frame(spark, TIMED, *((1, a, b, START + leaves * HOUR, START + lands * HOUR, 0) for a, b, leaves, lands in hours))
+    hours = [
+        ("G", "A", -1, 1),
+        ("G", "A", 0, 2),
+        ("A", "B", 3, 4),
+        ("A", "B", 4, 6),
+        ("B", "C", 8, 9),
+        ("G", "C", 0, 30),
+        ("C", "G", 12, 13),
+    ]
+    timed = frame(
+        spark, TIMED, *((1, a, b, START + leaves * HOUR, START + lands * HOUR, 0) for a, b, leaves, lands in hours)
+    )
     reached = connections.earliest_arrivals(timed, frame(spark, "code string", ("G",)), START)
     assert rows_of(reached.select("dest", "transit_minutes")) == [("A", 120), ("B", 360), ("C", 540)]
 
@@ -82,12 +97,29 @@ def test_weeks_start_on_the_first_monday_and_include_empty_ones(world):
         world.flight("AAA", "BBB", day=day)
     run = world.run(as_of=date(2024, 1, 3), horizon_days=27)
     weeks = capacity.weekly_capacity(run.counted_flights, run.config).drop("origin", "dest", "widebody_flights")
-    assert rows_of(weeks) == [(date(2024, 1, 8), 2, None, 2.0), (date(2024, 1, 15), 0, -2, 1.0), (date(2024, 1, 22), 1, 1, 1.0)]
+    assert rows_of(weeks) == [
+        (date(2024, 1, 8), 2, None, 2.0),
+        (date(2024, 1, 15), 0, -2, 1.0),
+        (date(2024, 1, 22), 1, 1, 1.0),
+    ]
 
 
 def test_each_publication_is_compared_with_the_one_before(world):
-    history = [(1, "P", NARROW), (2, "C", NARROW), (2, "C", WIDE), (3, "C", WIDE), (3, "X", None), (4, None, None), (5, "C", None)]
+    history = [
+        (1, "P", NARROW),
+        (2, "C", NARROW),
+        (2, "C", WIDE),
+        (3, "C", WIDE),
+        (3, "X", None),
+        (4, None, None),
+        (5, "C", None),
+    ]
     for day, code, equipment in history:
         world.flight("AAA", "BBB", equipment, op_flight=1, published=date(2023, 12, day), publish_code=code)
     changes = revisions.schedule_revisions(world.inputs().read("flight_schedule"))
-    assert rows_of(changes.select("notice_days", "change")) == [(27, "none"), (28, "reinstated"), (29, "withdrawn"), (30, "equipment")]
+    assert rows_of(changes.select("notice_days", "change")) == [
+        (27, "none"),
+        (28, "reinstated"),
+        (29, "withdrawn"),
+        (30, "equipment"),
+    ]
