@@ -96,7 +96,7 @@ class DetourLimits:
 
         Paths are measured in the task that builds them, so those over the limit are dropped before
         any shuffle. A table of market distances would save solving a market more than once, but
-        joining it means shuffling every rejected path as well, which costs more.
+        it takes a second pass over the paths to list and a shuffle of every rejected path to join.
         """
         return self.measure(paths).selectExpr("* EXCEPT (band)", "distance / gcd AS circuity")
 
