@@ -6,9 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from freightpaths.functions.counting import distinct_sketch
 from freightpaths.functions.expressions import exprs, literal, one_of
 from freightpaths.functions.routes import MARKET
-from freightpaths.functions.sketches import distinct_sketch
 from freightpaths.runtime.joins import stack
 from freightpaths.sources.files import few_rows
 

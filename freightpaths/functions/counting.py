@@ -1,4 +1,4 @@
-"""Fixed-size summaries for distinct counts."""
+"""Distinct counts in fixed memory. Unlike ``count(DISTINCT ...)`` they need no shuffle of the values."""
 
 from __future__ import annotations
 
@@ -14,3 +14,13 @@ def distinct_sketch(*columns: str) -> str:
     # The hash passes over nulls, so each column also contributes whether it is null.
     hashed = ", ".join(f"{column}, {column} IS NULL" for column in columns)
     return f"hll_sketch_agg(xxhash64({hashed}), {_LOG_REGISTERS})"
+
+
+def distinct_days(day: str, span: int) -> str:
+    """An aggregate for the exact number of distinct dates in a group that covers at most ``span`` days.
+
+    Each day of the span is one bit, and the bits are combined on the map side.
+    """
+    bit = f"pmod(unix_date({day}), {span})"
+    words = (f"bit_or(IF({bit} DIV 64 = {word}, shiftleft(1L, {bit} % 64), 0L))" for word in range((span + 63) // 64))
+    return f"({' + '.join(f'bit_count({word})' for word in words)})"

@@ -33,12 +33,10 @@ def score_routes(current: DataFrame) -> DataFrame:
             *ROUTE_KEY, "priority", *(f"{value} AS {name}" for name, value in measures.items())
         )
     ).frame
-    means = routes.groupBy(*MARKET).agg(*exprs(*(f"avg({name}) AS mean_{name}" for name in measures)))
-    relative = materialize(
-        routes.join(means, MARKET).selectExpr(
-            *ROUTE_KEY, "priority", *(f"{name} - mean_{name} AS {name}" for name in measures)
-        )
-    ).frame
+    means = materialize(routes.groupBy(*MARKET).agg(*exprs(*(f"avg({name}) AS mean_{name}" for name in measures))))
+    relative = routes.join(means.lookup(), MARKET).selectExpr(
+        *ROUTE_KEY, "priority", *(f"{name} - mean_{name} AS {name}" for name in measures)
+    )
     detour = f"least(greatest(length, -{_MAX_DETOUR}), {_MAX_DETOUR})"
     place = fit_regression(relative.where(f"NOT ({HELD_OUT_MARKET})"), "place", ["stops", detour])
     return relative.where(HELD_OUT_MARKET).selectExpr(*ROUTE_KEY, "priority", f"-{place} AS score")

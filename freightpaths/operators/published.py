@@ -8,6 +8,7 @@ from freightpaths.config import RoutingConfig
 from freightpaths.functions.expressions import exprs
 from freightpaths.functions.routes import MARKET, ROUTE_KEY, market_rank
 from freightpaths.functions.text import rounded_number, whole_number
+from freightpaths.runtime.stage import materialize
 
 _TYPED_NUMBERS = (f"{whole_number('priority')} AS priority", f"{rounded_number('distance_km', 8)} AS distance_km")
 
@@ -42,7 +43,8 @@ def overlay_current_routes(export: DataFrame, current: DataFrame, config: Routin
     """
     active = current.selectExpr(*ROUTE_KEY, "priority AS current_priority", "distance_km AS current_km")
     for end in MARKET:
-        active = active.join(export.select(end).distinct(), end, "left_semi")
+        active = active.join(materialize(export.select(end).distinct()).lookup(), end, "left_semi")
+    active = materialize(active).frame
 
     # Two one-sided joins in place of a full outer join, whose hot keys Spark cannot split.
     in_use = active.join(export, ROUTE_KEY, "left")

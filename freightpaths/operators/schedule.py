@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from freightpaths.config import RoutingConfig
+from freightpaths.functions.counting import distinct_days
 from freightpaths.functions.expressions import exprs, literal
 from freightpaths.functions.routes import MARKET
 from freightpaths.functions.rules import is_widebody, widebody_available
@@ -94,14 +95,6 @@ def version_counts(flights: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def by_lane_day(versions: DataFrame) -> DataFrame:
-    """:func:`version_counts` partitioned so that no step up to the lane totals shuffles again.
-
-    With repeats already counted, one day of one lane is a small group.
-    """
-    return versions.repartition(*MARKET, "dep_date")
-
-
 def newest_counts(versions: DataFrame) -> DataFrame:
     """Of :func:`version_counts`, each flight's newest: the latest schedule with one row per flight."""
     return versions.groupBy(*FLIGHT).agg(
@@ -115,7 +108,7 @@ def newest_counts(versions: DataFrame) -> DataFrame:
 
 def count_flights(flights: DataFrame) -> DataFrame:
     """One row per flight with the ``flights`` and ``widebodies`` counts of its newest publication."""
-    return newest_counts(by_lane_day(version_counts(flights)))
+    return newest_counts(version_counts(flights))
 
 
 def add_versions(counted_flights: DataFrame, versions: DataFrame) -> DataFrame:
@@ -124,19 +117,19 @@ def add_versions(counted_flights: DataFrame, versions: DataFrame) -> DataFrame:
     Rows of a flight's newest publication add to its counts, a newer publication replaces them, and
     an older one changes nothing.
     """
-    together = by_lane_day(counted_flights.unionByName(versions)).groupBy(*VERSION)
+    together = counted_flights.unionByName(versions).repartition(*FLIGHT).groupBy(*VERSION)
     return newest_counts(together.agg(*exprs("sum(flights) AS flights", "sum(widebodies) AS widebodies")))
 
 
 def lane_statistics(counted_flights: DataFrame, config: RoutingConfig, within: Sequence[str] = ()) -> DataFrame:
-    """Flights and wide-bodies per day on each lane, from :func:`newest_counts`.
+    """Flights and wide-bodies per day on each lane, from the :func:`newest_counts` of one horizon.
 
     Days without service are not averaged in, so a weekly flight has a frequency of 1.
     """
-    days = "count(DISTINCT dep_date)"
+    days = distinct_days("dep_date", config.horizon_days + 1)
     return counted_flights.groupBy(*within, *MARKET).agg(
         *exprs(
-            f"CAST({days} AS int) AS service_days",
+            f"{days} AS service_days",
             f"sum(flights) / {days} AS avg_freq",
             f"sum(widebodies) / {days} AS wb",
             f"{widebody_available(f'sum(widebodies) / {days}', config)} AS wb_available",

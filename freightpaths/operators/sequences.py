@@ -14,7 +14,7 @@ from freightpaths.functions.routes import micromiles, stations_of
 from freightpaths.functions.rules import one_stop_countries_ok, two_stop_countries_ok
 from freightpaths.operators.geography import DetourLimits, Geography, miles_between
 from freightpaths.operators.network import EDGE_MEASURES
-from freightpaths.runtime.stage import Stage
+from freightpaths.runtime.stage import Stage, materialize
 
 LEG = ["leg_origin", "leg_dest"]
 
@@ -101,4 +101,4 @@ def _distinct_route_legs(rows: DataFrame) -> DataFrame:
 
 
 def _join_by_route(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", _ROUTE_ID).join(facts, "route_id").drop("route_id")
+    return rows.selectExpr("*", _ROUTE_ID).join(materialize(facts).lookup(), "route_id").drop("route_id")

@@ -40,7 +40,7 @@ def lanes_as_of(inputs: Inputs, config: RoutingConfig, run_dates: Sequence[date]
     eligible = schedule.between_freight_stations(known, inputs.read("station_products"))
     newer = "ORDER BY unix_date(published) DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     counted = (
-        schedule.by_lane_day(schedule.version_counts(eligible, ["load_date"]))
+        schedule.version_counts(eligible, ["load_date"])
         .selectExpr("*", f"min(load_date) OVER (PARTITION BY {schedule.SAME_FLIGHT} {newer}) AS superseded_on")
         .selectExpr("*", f"explode({array_literal(sorted(set(run_dates)))}) AS as_of")
         .where("load_date < as_of AND (superseded_on IS NULL OR superseded_on >= as_of)")

@@ -52,7 +52,11 @@ class Stage:
         )
 
     def lookup(self, *columns: str) -> DataFrame:
-        """The given columns, or all, as one side of a join: broadcast if small, else shuffled."""
+        """The given columns, or all, as one side of a join: broadcast if small, else shuffled.
+
+        Either way the other side may have hot keys. Adaptive execution splits those of a shuffled
+        join, which it cannot do when the join reads an aggregate directly.
+        """
         side = self.frame.selectExpr(*columns) if columns else self.frame
         return side.hint("broadcast") if self.is_small else side
 

@@ -11,9 +11,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from freightpaths.config import RoutingConfig
+from freightpaths.functions.counting import distinct_sketch
 from freightpaths.functions.expressions import exprs, literal
 from freightpaths.functions.routes import MARKET
-from freightpaths.functions.sketches import distinct_sketch
 from freightpaths.operators.schedule import FLIGHT, trim_codes
 
 
