@@ -1,9 +1,9 @@
 """Distances on the WGS-84 ellipsoid.
 
 The method is T. Vincenty, "Direct and Inverse Solutions of Geodesics on the Ellipsoid with
-Application of Nested Equations", Survey Review 23(176), 1975. It iterates until it settles, which
-Spark's expressions can only do outside code generation and some twenty times slower, so this is
-the library's one Python function on executors. It works on whole Arrow batches.
+Application of Nested Equations" (1975). It iterates until it settles, which Spark's expressions can
+only do outside code generation and over ten times slower, so this is the library's one Python
+function on executors. It works on whole Arrow batches.
 """
 
 import sys

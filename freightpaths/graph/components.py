@@ -19,6 +19,7 @@ _TRAVEL = {
     "downstream": [("dest", "origin")],
     "weak_id": [("origin", "dest"), ("dest", "origin")],
 }
+_DIRECTED = ["upstream", "downstream"]
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -35,24 +36,16 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         settled.append(labels.frame.where("upstream = downstream").selectExpr("code", "upstream AS strong_id"))
         undecided = labels.where("upstream <> downstream")
-        remaining = materialize(
-            edges.join(undecided.lookup("code AS origin", "upstream", "downstream"), "origin")
-            .join(
-                undecided.lookup("code AS dest", "upstream", "downstream"), ["dest", "upstream", "downstream"], "semi"
-            )
-            .selectExpr(*MARKET)
-        )
+        starts, ends = (undecided.lookup(f"code AS {end}", *_DIRECTED) for end in MARKET)
+        remaining = materialize(edges.join(starts, "origin").join(ends, ["dest", *_DIRECTED]).selectExpr(*MARKET))
         if not remaining.rows:
             break
         # Unlike a checkpoint, a table resets Catalyst's size estimate, which would compound from pass to pass.
         edges = overwrite_table(remaining.frame, scratch_folder(edges.sparkSession, "edges"))
-        labels = _least_codes(edges, ["upstream", "downstream"])
+        labels = _least_codes(edges, _DIRECTED)
 
-    grouped = materialize(
-        stations.join(stack(settled), "code", "left").selectExpr(
-            "code", "coalesce(strong_id, code) AS strong_id", "weak_id"
-        )
-    ).frame
+    named = stations.join(stack(settled), "code", "left")
+    grouped = materialize(named.selectExpr("code", "coalesce(strong_id, code) AS strong_id", "weak_id")).frame
     sized = grouped
     for kind in ("strong", "weak"):
         sized = sized.join(grouped.groupBy(f"{kind}_id").agg(*exprs(f"count(*) AS {kind}_size")), f"{kind}_id")

@@ -1,8 +1,8 @@
 """What the four kinds of path have in common.
 
-A path starts as a *proposal*: a route with its length and service, and the ``kind`` of step that
-proposed it. Proposals within their detour limits are shuffled by market once, all kinds together,
-and are then thinned by windows over the market.
+A path is a route with its length, its service and its ``kind``: strict, relaxed, manual or truck.
+Paths within their detour limits are shuffled by market, all kinds together, and are then thinned by
+windows over the market.
 
 Those windows are safe however skewed the inputs are. Routes are distinct, so a market's rows are
 bounded by the shape of the network and not by the number of schedule rows or copies behind them.
@@ -29,7 +29,7 @@ _GRADE = f"CASE kind WHEN 'strict' THEN {market_rank(_STRICT_ORDER, 'kind')} WHE
 
 
 def one_per_route(paths: DataFrame, preference: str) -> DataFrame:
-    """Of the proposals for the same route, the one that sorts first by ``preference``."""
+    """Of the rows for the same route, the one that sorts first by ``preference``."""
     return paths.selectExpr("*", f"{market_rank(preference, 'route')} AS variant").where("variant = 1").drop("variant")
 
 

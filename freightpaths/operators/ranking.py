@@ -21,6 +21,7 @@ GUIDE_SCHEMA = "origin string, dest string, route string, priority int, distance
 _SMALL_ORDER = "stops, mode, tot_freq DESC, circuity, tot_wb DESC, miles, route"
 _LARGE_ORDER = "stops, mode, circuity, tot_wb DESC, tot_freq DESC, route"
 _FREQUENCY_ORDER = "stops, mode, tot_freq DESC, circuity"
+_POSITION_ORDER = "slot, stops, grade, miles, route"
 
 # The slot pattern: the nonstop, the most frequent connections of either pool, the best wide-body
 # connections, and one shared slot for the further wide-body connections.
@@ -29,7 +30,10 @@ _FREQUENCY_SLOTS = (2, 4, 7, 8)
 _WIDEBODY_SLOTS = (3, 5, 6, 9, 10, 11)
 _OVERFLOW_SLOT = 19
 
-_POOL_MEASURES = "stops mode source_priority tot_freq tot_wb wb_available circuity miles distance_km".split()
+_LENGTHS = ["miles", "distance_km"]
+_POOL_MEASURES = ["stops", "mode", "source_priority", "tot_freq", "tot_wb", "wb_available", "circuity", *_LENGTHS]
+_RANKED_MEASURES = ["stops", "mode", "tot_freq", "wb_available", "circuity", *_LENGTHS]
+_OFFER_COLUMNS = ["slot", "pool", "grade", "stops", "mode", *_LENGTHS]
 
 
 def small_shipment_pool(paths: DataFrame, config: RoutingConfig) -> DataFrame:
@@ -65,11 +69,7 @@ def interleaved_pool(paths: DataFrame, config: RoutingConfig) -> DataFrame:
     return (
         numbered.selectExpr("*", f"IF(stops = 0, {_NONSTOP_SLOT}, least({frequency_slot}, {widebody_slot})) AS slot")
         .where("slot IS NOT NULL AND (pool = 'large' OR wb_available <> 1)")
-        .selectExpr(
-            *ROUTE_KEY,
-            f"{market_rank('slot, stops, grade, miles, route')} AS position",
-            *"slot pool grade stops mode miles distance_km".split(),
-        )
+        .selectExpr(*ROUTE_KEY, f"{market_rank(_POSITION_ORDER)} AS position", *_OFFER_COLUMNS)
         .where(f"position <= {config.interleaved_size}")
     )
 
@@ -99,16 +99,16 @@ def slot_contenders(paths: DataFrame, config: RoutingConfig) -> DataFrame:
     partition before it shuffles.
     """
 
-    def top(rows: DataFrame, order: str, count: int) -> DataFrame:
+    def best(rows: DataFrame, order: str, count: int) -> DataFrame:
         return rows.selectExpr("*", f"{market_rank(order)} AS place").where(f"place <= {count}").drop("place")
 
     widebody = paths.where("wb_available = 1")
     nonstop = 1
     return stack(
         [
-            top(paths, _SMALL_ORDER, config.small_pool_size),
-            top(widebody, _LARGE_ORDER, nonstop + config.large_pool_offers),
-            top(widebody, f"{_FREQUENCY_ORDER}, route", nonstop + len(_FREQUENCY_SLOTS)),
+            best(paths, _SMALL_ORDER, config.small_pool_size),
+            best(widebody, _LARGE_ORDER, nonstop + config.large_pool_offers),
+            best(widebody, f"{_FREQUENCY_ORDER}, route", nonstop + len(_FREQUENCY_SLOTS)),
         ]
     ).distinct()
 
@@ -118,7 +118,7 @@ def _both_pools(paths: DataFrame, config: RoutingConfig) -> DataFrame:
     widebodies_first = f"wb_available <> 1, {_LARGE_ORDER}"
     graded = paths.selectExpr(
         *ROUTE_KEY,
-        *"stops mode tot_freq circuity wb_available miles distance_km".split(),
+        *_RANKED_MEASURES,
         f"{market_rank(_SMALL_ORDER)} AS small_grade",
         f"{market_rank(widebodies_first)} AS large_grade",
         f"int(count_if(stops = 0) OVER {market_so_far(widebodies_first)}) AS nonstops_ahead",

@@ -11,7 +11,7 @@ from freightpaths.operators.sequences import LEG, explode_legs
 
 
 def station_outage_impact(guide: DataFrame) -> DataFrame:
-    """Per connecting station: the routes and markets that use it, prefer it, or have no way round it.
+    """Per connecting station: the routes and markets that use it, prefer it, or cannot avoid it.
 
     Markets that begin or end at the station do not count for it.
     """

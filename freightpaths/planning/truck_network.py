@@ -57,9 +57,8 @@ def propose_feeder_lanes(
     edges: DataFrame, geography: Geography, config: RoutingConfig, choices: int = 3, max_miles: float = MAX_LANE_MILES
 ) -> DataFrame:
     """For each freight station that nothing leaves, the nearest airports where its freight could connect."""
-    outside = geography.stations.frame.where("outbound").join(
-        edges.selectExpr("origin AS code").distinct(), "code", "left_anti"
-    )
+    left_by_something = edges.selectExpr("origin AS code").distinct()
+    outside = geography.stations.frame.where("outbound").join(left_by_something, "code", "left_anti")
     airports = _connecting_airports(edges.where("mode = 'F'"), "origin")
     return (
         drivable_lanes(outside, airports, geography, config, max_miles)
@@ -78,9 +77,8 @@ def spare_lanes(paths: DataFrame, truck_edges: DataFrame) -> DataFrame:
 
     Each market protects one path: a wide-body one if it has any, with as few trucks as possible.
     """
-    protected = paths.selectExpr(
-        "*", f"{market_rank('wb_available DESC, int(front_truck) + int(end_truck), circuity, route')} AS place"
-    ).where("place = 1")
+    place = market_rank("wb_available DESC, int(front_truck) + int(end_truck), circuity, route")
+    protected = paths.selectExpr("*", f"{place} AS place").where("place = 1")
     needed = protected.selectExpr(
         "stack(2, front_truck, origin, get(via, 0), end_truck, try_element_at(via, -1), dest) AS (driven, origin, dest)"
     )
@@ -106,6 +104,7 @@ def lane_openings(
     shortest = materialize(with_flown_legs(base, flight_edges).groupBy(*MARKET).agg(*exprs("min(distance) AS flown")))
 
     def extended_by(origins: DataFrame, dests: DataFrame, airport_end: str, far_end: str) -> DataFrame:
+        """The flights that meet a new lane at its ``airport_end``, now running from or to its ``far_end``."""
         lanes = materialize(
             drivable_lanes(origins, dests, geography, config, max_miles).selectExpr(
                 f"{airport_end} AS airport", far_end, "origin AS lane_origin", "dest AS lane_dest", "distance AS driven"

@@ -74,5 +74,5 @@ def backfill_lanes(
         writer = lanes.frame.hint("rebalance", "as_of").write.option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").partitionBy("as_of").parquet(path)
         for day in days:
-            files.write_text(f"{path}/as_of={day}/{_COMPLETE}", "")
+            files.touch(f"{path}/as_of={day}/{_COMPLETE}")
     return inputs.spark.read.schema(_SCHEMA).parquet(path).selectExpr("as_of", "* EXCEPT (as_of)")

@@ -23,7 +23,7 @@ SETTINGS = {
     ),
     # A run generates a few hundred classes; the default cache of 100 would compile each of them anew.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Recording the Python call site of every column costs several round trips to the JVM.
+    # Recording the Python call site of every column costs several calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -36,10 +36,16 @@ class FileSystem:
         with closing(self._files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Write a small UTF-8 file."""
-        with closing(self._files.create(self._path(path), True)) as stream:
-            stream.write(text.encode())
+    def publish_text(self, path: str, text: str) -> None:
+        """Make a small UTF-8 file appear whole or not at all. Fails if the name is taken."""
+        with self.staging_folder(beside=path) as staging:
+            with closing(self._files.create(self._path(f"{staging}/text"), False)) as stream:
+                stream.write(text.encode())
+            self.rename(f"{staging}/text", path)
+
+    def touch(self, path: str) -> None:
+        """Make an empty marker file unless it exists."""
+        self._files.createNewFile(self._path(path))
 
     def concatenate(self, path: str, heading: str, parts: Sequence[str]) -> None:
         """Make a file of the heading and then the parts, which lie beside it and may be used up.

@@ -73,10 +73,7 @@ class VersionedTable:
         kept = {part: folder for part, folder in base.folders.items() if int(part) not in parts}
         written = {name.removeprefix(_PART_PREFIX): f"{data}/{name}" for name in self._parts_in(data)}
         version = Version(base.number + 1, base.batch_id if batch_id is None else batch_id, kept | written)
-        manifest = self._manifest(version.number)
-        with self._files.staging_folder(beside=manifest) as staging:
-            self._files.write_text(f"{staging}/manifest", json.dumps(asdict(version)))
-            self._files.rename(f"{staging}/manifest", manifest)
+        self._files.publish_text(self._manifest(version.number), json.dumps(asdict(version)))
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None

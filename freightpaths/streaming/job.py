@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
+from dataclasses import asdict
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from freightpaths.config import RoutingConfig
+from freightpaths.sources.filesystem import FileSystem
 from freightpaths.sources.inputs import Inputs
 from freightpaths.sources.versioned import VersionedTable
 
@@ -40,6 +43,7 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Start from the saved progress, to run at an interval such as '5 minutes' or else until caught up."""
+        self._pin_config()
         writer = (
             self.prepare(self.inputs.stream(self.source, files_per_batch))
             .writeStream.outputMode(self.output_mode)
@@ -53,6 +57,15 @@ class StreamJob(ABC):
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
+    def _pin_config(self) -> None:
+        """What is stored holds for one carrier, date and set of rules, so refuse to resume it under others."""
+        files, path = FileSystem(self.inputs.spark, self.folder), f"{self.folder}/config.json"
+        described = json.dumps(asdict(self.config), default=str)
+        if not files.is_file(path):
+            files.publish_text(path, described)
+        elif json.loads(files.read_text(path)) != json.loads(described):
+            raise ValueError(f"{self.folder} was started with another configuration; use a new folder")
+
     def _table(self, name: str, schema: str, part_of: str = "0") -> VersionedTable:
         return VersionedTable(self.inputs.spark, f"{self.folder}/{name}", schema, part_of)
 

@@ -1,4 +1,4 @@
-"""A copy of the sample tables with made-up faults: nulls anywhere, repeated rows, one very hot row, no order."""
+"""A copy of the sample tables with made-up faults: nulls, repeats, one very hot row, lost gateways, no order."""
 
 from __future__ import annotations
 
@@ -21,6 +21,8 @@ def write_scuffed_copy(source: Path, target: Path, seed: int = 11) -> None:
         rows = table.to_pylist()
         if name == "itineraries":
             rows = list({row["itinerary_id"]: row for row in rows}.values())
+        if name == "station_master":
+            rows = _without_every_other_gateway(rows)
         if "line_no" not in table.column_names:
             rows = [
                 {
@@ -32,3 +34,9 @@ def write_scuffed_copy(source: Path, target: Path, seed: int = 11) -> None:
             rows += chance.choices(rows, k=len(rows) // 10) + [chance.choice(rows)] * (len(rows) // 2)
         chance.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
+
+
+def _without_every_other_gateway(master: list[dict]) -> list[dict]:
+    """Busy stations that are no gateways give the gateway rule more to reject."""
+    lost = sorted({row["code"].strip() for row in master if row["gateway"] == "Y"})[::2]
+    return [row | {"gateway": None} if (row["code"] or "").strip() in lost else row for row in master]

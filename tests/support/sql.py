@@ -36,15 +36,15 @@ class SqlResults:
 
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """All rows as tuples, sorted with nulls first and doubles deciding last."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
+    table = _as_table(table)
     order = sorted(range(table.num_columns), key=lambda index: pa.types.is_floating(table.schema[index].type))
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     return sorted(rows, key=lambda row: [(row[index] is not None, row[index]) for index in order])
 
 
-def assert_same(actual: DataFrame, expected: pa.Table, tolerance: float = 1e-9) -> None:
+def assert_same(actual: pa.Table | DataFrame, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns, types and rows, with doubles equal to a relative tolerance."""
-    result = actual.toArrow()
+    result = _as_table(actual)
     assert _signature(result) == _signature(expected), f"{_signature(result)} instead of {_signature(expected)}"
     for found, wanted in zip(rows_of(result), rows_of(expected), strict=False):
         close = (
@@ -55,6 +55,10 @@ def assert_same(actual: DataFrame, expected: pa.Table, tolerance: float = 1e-9)
     assert result.num_rows == expected.num_rows, f"{result.num_rows} rows instead of {expected.num_rows}"
 
 
+def _as_table(rows: pa.Table | DataFrame) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _signature(table: pa.Table) -> list[str]:
     return [
         f"{field.name} {f'list of {field.type.value_type}' if pa.types.is_list(field.type) else field.type}"

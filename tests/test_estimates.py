@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import random
+from collections import Counter
 from itertools import pairwise
 from math import sqrt
 from statistics import mean
@@ -14,6 +15,7 @@ from freightpaths.audit import guides, ledger
 from freightpaths.operators.itineraries import frequent_legs
 from freightpaths.queries.catalog import QUERIES
 from tests.support.sql import rows_of
+from tests.support.world import frame
 
 
 def close_to(count: int | None):
@@ -46,20 +48,28 @@ def test_monthly_sketches_combine_into_all_months(spark, scuffed, scuffed_sql):
     assert rows_of(QUERIES["approx_station_flights"](spark, scuffed)) == expected
 
 
-def test_circuity_quantiles_are_within_one_percent_of_their_rank(sample_run, sample_sql):
-    groups = defaultdict(list)
-    for *key, circuity in rows_of(
-        sample_sql.table("all_paths").select(["mode", "source_priority", "stops", "circuity"])
-    ):
-        groups[tuple(key)].append(circuity)
-    estimates = rows_of(ledger.circuity_quantiles(sample_run.paths))
-    assert [row[:4] for row in estimates] == [(*key, len(values)) for key, values in sorted(groups.items())]
+def test_circuity_quantiles_are_within_one_percent_of_their_rank(spark):
+    chance = random.Random(6)
+    groups = {
+        ("F", 1, 0): [1.0] * 500,
+        ("F", 2, 1): [1.7],
+        ("T", 9, 2): [1 + chance.expovariate(5) for _ in range(20_000)] + [1.25] * 10_000,
+    }
+    rows = [(*key, value) for key, values in groups.items() for value in values]
+    paths = frame(spark, "mode string, source_priority int, stops int, circuity double", *rows).repartition(5)
+    estimates = rows_of(ledger.circuity_quantiles(paths))
+    assert [row[:4] for row in estimates] == [(*key, len(values)) for key, values in groups.items()]
     for row in estimates:
         for share, estimate in zip((0.5, 0.9, 0.99), row[4:], strict=True):
             assert mean(value <= estimate + 1e-9 for value in groups[row[:3]]) >= share - 0.01
             assert mean(value < estimate - 1e-9 for value in groups[row[:3]]) <= share + 0.01
 
 
+def test_circuity_quantiles_cover_every_path_of_a_run(sample_run, sample_sql):
+    counted = sample_sql.query("SELECT mode, source_priority, stops, count(*) FROM all_paths GROUP BY ALL", "all_paths")
+    assert [row[:4] for row in rows_of(ledger.circuity_quantiles(sample_run.paths))] == rows_of(counted)
+
+
 def test_frequent_legs_equal_counting_every_leg(spark, scuffed):
     routings = {
         row["itinerary_id"]: row["stations"] or []

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from freightpaths.models.roles import station_roles
 from freightpaths.queries import models
 from tests.support.sql import SqlResults, rows_of
-from tests.support.world import NARROW, WIDE
+from tests.support.world import NARROW, WIDE, frame
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +88,53 @@ def test_station_roles_are_tight_and_every_station_is_near_its_own(spark, tables
     assert (roles.centre_distance**2).sum() <= 0.3 * (points.to_numpy() ** 2).sum()
 
 
+def test_block_times_recover_a_made_up_law_despite_faulty_rows(spark, world):
+    places = {f"S{index:02}": index * index for index in range(9)}
+    for code, west in (places | {"TWN": 0}).items():
+        world.station(code, 0, west)
+    for number, (origin, dest) in enumerate(permutations(places, 2)):
+        degrees_west = places[dest] - places[origin]
+        for day, days_off in enumerate([0, 0, 1, -1]):
+            flying = timedelta(days=days_off, minutes=30 + 8 * abs(degrees_west) + degrees_west)
+            world.flight(origin, dest, day=day, op_flight=number, arr_gmt=datetime(2024, 1, 1 + day, 12) + flying)
+    for origin, dest in [("S00", "TWN"), ("S01", "S01"), ("S01", "???"), (None, "S01")]:
+        world.flight(origin, dest, op_flight=500)
+
+    services = models.block_time_model(spark, world.write()).toArrow().to_pandas()
+    assert list(services[services.op_flight == 500].dest) == ["TWN"]
+    regular = services[services.op_flight != 500]
+    assert len(regular) == 15
+    assert list(regular.predicted_minutes) == pytest.approx(list(regular.actual_minutes), abs=0.1)
+
+
+def test_unknown_aircraft_are_judged_by_their_seats_even_at_unknown_stations(spark, world):
+    for number in range(1, 60):
+        world.flight("AAA", "BBB", WIDE if number > 30 else NARROW, op_flight=number, seats=60 + 5 * number)
+    for equipment, seats in [(None, 340), ("  ", 80), (None, None)]:
+        world.flight("AAA ", "???", equipment, op_flight=101, seats=seats)
+    unknown = models.widebody_imputation(spark, world.write()).where("body = 'unknown'")
+    assert rows_of(unknown.selectExpr("origin", "seats", "rint(probability)")) == [("AAA", 80, 0), ("AAA", 340, 1)]
+
+
+def test_planners_who_put_stops_before_distance_are_understood(spark, world):
+    by_preference = [("", 1100), ("-X", 1000), ("-Y", 1200), ("-X-Y", 1050)]
+    for origin, dest in permutations("ABCD", 2):
+        for priority, (via, km) in enumerate(by_preference, 1):
+            listed = {"origin": origin, "dest": dest, "route": f"{origin}{via}-{dest} "}
+            world.add("current_routes", **listed, priority=str(priority), distance_km=str(km))
+            world.add("current_routes", **listed, priority="9", distance_km="tbd")
+    scores = models.route_preference_model(spark, world.write()).toArrow().to_pandas()
+    assert list(scores.sort_values(["origin", "dest", "score"]).priority) == [4, 3, 2, 1] * 6
+
+
+def test_hubs_spokes_and_dead_ends_get_roles_of_their_own(spark):
+    edges = [("HUB", "END", 1, 0, 300), ("HUB", "FAR", 1, 0, 5000), ("FAR", "HUB", 1, 0, 5000)]
+    edges += [(*lane, 2, 0, 400) for spoke in "ABCDEF" for lane in [("HUB", spoke), (spoke, "HUB")]]
+    network = frame(spark, "origin string, dest string, freq double, wb double, distance double", *edges)
+    members = station_roles(network).toArrow().to_pandas().groupby("cluster").code.apply(sorted)
+    assert sorted(members) == [list("ABCDEF"), ["END"], ["FAR"], ["HUB"]]
+
+
 def test_models_answer_even_with_nothing_to_learn_from(spark, world):
     world.station("AAA", 0, 0)
     world.station("BBB", 0, 5)

@@ -60,7 +60,10 @@ def test_a_relaxed_path_is_the_best_one_or_none(line):
     line.station("NOT", -4, 5, gateway=False)
     line.flights("AAA-CCC")
     line.flights("AAA-FAR", "FAR-CCC", "CCC-FAR", "FAR-AAA", "CCC-NOT", "NOT-AAA", "AAA-EEE", equipment=WIDE)
-    paths = line.run().stored_flight_only.frame
+    run = line.run()
+    rejected = selection.rejected_recoveries(run.search, run.config).where("origin = 'CCC' AND dest = 'AAA'")
+    assert rows_of(rejected.select("route", "gateway_ok", "runner_up_route")) == [("CCC-NOT-AAA", False, "CCC-FAR-AAA")]
+    paths = run.stored_flight_only.frame
     assert routes(paths, "AAA", "CCC") == [("AAA-CCC", "strict"), ("AAA-FAR-CCC", "relaxed")]
     assert routes(paths, "CCC", "AAA") == [], "the best path breaks the gateway rule, and there is no runner-up"
     assert routes(paths, "AAA", "EEE") == [("AAA-EEE", "relaxed")], "a market without a band can still be recovered"

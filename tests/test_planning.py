@@ -69,7 +69,7 @@ def test_carrying_out_the_truck_design_gains_what_it_claims_and_loses_nothing(sp
     for code, place in (airports | towns).items():
         world.station(code, *place)
     world.flights(*map("-".join, permutations(airports, 2)), equipment=WIDE)
-    world.trucks("OLD-AAA", "AAA-BBB")
+    world.trucks("OLD-AAA", "AAA-BBB", "AAA-BBB", "???-AAA", "CCC-CCC")
     before, present_miles = coverage(world), 68.7 + 276.7
 
     plan = truck_network_design(spark, world.write()).collect()

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from freightpaths import Inputs, RoutingConfig, Run
@@ -16,25 +18,29 @@ STATED = [name for name in QUERIES if name in statement_names()]
 
 
 @pytest.fixture(scope="module")
-def shared_runs() -> Iterator[None]:
-    """Lets the queries share the stages they have in common, which would otherwise be built for each."""
+def results(request, spark, scuffed) -> Iterator[dict[str, Future]]:
+    """The results of the selected queries, computed several at a time and from shared stages to save time."""
     runs = {}
 
     def run_for(inputs: Inputs, config: RoutingConfig) -> Run:
-        return runs.setdefault((tuple(inputs.locations.values()), config), Run(inputs, config))
+        return runs.setdefault(config, Run(inputs, config))
 
-    with pytest.MonkeyPatch.context() as patch:
+    def result_of(name: str) -> pa.Table:
+        return QUERIES[name](spark, scuffed).toArrow()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(common, "Run", run_for)
-        yield
+        yield {name: pool.submit(result_of, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("shared_runs")
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, scuffed, scuffed_sql, name):
+def test_query_matches_its_statement(results, scuffed_sql, name):
     expected = scuffed_sql.table(name)
     assert expected.num_rows > 0
     # PageRank is iterated to a tolerance; everything else is exact up to the order of addition.
-    assert_same(QUERIES[name](spark, scuffed), expected, 1e-6 if name == "station_pagerank" else 1e-9)
+    assert_same(results[name].result(), expected, 1e-6 if name == "station_pagerank" else 1e-9)
 
 
 def test_a_statement_runs_by_itself(sample, sample_sql):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -67,6 +68,13 @@ def test_each_itinerary_is_accepted_or_set_aside_exactly_once(spark, scuffed, sc
     assert_same(job.quarantined().select("itinerary_id", "verdict"), others)
 
 
+def test_a_job_is_not_resumed_under_another_configuration(world, tmp_path):
+    inputs, folder = world.inputs(), str(tmp_path / "job")
+    assert ScheduleUpsert(inputs, CONFIG, folder).catch_up().count() == 0
+    with pytest.raises(ValueError, match="another configuration"):
+        ScheduleUpsert(inputs, replace(CONFIG, as_of=date(2024, 2, 1)), folder).catch_up()
+
+
 def test_the_stored_guide_follows_each_load(world, tmp_path):
     for code, lat, west in [("AAA", 0, 0), ("FAR", 6, 5), ("CCC", 0, 10), ("XXX", 40, 0), ("YYY", 40, 9)]:
         world.station(code, lat, west)
