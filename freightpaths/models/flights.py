@@ -10,7 +10,7 @@ from freightpaths.functions.routes import MARKET
 from freightpaths.functions.rules import is_widebody
 from freightpaths.models.linear import HELD_OUT_FLIGHT, fit_probability, fit_regression, indicators
 from freightpaths.operators.geography import Geography
-from freightpaths.operators.schedule import FLIGHT, trim_codes
+from freightpaths.operators.schedule import FLIGHT, FLIGHT_BY_NUMBER, trim_codes
 from freightpaths.runtime.stage import materialize
 from freightpaths.timetable.revisions import NEWEST_IS_WITHDRAWN, listings
 
@@ -91,7 +91,7 @@ def predict_withdrawals(schedule: DataFrame) -> DataFrame:
     """
     flights = materialize(
         listings(schedule)
-        .groupBy(*FLIGHT)
+        .groupBy(*FLIGHT_BY_NUMBER)
         .agg(*exprs(f"{NEWEST_IS_WITHDRAWN} AS withdrawn", "min(struct(published, seats IS NULL, seats)) AS first"))
         .selectExpr(*FLIGHT, "withdrawn", "first.seats AS seats", "datediff(dep_date, first.published) AS lead_days")
     ).frame

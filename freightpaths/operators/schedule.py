@@ -23,8 +23,9 @@ FLIGHT = ["op_carrier", "op_flight", "origin", "dest", "dep_date", "dep_minute"]
 VERSION = [*FLIGHT, "published"]
 FLIGHT_COLUMNS = [*VERSION, "equipment", "widebody", "dep_gmt", "arr_gmt"]
 
-#: A window's partition for one flight. The number leads because Spark sorts fastest on a varied first column.
-SAME_FLIGHT = "op_flight, dep_date, dep_minute, origin, dest, op_carrier"
+#: The same key for steps that sort by it. The number leads because Spark sorts fastest on a varied first column.
+FLIGHT_BY_NUMBER = ["op_flight", "dep_date", "dep_minute", "origin", "dest", "op_carrier"]
+SAME_FLIGHT = ", ".join(FLIGHT_BY_NUMBER)
 
 IS_IDENTIFIED = " AND ".join(f"{column} IS NOT NULL" for column in VERSION)
 
@@ -80,10 +81,13 @@ def latest_rows(flights: DataFrame) -> DataFrame:
 
 
 def repeat_copies(rows: DataFrame) -> DataFrame:
-    """Each row as often as its ``copies`` says. A much-repeated row is dealt out to many tasks in chunks."""
-    chunks = rows.selectExpr("*", f"explode(sequence(0L, copies - 1, {_COPIES_PER_CHUNK}L)) AS made").hint("rebalance")
-    repeated = chunks.selectExpr("*", f"explode(sequence(1L, least(copies - made, {_COPIES_PER_CHUNK}))) AS copy")
-    return repeated.drop("copies", "made", "copy")
+    """Each of the :func:`latest_rows` once per copy. A much-repeated row is dealt out to many tasks in chunks."""
+    return (
+        rows.selectExpr("*", f"explode(sequence(0L, copies - 1, {_COPIES_PER_CHUNK}L)) AS made")
+        .repartition(*FLIGHT, "made")
+        .selectExpr("*", f"explode(sequence(1L, least(copies - made, {_COPIES_PER_CHUNK}))) AS copy")
+        .selectExpr(*FLIGHT_COLUMNS)
+    )
 
 
 def version_counts(flights: DataFrame, within: Sequence[str] = ()) -> DataFrame:

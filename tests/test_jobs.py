@@ -15,6 +15,7 @@ from freightpaths.plans import backfill, reconcile, stages
 from freightpaths.plans.history import GuideHistory
 from freightpaths.plans.quarantine import quarantine_schedule
 from freightpaths.sources.filesystem import FileSystem
+from freightpaths.streaming.schedule import LaneStatisticsRefresh
 from tests.support.sql import rows_of
 from tests.support.world import CONFIG, WIDE, column, frame, station_line
 
@@ -107,6 +108,20 @@ def test_commands_store_their_results(spark, triangle, command, arguments, table
     assert spark.read.parquet(str(output / table)).count() == rows
 
 
+def test_the_reconcile_command_stores_the_markets_lost_and_gained(spark, triangle, command):
+    triangle.flights("AAA-BBB")
+    guide_of(spark, gone=1).createOrReplaceTempView("last_export")
+    output = command("reconcile", "--earlier-export", "last_export", "--inputs", triangle.write())
+    markets = spark.read.parquet(str(output / "markets"))
+    assert rows_of(markets) == [("AAA", "BBB", "extra", 1), ("O", "D", "missing", 1)]
+
+
+def test_the_stream_command_catches_up_and_ends(triangle, command):
+    triangle.flights("AAA-BBB", "BBB-CCC")
+    output = command("stream", "lanes", "--inputs", triangle.write())
+    assert LaneStatisticsRefresh(triangle.inputs(), CONFIG, str(output)).result().count() == 2
+
+
 def test_the_command_line_lists_queries_and_refuses_unknown_rules(command, capsys):
     cli.main(["list"])
     assert "guide_publish: " in capsys.readouterr().out

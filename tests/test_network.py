@@ -8,7 +8,7 @@ from itertools import permutations
 
 import pytest
 
-from freightpaths.operators import geography, network
+from freightpaths.operators import geography, network, schedule
 from freightpaths.operators.stations import station_coordinates
 from tests.support.sql import rows_of
 from tests.support.world import CONFIG, NARROW, WIDE, column, frame, station_line
@@ -85,6 +85,13 @@ def test_ties_on_the_newest_publication_all_count_and_withdrawals_do_not(two_sta
     assert rows_of(run.lanes) == [("AAA", "BBB", 1, 3.0, 2.0, 1)]
 
 
+def test_a_much_repeated_row_comes_back_as_often_as_it_went_in(world):
+    world.flight("AAA", "BBB")
+    copies = world.run().operated_flights.selectExpr("*", "explode(sequence(1, 25000)) AS delivery")
+    folded = schedule.latest_rows(copies)
+    assert (folded.count(), schedule.repeat_copies(folded).count()) == (1, 25_000)
+
+
 def test_one_widebody_in_twenty_service_days_is_too_few(two_stations):
     for lane, days in ((("AAA", "BBB"), 20), (("BBB", "AAA"), 19)):
         for day in range(days):

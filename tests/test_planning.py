@@ -38,6 +38,21 @@ def test_gateway_picks_equal_searching_again_for_every_candidate(world):
     assert rows_of(what_if.select_gateways(world.run().search, CONFIG)) == expected
 
 
+def test_each_gateway_pick_on_the_sample_network_is_the_best_one_left(sample_run, sample_sql):
+    paths = sample_sql.table("paths_but_for_gateways").select(["origin", "dest", "home_connections"])
+    options = {(origin, dest, frozenset(needed)) for origin, dest, needed in rows_of(paths)}
+    candidates = {row["code"] for row in sample_sql.table("flight_nodes").to_pylist() if row["country"] == "US"}
+    picks, chosen = what_if.select_gateways(sample_run.search, CONFIG).orderBy("pick_no").collect(), set()
+    assert len(picks) == 14
+    for pick in picks:
+        covered = {
+            code: len({option[:2] for option in options if option[2] <= chosen | {code}})
+            for code in sorted(candidates - chosen)
+        }
+        assert (pick.code, pick.markets_covered) == max(covered.items(), key=lambda item: item[1])
+        chosen.add(pick.code)
+
+
 def test_a_market_that_needs_two_gateways_counts_for_the_second_pick(world):
     for index, (code, country) in enumerate([("FRA", "FR"), ("AAA", "US"), ("BBB", "US"), ("MEX", "MX")]):
         world.station(code, 0, 5 * index, country, gateway=False)
