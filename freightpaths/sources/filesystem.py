@@ -47,21 +47,22 @@ class FileSystem:
         """Make an empty marker file unless it exists."""
         self._files.createNewFile(self._path(path))
 
-    def concatenate(self, path: str, heading: str, parts: Sequence[str]) -> None:
-        """Make a file of the heading and then the parts, which lie beside it and may be used up.
+    def concatenate(self, path: str, parts: Sequence[str]) -> None:
+        """Make a new file of the parts, which lie beside it and may be used up.
 
         A file system such as HDFS only relinks the parts' blocks. Elsewhere their bytes are copied.
         """
-        target, sources = self._path(path), [self._path(part) for part in parts]
-        sources = [source for source in sources if self._files.getFileStatus(source).getLen()]
-        relink = sources and self._files.hasPathCapability(target, "fs.capability.paths.concat")
+        target = self._path(path)
+        sources = [source for source in map(self._path, parts) if self._files.getFileStatus(source).getLen()]
+        if self._files.hasPathCapability(target, "fs.capability.paths.concat"):
+            # Some file systems append to the target and others replace it, so it starts empty.
+            self.touch(path)
+            self._files.concat(target, self._java_array(self._path, sources))
+            return
         with closing(self._files.create(target, False)) as whole:
-            whole.write(heading.encode())
-            for source in [] if relink else sources:
+            for source in sources:
                 with closing(self._files.open(source)) as part:
                     part.transferTo(whole)
-        if relink:
-            self._files.concat(target, self._java_array(self._path, sources))
 
     def rename(self, source: str, target: str, replace: bool = False) -> None:
         """Give a finished file its name in one step. Fails if the name is taken, unless ``replace``."""

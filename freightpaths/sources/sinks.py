@@ -35,10 +35,12 @@ def write_csv_file(frame: DataFrame, file: str, order: Sequence[str]) -> None:
     """
     files = FileSystem(frame.sparkSession, file)
     with files.staging_folder(beside=file) as staging:
-        frame.orderBy(*order).write.options(compression="none", **CSV_DIALECT).csv(f"{staging}/parts")
-        names = [name for name in files.names_in(f"{staging}/parts") if name.startswith("part-")]
-        if not names:
+        folder = f"{staging}/parts"
+        frame.orderBy(*order).write.options(compression="none", **CSV_DIALECT).csv(folder)
+        parts = [name for name in files.names_in(folder) if name.startswith("part-")]
+        if not parts:
             raise RuntimeError(f"no CSV part was written for {file}")
-        parts = [f"{staging}/parts/{name}" for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
-        files.concatenate(f"{staging}/parts/whole.csv", ",".join(frame.columns) + "\n", parts)
-        files.rename(f"{staging}/parts/whole.csv", file, replace=True)
+        parts.sort(key=lambda name: int(name.split("-")[1]))
+        files.publish_text(f"{folder}/header", ",".join(frame.columns) + "\n")
+        files.concatenate(f"{folder}/whole", [f"{folder}/{name}" for name in ["header", *parts]])
+        files.rename(f"{folder}/whole", file, replace=True)
