@@ -1,7 +1,7 @@
 """Intermediate results that are stored reliably and whose size is known.
 
 Catalyst can only guess the size of a join's or an aggregate's result. A :class:`Stage` measures it
-in the same pass that writes the checkpoint, and is the only source of broadcast hints in the
+in the same pass that stores it, and is the only source of broadcast hints in the
 library.
 """
 
@@ -13,15 +13,18 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructType
 
 from freightpaths.functions.expressions import exprs
-from freightpaths.runtime.scratch import checkpoint_folder
+from freightpaths.runtime.scratch import checkpoint_folder, scratch_folder
+
+# Small row groups keep the readers and writers of wide rows within a modest heap.
+_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A checkpointed DataFrame with what was measured while it was written."""
+    """A stored DataFrame with what was measured while it was written."""
 
     frame: DataFrame
     rows: int
@@ -67,9 +70,29 @@ def materialize(frame: DataFrame, **metrics: str) -> Stage:
     ``metrics`` names further aggregates to take in the same pass.
     """
     checkpoint_folder(frame.sparkSession)
+    return _measured(frame, metrics, lambda observed: observed.checkpoint())
+
+
+def store(frame: DataFrame, location: str | None = None, /, **metrics: str) -> Stage:
+    """Like :func:`materialize`, but as a compressed Parquet table, by default a new one in the shared folder.
+
+    Loops need this. A checkpoint keeps Catalyst's size estimate, which each step's joins multiply
+    until planning alone takes minutes. A table's estimate is the size of its files.
+    """
+    spark = frame.sparkSession
+    location = location or scratch_folder(spark, "stage")
+
+    def write(observed: DataFrame) -> DataFrame:
+        observed.write.options(**_TABLE_OPTIONS).parquet(location)
+        return spark.read.schema(frame.schema).parquet(location)
+
+    return _measured(frame, metrics, write)
+
+
+def _measured(frame: DataFrame, metrics: Mapping[str, str], save: Callable[[DataFrame], DataFrame]) -> Stage:
     wanted = {"stage_rows": "count(*)", "stage_bytes": f"sum({_row_bytes(frame.schema)})", **metrics}
     observation = Observation()
-    stored = frame.observe(observation, *exprs(*(f"{text} AS {name}" for name, text in wanted.items()))).checkpoint()
+    stored = save(frame.observe(observation, *exprs(*(f"{text} AS {name}" for name, text in wanted.items()))))
     measured = dict(observation.get)
     return Stage(stored, measured.pop("stage_rows"), measured.pop("stage_bytes") or 0, measured)
 
@@ -80,6 +103,8 @@ def _row_bytes(schema: StructType) -> str:
     for field in schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             terms.append(f"coalesce(octet_length(`{field.name}`) + 4, 0)")
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            terms.append(f"coalesce(8L * array_size(`{field.name}`), 0)")
         elif not isinstance(field.dataType, AtomicType):
             terms.append(f"coalesce(4 * octet_length(CAST(`{field.name}` AS string)), 0)")
     return " + ".join(terms)
