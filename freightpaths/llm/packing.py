@@ -3,14 +3,18 @@
 Each piece, longest first, goes into the open sequence that it fills best. If none has room, the
 length with the least cost per token among those that hold it is opened. At the end every sequence
 is downsized to the cheapest length that holds its contents.
+
+The cost per token depends on whether shorter pieces will come to fill the gaps. Where a corpus has
+masses of documents of one length, they will not. So both guesses are tried and the cheaper plan kept.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,14 @@ from freightpaths.runtime.stage import store
 _COLUMNS = ["sequence_id", "capacity", "filled", "offset", "doc_id", "start", "length"]
 
 
+class Plan(NamedTuple):
+    """Each piece's ``sequence`` and its ``offset`` there, and how many tokens of each sequence are ``filled``."""
+
+    sequence: np.ndarray
+    offset: np.ndarray
+    filled: np.ndarray
+
+
 def transformer_costs(
     lengths: Iterable[int] = (512, 1024, 2048, 4096, 8192), overhead: float = 128, attention_parity: float = 32768
 ) -> dict[int, float]:
@@ -63,7 +75,7 @@ def pack_sequences(
 
     def pack_shard(pieces: pa.Table) -> pa.Table:
         pieces = pieces.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
-        sequence, offset, filled = best_fit(column(pieces, "length").tolist(), costs)
+        sequence, offset, filled = cheapest_plan(column(pieces, "length").tolist(), costs)
         placed = [
             column(pieces, "shard") << 32 | sequence,
             downsize(filled, costs)[sequence],
@@ -87,9 +99,19 @@ def pack_sequences(
     )
 
 
-def best_fit(lengths: Iterable[int], costs: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place pieces in the given order. Returns each one's sequence and offset, and each sequence's contents."""
-    by_price = sorted(costs, key=lambda capacity: (costs[capacity] / capacity, -capacity))
+def cheapest_plan(lengths: Sequence[int], costs: Mapping[int, float]) -> Plan:
+    """The :func:`best_fit` that costs less after downsizing: expecting gaps to be filled, or not."""
+    plans = (best_fit(lengths, costs, gaps_get_filled) for gaps_get_filled in (True, False))
+    return min(plans, key=lambda plan: sum(map(costs.get, downsize(plan.filled, costs).tolist())))
+
+
+def best_fit(lengths: Iterable[int], costs: Mapping[int, float], gaps_get_filled: bool = True) -> Plan:
+    """Place pieces in the given order."""
+
+    def least_cost_capacity(length: int) -> int:
+        tokens = {size: size if gaps_get_filled else size - size % length for size in costs if size >= length}
+        return min(tokens, key=lambda size: (costs[size] / tokens[size], -size))
+
     rooms: list[int] = []
     with_room: dict[int, list[int]] = defaultdict(list)
     sequences, offsets, filled = [], [], []
@@ -101,7 +123,7 @@ def best_fit(lengths: Iterable[int], costs: Mapping[int, float]) -> tuple[np.nda
             if not with_room[room]:
                 del rooms[tightest]
         else:
-            room, sequence = next(capacity for capacity in by_price if capacity >= length), len(filled)
+            room, sequence = least_cost_capacity(length), len(filled)
             filled.append(0)
         sequences.append(sequence)
         offsets.append(filled[sequence])
@@ -110,7 +132,7 @@ def best_fit(lengths: Iterable[int], costs: Mapping[int, float]) -> tuple[np.nda
             if not with_room[left]:
                 insort(rooms, left)
             with_room[left].append(sequence)
-    return np.array(sequences, np.int64), np.array(offsets, np.int64), np.array(filled, np.int64)
+    return Plan(*(np.array(values, np.int64) for values in (sequences, offsets, filled)))
 
 
 def downsize(filled: np.ndarray, costs: Mapping[int, float]) -> np.ndarray:
