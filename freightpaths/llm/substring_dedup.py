@@ -40,10 +40,9 @@ from freightpaths.llm.support.arrays import (
 from freightpaths.llm.support.bitmaps import as_fraction, reaches
 from freightpaths.llm.support.collisions import Entries, candidate_groups, shared_keys
 from freightpaths.llm.support.components import connected_components
-from freightpaths.llm.support.tables import one_row_per_id, text_bytes
+from freightpaths.llm.support.tables import join_few, one_row_per_id, text_bytes
 from freightpaths.llm.support.tiles import Pairs, Tile, link_in_tiles, place_members
 from freightpaths.llm.support.words import Phrases, Words
-from freightpaths.runtime.stage import Stage
 from freightpaths.runtime.workspace import Workspace, workspace
 
 _SPAN = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
@@ -100,8 +99,7 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
 
     shortened = F.arrow_udf(_cut, "string")(F.expr("IF(spans IS NULL, NULL, row.text)"), "spans")
     return (
-        docs.selectExpr("doc_id", "struct(*) AS row")
-        .join(cuts.lookup(), "doc_id", "left")
+        join_few(docs.selectExpr("doc_id", "struct(*) AS row"), cuts, "doc_id", "left")
         .withColumn("shortened", shortened)
         .withColumn("row", F.col("row").withField("text", F.coalesce("shortened", "row.text")))
         .selectExpr(
@@ -139,7 +137,7 @@ def _later_paragraphs(work: Workspace, texts: DataFrame, rules: RepeatRules) ->
         .groupBy("doc_id")
         .agg(*exprs("collect_list(struct(node, start, stop, places)) AS wanted"))
     )
-    sets = texts.join(wanted.lookup(), "doc_id").mapInArrow(
+    sets = join_few(texts, wanted, "doc_id").mapInArrow(
         partial(_paragraph_sets, width=rules.shingle_words),
         "node long, places array<struct<group: long, blocks: int>>, tokens binary",
     )
@@ -236,7 +234,7 @@ def _later_windows(work: Workspace, texts: DataFrame, rules: RepeatRules) -> Dat
     )
     expected = (bands.metrics["bands"] or 0) * windows_per_band
     return (
-        shared_keys(texts.join(bands.lookup(), "doc_id"), colliding_windows, expected)
+        shared_keys(join_few(texts, bands, "doc_id"), colliding_windows, expected)
         .where("NOT first")
         .selectExpr("owner AS doc_id", "position AS start", f"position + {width} AS stop")
     )

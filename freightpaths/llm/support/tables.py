@@ -1,4 +1,4 @@
-"""Whole-table steps that operators share: unique ids, sizes, and running totals in a global order."""
+"""Whole-table steps that operators share: unique ids, sizes, sparing joins, and running totals."""
 
 from __future__ import annotations
 
@@ -12,8 +12,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from freightpaths.functions.expressions import exprs
 from freightpaths.llm.support.arrays import Batches, bounds_of, column
+from freightpaths.runtime.stage import Stage
 from freightpaths.runtime.workspace import Workspace
 
+#: The most 64-bit words in the filter that :func:`join_few` broadcasts.
+FILTER_WORDS = 1 << 20
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
@@ -37,6 +41,28 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return chosen.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
+def join_few(docs: DataFrame, few: Stage, on: str, how: str = "inner") -> DataFrame:
+    """An inner, left or anti join of wide rows with a table that matches a minority of them.
+
+    If that table is too large to broadcast, a bitmap of its hashed keys is broadcast in its place,
+    and only rows whose bit is set are shuffled. Where so many keys would fill the bitmap, all are.
+    """
+    if few.is_small or few.rows > 32 * FILTER_WORDS:
+        return docs.join(few.lookup(), on, how)
+    key = F.xxhash64(F.col(on).cast(few.frame.schema[on].dataType))
+    word, bit = F.pmod(F.shiftright(key, 6), F.lit(min(few.rows // 2 + 1, FILTER_WORDS))), F.pmod(key, F.lit(64))
+    bitmap = (
+        few.frame.select(word.alias("filter_word"), bit.alias("bit"))
+        .groupBy("filter_word")
+        .agg(*exprs("bit_or(shiftleft(1L, int(bit))) AS filter_bits"))
+    )
+    screened = docs.join(F.broadcast(bitmap), word == F.col("filter_word"), "left")
+    may_match = F.getbit("filter_bits", bit.cast("int")).eqNullSafe(1)
+    candidates, others = (screened.where(test).drop(*bitmap.columns) for test in (may_match, ~may_match))
+    joined = candidates.join(few.frame, on, how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
+
+
 def running_total(work: Workspace, frame: DataFrame, order: list[str | Column], weight: str) -> DataFrame:
     """Add ``before``: the sum of the column ``weight`` over all rows that come earlier in ``order``.
 
