@@ -94,13 +94,13 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
 
 def parse_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Add what the ``formatted`` text says: its ``turns``, and as ``loss_text`` all that lies under the loss mask."""
-    pieces = f"split(formatted, {literal(_exactly(template.start))})"
+    pieces = f"filter(split(formatted, {literal(_exactly(template.start))}), (piece, index) -> index > 0)"
     fields = f"split(piece, {literal(f'{_exactly(template.separator)}|{_exactly(template.end)}')})"
     turn = f"named_struct('role', {template.unescape('field[0]')}, 'text', {template.unescape('field[1]')})"
     masked = template.unescape("substr(formatted, int(span.start) + 1, int(span.stop - span.start))")
     return formatted.withColumns(
         {
-            "turns": F.expr(f"transform(transform(filter({pieces}, (_, i) -> i > 0), piece -> {fields}), field -> {turn})"),
+            "turns": F.expr(f"transform(transform({pieces}, piece -> {fields}), field -> {turn})"),
             "loss_text": F.expr(f"array_join(transform(loss_spans, span -> {masked}), '')"),
         }
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from freightpaths.functions.expressions import exprs
 from freightpaths.llm.support.arrays import Batches, bounds_of, owners, portions, ranges, run_bounds, text_slices
-from freightpaths.llm.support.tables import one_row_per_id
+from freightpaths.llm.support.tables import join_few, one_row_per_id
 from freightpaths.llm.support.words import ALPHANUMERIC, Words
 from freightpaths.runtime.joins import stack
 from freightpaths.runtime.stage import store
@@ -84,8 +84,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     Each row is judged by its own text, whether its id is null, repeated or neither.
     """
     affected = store(_find_matches(docs, benchmark, window).where("size(matches) > 0").select("row_key"))
-    keyed = docs.selectExpr(_ROW_KEY, "struct(*) AS row")
-    return keyed.join(affected.lookup(), "row_key", "left_anti").select("row.*")
+    return join_few(docs.selectExpr(_ROW_KEY, "struct(*) AS row"), affected, "row_key", "left_anti").select("row.*")
 
 
 def _find_matches(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
@@ -210,7 +209,7 @@ def _maximal_matches(train: np.ndarray, test: _Benchmark) -> np.ndarray:
 def _first_at_least(
     words: np.ndarray, order: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray
 ) -> np.ndarray:
-    """Binary search in many ranges of ``order`` at once, for the first suffix whose word is not below the wanted one."""
+    """Binary search in many ranges of ``order`` at once, for the first suffix with the wanted word or more."""
     low, high = low.copy(), high.copy()
     open_ranges = np.flatnonzero(low < high)
     while len(open_ranges):

@@ -31,10 +31,10 @@ from freightpaths.llm.support.arrays import Batches, bounds_of, mix, owners, pac
 from freightpaths.llm.support.bitmaps import as_fraction
 from freightpaths.llm.support.collisions import Entries, candidate_groups, shared_keys
 from freightpaths.llm.support.components import connected_components
-from freightpaths.llm.support.tables import one_row_per_id
-from freightpaths.llm.support.tiles import link_in_tiles, place_members
+from freightpaths.llm.support.tables import join_few, one_row_per_id
+from freightpaths.llm.support.tiles import connect, count_links, place_members
 from freightpaths.llm.support.words import Phrases, Words
-from freightpaths.runtime.stage import Stage, store
+from freightpaths.runtime.stage import Stage
 from freightpaths.runtime.workspace import Workspace, workspace
 
 # Shingles are counted in a table of this fixed shape, whose rows are summed by separate tasks.
@@ -57,25 +57,37 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float
     whose component is null. Of rows that share an id, the one with the greatest text counts.
     Other columns are ignored, and an empty table gives no rows.
     """
-    return _components(one_row_per_id(docs.select("doc_id", "text")), shingle_words, threshold)
+    with workspace(docs.sparkSession) as work:
+        join = _SelfJoin(work, one_row_per_id(docs.select("doc_id", "text")), shingle_words, threshold)
+        linked = work.step(count_links(join.sets, join.find_links)).frame
+        degrees = linked.groupBy("node").agg(*exprs("sum(links) AS links"))
+        return work.keep(join.per_document(connected_components(work, linked).frame.join(degrees, "node"))).frame
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The documents, with all their columns, that are the first of their :func:`jaccard_components` or have no id."""
-    docs = one_row_per_id(docs)
-    later = store(_components(docs, shingle_words, threshold).where("doc_id > component_id").select("doc_id"))
-    return docs.selectExpr("doc_id", "struct(*) AS row").join(later.lookup(), "doc_id", "left_anti").select("row.*")
-
+    """The documents, with all their columns, that are the first of their :func:`jaccard_components` or have no id.
 
-def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    if width < 1:
-        raise ValueError("a shingle has at least one word")
-    fraction = as_fraction(threshold)
-    docs = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    Links are not counted here, so pairs that are connected anyway need not be compared.
+    """
+    docs = one_row_per_id(docs)
     with workspace(docs.sparkSession) as work:
-        described, sketches = _describe(work, docs, width)
-        distinct_sets = work.step(
-            described.frame.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        join = _SelfJoin(work, docs, shingle_words, threshold)
+        labels = connect(work, join.sets, join.find_links, join.most_blocks).frame.selectExpr("*", "0L AS links")
+        later = work.keep(join.per_document(labels).where("doc_id > component_id").select("doc_id"))
+    return join_few(docs.selectExpr("doc_id", "struct(*) AS row"), later, "doc_id", "left_anti").select("row.*")
+
+
+class _SelfJoin:
+    """The documents folded and dealt into groups. ``sets`` has the distinct sets that are in some group."""
+
+    def __init__(self, work: Workspace, docs: DataFrame, width: int, threshold: float) -> None:
+        if width < 1:
+            raise ValueError("a shingle has at least one word")
+        fraction, docs = as_fraction(threshold), docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+        self._work, self.find_links = work, partial(similar_pairs, threshold=fraction)
+        self._described, sketches = _describe(work, docs, width)
+        self._distinct = work.step(
+            self._described.frame.where("n_shingles > 0 AND doc_id IS NOT NULL")
             .groupBy("owner", "check")
             .agg(*exprs("min(doc_id) AS node", "count(*) AS copies", "min(n_shingles) AS size"))
         )
@@ -85,12 +97,32 @@ def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
             for rows in text_slices(batches):
                 yield _rarest_parts(*_sets(rows, width), rarity.value, fraction)
 
-        keys = 2 * (_most_differences(described.metrics["shingles"] or 0, fraction) + described.rows)
+        def with_sets(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for rows in text_slices(batches):
+                yield rows.drop_columns("text").append_column("tokens", pack(*_sets(rows, width)))
+
+        keys = 2 * (_most_differences(self._described.metrics["shingles"] or 0, fraction) + self._described.rows)
         groups = candidate_groups(work, shared_keys(docs.select("text"), keys_of, keys))
         rarity.unpersist()
-        members = groups.join(distinct_sets.lookup(), "owner").select("group", "node", "size", "copies")
-        linked = work.step(_link(docs, work.step(place_members(work, members)), width, fraction))
-        return work.keep(_per_document(work, described, distinct_sets, linked)).frame
+        members = groups.join(self._distinct.lookup(), "owner").select("group", "node", "size", "copies")
+        placed, self.most_blocks = place_members(work, members)
+        wanted = join_few(docs.selectExpr("doc_id AS node", "text"), work.step(placed), "node")
+        self.sets = wanted.mapInArrow(with_sets, f"{wanted.drop('text').schema.toDDL()}, tokens binary")
+
+    def per_document(self, labels: DataFrame) -> DataFrame:
+        """Pass each ``node``'s ``links``, and the least id of its ``component``, on to all documents with its set."""
+        least = self._work.step(labels.groupBy("component").agg(*exprs("min(node) AS least")))
+        related = self._work.step(
+            self._distinct.frame.join(labels.join(least.lookup(), "component"), "node", "left")
+            .where("copies > 1 OR least IS NOT NULL")
+            .selectExpr("owner", "check", "nvl(least, node) AS least", "nvl(links, 0) + copies - 1 AS n_links")
+        )
+        return self._described.frame.join(related.lookup(), ["owner", "check"], "left").selectExpr(
+            "doc_id",
+            "n_shingles",
+            "IF(doc_id IS NULL, NULL, coalesce(least, doc_id)) AS component_id",
+            "IF(doc_id IS NULL, 0, coalesce(n_links, 0)) AS n_links",
+        )
 
 
 def _sets(rows: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -181,36 +213,3 @@ def _rarest_parts(shingles: np.ndarray, bounds: np.ndarray, rarity: np.ndarray,
     number, deal = ranked[ranges(first_part[:-1], needed)] & 0xFFFFFFFF, owners(needed)
     label = mix((scale[deal] << 32 | number).view(np.uint64))
     return Entries(mix(content[first_part[deal] + number] + label), owner[deal])
-
-
-def _link(docs: DataFrame, placed: Stage, width: int, threshold: Fraction) -> DataFrame:
-    """Make the sets of the documents that are in a group, and traverse each tile's trees."""
-
-    def with_sets(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            yield rows.drop_columns("text").append_column("tokens", pack(*_sets(rows, width)))
-
-    sets = (
-        docs.selectExpr("doc_id AS node", "text")
-        .join(placed.lookup(), "node")
-        .mapInArrow(with_sets, f"{placed.frame.schema.toDDL()}, tokens binary")
-    )
-    return link_in_tiles(sets, partial(similar_pairs, threshold=threshold), count_once=True)
-
-
-def _per_document(work: Workspace, described: Stage, distinct_sets: Stage, linked: Stage) -> DataFrame:
-    """Name each component by its least id, and pass what is known of a set on to all its documents."""
-    labels = connected_components(work, linked.frame).frame
-    least = work.step(labels.groupBy("component").agg(*exprs("min(node) AS least")))
-    degrees = linked.frame.groupBy("node").agg(*exprs("sum(links) AS links"))
-    related = work.step(
-        distinct_sets.frame.join(labels.join(least.lookup(), "component").join(degrees, "node"), "node", "left")
-        .selectExpr("owner", "check", "coalesce(least, node) AS least", "coalesce(links, 0) + copies - 1 AS n_links")
-        .where("n_links > 0")
-    )
-    return described.frame.join(related.lookup(), ["owner", "check"], "left").selectExpr(
-        "doc_id",
-        "n_shingles",
-        "IF(doc_id IS NULL, NULL, coalesce(least, doc_id)) AS component_id",
-        "IF(doc_id IS NULL, 0, coalesce(n_links, 0)) AS n_links",
-    )

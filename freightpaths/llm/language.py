@@ -73,7 +73,11 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, max_documents: int = 8000, widths: Sequence[int] = (2, 3, 5), filters: int = 16, steps: int = 900
+    labelled: DataFrame,
+    max_documents: int = 8000,
+    widths: Sequence[int] = (2, 3, 5),
+    filters: int = 16,
+    steps: int = 900,
 ) -> LanguageModel:
     """Train on an excerpt each of at most ``max_documents`` rows of ``doc_id``, ``text`` and ``lang``.
 

@@ -39,9 +39,8 @@ from freightpaths.llm.support.arrays import (
 )
 from freightpaths.llm.support.bitmaps import as_fraction, reaches
 from freightpaths.llm.support.collisions import Entries, candidate_groups, shared_keys
-from freightpaths.llm.support.components import connected_components
 from freightpaths.llm.support.tables import join_few, one_row_per_id, text_bytes
-from freightpaths.llm.support.tiles import Pairs, Tile, link_in_tiles, place_members
+from freightpaths.llm.support.tiles import Pairs, Tile, connect, place_members
 from freightpaths.llm.support.words import Phrases, Words
 from freightpaths.runtime.workspace import Workspace, workspace
 
@@ -113,11 +112,8 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
 def _later_paragraphs(work: Workspace, texts: DataFrame, rules: RepeatRules) -> DataFrame:
     """``doc_id``, ``start`` and ``stop`` of the paragraphs whose component also lies in an earlier document."""
     bands, _ = rules.banding()
-    paragraphs = work.step(
-        texts.mapInArrow(
-            partial(_sign_paragraphs, rules=rules), "doc_id long, start int, stop int, node long, size long, keys binary"
-        )
-    )
+    signed = "doc_id long, start int, stop int, node long, size long, keys binary"
+    paragraphs = work.step(texts.mapInArrow(partial(_sign_paragraphs, rules=rules), signed))
     located = paragraphs.frame.drop("keys")
 
     def band_keys(batches: Batches) -> Iterator[Entries]:
@@ -132,26 +128,24 @@ def _later_paragraphs(work: Workspace, texts: DataFrame, rules: RepeatRules) ->
         .join(candidate_groups(work, colliding).withColumnRenamed("owner", "node"), "node")
         .select("group", "node", "example.*")
     )
+    placed, most_blocks = place_members(work, members)
     wanted = work.step(
-        place_members(work, members)
-        .groupBy("doc_id")
-        .agg(*exprs("collect_list(struct(node, start, stop, places)) AS wanted"))
+        placed.groupBy("doc_id").agg(*exprs("collect_list(struct(node, start, stop, places)) AS wanted"))
     )
     sets = join_few(texts, wanted, "doc_id").mapInArrow(
         partial(_paragraph_sets, width=rules.shingle_words),
         "node long, places array<struct<group: long, blocks: int>>, tokens binary",
     )
     verify = partial(_verified_pairs, threshold=as_fraction(rules.threshold))
-    linked = work.step(link_in_tiles(sets.selectExpr("*", "1L AS copies"), verify, count_once=False))
+    components = connect(work, sets, verify, most_blocks)
 
     clustered = work.step(
-        located.join(connected_components(work, linked.frame).lookup(), "node", "left").selectExpr(
+        located.join(components.lookup(), "node", "left").selectExpr(
             "doc_id", "start", "stop", "coalesce(component, node) AS component"
         )
     ).frame
-    keepers = work.step(
-        clustered.groupBy("component").agg(*exprs("min(doc_id) AS keeper", "max(doc_id) AS last")).where("keeper < last")
-    )
+    extents = clustered.groupBy("component").agg(*exprs("min(doc_id) AS keeper", "max(doc_id) AS last"))
+    keepers = work.step(extents.where("keeper < last"))
     return clustered.join(keepers.lookup(), "component").where("doc_id > keeper").select("doc_id", "start", "stop")
 
 

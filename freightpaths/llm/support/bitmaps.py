@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from freightpaths.llm.support.arrays import bounds_of, owners, portions, ranges, row_sums
+from freightpaths.llm.support.arrays import bounds_of, portions, ranges, row_sums
 
 #: The most bits that the bitmaps of one collection take together.
 BITMAP_BITS = 1 << 26

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from freightpaths.functions.expressions import exprs
 from freightpaths.llm.support.arrays import Batches, column, unlist, unpack, whole_runs
 from freightpaths.llm.support.bitmaps import TokenBitmaps
+from freightpaths.llm.support.components import connected_components
 from freightpaths.llm.support.tables import shuffle_partitions
+from freightpaths.runtime.stage import Stage
 from freightpaths.runtime.workspace import Workspace
 
 #: The most members, and the most tokens, that a block holds on average.
@@ -50,25 +52,88 @@ class Tile:
                 self.root = above
 
 
-def place_members(work: Workspace, members: DataFrame) -> DataFrame:
-    """From rows of ``group``, ``node``, ``size`` and more about the node: one row per node with its ``places``."""
+FindLinks = Callable[[Tile], Iterable[Pairs]]
+
+
+def place_members(work: Workspace, members: DataFrame) -> tuple[DataFrame, int]:
+    """From rows of ``group``, ``node``, ``size`` and more about the node: one row per node with its ``places``.
+
+    Also returns the most blocks that a group is cut into.
+    """
     members = work.step(members).frame
     blocks = f"int(ceil(greatest(count(*) / {BLOCK_MEMBERS}, sum(size) / greatest({BLOCK_TOKENS}, max(size)))))"
-    large = work.step(members.groupBy("group").agg(*exprs(f"{blocks} AS blocks")).where("blocks > 1"))
-    return (
+    large = work.step(
+        members.groupBy("group").agg(*exprs(f"{blocks} AS blocks")).where("blocks > 1"), most="coalesce(max(blocks), 1)"
+    )
+    placed = (
         members.join(large.lookup(), "group", "left")
         .groupBy(*members.drop("group", "size").columns)
         .agg(*exprs("array_sort(collect_list(struct(group, coalesce(blocks, 1) AS blocks))) AS places"))
     )
+    return placed, large.metrics["most"]
 
 
-def link_in_tiles(sets: DataFrame, find_links: Callable[[Tile], Iterable[Pairs]], count_once: bool) -> DataFrame:
+def count_links(sets: DataFrame, find_links: FindLinks) -> DataFrame:
     """Run ``find_links`` on every tile of ``sets``, which has ``node``, ``copies``, ``tokens`` and ``places``.
 
     Each linked member of a tile gives a row: its ``node``, a ``root`` that it is connected with,
-    and as ``links`` the copies of all its partners. With ``count_once``, two nodes that share
-    several groups are partners only in the first.
+    and as ``links`` the copies of all its partners. Two nodes that share several groups are
+    partners only in the first. The work grows with the square of a group's blocks, as its links do.
     """
+    return _compare(_in_blocks(sets, count_once=True), "sequence(0, blocks - 1)", find_links)
+
+
+def connect(work: Workspace, sets: DataFrame, find_links: FindLinks, most_blocks: int) -> Stage:
+    """The ``component`` of each linked ``node``, without the tiles that could connect nothing new.
+
+    A block is first compared only with itself and its neighbours in a binary tree of blocks. That
+    joins a mass of near copies into one component with linear work. Then only the strays outside a
+    group's largest component are compared with all its members.
+    """
+    if most_blocks <= 2:
+        linked = _compare(_in_blocks(sets, count_once=False), "sequence(0, blocks - 1)", find_links)
+        return connected_components(work, work.step(linked).frame)
+
+    members = _in_blocks(work.step(sets).frame, count_once=False)
+    neighbours = "filter(array_distinct(array(block, block DIV 2, 2 * block, 2 * block + 1)), other -> other < blocks)"
+    labels = connected_components(work, work.step(_compare(members, neighbours, find_links)).frame)
+    members = members.where("blocks > 2")
+    labelled = work.step(
+        members.selectExpr("group", "node", "blocks", "length(tokens) AS size")
+        .join(labels.lookup(), "node", "left")
+        .selectExpr("* EXCEPT (component)", "coalesce(component, node) AS component")
+    ).frame
+    outside = "1 - least(main.count / count, main.size / size)"
+    with_strays = work.step(
+        labelled.groupBy("group", "blocks", "component")
+        .agg(*exprs("count(*) AS count", "sum(size) AS size"))
+        .groupBy("group", "blocks")
+        .agg(*exprs("max(struct(count, size, component)) AS main", "sum(count) AS count", "sum(size) AS size"))
+        .where("main.count < count")
+        .selectExpr("group", "main.component AS main", f"int(ceil(blocks * ({outside}))) AS stray_blocks")
+    )
+    # Strays get blocks of their own, numbered below zero.
+    sorted_out = labelled.join(with_strays.lookup(), "group").selectExpr(
+        "group", "node", "stray_blocks", "IF(component <> main, -1 - pmod(xxhash64(node), stray_blocks), NULL) AS apart"
+    )
+    regrouped = members.join(sorted_out, ["group", "node"]).selectExpr("* EXCEPT (block)", "nvl(apart, block) AS block")
+    rest = _compare(regrouped, "sequence(-stray_blocks, IF(block < 0, blocks, 0) - 1)", find_links)
+    return connected_components(work, work.step(rest.select("node", "root").union(labels.frame)).frame)
+
+
+def _in_blocks(sets: DataFrame, count_once: bool) -> DataFrame:
+    return sets.selectExpr("*", "posexplode(places) AS (rank, place)").selectExpr(
+        "place.*",
+        "pmod(xxhash64(node), place.blocks) AS block",
+        "node",
+        "tokens",
+        "copies" if count_once else "1L AS copies",
+        f"slice(places.group, 1, {'rank' if count_once else 0}) AS earlier_groups",
+    )
+
+
+def _compare(members: DataFrame, partners: str, find_links: FindLinks) -> DataFrame:
+    """Compare each block with the blocks that the array expression ``partners`` lists; they must list it too."""
 
     def compare(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows, tiles in whole_runs(batches, *_TILE):
@@ -90,21 +155,18 @@ def link_in_tiles(sets: DataFrame, find_links: Callable[[Tile], Iterable[Pairs]]
             yield pa.record_batch({"node": node, "root": root, "links": links}).filter(links > 0)
 
     return (
-        sets.selectExpr("*", "posexplode(places) AS (rank, place)")
-        .selectExpr(
-            "*", "pmod(xxhash64(node), place.blocks) AS block", "explode(sequence(0, place.blocks - 1)) AS partner"
-        )
+        members.selectExpr("*", f"explode({partners}) AS partner")
         .selectExpr(
-            "place.group",
+            "group",
             "least(block, partner) AS low_block",
             "greatest(block, partner) AS high_block",
             "int(sign(block - partner)) AS side",
             "node",
             "copies",
             "tokens",
-            f"slice(places.group, 1, {'rank' if count_once else 0}) AS earlier_groups",
+            "earlier_groups",
         )
-        .repartition(shuffle_partitions(sets.sparkSession), *_TILE)
+        .repartition(shuffle_partitions(members.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE, "node")
         .mapInArrow(compare, "node long, root long, links long")
     )

@@ -235,6 +235,7 @@ def _fragments(chunks: DataFrame, whole: bool) -> DataFrame:
             base, at = chunk["base"][0].as_py(), chunk["shard_start"][0].as_py()
             bounds = np.append(np.maximum(start - at, 0), len(ids))
             fields = [documents["doc_id"], base + start, n_tokens, at + bounds[:-1], pack(ids, bounds)]
-            yield pa.record_batch(fields, [*_DOCUMENT.names, "at", "ids"]).filter((np.diff(bounds) == n_tokens) == whole)
+            is_whole = np.diff(bounds) == n_tokens
+            yield pa.record_batch(fields, [*_DOCUMENT.names, "at", "ids"]).filter(is_whole == whole)
 
     return chunks.mapInArrow(split, "doc_id long, start long, n_tokens long, at long, ids binary")

@@ -70,7 +70,7 @@ def test_the_written_text_and_its_loss_mask(spark):
 def test_hostile_texts_and_roles_come_back_unchanged(spark, template):
     chance = random.Random(13)
     controls = [template.start, template.separator, template.end, *template.reserved]
-    parts = [*controls, *(control[:-1] for control in controls), *(control[1:] for control in controls), *"\\\\<[$1\né🙂"]
+    parts = [*controls, *(half for control in controls for half in (control[:-1], control[1:])), *"\\\\<[$1\né🙂"]
 
     def text() -> str:
         return "".join(chance.choices(parts, k=chance.randint(0, 8)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 from itertools import pairwise, product, takewhile
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -34,7 +35,7 @@ def report_by_trial(text: str | None, items: list[tuple[int | None, str | None]]
     words, hit, matched, longest = words_of(text, WORD), set(), set(), 0
     for item_id, item in ((item_id, words_of(item, WORD)) for item_id, item in items):
         for at, item_at in product(range(len(words)), range(len(item))):
-            length = len(list(takewhile(lambda pair: pair[0] == pair[1], zip(words[at : at + len(item)], item[item_at:]))))
+            length = len(commonprefix([words[at : at + len(item)], item[item_at:]]))
             if length >= min(10, len(item)):
                 hit.update(range(at, at + length))
                 matched.add(item_id)
@@ -60,7 +61,8 @@ def test_the_report_equals_trying_every_position(spark, monkeypatch, split_finel
     for item in long_items * 3:
         start = chance.choice([0, 0, 1, 5])
         quoted = item[start : start + chance.choice([9, 10, 11, 99])]
-        texts.append(chance.choice([" ", ", ", "\n"]).join([*words(20), "unknown", *quoted, *words(chance.randint(0, 9))]))
+        separator = chance.choice([" ", ", ", "\n"])
+        texts.append(separator.join([*words(20), "unknown", *quoted, *words(chance.randint(0, 9))]))
 
     report = contamination_report(documents(spark, texts), frame(spark, ITEMS, *items))
     assert rows_of(report.drop("matches")) == [(doc, *report_by_trial(text, items)) for doc, text in enumerate(texts)]
@@ -72,7 +74,9 @@ def test_the_longest_match_of_each_item_is_located(spark):
     assert rows_of(longest_matches(report)) == [("7", 4, 1, 1, 3)]
 
 
-def test_each_row_is_removed_by_its_own_text(spark):
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_each_row_is_removed_by_its_own_text(spark, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     rows = [(1, "the secret answer", 0), (1, "clean", 1), (None, "Secret answer!", 2), (None, None, 3), (2, "", 4)] * 2
     docs = frame(spark, "doc_id long, text string, row_key int", *rows)
     kept = decontaminate(docs, frame(spark, ITEMS, (0, "secret answer")))

@@ -12,12 +12,12 @@ import pytest
 
 from freightpaths.llm import signature_tree
 from freightpaths.llm.jaccard_join import drop_near_duplicates, jaccard_components
-from freightpaths.llm.support import bitmaps
+from freightpaths.llm.support import bitmaps, tiles
 from freightpaths.llm.support.arrays import bounds_of
 from freightpaths.llm.support.tiles import Tile
 from tests.llm.support import ODD_TEXTS, documents, edited, least_reachable, made_up_words, shingles, words_of
 from tests.support.sql import rows_of
-from tests.support.world import frame
+from tests.support.world import column, frame
 
 
 def corpus() -> list[str | None]:
@@ -59,6 +59,25 @@ def test_splitting_hot_groups_into_tiles_changes_nothing(spark, tiny_limits):
     assert rows_of(jaccard_components(documents(spark, corpus()))) == classes_by_trial(corpus(), 5, "0.8")
 
 
+def test_skipping_connected_blocks_loses_no_link_of_a_stray(spark, tiny_limits):
+    firsts = sorted({least for _, _, least, _ in classes_by_trial(corpus(), 5, "0.8")})
+    assert column(drop_near_duplicates(documents(spark, corpus())), "doc_id") == firsts
+
+
+def test_a_mass_of_near_copies_is_connected_with_linear_work(spark, monkeypatch, tiny_limits):
+    shipped, compare = [], tiles._compare
+
+    def counting(members, partners, find_links):
+        shipped.append(members.selectExpr(f"explode({partners})").count())
+        return compare(members, partners, find_links)
+
+    monkeypatch.setattr(tiles, "_compare", counting)
+    page = " ".join(made_up_words(random.Random(6), 100))
+    assert column(drop_near_duplicates(documents(spark, [f"{page} {copy}" for copy in range(1200)])), "doc_id") == [0]
+    # All pairs of its hundred blocks would take a hundred rows per copy.
+    assert sum(shipped) < 10 * 1200
+
+
 def tile_of(sets: list[set[int]], split: int | None = None) -> Tile:
     tokens = np.array([token for own in sets for token in own], np.uint64)
     members = np.arange(len(sets))

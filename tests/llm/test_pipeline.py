@@ -35,12 +35,14 @@ def folder(spark, texts, tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("corpus")
     rows = [(doc, text, "xx", None, len(text or "")) for doc, text in enumerate(texts)]
     frame(spark, DOCUMENTS, *rows, rows[4]).write.parquet(str(path / "documents.parquet"))
-    frame(spark, "item_id long, text string", (0, "Q u o t e d i t e m ?")).write.parquet(str(path / "benchmark.parquet"))
+    benchmark = frame(spark, "item_id long, text string", (0, "Q u o t e d i t e m ?"))
+    benchmark.write.parquet(str(path / "benchmark.parquet"))
     return str(path)
 
 
 def test_each_stage_removes_its_own_case_and_nothing_else(spark, texts, folder):
-    docs = queries.read_table(spark, folder, "documents").selectExpr("*", "0 AS rest", "0 AS score", "0 AS removed_words")
+    docs = queries.read_table(spark, folder, "documents")
+    docs = docs.selectExpr("*", "0 AS rest", "0 AS score", "0 AS removed_words")
     columns, survivors = docs.columns, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = store(stage(spark, docs, folder)).frame
