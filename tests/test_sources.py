@@ -53,6 +53,19 @@ def test_a_truck_timetable_needs_only_its_lane_column(read):
     assert rows_of(read("truck_schedule.csv", "haulier,lane\nx,AAABBB\n").select("lane")) == [("AAABBB",)]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_quoted_line_break_does_not_start_a_record(read, ending):
+    lines = ["lane,run_date,remarks", 'AAABBB,2024-01-01,"replaces', 'CCCDDD from May"', "EEEFFF,,"]
+    assert rows_of(read("truck_schedule.csv", ending.join(lines))) == [("AAABBB",), ("EEEFFF",)]
+    routes = read("current_routes.csv", ending.join(['AAA,BBB,1,"see', 'CCC,DDD",0,9,AAA-BBB', "E,F,1,,0,9,E-F", ""]))
+    assert rows_of(routes.select("origin", "route")) == [("AAA", "AAA-BBB"), ("E", "E-F")]
+
+
+def test_a_quoted_return_is_not_taken_for_the_line_ending(read):
+    routes = read("current_routes.csv", '"AAA\r",BBB\nCCC,"D\r\nD"\n')
+    assert rows_of(routes.select("origin", "dest")) == [("AAA\r", "BBB"), ("CCC", "D\r\nD")]
+
+
 def test_a_header_without_a_needed_column_is_an_error(read):
     with pytest.raises(AnalysisException, match="direction"):
         read("station_products.csv", "code,product_type\nAAA,MAIL\n")
