@@ -2,13 +2,14 @@
 
 The method is T. Vincenty, "Direct and Inverse Solutions of Geodesics on the Ellipsoid with
 Application of Nested Equations" (1975). It iterates until it settles, which Spark's expressions can
-only do outside code generation and over ten times slower, so this is the library's one Python
-function on executors. It works on whole Arrow batches.
+only do outside code generation and over ten times slower, so it runs in NumPy on whole Arrow
+batches, once for each distinct pair of positions in a batch.
 """
 
 import sys
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -39,8 +40,13 @@ def geodesic_miles(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
 
 
 def _batch_miles(lat1: pa.Array, lon1: pa.Array, lat2: pa.Array, lon2: pa.Array) -> pa.Array:
-    degrees = [column.to_numpy(zero_copy_only=False) for column in (lat1, lon1, lat2, lon2)]
-    miles = np.round(geodesic_metres(*degrees) / METRES_PER_MILE, 6)
+    degrees = np.stack([column.to_numpy(zero_copy_only=False) for column in (lat1, lon1, lat2, lon2)])
+    pair, distinct = np.zeros(len(lat1), np.int64), []
+    for coordinate in degrees:
+        pair, distinct = pd.factorize(pair * len(pair) + pd.factorize(coordinate, use_na_sentinel=False)[0])
+    examples = np.empty((len(degrees), len(distinct)))
+    examples[:, pair] = degrees
+    miles = np.round(geodesic_metres(*examples) / METRES_PER_MILE, 6)[pair]
     return pa.array(miles, mask=~(miles > 0))
 
 
@@ -104,3 +110,15 @@ def cartesian_miles(lat: str, lon: str) -> tuple[str, str, str]:
         f"{radius} * cos(radians({lat})) * sin(radians({lon}))",
         f"{radius} * {1 - squared_eccentricity}D * sin(radians({lat}))",
     )
+
+
+def most_miles(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """An expression that the distance between two positions never exceeds, and that is about 1% above it at most.
+
+    It is their distance on a sphere with the ellipsoid's greatest radius of curvature, on which no
+    way between the same coordinates is shorter. One more mile covers all rounding.
+    """
+    radius = EQUATORIAL_METRES**2 / POLAR_METRES / METRES_PER_MILE
+    north1, north2, turn = f"radians({lat1})", f"radians({lat2})", f"radians({lon2} - {lon1})"
+    cosine = f"sin({north1}) * sin({north2}) + cos({north1}) * cos({north2}) * cos({turn})"
+    return f"({radius}D * acos(greatest(least({cosine}, 1), -1)) + 1)"

@@ -9,9 +9,7 @@ from freightpaths.functions.routes import MARKET
 from freightpaths.graph.fixpoint import least_values
 from freightpaths.operators.network import lane_ends
 from freightpaths.runtime.joins import stack
-from freightpaths.runtime.scratch import scratch_folder
-from freightpaths.runtime.stage import Stage, materialize
-from freightpaths.sources.sinks import overwrite_table
+from freightpaths.runtime.stage import Stage, materialize, store
 
 # The directions in which each kind of label travels along an edge, as (from, to).
 _TRAVEL = {
@@ -37,11 +35,10 @@ def components(edges: DataFrame) -> DataFrame:
         settled.append(labels.frame.where("upstream = downstream").selectExpr("code", "upstream AS strong_id"))
         undecided = labels.where("upstream <> downstream")
         starts, ends = (undecided.lookup(f"code AS {end}", *_DIRECTED) for end in MARKET)
-        remaining = materialize(edges.join(starts, "origin").join(ends, ["dest", *_DIRECTED]).selectExpr(*MARKET))
+        remaining = store(edges.join(starts, "origin").join(ends, ["dest", *_DIRECTED]).selectExpr(*MARKET))
         if not remaining.rows:
             break
-        # Unlike a checkpoint, a table resets Catalyst's size estimate, which would compound from pass to pass.
-        edges = overwrite_table(remaining.frame, scratch_folder(edges.sparkSession, "edges"))
+        edges = remaining.frame
         labels = _least_codes(edges, _DIRECTED)
 
     named = stations.join(stack(settled), "code", "left")

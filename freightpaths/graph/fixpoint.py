@@ -2,30 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from freightpaths.functions.expressions import exprs
 from freightpaths.runtime.joins import stack
-from freightpaths.runtime.stage import Stage, materialize
+from freightpaths.runtime.scratch import scratch_folder
+from freightpaths.runtime.stage import Stage, store
 
 
-def least_values(seeds: DataFrame, keys: list[str], value: str, extend: Callable[[Stage], DataFrame]) -> DataFrame:
+class Layers:
+    """What a search has found, stored step by step. A step writes only its own rows, the new ``frontier``."""
+
+    def __init__(self, first: DataFrame) -> None:
+        self._reader, self._folders, self.rows = first.sparkSession.read.schema(first.schema), [], 0
+        self.add(first)
+
+    def add(self, rows: DataFrame, **metrics: str) -> None:
+        """Store the next layer."""
+        self._folders.append(scratch_folder(rows.sparkSession, "layer"))
+        self.frontier = store(rows, self._folders[-1], **metrics)
+        self.rows += self.frontier.rows
+
+    def read(self, searches: Sequence[str] = ()) -> DataFrame:
+        """All layers. Once the frontier is small, the ``searches`` columns leave out searches that have ended."""
+        rows = self._reader.parquet(*self._folders)
+        if searches and self.frontier.is_small:
+            return rows.join(self.frontier.lookup(*searches), list(searches), "left_semi")
+        return rows
+
+
+def least_values(
+    seeds: DataFrame, keys: list[str], value: str, extend: Callable[[Stage], DataFrame], searches: Sequence[str] = ()
+) -> DataFrame:
     """The least ``value`` for each key that can be reached from the seeds by applying ``extend`` again and again.
 
-    The seeds have distinct keys. Each step extends only the rows that the step before improved,
-    and costs one shuffle. It ends with a checkpoint, so a lost executor repeats one step and not
-    all. There is no limit on steps: their number is the length of the longest best chain.
+    The seeds have distinct keys, and ``searches`` names the keys that ``extend`` never changes.
+    Each step extends and writes only the rows that improved, so a lost executor repeats one step
+    and not all. There is no limit on steps: their number is the length of the longest best chain.
     """
-    count_improved = {"improved": "count_if(improved)"}
-    best = materialize(seeds.selectExpr(*keys, value, "true AS improved"), **count_improved)
-    while best.metrics["improved"]:
-        offers = extend(best.where("improved", rows=best.metrics["improved"]).select(*keys, value))
-        merged = (
-            stack([best.frame.selectExpr(*keys, value, f"{value} AS known"), offers])
+    least = f"min({value}) AS {value}"
+    found = Layers(seeds.select(*keys, value))
+    frontier, distinct_keys = found.frontier, found.rows
+    while frontier.rows:
+        known = found.read(searches).selectExpr("*", f"{value} AS known")
+        found.add(
+            stack([known, extend(frontier)])
             .groupBy(*keys)
-            .agg(*exprs(f"min({value}) AS {value}", f"min({value}) IS DISTINCT FROM min(known) AS improved"))
+            .agg(*exprs(least, "min(known) AS known"))
+            .where(f"{value} IS DISTINCT FROM known"),
+            new_keys="count_if(known IS NULL)",
         )
-        best = materialize(merged, **count_improved)
-    return best.frame.drop("improved")
+        frontier = found.frontier.select(*keys, value)
+        distinct_keys += frontier.metrics["new_keys"]
+        if found.rows > 3 * distinct_keys:
+            # Most stored values have been beaten by now, and every further step would read them.
+            found = Layers(found.read().groupBy(*keys).agg(*exprs(least)))
+    return found.read().groupBy(*keys).agg(*exprs(least))

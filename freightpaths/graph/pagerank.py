@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from freightpaths.functions.expressions import exprs, literal
 from freightpaths.runtime.joins import stack
-from freightpaths.runtime.stage import materialize
+from freightpaths.runtime.stage import materialize, store
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_WRITE = 6
 
 
 def pagerank(flight_edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -16,7 +16,7 @@ def pagerank(flight_edges: DataFrame, damping: float = 0.85, tolerance: float =
 
     A station without outgoing edges spreads its score evenly, just as the random jump does. Such
     even contributions only scale the solution, so a step can add any constant to every station and
-    need not first sum over the network. The constant is brought up to date at each checkpoint,
+    need not first sum over the network. The constant is brought up to date at each write,
     which speeds convergence, and the scores are scaled to a sum of 1 at the end.
     """
     if not 0 < damping < 1:
@@ -45,7 +45,7 @@ def pagerank(flight_edges: DataFrame, damping: float = 0.85, tolerance: float =
 
     while links.rows:
         even_share = literal(((1 - damping) * total + damping * stranded) / stations)
-        for _ in range(_STEPS_PER_CHECKPOINT):
+        for _ in range(_STEPS_PER_WRITE):
             scores = (
                 scores.selectExpr("code", "score")
                 .join(links.lookup(), "code")
@@ -58,7 +58,7 @@ def pagerank(flight_edges: DataFrame, damping: float = 0.85, tolerance: float =
                     )
                 )
             )
-        step = materialize(
+        step = store(
             scores, total="sum(score)", stranded="sum(IF(is_dead_end, score, 0))", moved="sum(abs(score - previous))"
         )
         scores, total, stranded = step.frame, step.metrics["total"], step.metrics["stranded"]

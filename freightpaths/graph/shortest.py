@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from freightpaths.functions.expressions import exprs
 from freightpaths.functions.routes import MARKET, micromiles
-from freightpaths.graph.fixpoint import least_values
+from freightpaths.graph.fixpoint import Layers, least_values
 from freightpaths.operators.geography import Geography
-from freightpaths.runtime.joins import fan_out_join, stack
+from freightpaths.runtime.joins import fan_out_join
 from freightpaths.runtime.stage import Stage, materialize
 
 
@@ -18,21 +18,16 @@ def fewest_legs(flight_edges: Stage) -> DataFrame:
     A breadth-first search from all stations at once. Chains are counted, never listed.
     """
     onward = flight_edges.where("origin_open").select("origin AS dest", "dest AS onward")
-    known = flight_edges.select(*MARKET, "1 AS legs", "1L AS shortest_chains")
-    legs, newly_linked = 1, flight_edges.rows
-    while newly_linked:
+    linked = Layers(flight_edges.frame.selectExpr(*MARKET, "1 AS legs", "1L AS shortest_chains"))
+    while linked.frontier.rows:
         longer = (
-            fan_out_join(known.where(f"legs = {legs}", rows=newly_linked), onward, ["dest"])
+            fan_out_join(linked.frontier, onward, ["dest"])
             .where("origin <> onward")
-            .selectExpr("origin", "onward AS dest", "legs + 1 AS legs", "shortest_chains AS longer_chains")
+            .groupBy(*exprs("origin", "onward AS dest"))
+            .agg(*exprs("min(legs) + 1 AS legs", "sum(shortest_chains) AS shortest_chains"))
         )
-        merged = materialize(
-            stack([known.frame, longer])
-            .groupBy(*MARKET)
-            .agg(*exprs("min(legs) AS legs", "coalesce(max(shortest_chains), sum(longer_chains)) AS shortest_chains"))
-        )
-        known, legs, newly_linked = merged, legs + 1, merged.rows - known.rows
-    return known.frame
+        linked.add(longer.join(linked.read(searches=["origin"]).select(*MARKET), MARKET, "left_anti"))
+    return linked.read()
 
 
 def shortest_miles(edges: Stage, geography: Geography) -> DataFrame:
@@ -47,9 +42,8 @@ def shortest_miles(edges: Stage, geography: Geography) -> DataFrame:
             .selectExpr("origin", "onward AS dest", "length + onward_length AS length")
         )
 
-    return geography.with_distance(least_values(links.frame, MARKET, "length", travel_on)).selectExpr(
-        *MARKET, "length / 1e6 AS distance", "distance / gcd AS circuity"
-    )
+    least = least_values(links.frame, MARKET, "length", travel_on, searches=["origin"])
+    return geography.with_distance(least).selectExpr(*MARKET, "length / 1e6 AS distance", "distance / gcd AS circuity")
 
 
 def truck_catchments(truck_edges: Stage, gateways: DataFrame) -> DataFrame:

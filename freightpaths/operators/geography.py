@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from math import isnan
+
 from pyspark.sql import Column, DataFrame
 
 from freightpaths.config import RoutingConfig
 from freightpaths.functions.expressions import exprs, literal
-from freightpaths.functions.geodesy import geodesic_miles
+from freightpaths.functions.geodesy import geodesic_miles, most_miles
 from freightpaths.functions.routes import MARKET
 from freightpaths.functions.rules import may_connect
 from freightpaths.runtime.joins import fan_out_join
@@ -59,9 +61,15 @@ class Geography:
             *(f"coalesce(found_{name}, {default}) AS {name}" for name, default in added.items()),
         )
 
-    def with_distance(self, rows: DataFrame, name: str = "gcd") -> DataFrame:
-        """Add the direct distance in miles from each row's ``origin`` to its ``dest``; null if there is none."""
-        located = self.locate(rows, MARKET, ["lat", "lon"]).withColumn(name, miles_between(*MARKET))
+    def with_distance(self, rows: DataFrame, name: str = "gcd", at_least: str | None = None) -> DataFrame:
+        """Add the direct distance in miles from each row's ``origin`` to its ``dest``; null if there is none.
+
+        Rows whose ends are surely closer than the expression ``at_least`` are dropped unsolved.
+        """
+        located = self.locate(rows, MARKET, ["lat", "lon"])
+        if at_least:
+            located = located.where(f"{most_miles('origin_lat', 'origin_lon', 'dest_lat', 'dest_lon')} >= {at_least}")
+        located = located.withColumn(name, miles_between(*MARKET))
         return located.selectExpr("* EXCEPT (origin_lat, origin_lon, dest_lat, dest_lon)")
 
 
@@ -100,6 +108,28 @@ class DetourLimits:
         """
         return self.measure(paths).selectExpr("* EXCEPT (band)", "distance / gcd AS circuity")
 
+    def keep_within_limit(self, paths: DataFrame) -> DataFrame:
+        """:meth:`with_circuity` for only the paths that keep their limit.
+
+        Most of the others go before any geodesic is solved: their ends are closer than any band
+        requires for a path of that length.
+        """
+        measured = self.geography.with_distance(paths, at_least=self._least_gcd("distance"))
+        judged = self.with_limit(measured).selectExpr("* EXCEPT (band)", "distance / gcd AS circuity")
+        return judged.where("circuity <= max_circuity")
+
+    def _least_gcd(self, length: str) -> str | None:
+        """The least direct distance at which some band admits a path of this length, if the bands can say."""
+        bands = [band for band in self._first_bands if band.max_circuity]
+        if not bands or len(self._first_bands) > MAX_INLINED_BANDS or any(isnan(band.max_circuity) for band in bands):
+            return None
+        in_each = (
+            f"IF({length} <= {literal(band.end_mile * band.max_circuity + 1)},"
+            f" greatest({literal(band.start_mile)}, {length} / {literal(band.max_circuity)}), NULL)"
+            for band in bands
+        )
+        return f"least({', '.join(in_each)}, NULL)"
+
     def _of_first_match(self, field: str) -> str:
         cases = " ".join(
             f"WHEN gcd >= {literal(band.start_mile)} AND gcd < {literal(band.end_mile)} THEN {literal(band[field])}"

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from freightpaths.config import RoutingConfig
-from freightpaths.functions.expressions import literal
+from freightpaths.functions.expressions import exprs, literal
 from freightpaths.functions.routes import MARKET, market_rank, market_so_far, route_of
 from freightpaths.functions.rules import widebody_available
 from freightpaths.operators.geography import DetourLimits
 from freightpaths.operators.paths import SOURCE_PRIORITY, one_per_route
-from freightpaths.operators.search import within_limit
-from freightpaths.runtime.joins import stack
-from freightpaths.runtime.stage import Stage
+from freightpaths.runtime.joins import fan_out_join, spread, stack, tasks_for
+from freightpaths.runtime.stage import Stage, materialize
 
 _BASE_ORDER = f"stops, {SOURCE_PRIORITY}, tot_freq DESC, circuity, wb_available DESC, tot_wb DESC, route"
 _TRUCK_ORDER = "wb_available DESC, stops, circuity, tot_wb DESC, tot_freq DESC, route"
@@ -24,6 +25,40 @@ _VARIANT_ORDER = "end_truck, front_truck"
 _FLIGHT_LEGS = (1, 2, 3)
 
 
+@dataclass(frozen=True)
+class TruckLegs:
+    """The truck edges that may come before a flight and after one, and how many of each meet at a busy airport.
+
+    A truck turns the path's end into a connection, so lanes that meet the flights where freight
+    may not connect are dropped before they multiply any path.
+    """
+
+    pickups: Stage
+    deliveries: Stage
+    pickups_per_hub: float
+    deliveries_per_hub: float
+
+    @classmethod
+    def of(cls, truck_edges: Stage) -> TruckLegs:
+        """Sort and measure the edges. Each airport counts once per lane, so that hubs decide the averages."""
+        sides = "stack(2, dest, int(dest_open), 0, origin, 0, int(origin_open)) AS (code, arriving, leaving)"
+        per_hub = (
+            truck_edges.frame.selectExpr(sides)
+            .groupBy("code")
+            .agg(*exprs("sum(arriving) AS arriving", "sum(leaving) AS leaving"))
+            .selectExpr(*(f"coalesce(try_divide(sum({n} * {n}), sum({n})), 0)" for n in ("arriving", "leaving")))
+        )
+        return cls(
+            truck_edges.where("dest_open").select(
+                "dest AS origin", "origin AS pickup", "distance AS pickup_distance", "freq AS pickup_freq"
+            ),
+            truck_edges.where("origin_open").select(
+                "origin AS dest", "dest AS delivery", "distance AS delivery_distance", "freq AS delivery_freq"
+            ),
+            *per_hub.first(),
+        )
+
+
 def truck_position(front: str, end: str) -> str:
     """The name for which ends of a path are driven: none, front, end or both."""
     return f"CASE WHEN {front} AND {end} THEN 'both' WHEN {front} THEN 'front' WHEN {end} THEN 'end' ELSE 'none' END"
@@ -39,21 +74,19 @@ def base_pool(ranked: DataFrame, config: RoutingConfig) -> DataFrame:
     return ranked.where(f"base_rank <= {config.truck_base_size} OR tot_wb > {literal(config.truck_base_widebodies)}")
 
 
-def truck_proposals(base: DataFrame, flight_edges: Stage, truck_edges: Stage, config: RoutingConfig) -> DataFrame:
+def truck_proposals(base: Stage, flight_edges: Stage, legs: TruckLegs, config: RoutingConfig) -> DataFrame:
     """Every extension of the base paths that keeps the gateway rule, flagged ``front_truck`` and ``end_truck``.
 
-    A truck turns the path's end into a connection, so lanes that meet the flights where freight
-    may not connect are dropped before they multiply any path.
+    A path is multiplied by the lanes at both its ends, so tasks are sized by that product. A hub's
+    paths are spread over all of them, by market if the lanes can be broadcast and else by salting.
     """
-    flown = with_flown_legs(base, flight_edges)
-    feeders = truck_edges.where("dest_open").lookup(
-        "dest AS origin", "origin AS pickup", "distance AS pickup_distance", "freq AS pickup_freq"
-    )
-    deliveries = truck_edges.where("origin_open").lookup(
-        "origin AS dest", "dest AS delivery", "distance AS delivery_distance", "freq AS delivery_freq"
-    )
-    extended = _optionally_join(flown, feeders, on="origin", flag="front_truck", found="pickup")
-    extended = _optionally_join(extended, deliveries, on="dest", flag="end_truck", found="delivery")
+    at_front, at_end = 1 + legs.pickups_per_hub, 1 + legs.deliveries_per_hub
+    extended = with_flown_legs(base.frame, flight_edges)
+    tasks = tasks_for(base.rows * at_front * at_end)
+    if legs.pickups.is_small and tasks > 1:
+        extended = spread(extended, tasks, *MARKET)
+    extended = _optionally_join(extended, legs.pickups, "origin", "front_truck", "pickup", at_front)
+    extended = _optionally_join(extended, legs.deliveries, "dest", "end_truck", "delivery", at_end)
 
     def in_travel_order(measure: str) -> str:
         parts = ["pickup", *(f"leg_{leg}" for leg in _FLIGHT_LEGS), "delivery"]
@@ -77,7 +110,7 @@ def truck_proposals(base: DataFrame, flight_edges: Stage, truck_edges: Stage, co
 
 def truck_candidates(proposals: DataFrame, limits: DetourLimits) -> DataFrame:
     """The proposals within their new market's detour limit; a route may come in several variants."""
-    return limits.with_circuity(proposals).where(within_limit()).drop("max_circuity")
+    return limits.keep_within_limit(proposals).drop("max_circuity")
 
 
 def preferred_variants(candidates: DataFrame) -> DataFrame:
@@ -125,8 +158,12 @@ def with_flown_legs(base: DataFrame, flight_edges: Stage) -> DataFrame:
     ).selectExpr("*", "leg_1_wb + coalesce(leg_2_wb, 0) + coalesce(leg_3_wb, 0) AS tot_wb")
 
 
-def _optionally_join(paths: DataFrame, lanes: DataFrame, on: str, flag: str, found: str) -> DataFrame:
+def _optionally_join(paths: DataFrame, lanes: Stage, on: str, flag: str, found: str, growth: float) -> DataFrame:
     """Each path once as it is, with ``flag`` false, and once more for every lane that meets it."""
+    if not lanes.is_small:
+        stored = materialize(paths)
+        driven = fan_out_join(stored, lanes, [on], growth)
+        return stack([stored.frame.selectExpr("*", f"false AS {flag}"), driven.selectExpr("*", f"true AS {flag}")])
     both_ways = paths.selectExpr("*", f"explode(array(false, true)) AS {flag}")
-    joined = both_ways.join(lanes.selectExpr("*", f"true AS {flag}"), [on, flag], "left")
+    joined = both_ways.join(lanes.lookup("*", f"true AS {flag}"), [on, flag], "left")
     return joined.where(f"NOT {flag} OR {found} IS NOT NULL")

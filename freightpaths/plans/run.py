@@ -124,6 +124,11 @@ class Run:
         services = network.truck_services(self.truck_lanes, self.config)
         return materialize(network.network_edges(services, self.geography, self.config))
 
+    @cached_property
+    def truck_legs(self) -> trucks.TruckLegs:
+        """The truck edges that may extend a flight path."""
+        return trucks.TruckLegs.of(self.truck_edges)
+
     @cached_property
     def edges(self) -> Stage:
         """Flights and truck legs together."""
@@ -161,13 +166,13 @@ class Run:
     def stored_flight_only(self) -> Stage:
         """:attr:`flight_only_paths`, checkpointed for the truck stage."""
         self._beside_schedule(lambda: (self.truck_edges, self.entered_paths))
-        return materialize(self.flight_only_paths)
+        return concurrently(self.spark, lambda: materialize(self.flight_only_paths), lambda: self.truck_legs)[0]
 
     @cached_property
     def truck_candidates(self) -> DataFrame:
         """The base paths extended by trucks within the detour and gateway rules, in all variants."""
-        base = trucks.base_pool(self.stored_flight_only.frame, self.config)
-        proposals = trucks.truck_proposals(base, self.flight_edges, self.truck_edges, self.config)
+        base = self.stored_flight_only.narrowed(lambda paths: trucks.base_pool(paths, self.config))
+        proposals = trucks.truck_proposals(base, self.flight_edges, self.truck_legs, self.config)
         return trucks.truck_candidates(proposals, self.limits)
 
     @cached_property
@@ -208,9 +213,13 @@ class Run:
     @cached_property
     def guide(self) -> DataFrame:
         """The ranked routes to publish."""
+        return self.guide_from(self.export_pool)
+
+    def guide_from(self, export: DataFrame) -> DataFrame:
+        """The guide that is cut from a long list, with today's routes if the overlay is on."""
         if not self.config.overlay_current_routes:
-            return ranking.short_list(self.export_pool, self.config)
-        return published.overlay_current_routes(materialize(self.export_pool).frame, self.current_routes, self.config)
+            return ranking.short_list(export, self.config)
+        return published.overlay_current_routes(materialize(export).frame, self.current_routes, self.config)
 
     def _beside_schedule[T](self, build: Callable[[], T]) -> T:
         """Build small stages while the schedule, by far the largest input, is being reduced."""

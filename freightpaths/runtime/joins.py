@@ -14,8 +14,8 @@ from freightpaths.runtime.stage import Stage, materialize
 #: The most left-hand rows of one key that :func:`fan_out_join` keeps together, on average.
 ROWS_PER_SALT = 128
 
-# Fewer left-hand rows than this are not worth a task of their own.
-_ROWS_PER_TASK = 1_500
+# Fewer rows of output than this are not worth a task of their own.
+_ROWS_PER_TASK = 30_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,21 +29,29 @@ def spread(frame: DataFrame, tasks: int, *keys: str) -> DataFrame:
     return frame.repartition(max(1, min(tasks, available)), *keys)
 
 
-def fan_out_join(left: Stage, right: Stage, on: list[str]) -> DataFrame:
+def tasks_for(rows: float) -> int:
+    """How many tasks it is worth having to make so many rows."""
+    return ceil(rows / _ROWS_PER_TASK)
+
+
+def fan_out_join(left: Stage, right: Stage, on: list[str], growth: float = 20) -> DataFrame:
     """An inner many-to-many equi-join whose output is spread evenly, however hot a key is.
 
     Adaptive execution balances a join by the bytes that go in. A hub with a few thousand rows on
     each side looks tiny to it, yet yields millions of rows in one task. So the left rows are
-    spread over all tasks, and a right side that was measured as small is broadcast to them.
-    Otherwise each hot key is salted in proportion to its left rows and its right rows are repeated
-    per salt, which adds about one shuffled row for every ``ROWS_PER_SALT`` rows of output.
+    spread over as many tasks as suit ``growth`` rows of output for each, and a right side that was
+    measured as small is broadcast to them. Otherwise each hot key is salted in proportion to its
+    left rows and its right rows are repeated per salt, which adds about one shuffled row for every
+    ``ROWS_PER_SALT`` rows of output.
     """
-    tasks = ceil(left.rows / _ROWS_PER_TASK)
+    tasks = tasks_for(left.rows * growth)
     if right.is_small:
         return (spread(left.frame, tasks) if tasks > 1 else left.frame).join(right.lookup(), on)
 
+    # Salts are dealt to tasks at random, which evens out only if each task gets several.
+    rows_per_salt = min(ROWS_PER_SALT, ceil(_ROWS_PER_TASK / growth / 8))
     hot_keys = materialize(
-        left.frame.groupBy(*on).agg(*exprs(f"ceil(count(*) / {ROWS_PER_SALT}) AS salts")).where("salts > 1")
+        left.frame.groupBy(*on).agg(*exprs(f"ceil(count(*) / {rows_per_salt}) AS salts")).where("salts > 1")
     ).lookup()
     salted = left.frame.join(hot_keys, on, "left").selectExpr(
         "* EXCEPT (salts)", "pmod(xxhash64(*), coalesce(salts, 1)) AS salt"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from freightpaths.functions.expressions import exprs
-from freightpaths.runtime.stage import materialize
+from freightpaths.runtime.stage import materialize, store
 
 #: The most distinct values of one group that are ever sorted together.
 MAX_SORTED_VALUES = 100_000
@@ -39,10 +39,38 @@ def value_at_weight(rows: DataFrame, group: str, value: str, weight: str, target
             .agg(*exprs("sum(weight) AS weight", *extent))
         )
         chosen = _reaching(buckets, "bucket").selectExpr("grp", "size", "low", "high", "wanted - below AS wanted")
-        ranges = materialize(chosen, largest="max(size)")
+        ranges = store(chosen, largest="max(size)")
     return _reaching(in_range(), "value").selectExpr("grp", "value")
 
 
+def with_positions(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Add each row's ``position`` from 1 within its group, and the ``group_size``. Group keys must not be null.
+
+    The rows are sorted in ranges, of which a large group takes up several. Only one count per
+    group and range then has to be brought together.
+    """
+    # The input partition keeps even a flood of identical rows from filling one range.
+    keys, in_group = [*group, *order, "source_part"], f"PARTITION BY {', '.join(group)}"
+    ranged = store(
+        rows.selectExpr("*", "spark_partition_id() AS source_part")
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .selectExpr(*rows.columns, "spark_partition_id() AS range", "monotonically_increasing_id() AS row_id")
+    ).frame
+    shifts = materialize(
+        ranged.groupBy(*group, "range")
+        .agg(*exprs("count(*) AS size", "max(row_id) AS last_id"))
+        .selectExpr(
+            *group,
+            "range",
+            f"sum(size) OVER ({in_group} ORDER BY range) - last_id AS shift",
+            f"sum(size) OVER ({in_group}) AS group_size",
+        )
+    )
+    numbered = ranged.join(shifts.lookup(), [*group, "range"])
+    return numbered.selectExpr(*rows.columns, "row_id + shift AS position", "group_size")
+
+
 def _reaching(rows: DataFrame, order: str) -> DataFrame:
     """The row of each group at which the running weight reaches ``wanted``."""
     running = rows.selectExpr("*", f"sum(weight) OVER (PARTITION BY grp ORDER BY {order}) - weight AS below")

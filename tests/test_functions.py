@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from freightpaths.functions import rules, text
 from freightpaths.functions.expressions import literal, one_of
-from freightpaths.functions.geodesy import cartesian_miles, geodesic_metres, geodesic_miles
+from freightpaths.functions.geodesy import cartesian_miles, geodesic_metres, geodesic_miles, most_miles
 from freightpaths.functions.routes import whole_km, whole_miles
 from tests.support.brute_force import countries_allowed
 from tests.support.world import CONFIG, frame
@@ -114,3 +114,18 @@ def test_country_rules_for_every_sequence_of_countries(spark):
     )
     for *countries, one_stop, two_stops in judged.collect():
         assert (one_stop, two_stops) == (countries_allowed(countries[:3]), countries_allowed(countries)), countries
+
+
+def test_the_cheap_upper_bound_is_safe_and_close(spark):
+    ends = [f"(2 * rand({ord(name)}) - 1) * {limit} AS {name}" for name, limit in zip("abcd", [90, 180] * 2)]
+    far = spark.range(20_000).selectExpr(*ends)
+    near = far.selectExpr("a", "b", "a * 0.9999 AS c", "b + d / 1000 AS d")
+    solved = far.union(near).withColumn("miles", geodesic_miles(*"abcd"))
+    assert solved.where(f"{most_miles(*'abcd')} NOT BETWEEN miles AND 1.011 * miles + 1.001").count() == 0
+
+
+def test_repeated_pairs_in_a_batch_each_get_their_own_distance(spark):
+    ends = "0D AS a", "0D AS b", "0D AS c", "double(nullif(id % 4, 3)) AS d"
+    pairs = spark.range(60, numPartitions=1).selectExpr(*ends)
+    miles = [row[0] for row in pairs.select(geodesic_miles(*"abcd")).collect()]
+    assert miles == [None, 69.170725, 138.341449, None] * 15

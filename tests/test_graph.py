@@ -5,10 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from freightpaths.graph import shortest
+from freightpaths.graph import fixpoint, shortest
 from freightpaths.graph.components import components
 from freightpaths.graph.pagerank import pagerank
-from freightpaths.runtime.stage import materialize
+from freightpaths.runtime.stage import materialize, store
 from tests.support.sql import rows_of
 from tests.support.world import frame
 
@@ -47,6 +47,24 @@ def test_a_long_chain_of_short_legs_beats_a_long_leg(spark, world):
     assert rows_of(found.select("dest", "distance")) == [("b", 0.1), ("c", 0.3), ("d", 0.4), ("e", 0.7)]
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("by_miles", [False, True])
+def test_thirty_steps_write_only_new_pairs_and_keep_their_estimates_small(spark, world, monkeypatch, by_miles):
+    written, estimates = [], []
+
+    def watched(rows, *place, **metrics):
+        estimates.append(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        written.append(store(rows, *place, **metrics))
+        return written[-1]
+
+    monkeypatch.setattr(fixpoint, "store", watched)
+    edges = edges_of(spark, **{chr(code) + chr(code + 1): 1.0 for code in range(ord("A"), ord("A") + 30)})
+    found = shortest.shortest_miles(edges, world.run().geography) if by_miles else shortest.fewest_legs(edges)
+    assert [row[2] for row in rows_of(found)] == [far - near for near in range(31) for far in range(near + 1, 31)]
+    assert [step.rows for step in written] == list(range(30, -1, -1))
+    assert max(estimates).bit_length() <= 2 * estimates[1].bit_length()
+
+
 def test_catchment_ties_go_to_the_least_gateway_and_then_the_fewest_legs(spark):
     edges = edges_of(spark, ab=0.1, bg=0.2, ah=0.3, cb=0.5, cg=0.7, gh=0.1, hz=1.0)
     catchments = shortest.truck_catchments(edges, frame(spark, "code string", ("g",), ("h",)))

@@ -10,12 +10,14 @@ from unittest.mock import Mock, call
 
 import pytest
 
+from freightpaths.operators import trucks
 from freightpaths.runtime import joins, order_statistics
 from freightpaths.runtime.concurrency import concurrently
 from freightpaths.runtime.scratch import checkpoint_folder
 from freightpaths.runtime.stage import materialize
+from freightpaths.runtime.workspace import workspace
 from tests.support.sql import rows_of
-from tests.support.world import frame
+from tests.support.world import CONFIG, frame
 
 
 @pytest.fixture
@@ -83,6 +85,39 @@ def test_a_hot_key_is_shared_among_all_tasks(spark, configure, threshold):
     assert max(sizes) < sum(sizes) / 4
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "salted"])
+def test_the_truck_paths_of_one_gateway_are_shared_among_all_tasks(spark, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    configure("spark.sql.shuffle.partitions", "8")
+
+    def spokes(count: int, prefix: str):
+        ends = f"stack(2, 'HUB', '{prefix}' || id, '{prefix}' || id, 'HUB') AS (origin, dest)"
+        measures = "1D AS distance", "1D AS freq", "0D AS wb", "true AS origin_open", "true AS dest_open"
+        return materialize(spark.range(count, numPartitions=1).selectExpr(ends, *measures))
+
+    flights = spokes(600, "F")
+    base = flights.select("*", "origin || '-' || dest AS route", "CAST(array() AS array<string>) AS via", "0 AS stops")
+    proposals = trucks.truck_proposals(base, flights, trucks.TruckLegs.of(spokes(100, "T")), CONFIG)
+    sizes = [size for _, size in rows_of(proposals.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(sizes) == 2 * 600 * 100
+    assert max(sizes) < sum(sizes) / 4
+
+
+def test_a_hot_group_is_numbered_through_several_ranges(spark, configure):
+    configure("spark.sql.shuffle.partitions", "5")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(100, numPartitions=4).selectExpr("IF(id < 90, 0, id) AS team", "least(id, 30) AS score")
+    expected = [(0, min(row, 30), row + 1, 90) for row in range(90)] + [(row, 30, 1, 1) for row in range(90, 100)]
+    assert rows_of(order_statistics.with_positions(rows, ["team"], ["score"])) == expected
+
+
+def test_a_workspace_removes_its_steps_and_keeps_its_result(spark):
+    with workspace(spark) as work:
+        result = work.keep(work.step(spark.range(5)).frame.where("id > 2"))
+    assert not Path(work.folder.removeprefix("file:")).exists()
+    assert rows_of(result.frame) == [(3,), (4,)]
+
+
 @pytest.mark.parametrize("sorted_values", [100_000, 6], ids=["sorted", "narrowed"])
 def test_weighted_order_statistics_are_exact(spark, monkeypatch, sorted_values):
     monkeypatch.setattr(order_statistics, "MAX_SORTED_VALUES", sorted_values)
@@ -122,7 +157,8 @@ def test_schedule_filters_and_columns_reach_the_scan(sample_run, plan_of):
 
 
 def test_trucks_and_all_rankings_share_one_shuffle(sample_run, plan_of):
-    assert len(re.findall(r"- Exchange ", plan_of(sample_run.export_pool.select("*")))) == 1
+    # Spreading the base paths before they are multiplied does not count.
+    assert len(re.findall(r"- Exchange (?!.*REPARTITION_BY_NUM)", plan_of(sample_run.export_pool.select("*")))) == 1
 
 
 def test_the_search_has_no_product_and_no_row_by_row_python(sample_run, plan_of):

@@ -59,6 +59,17 @@ def test_transit_times_equal_following_each_route(spark, flights):
     assert rows_of(found.select("route", "legs_flown", "arrival")) == expected
 
 
+def test_a_wait_of_millennia_takes_no_row_per_day(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(connections, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    never = datetime(9999, 12, 30)
+    legs = [("A", "B", START), ("B", "C", never), ("C", "D", START), ("C", "D", never + 30 * HOUR)]
+    timed = frame(spark, TIMED, *((1, origin, dest, leaves, leaves + HOUR, 0) for origin, dest, leaves in legs))
+    guide = frame(spark, "origin string, dest string, route string, priority int", ("A", "D", "A-B-C-D", 1))
+    assert rows_of(connections.transit_times(guide, timed, START).select("arrival")) == [(never + 31 * HOUR,)]
+    assert max(stage.rows for stage in stored) <= len(legs)
+
+
 def test_earliest_arrivals_need_two_hours_to_connect(spark):
     hours = [
         ("G", "A", -1, 1),
