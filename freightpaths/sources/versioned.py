@@ -33,6 +33,10 @@ class Version:
     batch_id: int = -1
     folders: dict[str, str] = field(default_factory=dict)
 
+    def parts_changed_since(self, earlier: Version) -> set[int]:
+        """The parts that were written or emptied after the earlier version."""
+        return {int(part) for part, _ in self.folders.items() ^ earlier.folders.items()}
+
 
 class VersionedTable:
     """The table at ``path``, with one writer at a time.
@@ -52,6 +56,10 @@ class VersionedTable:
         while step:
             found = self._files.is_file(self._manifest(number + step))
             number, step = (number + step, step * 2) if found else (number, step // 2)
+        return self.version(number)
+
+    def version(self, number: int) -> Version:
+        """The version with this number."""
         return Version(**json.loads(self._files.read_text(self._manifest(number)))) if number else Version()
 
     def read(self, parts: Collection[int] | None = None, version: Version | None = None) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from freightpaths.functions.expressions import exprs
@@ -26,18 +29,18 @@ _QUARANTINE_SCHEMA = f"{INPUTS['itineraries'].schema}, verdict string"
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it. Needs the update output mode.
+    """Each itinerary once, in the batch that first brings it. Rows with the same id are copies.
 
-    ``dropDuplicates`` would shuffle every copy of a much-repeated row to one task. An aggregation
-    folds copies on the map side, and the batch's time, which a replay keeps, tells new from known.
+    The stream's state holds nothing but the ids. Copies are first folded within each Arrow batch,
+    or every copy of a much-repeated itinerary would be shuffled to one task.
     """
-    return (
-        stream.selectExpr("*", "current_timestamp() AS batch_time")
-        .groupBy(*stream.columns)
-        .agg(*exprs("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+
+    def fold_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["itinerary_id"]
+            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
+
+    return stream.mapInArrow(fold_copies, stream.schema).dropDuplicates(["itinerary_id"])
 
 
 class ItineraryScoring(StreamJob):
@@ -47,7 +50,6 @@ class ItineraryScoring(StreamJob):
     """
 
     source = "itineraries"
-    output_mode = "update"
 
     @cached_property
     def network(self) -> Run:
@@ -88,7 +90,6 @@ class OriginDemand(StreamJob):
     """Keeps the itineraries per origin, and those that need a truck, in 24-hour periods that start every six hours."""
 
     source = "itineraries"
-    output_mode = "update"
 
     @cached_property
     def periods(self) -> VersionedTable:

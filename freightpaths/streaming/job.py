@@ -15,6 +15,10 @@ from freightpaths.sources.filesystem import FileSystem
 from freightpaths.sources.inputs import Inputs
 from freightpaths.sources.versioned import VersionedTable
 
+#: In how many parts a table is kept whose rows are dealt by a hash. A batch rewrites only the parts
+#: that it touches, so a large table with small batches wants many, up to a few thousand.
+DEFAULT_PARTS = 8
+
 
 class StreamJob(ABC):
     """A job that reads one input as a stream and keeps its tables and its saved progress in ``folder``.
@@ -26,8 +30,8 @@ class StreamJob(ABC):
     source: ClassVar[str]
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, inputs: Inputs, config: RoutingConfig, folder: str) -> None:
-        self.inputs, self.config, self.folder = inputs, config, folder
+    def __init__(self, inputs: Inputs, config: RoutingConfig, folder: str, parts: int = DEFAULT_PARTS) -> None:
+        self.inputs, self.config, self.folder, self.parts = inputs, config, folder, parts
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that run inside the streaming query, with Spark's own state."""
@@ -60,7 +64,7 @@ class StreamJob(ABC):
     def _pin_config(self) -> None:
         """What is stored holds for one carrier, date and set of rules, so refuse to resume it under others."""
         files, path = FileSystem(self.inputs.spark, self.folder), f"{self.folder}/config.json"
-        described = json.dumps(asdict(self.config), default=str)
+        described = json.dumps(asdict(self.config) | {"parts": self.parts}, default=str)
         if not files.is_file(path):
             files.publish_text(path, described)
         elif json.loads(files.read_text(path)) != json.loads(described):
@@ -69,6 +73,9 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str, part_of: str = "0") -> VersionedTable:
         return VersionedTable(self.inputs.spark, f"{self.folder}/{name}", schema, part_of)
 
+    def _hash_of(self, *columns: str) -> str:
+        return f"pmod(hash({', '.join(columns)}), {self.parts})"
+
 
 def month_of(moment: str) -> str:
     """A date or time's month as one number, such as 202401, for dividing a table into parts."""

@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame
 from freightpaths.functions.expressions import exprs
 from freightpaths.functions.routes import MARKET
 from freightpaths.operators import schedule
+from freightpaths.operators.network import flight_services
 from freightpaths.operators.ranking import GUIDE_COLUMNS, GUIDE_SCHEMA
 from freightpaths.plans.run import Run
 from freightpaths.runtime.joins import stack
 from freightpaths.runtime.stage import materialize
-from freightpaths.sources.versioned import VersionedTable
-from freightpaths.streaming.job import StreamJob, month_of
+from freightpaths.sources.versioned import Version, VersionedTable
+from freightpaths.streaming.job import StreamJob
 from freightpaths.timetable.revisions import FLIGHT_KEY_SCHEMA, listings, newest_versions
 
 
 class ScheduleUpsert(StreamJob):
-    """Keeps every flight's newest version. A batch rewrites only the months of departure that it mentions."""
+    """Keeps every flight's newest version. A batch rewrites only the parts that hold its lanes."""
 
     source = "flight_schedule"
 
@@ -27,7 +28,7 @@ class ScheduleUpsert(StreamJob):
     def flights(self) -> VersionedTable:
         """One row per flight of any carrier; withdrawn flights stay."""
         schema = f"{FLIGHT_KEY_SCHEMA}, published date, withdrawn boolean, equipment string"
-        return self._table("flights", schema, month_of("dep_date"))
+        return self._table("flights", schema, self._hash_of(*MARKET))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = newest_versions(listings(batch))
@@ -38,7 +39,11 @@ class ScheduleUpsert(StreamJob):
 
 
 class LaneStatisticsRefresh(StreamJob):
-    """Keeps the carrier's lane statistics current. All it remembers is one row of counts per flight."""
+    """Keeps the carrier's lane statistics current.
+
+    All it remembers is one row of counts per flight. Flights and lanes are both divided by lane,
+    and a batch reads and rewrites only the parts that hold its own.
+    """
 
     source = "flight_schedule"
 
@@ -46,13 +51,13 @@ class LaneStatisticsRefresh(StreamJob):
     def flights(self) -> VersionedTable:
         """The carrier's flights within the horizon, with the counts of their newest publication."""
         schema = f"{FLIGHT_KEY_SCHEMA}, published date, flights bigint, widebodies bigint"
-        return self._table("flights", schema, month_of("dep_date"))
+        return self._table("flights", schema, self._hash_of(*MARKET))
 
     @cached_property
     def lanes(self) -> VersionedTable:
         """The statistics of every lane flown so far."""
         schema = "origin string, dest string, service_days int, avg_freq double, wb double, wb_available int"
-        return self._table("lanes", schema)
+        return self._table("lanes", schema, self._hash_of(*MARKET))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = schedule.version_counts(schedule.operated_flights(batch, self.config))
@@ -60,8 +65,10 @@ class LaneStatisticsRefresh(StreamJob):
 
         flights, lanes = self.flights.current(), self.lanes.current()
         if lanes.batch_id < flights.batch_id:
-            counted = Run(self.inputs, self.config).between_freight_stations(self.flights.read(version=flights))
-            self.lanes.replace(schedule.lane_statistics(counted, self.config), [0], lanes, flights.batch_id)
+            # Told from the stored versions, which also holds after a stop between the two tables.
+            touched = flights.parts_changed_since(self.flights.version(flights.number - 1))
+            counted = Run(self.inputs, self.config).between_freight_stations(self.flights.read(touched, flights))
+            self.lanes.replace(schedule.lane_statistics(counted, self.config), touched, lanes, flights.batch_id)
 
     def result(self) -> DataFrame:
         return self.lanes.read()
@@ -70,22 +77,20 @@ class LaneStatisticsRefresh(StreamJob):
 class GuideRefresh(LaneStatisticsRefresh):
     """Keeps the published guide current.
 
-    One lane at a hub bears on most markets, so the guide is searched anew from the stored lanes,
-    which never rereads the schedule. Only the markets whose routes differ are then replaced, all
-    in one version of the table.
+    A batch that leaves every lane's service as it was costs no search. Otherwise the guide is
+    searched anew from the stored lanes, since one lane at a hub bears on most markets; the schedule
+    is never reread. Only the markets whose routes differ are replaced, all in one version.
     """
 
-    #: The number of parts, by origin, in which the stored guide is rewritten.
-    guide_parts = 8
-
     @cached_property
     def guide(self) -> VersionedTable:
         """The guide for the schedule rows seen so far."""
-        return self._table("guide", GUIDE_SCHEMA, f"pmod(hash(origin), {self.guide_parts})")
+        return self._table("guide", GUIDE_SCHEMA, self._hash_of("origin"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        if self.lanes.current().batch_id < batch_id or self.guide.current().batch_id >= batch_id:
+        lanes = self.lanes.current()
+        if lanes.batch_id < batch_id or self.guide.current().batch_id >= batch_id or not self._changes_service(lanes):
             return
         fresh = materialize(Run(self.inputs, self.config, lanes=self.lanes.read()).guide).frame
 
@@ -97,6 +102,13 @@ class GuideRefresh(LaneStatisticsRefresh):
     def result(self) -> DataFrame:
         return self.guide.read()
 
+    def _changes_service(self, lanes: Version) -> bool:
+        """Whether this version of the lanes differs from the one before in anything that the search reads."""
+        earlier = self.lanes.version(lanes.number - 1)
+        both = stack(self.lanes.read(lanes.parts_changed_since(earlier), version) for version in (earlier, lanes))
+        services = flight_services(both)
+        return not services.groupBy(*services.columns).count().where("count = 1").isEmpty()
+
 
 class PublicationMonitor(StreamJob):
     """Keeps the feed's daily volume, withdrawals and late deliveries per carrier."""

@@ -20,6 +20,8 @@ from freightpaths.sources.schemas import INPUTS
 
 CONFIG = DEFAULT_CONFIG
 WIDE, NARROW = "777", "738"
+#: The miles in one degree of the equator.
+DEGREE = 69.1707247
 
 
 def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
@@ -77,6 +79,11 @@ class World:
         self.add("station_facilities", code=code, facility_type="CUSTOMS", customs_port="NY"[customs])
         self.add("station_master", code=code, country=country, gateway="NY"[gateway and country == "US"])
 
+    def on_equator(self, **degrees_west: float) -> None:
+        """Add gateways whose distances are simply their differences in degrees."""
+        for code, west in degrees_west.items():
+            self.station(code, 0, west)
+
     def flight(
         self, origin: str | None, dest: str | None, equipment: str | None = NARROW, day: int = 0, **other: Any
     ) -> None:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from freightpaths import Inputs
+from freightpaths import Inputs, Run
 from freightpaths.streaming.itineraries import ItineraryScoring, OriginDemand
 from freightpaths.streaming.job import StreamJob
 from freightpaths.streaming.schedule import GuideRefresh, LaneStatisticsRefresh, PublicationMonitor, ScheduleUpsert
@@ -104,3 +104,44 @@ def test_the_stored_guide_follows_each_load(world, tmp_path):
     after = job.guide.current()
     assert after.number == before.number + 1
     assert len(after.folders.items() - before.folders.items()) == 1, "other parts are not rewritten"
+
+
+@pytest.fixture
+def deliver(world, tmp_path):
+    """Hands a job the schedule rows added since the last call. The first load is a star of twelve lanes."""
+    world.on_equator(HUB=0, **{f"S{spoke:02}": spoke for spoke in range(1, 13)})
+    world.flights(*(f"HUB-S{spoke:02}" for spoke in range(1, 13)))
+    arrivals, delivered = tmp_path / "arrivals", [0]
+    arrivals.mkdir()
+
+    def run(job_type: type[StreamJob]) -> StreamJob:
+        rows = pq.read_table(f"{world.write()}/flight_schedule.parquet")
+        pq.write_table(rows.slice(delivered[-1]), arrivals / f"{len(rows)}.parquet")
+        delivered.append(len(rows))
+        job = job_type(world.inputs().with_locations(flight_schedule=str(arrivals)), CONFIG, str(tmp_path / "job"))
+        job.catch_up()
+        return job
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("job_type", "tables"), [(ScheduleUpsert, "flights"), (LaneStatisticsRefresh, "flights lanes")]
+)
+def test_a_batch_of_one_lane_rewrites_one_part(world, deliver, job_type, tables):
+    deliver(job_type)
+    for day in (1, 40, 80, 119):
+        world.flight("HUB", "S01", day=day)
+    job = deliver(job_type)
+    for table in (getattr(job, name) for name in tables.split()):
+        assert len(table.current().folders) > 3
+        assert len(table.current().parts_changed_since(table.version(1))) == 1
+
+
+def test_a_batch_that_changes_no_lane_runs_no_search(world, deliver, monkeypatch):
+    before = rows_of(deliver(GuideRefresh).result())
+    monkeypatch.delattr(Run, "search")
+    world.flight("HUB", "S01", op_flight=1, published=date(2023, 12, 9))
+    world.flight("HUB", "S02", day=5)
+    assert rows_of(deliver(GuideRefresh).result()) == before
+    assert len(before) == 12
