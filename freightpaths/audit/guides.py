@@ -11,7 +11,9 @@ from freightpaths.operators.network import EDGE_MEASURES
 from freightpaths.operators.paths import MAX_CONNECTIONS
 from freightpaths.operators.ranking import GUIDE_COLUMNS
 from freightpaths.operators.sequences import LEG, legs_with_edges
-from freightpaths.runtime.stage import Stage
+from freightpaths.runtime.joins import stack
+from freightpaths.runtime.order_statistics import with_positions
+from freightpaths.runtime.stage import Stage, materialize
 
 
 def routes_by_market(guide: DataFrame) -> DataFrame:
@@ -42,6 +44,25 @@ def look_up_markets(guide: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
+def list_routes(guide: DataFrame, markets: DataFrame) -> DataFrame:
+    """The rows that any loaded guide has for the given markets, with their ``position`` by priority and their count.
+
+    The markets' codes are trimmed, and pairs with a null are skipped. Repeated and faulty guide
+    rows are listed like the others. A market that the guide lacks has one row, with position 0.
+    """
+    chosen = materialize(markets.selectExpr(*(f"trim({end}) AS {end}" for end in MARKET)).dropna().distinct())
+    details = ["route", "priority", "distance_km"]
+    found = with_positions(
+        guide.join(chosen.lookup(), MARKET, "left_semi").select(*MARKET, *details),
+        MARKET,
+        ["priority", "route", "distance_km"],
+    )
+    lacking = chosen.frame.join(found.where("position = 1"), MARKET, "left_anti")
+    return stack([found, lacking]).selectExpr(
+        *MARKET, "int(coalesce(position, 0)) AS position", "int(coalesce(group_size, 0)) AS route_count", *details
+    )
+
+
 def sample_markets(guide: DataFrame, per_origin: int = 5, seed: int = 0) -> DataFrame:
     """All routes of a few markets of each origin, drawn at random.
 

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from freightpaths.functions.counting import distinct_sketch
-from freightpaths.functions.expressions import exprs, literal, one_of
+from freightpaths.functions.expressions import array_literal, exprs, literal, one_of
 from freightpaths.functions.routes import MARKET
 from freightpaths.runtime.joins import stack
 from freightpaths.sources.files import few_rows
 
 _PATH_TYPE = ["mode", "source_priority", "stops"]
+_COUNTS = ["row_count", "markets", "routes"]
 
 
 def stage_ledger(stages: Mapping[str, DataFrame], approximate: bool = False) -> DataFrame:
@@ -22,18 +23,71 @@ def stage_ledger(stages: Mapping[str, DataFrame], approximate: bool = False) ->
     counts take fixed memory and shuffle only one sketch per stage and task.
     """
     with_routes = [name for name, stage in stages.items() if "route" in stage.columns]
+    rows = stack(_keys(stage, f"{literal(name)} AS stage") for name, stage in stages.items())
+    return _for_all_stages(_estimated_counts(rows) if approximate else _exact_counts(rows), list(stages), with_routes)
+
+
+def subset_ledger(tables: Sequence[tuple[DataFrame, Mapping[str, str]]]) -> DataFrame:
+    """The exact :func:`stage_ledger` of up to 63 stages that are each the rows of a table that meet a condition.
+
+    Each table is read once, however many stages it holds. A row carries a bit for every stage that
+    it is in, and each market and route is aggregated once for all of them.
+    """
+    names = [name for _, conditions in tables for name in conditions]
+    with_routes = [name for table, conditions in tables if "route" in table.columns for name in conditions]
+
+    def marked(table: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
+        bits = " + ".join(f"IF({test}, {1 << names.index(name)}L, 0)" for name, test in conditions.items())
+        return _keys(table, f"{bits} AS bits")
+
+    counts = (
+        stack(marked(*table) for table in tables)
+        .selectExpr("*", "bits AS stages")
+        .groupingSets([MARKET, ["route"], ["bits"]], *MARKET, "route", "bits")
+        .agg(
+            *exprs(
+                "bit_or(stages) AS stages",
+                "(1 - grouping(bits)) * count(*) AS row_count",
+                "1 - grouping(origin) AS markets",
+                "1 - grouping(route) AS routes",
+            )
+        )
+        .groupBy("stages")
+        .agg(*exprs(*(f"sum({name}) AS {name}" for name in _COUNTS)))
+        .selectExpr("*", f"posexplode({array_literal(names)}) AS (bit, stage)")
+        .groupBy("stage")
+        .agg(*exprs(*(f"sum(getbit(stages, bit) * {name}) AS {name}" for name in _COUNTS)))
+    )
+    return _for_all_stages(counts, names, with_routes)
+
+
+def stage_parity(old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> DataFrame:
+    """For each of the ``old`` stages, its ledger beside that of the new one, and the markets and routes both have.
+
+    Null counts as a value on its own side but matches nothing. Routes match by their text alone.
+    """
+    with_routes = [name for name, stage in old.items() if "route" in stage.columns]
     rows = stack(
-        stage.selectExpr(f"{literal(name)} AS stage", *MARKET, "route" if name in with_routes else "'' AS route")
-        for name, stage in stages.items()
+        _keys(side[name], f"{literal(name)} AS stage", f"{is_old} AS is_old")
+        for name in old
+        for side, is_old in ((old, True), (new, False))
     )
-    counts = _estimated_counts(rows) if approximate else _exact_counts(rows)
-    names = few_rows(rows.sparkSession, [[name] for name in stages], "stage string")
-    return names.join(counts, "stage", "left").selectExpr(
-        "stage",
-        "coalesce(row_count, 0) AS row_count",
-        "coalesce(markets, 0) AS markets",
-        f"IF({one_of('stage', with_routes)}, coalesce(routes, 0), NULL) AS routes",
+    rows_by_side = "count_if(is_old) AS old_rows", "count_if(NOT is_old) AS new_rows"
+    named = "IF(is_route, route IS NOT NULL, origin IS NOT NULL AND dest IS NOT NULL)"
+    sides = {"old": "old_rows > 0", "new": "new_rows > 0", "shared": f"old_rows > 0 AND new_rows > 0 AND {named}"}
+    counts = (
+        rows.groupingSets([["stage", *MARKET], ["stage", "route"]], "stage", *MARKET, "route")
+        .agg(*exprs(*rows_by_side, "grouping(route) = 0 AS is_route"))
+        .groupBy("stage")
+        .agg(
+            *exprs(
+                *(f"sum(IF(is_route, {side}_rows, 0)) AS {side}_rows" for side in ("old", "new")),
+                *(f"count_if(NOT is_route AND {has}) AS {side}_markets" for side, has in sides.items()),
+                *(f"count_if(is_route AND {has}) AS {side}_routes" for side, has in sides.items()),
+            )
+        )
     )
+    return _for_all_stages(counts, list(old), with_routes)
 
 
 def path_mix(stages: Mapping[str, DataFrame]) -> DataFrame:
@@ -65,6 +119,19 @@ def circuity_quantiles(paths: DataFrame, accuracy: int = 2000) -> DataFrame:
     )
 
 
+def _keys(stage: DataFrame, *more: str) -> DataFrame:
+    return stage.selectExpr(*MARKET, "route" if "route" in stage.columns else "'' AS route", *more)
+
+
+def _for_all_stages(counts: DataFrame, stages: Sequence[str], with_routes: Sequence[str]) -> DataFrame:
+    """The counts with zeros for empty stages, and with null routes for stages that have none."""
+    names = few_rows(counts.sparkSession, [[name] for name in stages], "stage string")
+    applies = {name: one_of("stage", with_routes) if name.endswith("routes") else "true" for name in counts.columns[1:]}
+    return names.join(counts, "stage", "left").selectExpr(
+        "stage", *(f"IF({test}, coalesce({name}, 0), NULL) AS {name}" for name, test in applies.items())
+    )
+
+
 def _exact_counts(rows: DataFrame) -> DataFrame:
     return (
         rows.groupingSets([["stage", *MARKET], ["stage", "route"]], "stage", *MARKET, "route")

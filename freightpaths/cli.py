@@ -8,8 +8,15 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
+from freightpaths.audit.guides import list_routes
 from freightpaths.config import RoutingConfig
+from freightpaths.functions.routes import MARKET
+from freightpaths.operators.published import load_guide_file
+from freightpaths.operators.ranking import GUIDE_COLUMNS
 from freightpaths.plans import backfill, reconcile
 from freightpaths.plans.history import GuideHistory
 from freightpaths.plans.publish import GuideOutputs, publish_guide
@@ -17,9 +24,11 @@ from freightpaths.plans.quarantine import quarantine_schedule
 from freightpaths.plans.run import Run
 from freightpaths.queries.catalog import QUERIES
 from freightpaths.runtime.session import build_session
-from freightpaths.sources.inputs import Inputs
+from freightpaths.sources.files import few_rows
+from freightpaths.sources.inputs import Inputs, read_named_columns
 from freightpaths.sources.sinks import overwrite_table
 from freightpaths.streaming.itineraries import ItineraryScoring, OriginDemand
+from freightpaths.streaming.job import DEFAULT_PARTS
 from freightpaths.streaming.schedule import GuideRefresh, LaneStatisticsRefresh, PublicationMonitor, ScheduleUpsert
 
 STREAM_JOBS = {
@@ -32,6 +41,9 @@ STREAM_JOBS = {
 }
 
 _RULES = sorted({field.name for field in fields(RoutingConfig)} - {"carrier", "as_of"})
+_SHOWN_ROWS = 100
+
+RunHandler = Callable[[Inputs, RoutingConfig, Namespace], None]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -44,10 +56,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("freightpaths").setLevel(logging.INFO)
+    options.handler(build_session(options.master), options)
+
+
+def _with_run(handler: RunHandler, spark: SparkSession, options: Namespace) -> None:
     config = RoutingConfig(options.carrier, options.as_of, **dict(options.rules))
     in_folder = Inputs.delivered if options.layout == "delivered" else Inputs.parquet
-    inputs = in_folder(build_session(options.master), options.inputs).with_locations(**dict(options.locations))
-    options.handler(inputs, config, options)
+    handler(in_folder(spark, options.inputs).with_locations(**dict(options.locations)), config, options)
 
 
 def _publish(inputs: Inputs, config: RoutingConfig, options: Namespace) -> None:
@@ -79,14 +94,42 @@ def _backfill(inputs: Inputs, config: RoutingConfig, options: Namespace) -> None
 
 def _stream(inputs: Inputs, config: RoutingConfig, options: Namespace) -> None:
     """Run a streaming job, resuming from the progress saved in the output folder."""
-    job = STREAM_JOBS[options.job](inputs, config, options.output)
+    job = STREAM_JOBS[options.job](inputs, config, options.output, options.parts)
     job.start(options.every, options.files_per_batch).awaitTermination()
 
 
 def _query(inputs: Inputs, config: RoutingConfig, options: Namespace) -> None:
     """Run a named query, store its result as a table of that name and show the first rows."""
-    result = QUERIES[options.name](inputs.spark, inputs, config)
-    overwrite_table(result, f"{options.output}/{options.name}", options.format).show()
+    _report(QUERIES[options.name](inputs.spark, inputs, config), options.name, options)
+
+
+def _parity(inputs: Inputs, config: RoutingConfig, options: Namespace) -> None:
+    """Compare this run with an earlier system's stage tables and guide file, stage by stage."""
+    _report(reconcile.parity_report(Run(inputs, config), dict(options.stages)), "stage_parity_report", options)
+
+
+def _ledger(spark: SparkSession, options: Namespace) -> None:
+    """Count the rows, markets and routes in an earlier system's stage tables and guide file."""
+    inputs = Inputs(spark, {"earlier_guide": options.guide})
+    ledger = reconcile.earlier_ledger(inputs, dict(options.stages), options.approximate)
+    _report(ledger, "earlier_stage_ledger", options)
+
+
+def _lookup(spark: SparkSession, options: Namespace) -> None:
+    """List the routes that an already published guide has for some markets."""
+    guide = load_guide_file(read_named_columns(spark, options.guide, GUIDE_COLUMNS, options.format))
+    if options.markets_from:
+        markets = read_named_columns(spark, options.markets_from, MARKET, options.format)
+    else:
+        markets = few_rows(spark, options.markets, "origin string, dest string")
+    _report(list_routes(guide, markets), "guide_lookup", options, order=[*MARKET, "position"])
+
+
+def _report(result: DataFrame, name: str, options: Namespace, order: Sequence[str] = ()) -> None:
+    """Store a result under its name if there is an output folder, and show its first rows."""
+    if options.output:
+        result = overwrite_table(result, f"{options.output}/{name}", options.format)
+    (result.orderBy(*order) if order else result).show(_SHOWN_ROWS, truncate=60)
 
 
 def _parser() -> ArgumentParser:
@@ -94,15 +137,35 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def command(handler: Callable[[Inputs, RoutingConfig, Namespace], None]) -> ArgumentParser:
+    def command(handler: Callable[..., None], needs_run: bool = True) -> ArgumentParser:
         sub = commands.add_parser(handler.__name__.lstrip("_"), help=handler.__doc__, description=handler.__doc__)
-        sub.set_defaults(handler=handler)
-        _add_run_options(sub)
+        sub.set_defaults(handler=partial(_with_run, handler) if needs_run else handler)
+        sub.add_argument("--output", required=needs_run, metavar="FOLDER", help="where the results go")
+        sub.add_argument("--master", help="the Spark master, if spark-submit does not give one")
+        if needs_run:
+            _add_run_options(sub)
         return sub
 
-    publish, compare, query = command(_publish), command(_reconcile), command(_query)
-    for sub in (publish, compare, query):
-        sub.add_argument("--format", default="parquet", help="the format of the tables written")
+    publish, compare, query, parity = map(command, (_publish, _reconcile, _query, _parity))
+    ledger, lookup = command(_ledger, needs_run=False), command(_lookup, needs_run=False)
+    for sub in (publish, compare, query, parity, ledger, lookup):
+        sub.add_argument("--format", default="parquet", help="the format of stored tables")
+    for sub in (parity, ledger):
+        sub.add_argument(
+            "--stage",
+            dest="stages",
+            action="append",
+            default=[],
+            type=_assignment,
+            metavar="STAGE=TABLE",
+            help=f"the catalog table of an earlier stage: {', '.join(reconcile.LEDGER_STAGES)}",
+        )
+    ledger.add_argument("--guide", required=True, metavar="LOCATION", help="the earlier CSV file, or table:NAME")
+    ledger.add_argument("--approximate", action="store_true", help="estimate markets and routes in fixed memory")
+    lookup.add_argument("--guide", required=True, metavar="LOCATION", help="a CSV file, a stored table or table:NAME")
+    chosen = lookup.add_mutually_exclusive_group(required=True)
+    chosen.add_argument("--markets", nargs="+", type=_market, metavar="ORIGIN-DEST")
+    chosen.add_argument("--markets-from", metavar="LOCATION", help="a CSV file or table with origin and dest")
     publish.add_argument("--history", metavar="FOLDER", help="also merge the guide into the history stored here")
     compare.add_argument("--earlier-export", required=True, metavar="TABLE", help="a table with origin, dest and route")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="a name that the list command shows")
@@ -118,6 +181,7 @@ def _parser() -> ArgumentParser:
         "--every", metavar="INTERVAL", help="keep running, such as '5 minutes'; else stop when caught up"
     )
     stream.add_argument("--files-per-batch", type=int, help="the most input files in one batch")
+    stream.add_argument("--parts", type=int, default=DEFAULT_PARTS, help="in how many parts lanes and routes are kept")
     return parser
 
 
@@ -125,7 +189,6 @@ def _add_run_options(parser: ArgumentParser) -> None:
     parser.add_argument("--carrier", required=True, help="the airline whose flights make up the network")
     parser.add_argument("--as-of", required=True, type=date.fromisoformat, help="the first day of the horizon")
     parser.add_argument("--inputs", required=True, metavar="FOLDER", help="the folder that holds the inputs")
-    parser.add_argument("--output", required=True, metavar="FOLDER", help="where the results go")
     parser.add_argument(
         "--layout",
         choices=("parquet", "delivered"),
@@ -150,7 +213,6 @@ def _add_run_options(parser: ArgumentParser) -> None:
         metavar="RULE=JSON",
         help=f"change a routing parameter: {', '.join(_RULES)}",
     )
-    parser.add_argument("--master", help="the Spark master, if spark-submit does not give one")
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -160,6 +222,12 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _market(text: str) -> list[str]:
+    if text.count("-") != 1:
+        raise ArgumentTypeError(f"expected ORIGIN-DEST, not {text}")
+    return text.split("-")
+
+
 def _rule(text: str) -> tuple[str, object]:
     name, value = _assignment(text)
     if name not in _RULES:

@@ -42,6 +42,12 @@ def small_shipment_pool(paths: DataFrame, config: RoutingConfig) -> DataFrame:
     return ranked.where(f"grade <= {config.small_pool_size}")
 
 
+def with_pool_flags(paths: DataFrame, config: RoutingConfig) -> DataFrame:
+    """Add whether each path is ``in_small`` and ``in_large``, the two shipment pools."""
+    in_small = f"{market_rank(_SMALL_ORDER)} <= {config.small_pool_size}"
+    return paths.selectExpr("*", f"{in_small} AS in_small", "wb_available = 1 AS in_large")
+
+
 def large_shipment_pool(paths: DataFrame) -> DataFrame:
     """All of each market's wide-body paths, ranked for large shipments; ``grade`` is the position."""
     return paths.where("wb_available = 1").selectExpr(

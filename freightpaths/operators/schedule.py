@@ -55,9 +55,14 @@ def passenger_flights(schedule: DataFrame, config: RoutingConfig) -> DataFrame:
     )
 
 
+def of_carrier(schedule: DataFrame, config: RoutingConfig) -> DataFrame:
+    """The rows of the flights that the run's carrier flies."""
+    return schedule.where(f"op_carrier = {literal(config.carrier)}")
+
+
 def operated_flights(schedule: DataFrame, config: RoutingConfig) -> DataFrame:
     """The :func:`passenger_flights` of the run's carrier."""
-    return passenger_flights(schedule.where(f"op_carrier = {literal(config.carrier)}"), config)
+    return passenger_flights(of_carrier(schedule, config), config)
 
 
 def between_freight_stations(rows: DataFrame, station_products: DataFrame) -> DataFrame:

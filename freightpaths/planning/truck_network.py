@@ -1,26 +1,22 @@
-"""Where trucks should run."""
+"""Where trucks could run."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from freightpaths.config import RoutingConfig
-from freightpaths.functions.expressions import exprs, literal
+from freightpaths.functions.expressions import literal
 from freightpaths.functions.geodesy import cartesian_miles
-from freightpaths.functions.routes import MARKET, market_rank, micromiles
+from freightpaths.functions.routes import MARKET
 from freightpaths.functions.rules import may_truck
-from freightpaths.operators.geography import DetourLimits, Geography
-from freightpaths.operators.search import within_limit
-from freightpaths.operators.trucks import with_flown_legs
-from freightpaths.runtime.joins import fan_out_join, stack
-from freightpaths.runtime.order_statistics import value_at_weight
-from freightpaths.runtime.stage import Stage, materialize
+from freightpaths.operators.geography import Geography
+from freightpaths.runtime.joins import fan_out_join
+from freightpaths.runtime.stage import materialize
 
-#: The longest lane worth proposing.
+#: The longest feeder lane worth proposing.
 MAX_LANE_MILES = 300.0
 
 _AXES = ("x", "y", "z")
-_LANE = ["lane_origin", "lane_dest"]
 
 
 def drivable_lanes(
@@ -59,7 +55,7 @@ def propose_feeder_lanes(
     """For each freight station that nothing leaves, the nearest airports where its freight could connect."""
     left_by_something = edges.selectExpr("origin AS code").distinct()
     outside = geography.stations.frame.where("outbound").join(left_by_something, "code", "left_anti")
-    airports = _connecting_airports(edges.where("mode = 'F'"), "origin")
+    airports = edges.where("mode = 'F' AND origin_open").selectExpr("origin AS code").distinct()
     return (
         drivable_lanes(outside, airports, geography, config, max_miles)
         .selectExpr(
@@ -70,93 +66,3 @@ def propose_feeder_lanes(
         )
         .where(f"choice <= {choices}")
     )
-
-
-def spare_lanes(paths: DataFrame, truck_edges: DataFrame) -> DataFrame:
-    """Truck lanes that can all close together without any market losing its service or its wide-body service.
-
-    Each market protects one path: a wide-body one if it has any, with as few trucks as possible.
-    """
-    place = market_rank("wb_available DESC, int(front_truck) + int(end_truck), circuity, route")
-    protected = paths.selectExpr("*", f"{place} AS place").where("place = 1")
-    needed = protected.selectExpr(
-        "stack(2, front_truck, origin, get(via, 0), end_truck, try_element_at(via, -1), dest) AS (driven, origin, dest)"
-    )
-    return truck_edges.join(needed.where("driven").distinct(), MARKET, "left_anti").selectExpr(*MARKET, "distance")
-
-
-def lane_openings(
-    base: DataFrame,
-    paths: DataFrame,
-    flight_edges: Stage,
-    limits: DetourLimits,
-    config: RoutingConfig,
-    max_miles: float = MAX_LANE_MILES,
-) -> DataFrame:
-    """The new lanes to or from an airport that would serve unserved markets, with their ``markets_gained``.
-
-    A market that several lanes could serve is credited only to the one with the most markets per
-    mile, so the gains of any set of lanes can be added. Markets that need two trucks are not
-    counted, so the sum is a lower bound.
-    """
-    geography, flights = limits.geography, flight_edges.frame
-    stations = geography.stations.frame
-    shortest = materialize(with_flown_legs(base, flight_edges).groupBy(*MARKET).agg(*exprs("min(distance) AS flown")))
-
-    def extended_by(origins: DataFrame, dests: DataFrame, airport_end: str, far_end: str) -> DataFrame:
-        """The flights that meet a new lane at its ``airport_end``, now running from or to its ``far_end``."""
-        lanes = materialize(
-            drivable_lanes(origins, dests, geography, config, max_miles).selectExpr(
-                f"{airport_end} AS airport", far_end, "origin AS lane_origin", "dest AS lane_dest", "distance AS driven"
-            )
-        )
-        flown = shortest.select(f"{far_end} AS airport", airport_end, "flown")
-        return fan_out_join(flown, lanes, ["airport"]).selectExpr(
-            *MARKET, *_LANE, "driven", "flown + driven AS distance"
-        )
-
-    extended = stack(
-        [
-            extended_by(stations.where("outbound"), _connecting_airports(flights, "origin"), "dest", "origin"),
-            extended_by(_connecting_airports(flights, "dest"), stations.where("inbound"), "origin", "dest"),
-        ]
-    )
-    reach = materialize(
-        limits.with_circuity(extended)
-        .where(within_limit())
-        .selectExpr(*MARKET, *_LANE, "driven")
-        .join(paths.selectExpr(*MARKET).distinct(), MARKET, "left_anti")
-    ).frame
-    costs = materialize(reach.groupBy(*_LANE).agg(*exprs("min(driven) / count(*) AS miles_per_market")))
-    return (
-        reach.join(costs.lookup(), _LANE)
-        .selectExpr("*", f"{market_rank('miles_per_market, lane_origin, lane_dest')} AS place")
-        .where("place = 1")
-        .groupBy(*exprs("lane_origin AS origin", "lane_dest AS dest"))
-        .agg(*exprs("min(driven) AS distance", "count(*) AS markets_gained"))
-    )
-
-
-def design_network(truck_edges: DataFrame, spare: DataFrame, openings: DataFrame, growth: float = 0.1) -> DataFrame:
-    """Close the spare lanes, and open those that gain the most markets per mile until the miles are spent.
-
-    The miles to spend are those freed plus ``growth`` times those of all present lanes.
-    """
-    length = micromiles("distance")
-    closed = materialize(spare, length=f"coalesce(sum({length}), 0)")
-    present = truck_edges.selectExpr(f"coalesce(sum({length}), 0)").first()[0]
-    budget = max(0, closed.metrics["length"] + int(growth * present))
-
-    priced = materialize(openings.selectExpr("*", "distance / markets_gained AS miles_per_market")).frame
-    too_dear = value_at_weight(priced, "0", "miles_per_market", length, f"{budget + 1}L").first()
-    opened = priced.where(f"miles_per_market < {literal(too_dear.value)}") if too_dear else priced
-    return stack(
-        [
-            opened.selectExpr("'open' AS action", *MARKET, "distance", "markets_gained"),
-            closed.frame.selectExpr("'close' AS action", *MARKET, "distance", "0L AS markets_gained"),
-        ]
-    )
-
-
-def _connecting_airports(flight_edges: DataFrame, end: str) -> DataFrame:
-    return flight_edges.where(f"{end}_open").selectExpr(f"{end} AS code").distinct()

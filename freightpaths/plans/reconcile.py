@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 
 from freightpaths.audit.comparison import market_diff, route_keys
 from freightpaths.audit.earlier import stored_routes
-from freightpaths.audit.ledger import stage_ledger
+from freightpaths.audit.ledger import stage_ledger, stage_parity
 from freightpaths.functions.expressions import literal
 from freightpaths.functions.routes import MARKET
 from freightpaths.operators.published import load_guide_file
-from freightpaths.plans.stages import register_views
+from freightpaths.plans.run import Run
+from freightpaths.plans.stages import register_views, run_stages
 from freightpaths.runtime.concurrency import concurrently
 from freightpaths.runtime.stage import materialize
 from freightpaths.sources.inputs import Inputs
@@ -32,7 +33,16 @@ STATUSES = ("missing", "extra")
 #: The markets of each status that a reconciliation lists for people to look into.
 LISTED_MARKETS = 200
 
-_READ_ERRORS = (PySparkException, Py4JJavaError)
+# Spark's names for a table, path or column that is missing, and for a file that is damaged.
+_UNREADABLE = (
+    "TABLE_OR_VIEW_NOT_FOUND",
+    "SCHEMA_NOT_FOUND",
+    "PATH_NOT_FOUND",
+    "UNRESOLVED_COLUMN",
+    "UNABLE_TO_INFER_SCHEMA",
+    "FAILED_READ_FILE",
+    "CANNOT_READ_FILE_FOOTER",
+)
 
 
 def register_stage_tables(earlier_paths: DataFrame) -> dict[str, str]:
@@ -49,25 +59,19 @@ def earlier_ledger(inputs: Inputs, tables: Mapping[str, str], approximate: bool
     0. The stages become the views ``earlier_<stage>`` and the result ``earlier_stage_ledger``, or
     ``earlier_stage_estimates`` if it is approximate.
     """
+    view = "earlier_stage_estimates" if approximate else "earlier_stage_ledger"
+    return _count_earlier_stages(inputs, tables, partial(stage_ledger, approximate=approximate), "row_count", view)
 
-    def stage_table(stage: str) -> DataFrame:
-        return stored_routes(stage, inputs.spark.table(tables[stage]))
 
-    readers = {stage: partial(stage_table, stage) for stage in tables}
-    stages = _readable(readers | {FINAL_STAGE: lambda: load_guide_file(inputs.read("earlier_guide"))})
-    empty = {"empty": "collect_set(IF(row_count = 0, stage, NULL))"}
-    try:
-        counted = materialize(stage_ledger(stages, approximate), **empty)
-    except _READ_ERRORS:
-        # Damaged files show only when they are scanned. Find their stages and count the others.
-        stages = _readable({name: partial(_scanned, stage) for name, stage in stages.items()})
-        counted = materialize(stage_ledger(stages, approximate), **empty)
-    for stage in sorted(counted.metrics["empty"]):
-        log.warning("The earlier stage %s has no rows", stage)
+def parity_report(run: Run, tables: Mapping[str, str]) -> DataFrame:
+    """Each stage of the :func:`earlier_ledger` beside the run's own, with the markets and routes that both have.
 
-    ledger = counted.frame.where(f"row_count > 0 OR stage = {literal(FINAL_STAGE)}")
-    register_views(stages | {"stage_estimates" if approximate else "stage_ledger": ledger}, "earlier_")
-    return ledger
+    The result also becomes the view ``stage_parity_report``.
+    """
+    ours = run_stages(run)
+    ours["export"] = materialize(ours["export"]).frame
+    ours |= {"flight": ours["strict"], FINAL_STAGE: run.guide_from(ours["export"])}
+    return _count_earlier_stages(run.inputs, tables, partial(stage_parity, new=ours), "old_rows", "stage_parity_report")
 
 
 @dataclass(frozen=True)
@@ -102,12 +106,54 @@ def reconcile(
     return result
 
 
+def _count_earlier_stages(
+    inputs: Inputs,
+    tables: Mapping[str, str],
+    count: Callable[[Mapping[str, DataFrame]], DataFrame],
+    rows: str,
+    view: str,
+) -> DataFrame:
+    """Apply ``count`` to the readable stages, and keep those whose column ``rows`` is above zero."""
+    if unknown := sorted(set(tables) - set(LEDGER_STAGES)):
+        raise ValueError(f"unknown stages {unknown}; the stages are {list(LEDGER_STAGES)}")
+
+    def stage_table(stage: str) -> DataFrame:
+        return stored_routes(stage, inputs.spark.table(tables[stage]))
+
+    readers = {stage: partial(stage_table, stage) for stage in tables}
+    stages = _readable(readers | {FINAL_STAGE: lambda: load_guide_file(inputs.read("earlier_guide"))})
+    empty = f"collect_set(IF({rows} = 0, stage, NULL))"
+    try:
+        counted = materialize(count(stages), empty=empty)
+    except (PySparkException, Py4JJavaError) as error:
+        if not _is_unreadable(error):
+            raise
+        # Damaged files show only when they are scanned. Find their stages and count the others.
+        stages = _readable({name: partial(_scanned, stage) for name, stage in stages.items()})
+        counted = materialize(count(stages), empty=empty)
+    for stage in sorted(counted.metrics["empty"]):
+        log.warning("The earlier stage %s has no rows", stage)
+
+    result = counted.frame.where(f"{rows} > 0 OR stage = {literal(FINAL_STAGE)}")
+    register_views(stages, "earlier_")
+    register_views({view: result})
+    return result
+
+
+def _is_unreadable(error: Exception) -> bool:
+    """Whether the fault lies with the data. A cancelled job or a lost executor says nothing about a stage."""
+    message = str(error)
+    return any(f"[{condition}" in message for condition in _UNREADABLE)
+
+
 def _readable(readers: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
     stages = {}
     for name, read in readers.items():
         try:
             stages[name] = read()
-        except _READ_ERRORS as error:
+        except (PySparkException, Py4JJavaError) as error:
+            if not _is_unreadable(error):
+                raise
             log.warning("Leaving out the earlier stage %s, which cannot be read: %s", name, error)
     if not stages:
         raise RuntimeError("no stage of the earlier system can be read")

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from freightpaths.audit.guides import route_legs
+from freightpaths.audit.ledger import subset_ledger
 from freightpaths.functions.expressions import one_of
 from freightpaths.functions.routes import ROUTE_KEY
 from freightpaths.operators import ranking, selection
@@ -14,25 +15,27 @@ from freightpaths.operators.paths import PATH_COLUMNS, to_wide
 from freightpaths.plans.run import Run
 from freightpaths.runtime.stage import materialize
 
-_KINDS = ("strict", "relaxed", "manual", "truck")
+# The kinds of path in each stage of the search. No route is of two kinds, so what a step added is
+# simply the paths of its kind.
+_STAGE_KINDS = {
+    "strict": ["strict"],
+    "after_relaxed": ["strict", "relaxed"],
+    "relaxed_only": ["relaxed"],
+    "after_manual": ["strict", "relaxed", "manual"],
+    "manual_only": ["manual"],
+    "after_truck": ["strict", "relaxed", "manual", "truck"],
+    "truck_only": ["truck"],
+}
 
 
 def run_stages(run: Run) -> dict[str, DataFrame]:
-    """Every stage from the lanes to the export. The search and the ranking run once for all of them.
-
-    No route is of two kinds, so what a step added is simply the paths of its kind.
-    """
+    """Every stage from the lanes to the export. The search runs once for all of them."""
     paths = run.stored_paths.frame
-    combined = materialize(ranking.interleaved_pool(paths, run.config)).frame
-
-    def of_kinds(*kinds: str) -> DataFrame:
-        return paths.where(one_of("kind", kinds)).selectExpr(*PATH_COLUMNS)
-
-    stages = {"lanes": run.lanes, "truck_lanes": run.truck_lanes, "strict": of_kinds("strict")}
-    for count, kind in enumerate(_KINDS[1:], 2):
-        stages[f"after_{kind}"] = of_kinds(*_KINDS[:count])
-        stages[f"{kind}_only"] = of_kinds(kind)
-    return stages | {
+    combined = ranking.interleaved_pool(paths, run.config)
+    return {
+        "lanes": run.lanes,
+        "truck_lanes": run.truck_lanes,
+        **{name: paths.where(one_of("kind", kinds)).select(*PATH_COLUMNS) for name, kinds in _STAGE_KINDS.items()},
         "all": to_wide(paths),
         "small": ranking.small_shipment_pool(paths, run.config),
         "large": ranking.large_shipment_pool(paths),
@@ -41,6 +44,22 @@ def run_stages(run: Run) -> dict[str, DataFrame]:
     }
 
 
+def run_ledger(run: Run) -> DataFrame:
+    """Rows, markets and routes of the :func:`run_stages`, counted together and not stage by stage."""
+    paths = run.stored_paths.frame
+    by_kind = {name: one_of("kind", kinds) for name, kinds in _STAGE_KINDS.items()}
+    pools = {"all": "true", "small": "in_small", "large": "in_large"}
+    ranked = {"combined": "true", "export": f"position <= {run.config.export_size}"}
+    return subset_ledger(
+        [
+            (run.lanes, {"lanes": "true"}),
+            (run.truck_lanes, {"truck_lanes": "true"}),
+            (ranking.with_pool_flags(paths, run.config), by_kind | pools),
+            (ranking.interleaved_pool(paths, run.config), ranked),
+        ]
+    )
+
+
 def path_sets(run: Run) -> dict[str, DataFrame]:
     """The full path set, both shipment pools, and the truck paths in new and in served markets."""
     paths = run.stored_paths.frame

@@ -13,9 +13,9 @@ from freightpaths.queries.common import DEFAULT_CONFIG, Source, open_run
 
 def run_stage_ledger(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows, markets and routes at every stage of the run. Each stage also becomes a view of its name."""
-    named = stages.run_stages(open_run(spark, source, config))
-    stages.register_views(named)
-    return ledger.stage_ledger(named)
+    run = open_run(spark, source, config)
+    stages.register_views(stages.run_stages(run))
+    return stages.run_ledger(run)
 
 
 def run_path_mix(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:

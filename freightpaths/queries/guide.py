@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightpaths.audit import guides
+from freightpaths.audit import guides, roads
 from freightpaths.config import RoutingConfig
 from freightpaths.operators import published, ranking
 from freightpaths.plans import stages
@@ -61,6 +61,12 @@ def guide_market_lookup(spark: SparkSession, source: Source, config: RoutingConf
     return guides.look_up_markets(run.guide, guides.requested_markets(run.inputs.read("itineraries")))
 
 
+def published_guide_lookup(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The routes of an already published guide for every market with expected freight; nothing is rebuilt."""
+    inputs = open_inputs(spark, source)
+    return guides.list_routes(published.load_guide_file(inputs.read("earlier_guide")), inputs.read("freight_demand"))
+
+
 def market_review_sample(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """A repeatable random sample of five markets per origin, with all their routes, for spot checks."""
     return guides.sample_markets(open_run(spark, source, config).guide)
@@ -85,3 +91,9 @@ def edge_guide_usage(spark: SparkSession, source: Source, config: RoutingConfig
     """How many published routes and first choices rest on each flight and truck edge, beside its service."""
     run = open_run(spark, source, config)
     return guides.edge_usage(stages.published_legs(run), run.edges.frame)
+
+
+def guide_road_detours(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The published truck routes by road miles: which need a ferry, and which then break their detour limit."""
+    run = open_run(spark, source, config)
+    return roads.road_detours(stages.published_legs(run), run.inputs.read("road_distances"), run.limits)

@@ -6,11 +6,16 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightpaths.audit import comparison
+from freightpaths.audit import comparison, guides
 from freightpaths.config import RoutingConfig
-from freightpaths.operators import trucks
-from freightpaths.planning import outages, truck_network, what_if
-from freightpaths.queries.common import DEFAULT_CONFIG, Source, open_run
+from freightpaths.operators import schedule, trucks
+from freightpaths.planning import allocation, outages, truck_design, truck_network, what_if
+from freightpaths.plans import stages
+from freightpaths.plans.run import Run
+from freightpaths.queries.common import DEFAULT_CONFIG, Source, open_inputs, open_run
+from freightpaths.runtime.concurrency import concurrently
+from freightpaths.runtime.stage import materialize
+from freightpaths.timetable import capacity, revisions
 
 #: A horizon of four weeks, the as-of date included.
 NEAR_TERM_DAYS = 27
@@ -50,16 +55,49 @@ def truck_lane_proposals(spark: SparkSession, source: Source, config: RoutingCon
     return truck_network.propose_feeder_lanes(run.edges.frame, run.geography, config)
 
 
-def truck_network_design(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The truck lanes to close and to open for the most markets served with a tenth more lane miles."""
+def truck_network_design(
+    spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG, growth: float = 0.1
+) -> DataFrame:
+    """The truck lanes to close and to open for the most markets served with, by default, a tenth more lane miles."""
     run = open_run(spark, source, config)
-    paths, lanes = run.stored_paths.frame, run.truck_edges.frame
+    usage = guides.edge_usage(stages.published_legs(run), run.truck_edges.frame)
     base = trucks.base_pool(run.stored_flight_only.frame, config)
-    openings = truck_network.lane_openings(base, paths, run.flight_edges, run.limits, config)
-    return truck_network.design_network(lanes, truck_network.spare_lanes(paths, lanes), openings)
+    return truck_design.design_network(
+        base, run.stored_paths.frame, run.flight_edges, run.truck_edges, usage, run.limits, config, growth
+    )
 
 
 def near_term_guide_diff(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The routes that would come, go or move if the guide looked only four weeks ahead."""
     runs = [open_run(spark, source, rules) for rules in (config, replace(config, horizon_days=NEAR_TERM_DAYS))]
     return comparison.route_diff(*(run.guide for run in runs)).where("change <> 'same'")
+
+
+def guide_without_withdrawn_flights(
+    spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Every route as it would stay, move, come or go if flights that were later withdrawn no longer counted."""
+    inputs = open_inputs(spark, source)
+    listed = inputs.read("flight_schedule")
+    counted = materialize(schedule.count_flights(schedule.operated_flights(listed, config))).frame
+    standing = revisions.without_withdrawn(counted, schedule.of_carrier(listed, config))
+
+    def guide_of(flights: DataFrame) -> DataFrame:
+        return Run(inputs, config, lanes=schedule.lane_statistics(flights, config)).guide
+
+    old, new = concurrently(spark, lambda: guide_of(counted), lambda: guide_of(standing))
+    return comparison.route_diff(old, new).drop("km_change")
+
+
+def demand_allocation(
+    spark: SparkSession,
+    source: Source,
+    config: RoutingConfig = DEFAULT_CONFIG,
+    widebody_kg: int = allocation.WIDEBODY_KG,
+    narrowbody_kg: int = allocation.NARROWBODY_KG,
+) -> DataFrame:
+    """Each market's weekly freight as carried by its first route, carried by the others, or left behind."""
+    run = open_run(spark, source, config)
+    demand = allocation.weekly_demand(run.inputs.read("freight_demand"))
+    flights = capacity.weekly_capacity(run.counted_flights, config)
+    return allocation.allocate_demand(demand, stages.published_legs(run), flights, widebody_kg, narrowbody_kg)

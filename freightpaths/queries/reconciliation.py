@@ -55,6 +55,12 @@ def approx_stage_ledger(spark: SparkSession, source: Source, config: RoutingConf
     return reconcile.earlier_ledger(inputs, tables, approximate=True)
 
 
+def stage_parity_report(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The run beside the earlier system stage by stage, showing where their markets and routes stop agreeing."""
+    run = open_run(spark, source, config)
+    return reconcile.parity_report(run, reconcile.register_stage_tables(run.inputs.read("earlier_paths")))
+
+
 def run_reconciliation(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The markets lost and gained against the earlier system's export, from stored snapshots of both."""
     run = open_run(spark, source, config)

@@ -1,17 +1,9 @@
 -- Rows, markets and routes in the earlier system's stage tables and guide file.
--- uses: earlier_guide_load
-WITH listed AS (
-    SELECT *, [origin] || [cp_1, cp_2, cp_3, cp_4][:if(stops BETWEEN 0 AND 3, stops, 4)] || [dest] AS s
-    FROM earlier_paths
-    WHERE stage IN ('lanes', 'flight', 'small', 'large', 'combined', 'export')
-), routed AS (
-    SELECT stage, origin, dest,
-           CASE WHEN stage = 'export' THEN route WHEN list_count(s) = len(s) THEN array_to_string(s, '-') END AS route
-    FROM listed
-)
+-- uses: earlier_stage_routes, earlier_guide_load
 SELECT stage, count(*) AS row_count, count(DISTINCT [origin, dest]) AS markets,
        CASE WHEN stage <> 'lanes' THEN count(DISTINCT [route]) END AS routes
-FROM routed
+FROM earlier_stage_routes
+WHERE stage <> 'final'
 GROUP BY stage
 UNION ALL
 SELECT 'final', count(*), count(DISTINCT [origin, dest]), count(DISTINCT [route]) FROM earlier_guide_load

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -97,3 +97,13 @@ class Inputs:
         if spec.delivery is Delivery.CSV_WITH_HEADER:
             return files.read_csv_with_header(self.spark, location, spec.columns)
         return files.read_csv_by_position(self.spark, location, spec.columns)
+
+
+def read_named_columns(spark: SparkSession, location: str, columns: Sequence[str], table_format: str) -> DataFrame:
+    """Columns, as text, of ``table:NAME``, of a path ending in ``.csv`` with header, or of a stored table."""
+    as_text = dict.fromkeys(columns, "string")
+    if location.startswith(TABLE_PREFIX):
+        return files.conform(spark.table(location.removeprefix(TABLE_PREFIX)), as_text)
+    if location.rstrip("/").endswith(".csv"):
+        return files.read_csv_with_header(spark, location, as_text)
+    return files.conform(spark.read.format(table_format).load(location), as_text)

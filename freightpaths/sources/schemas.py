@@ -101,4 +101,8 @@ INPUTS = {
             "modes": "array<string>",
         },
     ),
+    "freight_demand": InputSpec(
+        Delivery.TABLE, {"demand_id": "bigint", **_text("origin", "dest"), "ship_date": "date", "weight_kg": "int"}
+    ),
+    "road_distances": InputSpec(Delivery.TABLE, {**_text("origin", "dest"), "miles": "int", "sea_crossing": "string"}),
 }

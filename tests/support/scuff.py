@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from freightpaths.sources.schemas import INPUTS
 
-_NEVER_NULL = {"line_no", "line", "stage", "itinerary_id"}
+_NEVER_NULL = {"line_no", "line", "stage", "itinerary_id", "demand_id"}
 
 
 def write_scuffed_copy(source: Path, target: Path, seed: int = 11) -> None:

@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PySparkException
 
 from freightpaths import GuideOutputs, NoPathsError, cli, publish_guide
 from freightpaths.operators.ranking import GUIDE_SCHEMA
@@ -37,7 +38,8 @@ def command(spark, monkeypatch, tmp_path):
 
     def run(*arguments: str) -> Path:
         output = tmp_path / "output"
-        cli.main([*arguments, "--carrier", "ZZ", "--as-of", "2024-01-01", "--output", str(output)])
+        about_run = ["--carrier", "ZZ", "--as-of", "2024-01-01"] if "--inputs" in arguments else []
+        cli.main([*arguments, *about_run, "--output", str(output)])
         return output
 
     return run
@@ -116,6 +118,42 @@ def test_the_reconcile_command_stores_the_markets_lost_and_gained(spark, triangl
     assert rows_of(markets) == [("AAA", "BBB", "extra", 1), ("O", "D", "missing", 1)]
 
 
+def test_the_lookup_command_needs_only_a_published_guide_and_markets(spark, command, tmp_path, capsys):
+    guide_of(spark, second=10, first=2).write.parquet(str(tmp_path / "guide"))
+    (tmp_path / "guide.csv").write_text("route,origin,dest,priority,distance_km\nsecond,O,D,10,1\nfirst,O ,D,2,1\n")
+    (tmp_path / "markets.csv").write_text("dest,origin\nD,O\nO,D\nD, O\n")
+    expected = [("D", "O", 0, 0, None, None, None), ("O", "D", 1, 2, "first", 2, 1), ("O", "D", 2, 2, "second", 10, 1)]
+    ways = [("guide", "--markets", "O-D", "D-O"), ("guide.csv", "--markets-from", f"{tmp_path}/markets.csv")]
+    for guide, *markets in ways:
+        output = command("lookup", "--guide", str(tmp_path / guide), *markets)
+        assert rows_of(spark.read.parquet(str(output / "guide_lookup"))) == expected
+        shown = capsys.readouterr().out
+        assert shown.index("first") < shown.index("second")
+
+
+def test_the_ledger_and_parity_commands_take_separately_named_tables(spark, triangle, command, tmp_path, caplog):
+    triangle.flights("AAA-BBB")
+    frame(spark, "origin string, dest string", ("AAA", "BBB"), ("BBB", "AAA")).createOrReplaceTempView("old_lanes")
+    guide_of(spark, one=1, two=2).createOrReplaceTempView("old_long_list")
+    file = tmp_path / "old.csv"
+    file.write_text("origin,dest,route,priority,distance_km\nAAA,BBB,AAA-BBB,1,567\n")
+    tables = "--stage", "lanes=old_lanes", "--stage", "export=old_long_list", "--stage", "small=dropped_long_ago"
+
+    output = command("ledger", "--guide", str(file), *tables)
+    ledger = spark.read.parquet(str(output / "earlier_stage_ledger"))
+    assert rows_of(ledger) == [("export", 2, 1, 2), ("final", 1, 1, 1), ("lanes", 2, 2, None)]
+
+    command("parity", "--inputs", triangle.write(), "--input", f"earlier_guide={file}", *tables)
+    report = spark.read.parquet(str(output / "stage_parity_report"))
+    assert rows_of(report) == rows_of(spark.table("stage_parity_report"))
+    assert rows_of(report) == [
+        ("export", 2, 1, 1, 1, 0, 2, 1, 0),
+        ("final", 1, 1, 1, 1, 1, 1, 1, 1),
+        ("lanes", 2, 1, 2, 1, 1, None, None, None),
+    ]
+    assert caplog.text.count("Leaving out the earlier stage small") == 2
+
+
 def test_the_stream_command_catches_up_and_ends(triangle, command):
     triangle.flights("AAA-BBB", "BBB-CCC")
     output = command("stream", "lanes", "--inputs", triangle.write())
@@ -226,6 +264,13 @@ def test_the_earlier_ledger_goes_on_past_absent_and_damaged_stages(spark, world,
         assert f"Leaving out the earlier stage {stage}" in caplog.text
 
 
+def test_a_failure_that_is_no_read_error_stops_the_earlier_ledger(spark, world):
+    failing = spark.range(3).selectExpr("string(id) AS origin", "IF(id = 2, raise_error('executor lost'), 'B') AS dest")
+    failing.createOrReplaceTempView("failing_lanes")
+    with pytest.raises(PySparkException, match="executor lost"):
+        reconcile.earlier_ledger(world.inputs(), {"lanes": "failing_lanes"})
+
+
 def test_a_reconciliation_counts_and_lists_markets(spark, tmp_path):
     old = [
         (" A", "B", "A-B"),

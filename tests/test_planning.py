@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 import random
+import shutil
+from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import permutations
+from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 
 from freightpaths.functions.geodesy import METRES_PER_MILE, geodesic_metres
-from freightpaths.planning import truck_network, what_if
-from freightpaths.queries.planning import near_term_guide_diff, truck_network_design
+from freightpaths.planning import truck_design, truck_network, what_if
+from freightpaths.queries.planning import (
+    demand_allocation,
+    guide_without_withdrawn_flights,
+    near_term_guide_diff,
+    truck_network_design,
+)
 from tests.support.brute_force import RandomNetwork
 from tests.support.sql import SqlResults, rows_of
-from tests.support.world import CONFIG, WIDE, World
+from tests.support.world import CONFIG, DEGREE, WIDE, World, frame, station_line
 
 
 def coverage(world: World) -> dict[tuple[str, str], int]:
@@ -100,6 +112,88 @@ def test_carrying_out_the_truck_design_gains_what_it_claims_and_loses_nothing(sp
     assert len(after) - len(before) >= sum(row.markets_gained for row in opened) > 0
 
 
+def design_for(world: World, growth: float) -> list[tuple]:
+    plan = truck_network_design(world.spark, world.write(), growth=growth)
+    return rows_of(plan.withColumn("distance", (plan.distance / DEGREE + 0.5).cast("int")))
+
+
+def test_the_design_opens_long_lanes_and_lanes_to_a_yard_without_air_freight(world):
+    world.on_equator(AAA=0, BBB=40, OLD=-1)
+    world.add("station_lines", line=station_line("YRD", 0, -6))
+    world.flights("AAA-BBB", "BBB-AAA")
+    world.trucks("OLD-AAA")
+    assert design_for(world, growth=20) == [
+        ("open", "AAA", "OLD", 1, 1, 0, 0),
+        ("open", "AAA", "YRD", 6, 1, 0, 0),
+        ("open", "YRD", "AAA", 6, 1, 0, 0),
+    ]
+
+
+def test_the_design_opens_a_lane_that_pays_only_with_a_present_truck(world):
+    world.on_equator(AAA=0, NEW=3, BBB=4, END=20)
+    world.flights("AAA-BBB")
+    world.trucks("BBB-END")
+    # NEW-AAA-BBB is seven times the direct way, but NEW-AAA-BBB-END is short enough.
+    assert design_for(world, growth=0.3) == [("open", "BBB", "NEW", 1, 1, 0, 0), ("open", "NEW", "AAA", 3, 1, 0, 0)]
+
+
+def test_a_closure_reports_the_published_routes_that_it_removes(world):
+    world.on_equator(AAA=0, BBB=1, CCC=6, DDD=7, EEE=20)
+    world.flights("AAA-CCC", "CCC-DDD", "DDD-EEE", "BBB-EEE")
+    world.trucks("AAA-BBB")
+    assert design_for(world, growth=-1) == [("close", "AAA", "BBB", 1, 0, 1, 1)]
+
+
+@pytest.mark.parametrize("lanes_per_pass", [1, 2000])
+def test_tied_lanes_and_later_ones_that_fit_spend_the_budget(spark, monkeypatch, lanes_per_pass):
+    monkeypatch.setattr(truck_design, "LANES_PER_PASS", lanes_per_pass)
+    lanes = [("A", 100.0, 5), ("B", 100.0, 5), ("C", 40.0, 1)]
+    rows = [(town, str(market), town, "HUB", miles) for town, miles, markets in lanes for market in range(markets)]
+    markets = frame(spark, "origin string, dest string, lane_origin string, lane_dest string, driven double", *rows)
+    opened = truck_design.open_lanes(Mock(markets=lambda *_: markets), miles=150)
+    assert rows_of(opened) == [("A", "HUB", 100, 5), ("C", "HUB", 40, 1)]
+
+
+def test_the_allocation_equals_offering_every_market_in_turn(spark, sample, sample_sql):
+    waiting, free, flown = Counter(), Counter(), defaultdict(set)
+    for _, origin, dest, day, kg in rows_of(pq.read_table(f"{sample}/freight_demand.parquet")):
+        if None not in (origin, dest, day, kg) and kg > 0:
+            waiting[origin.strip(" "), dest.strip(" "), day - timedelta(day.weekday())] += kg
+    for origin, dest, week, flights, wide, *_ in rows_of(sample_sql.table("lane_weekly_capacity")):
+        free[origin, dest, week] = 150 * wide + 20 * (flights - wide)
+    for origin, dest, _, priority, _, start, end, mode, *_ in rows_of(sample_sql.table("guide_route_legs")):
+        if mode == "F":
+            flown[origin, dest, priority].add((start, end))
+
+    demand, carried = dict(waiting), defaultdict(list)
+    for priority in range(1, 8):
+        lanes = {key: [(*lane, key[2]) for lane in flown[*key[:2], priority]] for key in +waiting}
+        offered = sum((Counter(dict.fromkeys(own, waiting[key])) for key, own in lanes.items()), Counter())
+        grants = {key: [waiting[key] * free[lane] // offered[lane] for lane in own] for key, own in lanes.items()}
+        for key, own in lanes.items():
+            carried[key].append(kg := min(waiting[key], *grants[key] or [0]))
+            waiting[key] -= kg
+            free.subtract(dict.fromkeys(own, kg))
+    expected = [(*key, kg, carried[key][0], sum(carried[key][1:]), waiting[key]) for key, kg in sorted(demand.items())]
+    assert rows_of(demand_allocation(spark, sample, widebody_kg=150, narrowbody_kg=20)) == expected
+    assert any(all(row[4:]) for row in expected)
+
+
+def test_the_guide_without_withdrawn_flights_is_that_of_a_schedule_without_them(spark, sample, sample_sql, tmp_path):
+    standing = sample_sql.query(
+        "FROM (SELECT * REPLACE (trim(origin, ' ') AS origin, trim(dest, ' ') AS dest) FROM flight_schedule)"
+        " ANTI JOIN withdrawn_flights_still_counted USING (op_carrier, op_flight, origin, dest, dep_date, dep_minute)",
+        "withdrawn_flights_still_counted",
+    )
+    for table in Path(sample).glob("*.parquet"):
+        shutil.copyfile(table, tmp_path / table.name)
+    pq.write_table(standing, tmp_path / "flight_schedule.parquet")
+    changes = guide_without_withdrawn_flights(spark, sample).toArrow()
+    for side, results in [("old_priority", sample_sql), ("new_priority", SqlResults(tmp_path))]:
+        expected = results.table("guide_publish").select(["route", "priority"])
+        assert rows_of(changes.select(["route", side]).drop_null()) == rows_of(expected)
+
+
 def test_a_nonstop_that_starts_after_four_weeks_is_missing_in_the_near_term(spark, world):
     for code, lat, west in [("AAA", 0, 0), ("BBB", 1, 5), ("CCC", 0, 10)]:
         world.station(code, lat, west)
