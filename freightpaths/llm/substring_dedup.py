@@ -228,7 +228,7 @@ def _later_windows(work: Workspace, texts: DataFrame, rules: RepeatRules) -> Dat
     )
     expected = (bands.metrics["bands"] or 0) * windows_per_band
     return (
-        shared_keys(join_few(texts, bands, "doc_id"), colliding_windows, expected)
+        shared_keys(join_few(texts, bands, "doc_id").sortWithinPartitions("doc_id"), colliding_windows, expected)
         .where("NOT first")
         .selectExpr("owner AS doc_id", "position AS start", f"position + {width} AS stop")
     )

@@ -7,6 +7,7 @@ from math import ceil
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -38,14 +39,18 @@ def shared_keys(source: DataFrame, entries_of: Callable[[Batches], Iterable[Entr
     ``entries_of`` turns a partition of the source into entries, about ``expected`` in all. They
     cross the network as packed arrays, one per cell of the key space. A hot key does not load its
     cell: each sender routes only its least owner there, and scatters the entries that this one beats.
+
+    A sender that is lost must send the same again, so the source's rows need a fixed order within
+    their partitions, as stored or sorted rows have. Identical entries may come back once or often.
     """
     cells = max(shuffle_partitions(source.sparkSession), ceil(expected / ENTRIES_PER_TASK))
 
     def send(batches: Batches) -> Iterator[pa.RecordBatch]:
         for gathered in _gather(entries_of(batches)):
             entries = _compare(gathered)
-            scattered = mix(entries["key"] + np.arange(len(entries["key"]), dtype=np.uint64))
-            cell = np.where(entries["state"] == _LATER, scattered, entries["key"]) % cells
+            route, later = entries["key"].copy(), np.flatnonzero(entries["state"] == _LATER)
+            route[later] = _identities(entries, later)
+            cell = route % cells
             order = np.argsort(cell.astype(np.min_scalar_type(cells)), kind="stable")
             bounds = run_bounds(cell[order])
             packed = {name: pack(values[order], bounds) for name, values in entries.items()}
@@ -95,7 +100,7 @@ def _gather(produced: Iterable[Entries]) -> Iterator[list[list[np.ndarray]]]:
 
 
 def _compare(parts: list[list[np.ndarray]]) -> dict[str, np.ndarray]:
-    """The entries sorted by key, their states raised by what they tell of each other."""
+    """The distinct entries sorted by key, their states raised by what they tell of each other."""
     order = np.argsort(np.concatenate([part[0] for part in parts]))
     entries = {name: np.concatenate(values)[order] for name, values in zip(_FIELDS, zip(*parts))}
     key, owner, state = entries["key"], entries["owner"], entries["state"]
@@ -108,4 +113,13 @@ def _compare(parts: list[list[np.ndarray]]) -> dict[str, np.ndarray]:
     )
     learned = np.select([owner[repeated] > least, greatest > least], [_LATER, _SHARED], _ALONE)
     state[repeated] = np.maximum(state[repeated], learned)
-    return entries
+
+    # Of identical entries, the one of which most is known stays.
+    repeated = repeated[np.argsort(state[repeated], kind="stable")]
+    copies = repeated[pd.Index(_identities(entries, repeated)).duplicated(keep="last")]
+    return {name: np.delete(values, copies) for name, values in entries.items()}
+
+
+def _identities(entries: dict[str, np.ndarray], some: np.ndarray) -> np.ndarray:
+    key, owner, position = (entries[name][some].astype(np.uint64) for name in ("key", "owner", "position"))
+    return mix(mix(key + mix(owner)) + position)
