@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from freightpaths.runtime.scratch import scratch_folder
+from freightpaths.runtime.session import setting
 from freightpaths.runtime.stage import Stage, store
 from freightpaths.sources.filesystem import FileSystem
 
@@ -41,12 +42,6 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
         yield Workspace(folder)
 
 
-@contextmanager
-def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+def dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark remove the shuffle files of each action in the block as soon as that action ends."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return setting(spark, _SHUFFLE_CLEANUP, "true")
