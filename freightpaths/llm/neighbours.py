@@ -2,8 +2,9 @@
 
 Each curve projects the unit vectors onto a few random axes, shifts them, and orders them by their
 Hilbert key. Spark range-partitions the keys, which gives every vector a position on every curve.
-A query's candidates are the vectors within a window around its own position. Windows are scored
-page by page with the exact cosine, and the best of all curves are merged and ranked again.
+A query's candidates are the vectors within windows around its own key and a few neighbouring ones:
+those it would have just across the nearest folds of the curve. Windows are scored page by page with
+the exact cosine, and the best of all are merged and ranked again.
 
 How wide a window must be depends on the data: narrow where vectors cluster, wide where they are
 spread evenly in many dimensions. So the width is set from a bounded sample of the queries, by how
@@ -14,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +29,12 @@ from freightpaths.runtime.stage import Stage
 from freightpaths.runtime.workspace import Workspace, workspace
 
 _FOUND = "query_id long, vec_id long, score double"
+_FOUND_COLUMNS = ["query_id", "vec_id", "score"]
 _SCORES_AT_ONCE = 1 << 19
 # A matrix product may round equal cosines differently; all within this of the last place are scored again.
 _ROUNDING = 1e-12
+# A curve's coarsest folds lie across its first axes; probes cross only these.
+_PROBED_AXES = 7
 
 
 @dataclass(frozen=True)
@@ -38,6 +44,8 @@ class CurveSearch:
     curves: int = 16
     axes: int = 12
     bits: int = 5
+    #: The windows that a query has on each curve.
+    probes: int = 8
     #: The share of the sampled queries' true neighbours that windows must reach.
     recall: float = 0.97
     #: The most queries that are compared with all rows to set the window.
@@ -51,6 +59,23 @@ class CurveSearch:
             raise ValueError("sizes must be positive, and the recall above 0 and at most 1")
         if self.axes * self.bits > 63:
             raise ValueError("a key has at most 63 bits")
+        if not 1 <= self.probes <= 2 ** min(self.axes, _PROBED_AXES):
+            raise ValueError("there are not that many neighbouring keys")
+
+
+class _Points(NamedTuple):
+    """Ids, unit vectors, and positions on one curve or on all."""
+
+    ids: np.ndarray
+    units: np.ndarray
+    positions: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch | pa.Table, positions: np.ndarray) -> _Points:
+        return cls(column(rows, "vec_id"), _unit_vectors(rows), positions)
+
+    def take(self, some: np.ndarray | slice) -> _Points:
+        return _Points(*(values[some] for values in self))
 
 
 def nearest_neighbours(
@@ -118,7 +143,7 @@ def _unit_vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 
 def _positions(work: Workspace, points: Stage, dimensions: int, search: CurveSearch) -> DataFrame:
-    """For every point, ``positions``: how many vectors precede it on each curve. Queries precede equal keys."""
+    """For every point and ``probe``, how many vectors precede it on each curve. Queries precede equal keys."""
 
     def with_keys(batches: Batches) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(search.seed)
@@ -127,42 +152,49 @@ def _positions(work: Workspace, points: Stage, dimensions: int, search: CurveSea
         axes = np.hstack([np.linalg.qr(frame)[0] for frame in frames])[:, :count].T * dimensions**0.5
         shifts = random.uniform(-0.25, 0.25, (count, 1))
         for batch in filter(len, batches):
-            # Projections are about standard normal; tanh spreads them nearly evenly over the grid.
-            unit_cube = (1 + np.tanh(0.85 * (axes @ _unit_vectors(batch).T + shifts))) / 2
-            cells = np.minimum(unit_cube * 2**search.bits, 2**search.bits - 1)
-            ids = batch.select(["indexed", "vec_id"])
-            for curve, own in enumerate(np.split(cells, search.curves)):
-                keyed = ids.append_column("curve", pa.repeat(curve, len(ids)))
-                yield keyed.append_column("key", pa.array(hilbert_keys(own, search.bits)))
-
-    keys = work.step(points.frame.mapInArrow(with_keys, "indexed long, vec_id long, curve long, key long"))
+            ids, projected = batch.drop_columns("embedding"), axes @ _unit_vectors(batch).T + shifts
+            for curve, own in enumerate(np.split(projected, search.curves)):
+                # Projections are about standard normal; tanh spreads them nearly evenly over the grid.
+                unit_cube = (1 + np.tanh(0.85 * _mirrored(own, column(batch, "probe")))) / 2
+                keys = hilbert_keys(np.minimum(unit_cube * 2**search.bits, 2**search.bits - 1), search.bits)
+                yield ids.append_column("curve", pa.repeat(curve, len(ids))).append_column("key", pa.array(keys))
+
+    probes = points.frame.selectExpr("*", f"explode(sequence(0, IF(indexed = 1, 0, {search.probes - 1}))) AS probe")
+    keys = work.step(probes.mapInArrow(with_keys, "indexed long, vec_id long, probe int, curve long, key long"))
     on_own_curve = f"(before, curve) -> before - curve * {points.metrics['vectors']}L"
     return (
         running_total(work, keys.frame, ["curve", "key", "indexed", "vec_id"], "indexed")
-        .groupBy("indexed", "vec_id")
+        .groupBy("indexed", "vec_id", "probe")
         .agg(*exprs(f"transform(sort_array(collect_list(before)), {on_own_curve}) AS positions"))
     )
 
 
+def _mirrored(projected: np.ndarray, probe: np.ndarray) -> np.ndarray:
+    """Points as [axis, point], each mirrored in the set of axes that is its ``probe``-th shortest to cross."""
+    probing = np.flatnonzero(probe)
+    choices = np.arange(2 ** min(len(projected), _PROBED_AXES))[:, None] >> np.arange(len(projected)) & 1
+    by_length = np.argsort(np.abs(projected[:, probing]).T @ choices.T, axis=1)
+    mirrored = projected.copy()
+    mirrored[:, probing] *= 1 - 2 * choices[by_length[np.arange(len(probing)), probe[probing]]].T
+    return mirrored
+
+
 def _window_reach(placed: DataFrame, k: int, search: CurveSearch) -> int:
-    """How many vectors a window takes on either side of its query."""
-    queries, vectors = (placed.where(f"indexed = {flag}").drop("indexed") for flag in (0, 1))
-    sample = queries.orderBy(*exprs("xxhash64(vec_id)")).limit(search.sample_queries).toArrow()
+    """How many vectors a window takes on either side of its key."""
+    queries, vectors = (placed.where(f"indexed = {flag}") for flag in (0, 1))
+    shuffled = queries.orderBy(*exprs("xxhash64(vec_id)", "vec_id"))
+    sample = shuffled.limit(search.sample_queries * search.probes).toArrow()
     shipped = vectors.sparkSession.sparkContext.broadcast(sample)
 
     def true_neighbours(batches: Batches) -> Iterator[pa.RecordBatch]:
+        probes = np.stack(column(shipped.value, "positions")).reshape(-1, search.probes, search.curves)
+        asking = _Points.of(shipped.value[:: search.probes], probes)
         for batch in filter(len, batches):
-            query, vector, score = _nearest(shipped.value, batch, k)
-            own, other = (np.stack(column(rows, "positions")) for rows in (shipped.value, batch))
-            ahead = other[vector] - own[query]
-            yield pa.record_batch(
-                {
-                    "query_id": column(shipped.value, "vec_id")[query],
-                    "vec_id": column(batch, "vec_id")[vector],
-                    "score": score,
-                    "reach": np.maximum(ahead + 1, -ahead).min(axis=1),
-                }
-            )
+            held = _Points.of(batch, np.stack(column(batch, "positions"))[:, None])
+            query, vector, score = _nearest(asking, held, k)
+            ahead = held.positions[vector] - asking.positions[query]
+            reach = np.maximum(ahead + 1, -ahead).min(axis=(1, 2))
+            yield pa.record_batch([asking.ids[query], held.ids[vector], score, reach], [*_FOUND_COLUMNS, "reach"])
 
     needed = []
     if len(sample):
@@ -183,11 +215,17 @@ def _search_windows(work: Workspace, placed: DataFrame, count: int, reach: int,
     pages = work.step(queries.groupBy("curve", "page").agg(*exprs(f"ceil(count(*) / {page_rows}) AS copies")))
 
     def score_page(rows: pa.Table) -> pa.Table:
-        asking, held = (rows.filter(column(rows, "indexed") == flag) for flag in (0, 1))
-        query, vector, score = _nearest(asking, held, k, reach)
-        return pa.table(
-            {"query_id": column(asking, "vec_id")[query], "vec_id": column(held, "vec_id")[vector], "score": score}
-        )
+        rows = rows.sort_by("position")
+        points = _Points.of(rows, column(rows, "position"))
+        windows, page = (points.take(column(rows, "indexed") == flag) for flag in (0, 1))
+        found = []
+        # Windows that nearly coincide are scored together, against just the vectors that they cover.
+        for start, stop in pairwise(run_bounds(windows.positions // max(reach // 2, 32))):
+            asking = windows.take(slice(start, stop))
+            held = page.take(slice(*np.searchsorted(page.positions, asking.positions[[0, -1]] + [-reach, reach])))
+            query, vector, score = _nearest(asking, held, k, reach)
+            found.append((asking.ids[query], held.ids[vector], score))
+        return pa.table(_joined(found), _FOUND_COLUMNS)
 
     key = ["curve", "page", "copy"]
     return (
@@ -200,30 +238,27 @@ def _search_windows(work: Workspace, placed: DataFrame, count: int, reach: int,
     )
 
 
-def _nearest(
-    queries: pa.Table, vectors: pa.Table | pa.RecordBatch, k: int, reach: int | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _nearest(asking: _Points, held: _Points, k: int, reach: int | None = None) -> list[np.ndarray]:
     """Row numbers and cosines of each query's ``k`` nearest vectors, within ``reach`` of its position if given."""
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(queries) and len(vectors):
-        asking, held, held_ids = _unit_vectors(queries), _unit_vectors(vectors), column(vectors, "vec_id")
-        step = _SCORES_AT_ONCE // len(held) + 1
-        for first in range(0, len(asking), step):
-            some = queries[first : first + step]
-            allowed = column(some, "vec_id")[:, None] != held_ids
-            if reach is not None:
-                position, other = column(some, "position")[:, None], column(vectors, "position")
-                allowed &= (other >= position - reach) & (other < position + reach)
-            rough = np.where(allowed, asking[first : first + step] @ held.T, -np.inf)
-            last = -min(k, len(held))
-            query, vector = np.nonzero(allowed & (rough >= np.partition(rough, last, axis=1)[:, [last]] - _ROUNDING))
-            query += first
-            lots = np.array_split(np.arange(len(query)), len(query) * held.shape[1] // _SCORES_AT_ONCE + 1)
-            score = np.concatenate([(asking[query[lot]] * held[vector[lot]]).sum(axis=1) for lot in lots])
-            best = np.lexsort((held_ids[vector], -score, query))[ranges(0, np.diff(run_bounds(query))) < k]
-            found.append((query[best], vector[best], score[best]))
-    query, vector, score = map(np.concatenate, zip(*found))
-    return query, vector, score
+    found, step, last = [], _SCORES_AT_ONCE // len(held.ids) + 1, -min(k, len(held.ids))
+    for first in range(0, len(asking.ids), step):
+        some = asking.take(slice(first, first + step))
+        allowed = some.ids[:, None] != held.ids
+        if reach is not None:
+            ahead = held.positions - some.positions[:, None]
+            allowed &= (ahead >= -reach) & (ahead < reach)
+        rough = np.where(allowed, some.units @ held.units.T, -np.inf)
+        query, vector = np.nonzero(allowed & (rough >= np.partition(rough, last, axis=1)[:, [last]] - _ROUNDING))
+        lots = np.array_split(np.arange(len(query)), len(query) * held.units.shape[1] // _SCORES_AT_ONCE + 1)
+        score = np.concatenate([(some.units[query[lot]] * held.units[vector[lot]]).sum(axis=1) for lot in lots])
+        best = np.lexsort((held.ids[vector], -score, query))[ranges(0, np.diff(run_bounds(query))) < k]
+        found.append((first + query[best], vector[best], score[best]))
+    return _joined(found)
+
+
+def _joined(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    return [np.concatenate(parts) for parts in zip(nothing, *found)]
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

@@ -23,8 +23,8 @@ def test_the_curve_visits_every_cell_once_by_unit_steps(axes, bits):
     assert set(np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1)) == {1}
 
 
-@pytest.mark.parametrize(("spread", "widest_window"), [(0.15, 0.02), (100.0, 0.25)])
-def test_recall_on_clustered_and_on_structureless_vectors(spark, monkeypatch, spread, widest_window):
+@pytest.mark.parametrize("spread", [0.15, 100.0])
+def test_recall_on_clustered_and_on_structureless_vectors(spark, monkeypatch, spread):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(100, 32))[random.integers(100, size=3000)] + random.normal(0, spread, (3000, 32))
     vectors = vectors.astype(np.float32).astype(float)
@@ -41,7 +41,7 @@ def test_recall_on_clustered_and_on_structureless_vectors(spark, monkeypatch, sp
     assert len(true & {(query, other) for query, _, other, _ in found}) >= 0.9 * len(true)
     assert [score for *_, score in found] == pytest.approx([cosines[row[0], row[2]] for row in found], abs=1e-14)
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
-    assert 2 * reaches[0] < widest_window * len(vectors)
+    assert 2 * reaches[0] < 0.02 * len(vectors)
 
 
 def test_a_hot_vector_is_split_over_pages_and_ties_go_to_smaller_ids(spark):
