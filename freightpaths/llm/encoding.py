@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import string
 from itertools import chain
 
 import numpy as np
@@ -16,14 +18,16 @@ from freightpaths.llm.support.arrays import bounds_of, pack, portions, ranges, t
 MEMO_BYTES = 48 << 20
 
 _BYTES_PER_CALL = 1 << 12
+_IS_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
 class Encoder:
     """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A plain byte-level tokenizer never merges a space with a visible character before it. Texts are
-    cut at such spaces, and the ids of the resulting words are remembered. Any other tokenizer gets
-    whole texts.
+    A plain byte-level tokenizer never merges a space with a visible character before it, nor
+    punctuation with a letter or digit before it. Texts are cut at such places, except inside added
+    tokens, and the ids of the resulting words are remembered. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str, dtype: str) -> None:
@@ -31,6 +35,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _is_plain_byte_level(self._tokenizer)
+        # Without added tokens, the pattern is a byte that UTF-8 never has.
+        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added_tokens = re.compile(b"|".join(map(re.escape, sorted(added, key=len, reverse=True))) or b"\xff")
         self._words = pa.array([], pa.binary())
         self._ids, self._bounds = np.zeros(0, dtype), np.zeros(1, np.int64)
 
@@ -58,6 +65,10 @@ class Encoder:
             last, lead = data[spaces - 1], data[spaces - 2]
             # The two-byte characters from U+00C0 on are no white space either.
             begins[spaces] = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+            marks = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_IS_PUNCTUATION), bool)) + 1
+            begins[marks] = _IS_ALPHANUMERIC[data[marks - 1]]
+            for added in self._added_tokens.finditer(data.tobytes()):
+                begins[added.start() + 1 : added.end()] = False
         begins[offsets] = True
         cuts = np.flatnonzero(begins)
         return pack(data, cuts), np.searchsorted(cuts, offsets)
@@ -99,5 +110,5 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
