@@ -32,6 +32,7 @@ from freightpaths.functions.expressions import exprs
 from freightpaths.llm.encoding import Encoder
 from freightpaths.llm.support.arrays import Batches, column, pack, text_slices
 from freightpaths.llm.support.tables import running_total, text_bytes
+from freightpaths.runtime.session import setting
 from freightpaths.runtime.workspace import dropping_shuffles, workspace
 
 #: Beyond this many shards, they grow in size and not in number.
@@ -51,7 +52,8 @@ _CHUNK = pa.schema(
     }
 )
 _CHUNK_OPTIONS = {"compression": "snappy", "parquet.block.size": str(8 << 20), "parquet.enable.dictionary": "false"}
-_TEXT_AT_ONCE = 8 << 20
+# Spark holds several copies of an Arrow batch, so it is asked for no more text than is encoded at once.
+_TEXT_AT_ONCE, _ARROW_BATCH = 8 << 20, "7m"
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,7 @@ def write_token_files(
         .selectExpr("spark_partition_id() AS shard", "doc_id", "text")
         .mapInArrow(encode_shard, from_arrow_schema(_CHUNK))
     )
-    with dropping_shuffles(spark):
+    with dropping_shuffles(spark), setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH):
         chunks.write.options(**_CHUNK_OPTIONS).parquet(f"{folder}/chunks")
     with workspace(spark) as work:
         listed = _chunks(spark, folder).selectExpr(
