@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import string
 from itertools import chain
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from freightpaths.llm.support.arrays import bounds_of, pack, portions, ranges, text_slices, unpack
@@ -31,13 +33,17 @@ class Encoder:
     """
 
     def __init__(self, definition: str, dtype: str) -> None:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _is_plain_byte_level(self._tokenizer)
+        added = {at: token.content.encode() for at, token in self._tokenizer.get_added_tokens_decoder().items()}
         # Without added tokens, the pattern is a byte that UTF-8 never has.
-        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._added_tokens = re.compile(b"|".join(map(re.escape, sorted(added, key=len, reverse=True))) or b"\xff")
+        self._added = re.compile(b"|".join(map(re.escape, sorted(added.values(), key=len, reverse=True))) or b"\xff")
+        spellings = {at: token for token, at in self._tokenizer.get_vocab().items()} | added
+        self._token_bytes = np.array([len(spellings.get(at, "")) for at in range(max(spellings) + 1)])
         self._words = pa.array([], pa.binary())
         self._ids, self._bounds = np.zeros(0, dtype), np.zeros(1, np.int64)
 
@@ -59,19 +65,24 @@ class Encoder:
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words, and the word at which each text begins."""
         data, offsets = unpack(texts)
-        begins = np.zeros(len(data) + 1, bool)
+        begins = self._safe_cuts(data)
+        begins[offsets] = True
+        cuts = np.flatnonzero(begins)
+        return pack(data, cuts), np.searchsorted(cuts, offsets)
+
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each byte, whether cutting the text before it leaves all ids as they are."""
+        safe = np.zeros(len(data) + 1, bool)
         if self._may_cut:
             spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
             last, lead = data[spaces - 1], data[spaces - 2]
             # The two-byte characters from U+00C0 on are no white space either.
-            begins[spaces] = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+            safe[spaces] = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
             marks = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_IS_PUNCTUATION), bool)) + 1
-            begins[marks] = _IS_ALPHANUMERIC[data[marks - 1]]
-            for added in self._added_tokens.finditer(data.tobytes()):
-                begins[added.start() + 1 : added.end()] = False
-        begins[offsets] = True
-        cuts = np.flatnonzero(begins)
-        return pack(data, cuts), np.searchsorted(cuts, offsets)
+            safe[marks] = _IS_ALPHANUMERIC[data[marks - 1]]
+            for token in self._added.finditer(data.tobytes()):
+                safe[token.start() + 1 : token.end()] = False
+        return safe
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where distinct words are remembered, once the new ones have been encoded."""
@@ -87,28 +98,37 @@ class Encoder:
 
         ids, counts = [self._ids], [np.diff(self._bounds)]
         for some in portions(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL):
-            some_ids, some_counts = self._ask(new[some].cast(pa.string()).to_pylist())
-            ids.append(np.array(some_ids, self._ids.dtype))
+            some_ids, some_counts = self._ask(new[some])
+            ids.append(some_ids)
             counts.append(some_counts)
         self._words = pa.concat_arrays([self._words, new])
         self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(counts))
         return entries
 
-    def _ask(self, words: list[str]) -> tuple[list[int], np.ndarray]:
-        """The ids of all the words in turn, and how many each has."""
-        if self._may_cut:
-            encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            return encoded.ids, np.bincount(np.array(encoded.word_ids, int), minlength=len(words))
-        each = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in words]
-        return list(chain.from_iterable(each)), np.array([len(ids) for ids in each])
+    def _ask(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the words in turn, and how many each has.
+
+        One long text costs half as much as its words do, so words are joined wherever a cut would be safe.
+        """
+        data, offsets = unpack(words)
+        texts = pack(data, offsets[~self._safe_cuts(data)[offsets]]).cast(pa.string()).to_pylist()
+        each = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(each), self._ids.dtype)
+        if not self._may_cut:
+            return ids, np.array([len(own) for own in each])
+        return ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), offsets))
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    """Whether texts are split by the usual pattern, and tokens spell them with one character per byte."""
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(model.token_to_id(symbol) is not None for symbol in ByteLevel.alphabet())
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
