@@ -12,7 +12,7 @@ from freightpaths.functions.routes import MARKET, market_rank, market_so_far, ro
 from freightpaths.functions.rules import widebody_available
 from freightpaths.operators.geography import DetourLimits
 from freightpaths.operators.paths import SOURCE_PRIORITY, one_per_route
-from freightpaths.runtime.joins import fan_out_join, spread, stack, tasks_for
+from freightpaths.runtime.joins import fan_out_join, has_too_few_partitions, spread, stack, tasks_for
 from freightpaths.runtime.stage import Stage, materialize
 
 _BASE_ORDER = f"stops, {SOURCE_PRIORITY}, tot_freq DESC, circuity, wb_available DESC, tot_wb DESC, route"
@@ -83,7 +83,8 @@ def truck_proposals(base: Stage, flight_edges: Stage, legs: TruckLegs, config: R
     at_front, at_end = 1 + legs.pickups_per_hub, 1 + legs.deliveries_per_hub
     extended = with_flown_legs(base.frame, flight_edges)
     tasks = tasks_for(base.rows * at_front * at_end)
-    if legs.pickups.is_small and tasks > 1:
+    # The base is stored by market, and stays so while flights are looked up by broadcast.
+    if legs.pickups.is_small and (not flight_edges.is_small or has_too_few_partitions(base, tasks)):
         extended = spread(extended, tasks, *MARKET)
     extended = _optionally_join(extended, legs.pickups, "origin", "front_truck", "pickup", at_front)
     extended = _optionally_join(extended, legs.deliveries, "dest", "end_truck", "delivery", at_end)

@@ -25,8 +25,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def spread(frame: DataFrame, tasks: int, *keys: str) -> DataFrame:
     """Repartition for so many tasks, up to the session's shuffle partitions, which adaptive execution may not merge."""
-    available = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(1, min(tasks, available)), *keys)
+    return frame.repartition(_affordable(frame, tasks), *keys)
+
+
+def has_too_few_partitions(stage: Stage, tasks: int) -> bool:
+    """Whether :func:`spread` would more than double the stage's tasks, and so be worth its shuffle."""
+    wanted = _affordable(stage.frame, tasks)
+    return wanted > 2 and wanted > 2 * stage.frame.rdd.getNumPartitions()
 
 
 def tasks_for(rows: float) -> int:
@@ -61,3 +66,7 @@ def fan_out_join(left: Stage, right: Stage, on: list[str], growth: float = 20) -
     )
     keys = [*on, "salt"]
     return spread(salted, tasks, *keys).join(spread(repeated, tasks, *keys).hint("merge"), keys).drop("salt")
+
+
+def _affordable(frame: DataFrame, tasks: int) -> int:
+    return max(1, min(tasks, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
