@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -15,23 +15,26 @@ from freightpaths.runtime.stage import Stage, store
 from freightpaths.sources.filesystem import FileSystem
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """Stores steps as tables. A stored step needs its shuffle files no more, so they go at once."""
+    """Stores steps as tables, with little disk and memory.
+
+    A stored step needs its shuffle files no more, so they go at once. Spark and Python each hold
+    several copies of an Arrow batch, so a step's batches are kept small.
+    """
 
     folder: str
 
     def step(self, frame: DataFrame, **metrics: str) -> Stage:
         """Store a result that is readable until the workspace closes."""
-        with dropping_shuffles(frame.sparkSession):
-            return store(frame, f"{self.folder}/{uuid4().hex}", **metrics)
+        return _store_lean(frame, f"{self.folder}/{uuid4().hex}", metrics)
 
     def keep(self, frame: DataFrame) -> Stage:
         """Store a result that outlives the workspace."""
-        with dropping_shuffles(frame.sparkSession):
-            return store(frame)
+        return _store_lean(frame, None, {})
 
 
 @contextmanager
@@ -45,3 +48,8 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
 def dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark remove the shuffle files of each action in the block as soon as that action ends."""
     return setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
+def _store_lean(frame: DataFrame, location: str | None, metrics: Mapping[str, str]) -> Stage:
+    with dropping_shuffles(frame.sparkSession), setting(frame.sparkSession, _ARROW_BATCH_BYTES, "4m"):
+        return store(frame, location, **metrics)
