@@ -18,9 +18,12 @@ from freightpaths.llm.queries import pack_documents, read_table
 from freightpaths.llm.substring_dedup import remove_repeats
 from freightpaths.runtime.workspace import workspace
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the languages that the corpus is labelled with."""
+    _use_small_batches(spark)
     return keep_identified(docs, fit_language_model(docs), min_score=0.5)
 
 
@@ -44,9 +47,20 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Assign every document, in pieces if it is very long, to a training sequence."""
+    _use_small_batches(spark)
     return pack_documents(docs)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand texts to Python a few megabytes at a time.
+
+    Workers live through all stages and keep the memory that their largest batch took. The setting
+    stays, because Spark reads it only when the caller writes the stage's result.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 STAGES = [
     ("language_id", filter_by_language),
     ("near_duplicates", keep_one_of_each_class),
