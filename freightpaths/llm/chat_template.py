@@ -52,11 +52,11 @@ class ChatTemplate:
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), max_turns: int = 1024) -> DataFrame:
-    """From canonical turns, rows of ``conv_id``, ``part``, ``n_turns``, ``formatted`` and ``loss_spans``.
+    """From canonical turns, rows of ``conv_id``, ``part``, ``n_parts``, ``n_turns``, ``formatted`` and ``loss_spans``.
 
     The spans have the ``start`` and ``stop``, in code points from 0, of the texts to train on. A
     conversation is one row, part 0, unless it has more than ``max_turns``. Then it goes on in
-    further parts, which different tasks build.
+    further parts, which different tasks build. The turns of all others are shuffled just once.
 
     Turns follow ``position``, nulls last, then ``index``, role and text; repeated rows are repeated
     turns. Null roles and texts are empty, and rows without ``conv_id`` are one conversation. Other
@@ -73,7 +73,6 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     span = f"named_struct('start', stop - {len(template.end)} - length(body), 'stop', stop - {len(template.end)})"
     return (
         _in_parts(turns, max_turns)
-        .repartition("conv_id", "part")
         .selectExpr(
             "*",
             f"concat({literal(template.start)}, {template.escape('role')}, {literal(template.separator)}) AS head",
@@ -81,7 +80,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
         )
         .selectExpr("*", f"sum(length(head) + length(body) + {len(template.end)}) OVER ({in_order}) AS stop")
         .selectExpr("*", f"concat(head, body, {literal(template.end)}) AS written")
-        .groupBy("conv_id", "part")
+        .groupBy("conv_id", "part", "n_parts")
         .agg(
             *exprs(
                 "count(*) AS n_turns",
@@ -112,13 +111,15 @@ def _exactly(text: str) -> str:
 
 
 def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add each turn's ``part``. Only the turns of long conversations have to be numbered for that."""
+    """The turns partitioned by ``part``, with their conversation's ``n_parts``. Only long ones have to be numbered."""
     if max_turns < 1:
         raise ValueError("a part has at least one turn")
     keyed = turns.selectExpr("*", "struct(conv_id) AS conversation")
     long = store(keyed.groupBy("conversation").count().where(f"count > {max_turns}"))
+    whole = [*turns.columns, "0L AS part", "1L AS n_parts"]
     if not long.rows:
-        return turns.selectExpr("*", "0L AS part")
+        # Catalyst drops a constant from the keys of later steps, and would then shuffle again by the rest.
+        return turns.repartition("conv_id").selectExpr(*whole)
     with workspace(turns.sparkSession) as work:
         # The stored serial number lets even identical turns spread over several ranges.
         many = work.step(
@@ -129,8 +130,10 @@ def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
         starts = work.step(running_total(work, long.frame, ["conversation"], "count"))
         numbered = work.keep(
             running_total(work, many.frame, ["conversation", *_TURN_ORDER, "serial"], "one")
-            .join(starts.lookup("conversation", "before AS first"), "conversation")
-            .selectExpr(*turns.columns, f"(before - first) DIV {max_turns} AS part")
+            .join(starts.lookup("conversation", "before AS first", "count"), "conversation")
+            .selectExpr(
+                *turns.columns, f"(before - first) DIV {max_turns} AS part", f"ceil(count / {max_turns}) AS n_parts"
+            )
         )
-    short = keyed.join(long.lookup(), "conversation", "left_anti").selectExpr(*turns.columns, "0L AS part")
-    return short.unionByName(numbered.frame)
+    short = keyed.join(long.lookup(), "conversation", "left_anti").selectExpr(*whole)
+    return short.unionByName(numbered.frame).repartition("conv_id", "part")

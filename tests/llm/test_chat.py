@@ -91,8 +91,16 @@ def test_odd_rows_have_a_place_and_a_huge_conversation_is_built_in_parts(spark,
     parts = parse_conversations(format_conversations(turns, max_turns=10)).orderBy("conv_id", "part").collect()
     sizes = [(None, 0, 10), (None, 1, 10), (None, 2, 5), (1, 0, 4), (2, 0, 10), (2, 1, 10), (2, 2, 10), (2, 3, 4)]
     assert [(row.conv_id, row.part, row.n_turns) for row in parts] == sizes
+    assert {(row.conv_id, row.n_parts) for row in parts} == {(None, 3), (1, 1), (2, 4)}
     assert [turn.text for row in parts for turn in row.turns] == [row[4] or "" for row in huge[:25] + odd + huge[25:]]
 
 
+@pytest.mark.parametrize("max_turns", [2, 10])
+def test_turns_are_shuffled_once(spark, max_turns):
+    turns = frame(spark, TURNS, (0, 0, 0, "user", "a"), *((1, at, 0, "user", "b") for at in range(5)))
+    plan = format_conversations(turns, max_turns=max_turns)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_no_records_give_no_conversations(spark):
     assert format_conversations(canonical_turns(convert_records(frame(spark, RECORDS)))).count() == 0
