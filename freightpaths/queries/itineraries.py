@@ -23,8 +23,8 @@ def itinerary_legs(spark: SparkSession, source: Source, config: RoutingConfig =
 def itinerary_scores(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each itinerary's verdict under all routing rules, with the scores of those that pass."""
     run = open_run(spark, source, config)
-    submitted = run.inputs.read("itineraries")
-    return itineraries.score_itineraries(submitted, run.edges, run.stored_truck_only, run.limits, config)
+    edges, truck_only, limits = run.together("edges", "stored_truck_only", "limits")
+    return itineraries.score_itineraries(run.inputs.read("itineraries"), edges, truck_only, limits, config)
 
 
 def frequent_itinerary_legs(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cached_property
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,3 +19,20 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+class built_once[T](cached_property[T]):
+    """A cached property for several threads: the first to ask builds it, and the others share its value or error."""
+
+    def __get__(self, instance: object, owner: type | None = None) -> T:
+        if instance is None:
+            return self
+        pending, own = vars(instance).setdefault("_pending", {}), Future()
+        first = pending.setdefault(self.attrname, own)
+        if first is own:
+            try:
+                own.set_result(super().__get__(instance, owner))
+            except BaseException as error:
+                own.set_exception(error)
+            del pending[self.attrname]
+        return first.result()

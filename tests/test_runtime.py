@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from itertools import accumulate
 from pathlib import Path
 from unittest.mock import Mock, call
@@ -12,7 +13,7 @@ import pytest
 
 from freightpaths.operators import trucks
 from freightpaths.runtime import joins, order_statistics
-from freightpaths.runtime.concurrency import concurrently
+from freightpaths.runtime.concurrency import built_once, concurrently
 from freightpaths.runtime.scratch import checkpoint_folder
 from freightpaths.runtime.stage import materialize
 from freightpaths.runtime.workspace import workspace
@@ -149,6 +150,21 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)
 
 
+def test_a_stage_that_several_threads_want_is_built_once_and_a_failed_one_again(spark):
+    outcomes = Mock(side_effect=[OSError, "built", "built twice"])
+
+    class Job:
+        @built_once
+        def stage(self) -> str:
+            time.sleep(0.1)
+            return outcomes()
+
+    job = Job()
+    with pytest.raises(OSError):
+        concurrently(spark, lambda: job.stage)
+    assert concurrently(spark, *[lambda: job.stage] * 4) == ["built"] * 4
+
+
 def test_schedule_filters_and_columns_reach_the_scan(sample_run, plan_of):
     plan = plan_of(sample_run.counted_flights, "formatted")
     for pushed in ("EqualTo(op_carrier,ZZ)", "LessThanOrEqual(dep_date,2024-04-30)", "Not(EqualTo(publish_code,X))"):
