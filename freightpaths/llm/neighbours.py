@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from freightpaths.functions.expressions import exprs
 from freightpaths.llm.support.arrays import Batches, column, ranges, run_bounds
 from freightpaths.llm.support.tables import running_total, shuffle_partitions
+from freightpaths.runtime.joins import stack
 from freightpaths.runtime.stage import Stage
 from freightpaths.runtime.workspace import Workspace, workspace
 
@@ -52,6 +53,8 @@ class CurveSearch:
     sample_queries: int = 256
     #: The most vectors, and about the most queries, that one group of a task holds.
     page_rows: int = 4096
+    #: Each curve shuffles a copy of the vectors. A pass takes as many curves as fit in this size, and at least one.
+    pass_bytes: int = 8 << 30
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -92,21 +95,12 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("k must be positive")
     with workspace(vectors.sparkSession) as work:
-        vectors, queries = _usable(vectors), _usable(queries)
-        lengths = vectors.groupBy(*exprs("size(embedding) AS length")).count()
-        dimensions = lengths.selectExpr("max(struct(count, length)).length").first()[0] or 0
-        points = work.step(
-            vectors.selectExpr("*", "1L AS indexed")
-            .unionByName(queries.selectExpr("*", "0L AS indexed"))
-            .where(f"size(embedding) = {dimensions}")
-            .groupBy("indexed", "vec_id")
-            .agg(*exprs("max(embedding) AS embedding")),
-            vectors="count_if(indexed = 1)",
-        )
-        placed = work.step(points.frame.join(_positions(work, points, dimensions, search), ["indexed", "vec_id"]))
+        placed = _place(work, _usable(vectors), _usable(queries), search)
         reach = _window_reach(placed.frame, k, search)
-        found = _search_windows(work, placed.frame, points.metrics["vectors"], reach, k, search.page_rows)
-        return work.keep(_best(found, k)).frame
+        passes = batched(range(search.curves), min(max(search.pass_bytes // (placed.size_bytes + 1), 1), search.curves))
+        *earlier, last = (_search_windows(work, placed, curves, reach, k, search.page_rows) for curves in passes)
+        stored = [work.step(_best(found, k).drop("rank")).frame for found in earlier]
+        return work.keep(_best(stack([*stored, last]), k)).frame
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -134,6 +128,24 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
+def _place(work: Workspace, vectors: DataFrame, queries: DataFrame, search: CurveSearch) -> Stage:
+    """Every vector, which is ``indexed``, and every ``probe`` of a query, with its ``positions`` on all curves."""
+    lengths = vectors.groupBy(*exprs("size(embedding) AS length")).count()
+    dimensions = lengths.selectExpr("max(struct(count, length)).length").first()[0] or 0
+    counted = {"vectors": "count_if(indexed = 1)"}
+    with workspace(vectors.sparkSession) as for_keys:
+        points = for_keys.step(
+            vectors.selectExpr("*", "1L AS indexed")
+            .unionByName(queries.selectExpr("*", "0L AS indexed"))
+            .where(f"size(embedding) = {dimensions}")
+            .groupBy("indexed", "vec_id")
+            .agg(*exprs("max(embedding) AS embedding")),
+            **counted,
+        )
+        positions = _positions(for_keys, points, dimensions, search)
+        return work.step(points.frame.join(positions, ["indexed", "vec_id"]), **counted)
+
+
 def _unit_vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     values = pa.chunked_array(rows["embedding"]).combine_chunks().flatten().to_numpy()
     matrix = values.astype(np.float64).reshape(len(rows), -1)
@@ -204,9 +216,12 @@ def _window_reach(placed: DataFrame, k: int, search: CurveSearch) -> int:
     return max(int(np.quantile(needed or [0], search.recall, method="higher")), k + 1)
 
 
-def _search_windows(work: Workspace, placed: DataFrame, count: int, reach: int, k: int, page_rows: int) -> DataFrame:
+def _search_windows(
+    work: Workspace, placed: Stage, curves: tuple[int, ...], reach: int, k: int, page_rows: int
+) -> DataFrame:
     """The ``k`` best of each window on each page that it touches. A page that many queries want is copied."""
-    on_curves = placed.selectExpr("indexed", "vec_id", "embedding", "posexplode(positions) AS (curve, position)")
+    on_all = placed.frame.selectExpr("indexed", "vec_id", "embedding", "posexplode(positions) AS (curve, position)")
+    on_curves, count = on_all.where(on_all["curve"].isin(*curves)), placed.metrics["vectors"]
     first, last = f"greatest(position - {reach}L, 0)", f"least(position + {reach}L, {count}L) - 1"
     queries = on_curves.where("indexed = 0").selectExpr(
         "*", f"explode(sequence({first} DIV {page_rows}, ({last}) DIV {page_rows})) AS page"
@@ -232,7 +247,7 @@ def _search_windows(work: Workspace, placed: DataFrame, count: int, reach: int,
         queries.join(pages.lookup(), key[:2])
         .selectExpr("*", "pmod(xxhash64(vec_id), copies) AS copy")
         .unionByName(vectors.join(pages.lookup(), key[:2]).selectExpr("*", "explode(sequence(0L, copies - 1)) AS copy"))
-        .repartition(shuffle_partitions(placed.sparkSession), *key)
+        .repartition(shuffle_partitions(on_curves.sparkSession), *key)
         .groupBy(*key)
         .applyInArrow(score_page, _FOUND)
     )

@@ -51,6 +51,16 @@ def test_a_hot_vector_is_split_over_pages_and_ties_go_to_smaller_ids(spark):
     assert rows_of(found.drop("score")) == expected
 
 
+def test_searching_curve_by_curve_finds_the_same_as_one_pass(spark):
+    table = frame(spark, EMBEDDINGS, *enumerate(np.random.default_rng(2).normal(size=(400, 16)).tolist()))
+    at_once, one_by_one = (
+        rows_of(nearest_neighbours(table, table, search=CurveSearch(curves=3, recall=0.5, pass_bytes=size)))
+        for size in (1 << 30, 1)
+    )
+    assert len(at_once) == 5 * 400
+    assert one_by_one == at_once
+
+
 def test_unusable_rows_take_no_part(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [1.0, -inf], [1.0, 1.0, 1.0]]
