@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
-from typing import Any
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +12,7 @@ from freightpaths.operators import manual, network, published, ranking, schedule
 from freightpaths.operators.geography import DetourLimits, Geography
 from freightpaths.operators.paths import finalize
 from freightpaths.operators.search import PathSearch
-from freightpaths.runtime.concurrency import built_once, concurrently
+from freightpaths.runtime.concurrency import concurrently
 from freightpaths.runtime.stage import Stage, materialize
 from freightpaths.sources.files import no_rows
 from freightpaths.sources.inputs import Inputs
@@ -39,10 +39,6 @@ class Run:
         if lanes is not None:
             self.flown_lanes = materialize(lanes)
 
-    def together(self, *stages: str) -> list[Any]:
-        """The named stages, built side by side, so that small jobs run while the schedule is being reduced."""
-        return concurrently(self.spark, *(partial(getattr, self, name) for name in stages))
-
     def station_dimension(self, *sources: str) -> DataFrame:
         """One row per station, from all four station inputs or only the named ones."""
         return stations.station_dimension(**{name: self.inputs.read(name) for name in sources or _STATION_INPUTS})
@@ -51,17 +47,17 @@ class Run:
         """A geography that knows only what the named station inputs say, for jobs that need no more."""
         return Geography(self.station_dimension(*sources), self.config)
 
-    @built_once
+    @cached_property
     def gateways(self) -> DataFrame:
         """The codes of the home stations where freight may connect."""
         return self.station_dimension("station_master").where("gateway").selectExpr("code")
 
-    @built_once
+    @cached_property
     def geography(self) -> Geography:
         """Station facts and distances."""
         return self.geography_from(*_STATION_INPUTS)
 
-    @built_once
+    @cached_property
     def limits(self) -> DetourLimits:
         """The detour allowed for each direct distance."""
         return DetourLimits(self.inputs.read("circuity_bands"), self.geography)
@@ -70,120 +66,121 @@ class Run:
         """The rows from a station that sends freight to one that receives it."""
         return schedule.between_freight_stations(rows, self.inputs.read("station_products"))
 
-    @built_once
+    @cached_property
     def operated_flights(self) -> DataFrame:
         """The carrier's own passenger listings within the horizon, in all publications."""
         return schedule.operated_flights(self.inputs.read("flight_schedule"), self.config)
 
-    @built_once
+    @cached_property
     def latest_rows(self) -> DataFrame:
         """The distinct rows of each freight-carrying flight's newest publication, with their ``copies``."""
         return schedule.latest_rows(self.between_freight_stations(self.operated_flights))
 
-    @built_once
+    @cached_property
     def latest_schedule(self) -> DataFrame:
         """:attr:`latest_rows` with every repeat as a row of its own."""
         return schedule.repeat_copies(self.latest_rows)
 
-    @built_once
+    @cached_property
     def counted_flights(self) -> DataFrame:
         """The latest schedule with one row per flight and counts in place of repeats."""
         return self.between_freight_stations(schedule.count_flights(self.operated_flights))
 
-    @built_once
+    @cached_property
     def flown_lanes(self) -> Stage:
         """The statistics of every lane that the carrier flies: all that later stages need of the schedule."""
         return materialize(schedule.lane_statistics(schedule.count_flights(self.operated_flights), self.config))
 
-    @built_once
+    @cached_property
     def lanes(self) -> DataFrame:
         """Daily frequency and wide-body service of the lanes between freight stations."""
         return self.between_freight_stations(self.flown_lanes.frame)
 
-    @built_once
+    @cached_property
     def truck_lanes(self) -> DataFrame:
         """The distinct lanes of the truck timetable."""
         return network.truck_lanes(self.inputs.read("truck_schedule"))
 
-    @built_once
+    @cached_property
     def truck_only_stations(self) -> DataFrame:
         """Stations on truck lanes that handle no air freight."""
         return network.truck_only_stations(self.truck_lanes, self.inputs.read("station_products"))
 
-    @built_once
+    @cached_property
     def stored_truck_only(self) -> Stage:
         """:attr:`truck_only_stations`, checkpointed for lookups."""
         return materialize(self.truck_only_stations)
 
-    @built_once
+    @cached_property
     def flight_edges(self) -> Stage:
         """The network's flights."""
-        lanes, geography = self.together("flown_lanes", "geography")
-        services = network.flight_services(lanes.frame)
+        geography = self._beside_schedule(lambda: self.geography)
+        services = network.flight_services(self.flown_lanes.frame)
         return materialize(network.network_edges(services, geography, self.config))
 
-    @built_once
+    @cached_property
     def truck_edges(self) -> Stage:
         """The network's truck legs."""
         services = network.truck_services(self.truck_lanes, self.config)
         return materialize(network.network_edges(services, self.geography, self.config))
 
-    @built_once
+    @cached_property
     def truck_legs(self) -> trucks.TruckLegs:
         """The truck edges that may extend a flight path."""
         return trucks.TruckLegs.of(self.truck_edges)
 
-    @built_once
+    @cached_property
     def edges(self) -> Stage:
         """Flights and truck legs together."""
-        driven, flown = self.together("truck_edges", "flight_edges")
-        return driven.union(flown)
+        return self._beside_schedule(lambda: self.truck_edges).union(self.flight_edges)
 
-    @built_once
+    @cached_property
     def markets(self) -> DataFrame:
         """Every market between flown stations, linked or not, with its direct distance and detour limit."""
         universe = network.market_universe(self.flight_edges.frame, self.geography)
         return self.limits.measure(universe).selectExpr("origin", "dest", "gcd", "max_circuity")
 
-    @built_once
+    @cached_property
     def search(self) -> PathSearch:
         """The paths of up to three flights, before any rule."""
-        return PathSearch(*self.together("flight_edges", "limits"), self.config)
+        limits = self._beside_schedule(lambda: self.limits)
+        return PathSearch(self.flight_edges, limits, self.config)
 
-    @built_once
+    @cached_property
     def manual_routes(self) -> DataFrame:
         """The parsed lines of the hand-kept route file."""
         return manual.parse_manual_routes(self.inputs.read("manual_route_lines"))
 
-    @built_once
+    @cached_property
     def entered_paths(self) -> Stage:
         """The hand-entered routes that keep their detour limit, whether or not the search finds them too."""
         return materialize(manual.manual_paths(self.manual_routes, self.limits))
 
-    @built_once
+    @cached_property
     def flight_only_paths(self) -> DataFrame:
         """Strict, relaxed and manual paths, ranked as bases for trucks."""
-        search, entered = self.together("search", "entered_paths")
-        return trucks.with_base_rank(selection.flight_only_paths(search, self.config, entered.frame))
+        entered = self._beside_schedule(lambda: self.entered_paths)
+        return trucks.with_base_rank(selection.flight_only_paths(self.search, self.config, entered.frame))
 
-    @built_once
+    @cached_property
     def stored_flight_only(self) -> Stage:
         """:attr:`flight_only_paths`, checkpointed for the truck stage."""
+        self._beside_schedule(lambda: (self.truck_edges, self.entered_paths))
         return concurrently(self.spark, lambda: materialize(self.flight_only_paths), lambda: self.truck_legs)[0]
 
-    @built_once
+    @cached_property
     def truck_candidates(self) -> DataFrame:
         """The base paths extended by trucks within the detour and gateway rules, in all variants."""
         base = self.stored_flight_only.narrowed(lambda paths: trucks.base_pool(paths, self.config))
         proposals = trucks.truck_proposals(base, self.flight_edges, self.truck_legs, self.config)
         return trucks.truck_candidates(proposals, self.limits)
 
-    @built_once
+    @cached_property
     def paths(self) -> DataFrame:
         """All selected paths of the four kinds."""
         return finalize(trucks.add_truck_paths(self.stored_flight_only.frame, self.truck_candidates, self.config))
 
-    @built_once
+    @cached_property
     def stored_paths(self) -> Stage:
         """:attr:`paths`, checkpointed for callers that read them more than once."""
         return materialize(self.paths)
@@ -196,24 +193,24 @@ class Run:
                 f" {self.config.horizon_end}; check the schedule, station and circuity inputs"
             )
 
-    @built_once
+    @cached_property
     def interleaved_pool(self) -> DataFrame:
         """Both shipment rankings merged into one list per market."""
         return ranking.interleaved_pool(self.paths, self.config)
 
-    @built_once
+    @cached_property
     def export_pool(self) -> DataFrame:
         """The long list of prioritised routes per market."""
         return ranking.export_pool(self.interleaved_pool, self.config)
 
-    @built_once
+    @cached_property
     def current_routes(self) -> DataFrame:
         """The routes to overlay: none, and the file is not opened, while the overlay is off."""
         if not self.config.overlay_current_routes:
             return no_rows(self.spark, ranking.GUIDE_SCHEMA)
         return published.load_current_routes(self.inputs.read("current_routes"))
 
-    @built_once
+    @cached_property
     def guide(self) -> DataFrame:
         """The ranked routes to publish."""
         return self.guide_from(self.export_pool)
@@ -223,3 +220,7 @@ class Run:
         if not self.config.overlay_current_routes:
             return ranking.short_list(export, self.config)
         return published.overlay_current_routes(materialize(export).frame, self.current_routes, self.config)
+
+    def _beside_schedule[T](self, build: Callable[[], T]) -> T:
+        """Build small stages while the schedule, by far the largest input, is being reduced."""
+        return concurrently(self.spark, build, lambda: self.flown_lanes)[0]
