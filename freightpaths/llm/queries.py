@@ -11,8 +11,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from freightpaths.llm.decontamination import contamination_report
+from freightpaths.llm.importance import Resampling, importance_scores
 from freightpaths.llm.jaccard_join import jaccard_components
 from freightpaths.llm.language import fit_language_model, identify_languages
+from freightpaths.llm.mixing import plan_mix, weights_in_turn
 from freightpaths.llm.neighbours import nearest_neighbours
 from freightpaths.llm.packing import pack_sequences
 from freightpaths.llm.substring_dedup import remove_repeats
@@ -93,6 +95,19 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return contamination_report(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The words taken from each document for a mix of 1.5 times the corpus, its sources weighing 5, 2 and 1 in turn."""
+    docs = read_table(spark, folder, "documents")
+    plan = plan_mix(docs, weights_in_turn(docs, (5, 2, 1)), budget=1.5, max_epochs=2)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and its rank if it is in the tenth drawn by that."""
+    settings = Resampling(max_ngram=1, buckets=10_000, min_words=20, share=0.1, seed=2024)
+    return importance_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), settings)
+
+
 def _held_out(fold: int, folds: int) -> str:
     return f"coalesce(crc32(string(doc_id)) % {folds} = {fold}, false) AS held_out"
 
