@@ -7,6 +7,10 @@ import random
 import re
 import string
 from collections.abc import Hashable, Iterable
+from fractions import Fraction
+from hashlib import sha256
+from itertools import groupby
+from operator import eq, itemgetter
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,3 +73,30 @@ def least_reachable[T: Hashable](nodes: Iterable[T], links: list[tuple[T, T]]) -
         for a, b in uneven:
             least[a] = least[b] = min(least[a], least[b])
     return least
+
+
+def periodic_stretches(words: list, min_words: int = 24, min_exponent: float = 3) -> list[tuple[int, int, int]]:
+    """Start, length and smallest period of every run, by trying each period along the whole text."""
+    found: dict[tuple[int, int], int] = {}
+    for period in range(1, int(len(words) / min_exponent) + 1):
+        start = 0
+        for same, pairs in groupby(map(eq, words, words[period:])):
+            count = len(list(pairs))
+            if same and count + period >= max(min_words, min_exponent * period):
+                found.setdefault((start, count + period), period)
+            start += count
+    return sorted(((*span, period) for span, period in found.items()), key=itemgetter(0, 2))
+
+
+def run_summary(words: list[str]) -> tuple:
+    """What the report on periodic runs says of a text with these words."""
+    runs = periodic_stretches(words)
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    best = max(runs, key=lambda run: Fraction(run[1], run[2]), default=None)
+    return (
+        len(runs),
+        *((*best, 1000 * best[1] // best[2]) if best else [None] * 4),
+        sha256("".join(f"{start},{length},{period}\n" for start, length, period in runs).encode()).hexdigest(),
+        sha256(" ".join(word for at, word in enumerate(words) if at not in dropped).encode()).hexdigest(),
+        len(dropped),
+    )
