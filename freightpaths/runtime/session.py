@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A Python worker lives through many stages and keeps the memory that its largest batch took.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # A run generates a few hundred classes; the default cache of 100 would compile each of them anew.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column costs several calls to the JVM.
@@ -38,9 +40,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one setting of the session for the length of the block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -14,6 +14,7 @@ from freightpaths.operators import trucks
 from freightpaths.runtime import joins, order_statistics
 from freightpaths.runtime.concurrency import concurrently
 from freightpaths.runtime.scratch import checkpoint_folder
+from freightpaths.runtime.session import setting
 from freightpaths.runtime.stage import materialize
 from freightpaths.runtime.workspace import workspace
 from tests.support.sql import rows_of
@@ -60,6 +61,13 @@ def test_a_stage_is_broadcast_only_within_the_sessions_threshold(spark, configur
     assert ("strategy=broadcast" in plan_of(spark.range(5).join(stage.lookup(), "id"), "extended")) == hinted
 
 
+def test_a_setting_that_was_unset_is_unset_again(spark):
+    before = spark.conf.getAll
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", "5"), setting(spark, "spark.sql.shuffle.partitions", "5"):
+        assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "5"
+    assert spark.conf.getAll == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(cluster_session(None))
