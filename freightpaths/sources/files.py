@@ -1,17 +1,18 @@
 """Readers for delivered text and CSV files. A path may name one file or a folder of parts.
 
 A quoted CSV value may hold line breaks, so one CSV file cannot be split between tasks. Deliver a
-large feed as a folder of parts, all with the same line ending.
+large feed as a folder of parts, all with the same line ending. A file with a quote that is not
+closed is refused, since the rows after it would be lost.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from freightpaths.functions.expressions import Value, exprs, literal
+from freightpaths.sources.quoting import line_ending, require_closed_quotes
 
 #: RFC 4180 quoting, with padding kept as it is: the operators decide what to trim.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -19,8 +20,6 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailin
 # With a null marker that no text file holds, only a field left empty is null; a quoted "" stays ''.
 _CSV_READ_OPTIONS = {**CSV_DIALECT, "nullValue": "\0", "multiLine": "true"}
 
-_FIRST_RECORD_ENDS_IN_RETURN = re.compile(r'(?:(?<![^,])(?:"[^"]*")++|[^\r\n])*+\r')
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line`` and ``line_no`` of every line, counted from 1 through the files in name order.
@@ -45,6 +44,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_with_header(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """The named columns, wherever they stand in the file. Fails if the header lacks one."""
+    require_closed_quotes(spark, path)
     return conform(spark.read.options(header="true", **_CSV_READ_OPTIONS).csv(path), columns)
 
 
@@ -55,7 +55,8 @@ def read_csv_by_position(spark: SparkSession, path: str, columns: Mapping[str, s
     """
     fields = ", ".join(f"{name} string" for name in columns if name != "line_no")
     if "line_no" not in columns:
-        reader = spark.read.schema(fields).options(**_CSV_READ_OPTIONS, **_line_ending(spark, path))
+        require_closed_quotes(spark, path)
+        reader = spark.read.schema(fields).options(**_CSV_READ_OPTIONS, lineSep=line_ending(spark, path))
         return conform(reader.csv(path), columns)
     parsed = read_lines(spark, path).where("trim(line) <> ''")
     return conform(parsed.selectExpr("line_no", f"inline(array(from_csv(line, {literal(fields)})))"), columns)
@@ -75,10 +76,3 @@ def few_rows(spark: SparkSession, rows: Sequence[Sequence[Value]], schema: str)
     """A handful of Python rows as part of the plan, where ``createDataFrame`` would start Python workers."""
     structs = ", ".join(f"struct({', '.join(map(literal, row))})" for row in rows)
     return spark.sql(f"SELECT inline(CAST(array({structs}) AS array<struct<{schema}>>))")
-
-
-def _line_ending(spark: SparkSession, path: str) -> dict[str, str]:
-    """Left alone, Spark takes a file's first line break for its line ending, even one inside a quoted value."""
-    first_lines = spark.read.text(path, lineSep="\n").selectExpr("left(value, 10000)").take(100)
-    start = "\n".join(line for (line,) in first_lines)
-    return {} if _FIRST_RECORD_ENDS_IN_RETURN.match(start) else {"lineSep": "\n"}

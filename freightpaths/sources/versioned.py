@@ -22,16 +22,24 @@ from freightpaths.runtime.stage import materialize
 from freightpaths.sources.files import no_rows
 from freightpaths.sources.filesystem import FileSystem
 
+#: In how many parts a table is kept whose rows are dealt by a hash. A batch rewrites only the parts
+#: that it touches, so a large table with small batches wants many, up to a few thousand.
+DEFAULT_PARTS = 8
+
+#: A few named values that must change together with a table's rows, such as a stream's clock.
+Marks = dict[str, int | str | None]
+
 _PART_PREFIX = "part="
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its number, the last stream batch in it, and the folder of each part."""
+    """One state of a table: its number, the last stream batch in it, the folder of each part, and its marks."""
 
     number: int = 0
     batch_id: int = -1
     folders: dict[str, str] = field(default_factory=dict)
+    marks: Marks = field(default_factory=dict)
 
     def parts_changed_since(self, earlier: Version) -> set[int]:
         """The parts that were written or emptied after the earlier version."""
@@ -68,23 +76,37 @@ class VersionedTable:
         paths = [f"{self.path}/{folder}" for part, folder in folders.items() if parts is None or int(part) in parts]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
-    def replace(self, rows: DataFrame, parts: Collection[int], base: Version, batch_id: int | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame | None,
+        parts: Collection[int],
+        base: Version,
+        batch_id: int | None = None,
+        marks: Marks | None = None,
+    ) -> None:
         """Publish the version after ``base`` in which ``rows`` take the place of the given parts and of their own.
 
-        Fails, and changes nothing, if that version has been published in the meantime.
+        Without rows, those parts are just dropped. Fails, and changes nothing, if that version has
+        been published in the meantime.
         """
         data = f"data/{uuid4().hex}"
-        # Rebalancing gives each part few files, yet lets several tasks share a large part.
-        parted = rows.selectExpr("*", f"{self.part_of} AS part").hint("rebalance", "part")
-        parted.write.partitionBy("part").parquet(f"{self.path}/{data}")
+        if rows is not None:
+            # Rebalancing gives each part few files, yet lets several tasks share a large part.
+            parted = rows.selectExpr("*", f"{self.part_of} AS part").hint("rebalance", "part")
+            parted.write.partitionBy("part").parquet(f"{self.path}/{data}")
 
         kept = {part: folder for part, folder in base.folders.items() if int(part) not in parts}
         written = {name.removeprefix(_PART_PREFIX): f"{data}/{name}" for name in self._parts_in(data)}
-        version = Version(base.number + 1, base.batch_id if batch_id is None else batch_id, kept | written)
+        batch_id = base.batch_id if batch_id is None else batch_id
+        version = Version(base.number + 1, batch_id, kept | written, base.marks | (marks or {}))
         self._files.publish_text(self._manifest(version.number), json.dumps(asdict(version)))
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch_id: int | None = None,
+        marks: Marks | None = None,
     ) -> None:
         """Replace the parts that ``changes`` touches by ``combine(their stored rows, changes)``.
 
@@ -95,7 +117,7 @@ class VersionedTable:
             return
         changed = materialize(changes, parts=f"collect_set({self.part_of})")
         if parts := set(changed.metrics["parts"]):
-            self.replace(combine(self.read(parts, base), changed.frame), parts, base, batch_id)
+            self.replace(combine(self.read(parts, base), changed.frame), parts, base, batch_id, marks)
 
     def upsert(self, changes: DataFrame, keys: list[str], batch_id: int | None = None) -> None:
         """:meth:`merge` such that the changes replace the stored rows with the same keys, null being a value."""

@@ -13,18 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from freightpaths.config import RoutingConfig
 from freightpaths.sources.filesystem import FileSystem
 from freightpaths.sources.inputs import Inputs
-from freightpaths.sources.versioned import VersionedTable
-
-#: In how many parts a table is kept whose rows are dealt by a hash. A batch rewrites only the parts
-#: that it touches, so a large table with small batches wants many, up to a few thousand.
-DEFAULT_PARTS = 8
+from freightpaths.sources.journal import Journal
+from freightpaths.sources.versioned import DEFAULT_PARTS, VersionedTable
 
 
 class StreamJob(ABC):
-    """A job that reads one input as a stream and keeps its tables and its saved progress in ``folder``.
+    """A job that reads its ``source`` as a stream and keeps its tables and its saved progress in ``folder``.
 
     After a stop, Spark replays the batch that was not confirmed, so :meth:`apply` must be safe to
-    repeat. No job sets a watermark: publications and itineraries arrive weeks late and still count.
+    repeat. Publications and itineraries arrive weeks late, and still count unless a job says otherwise.
     """
 
     source: ClassVar[str]
@@ -33,6 +30,10 @@ class StreamJob(ABC):
     def __init__(self, inputs: Inputs, config: RoutingConfig, folder: str, parts: int = DEFAULT_PARTS) -> None:
         self.inputs, self.config, self.folder, self.parts = inputs, config, folder, parts
 
+    def open(self, files_per_batch: int | None = None) -> DataFrame:
+        """The stream whose batches :meth:`apply` gets. A job with several sources overrides this."""
+        return self.prepare(self.inputs.stream(self.source, files_per_batch))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that run inside the streaming query, with Spark's own state."""
         return stream
@@ -49,7 +50,7 @@ class StreamJob(ABC):
         """Start from the saved progress, to run at an interval such as '5 minutes' or else until caught up."""
         self._pin_config()
         writer = (
-            self.prepare(self.inputs.stream(self.source, files_per_batch))
+            self.open(files_per_batch)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.apply)
@@ -73,6 +74,9 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str, part_of: str = "0") -> VersionedTable:
         return VersionedTable(self.inputs.spark, f"{self.folder}/{name}", schema, part_of)
 
+    def _journal(self, name: str, schema: str) -> Journal:
+        return Journal(self.inputs.spark, f"{self.folder}/{name}", schema)
+
     def _hash_of(self, *columns: str) -> str:
         return f"pmod(hash({', '.join(columns)}), {self.parts})"
 

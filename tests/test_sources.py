@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import random
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from freightpaths import Inputs
 from freightpaths.sources import files, sinks
 from freightpaths.sources.filesystem import FileSystem
+from freightpaths.sources.journal import Journal
+from freightpaths.sources.quoting import UnclosedQuoteError
 from freightpaths.sources.versioned import VersionedTable
 from tests.support.sql import rows_of
 from tests.support.world import frame
@@ -66,6 +71,46 @@ def test_a_quoted_return_is_not_taken_for_the_line_ending(read):
     assert rows_of(routes.select("origin", "dest")) == [("AAA\r", "BBB"), ("CCC", "D\r\nD")]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+@pytest.mark.parametrize("via", ["X", "X" * 120_000, '"' + "X\n" * 300 + '"'], ids=["short", "long", "many lines"])
+def test_the_line_ending_is_found_whatever_the_first_record(read, ending, via):
+    routes = read("current_routes.csv", ending.join([f"A,B,1,{via},0,9,A-B", 'C,D,1,,0,9,"C-D"', "E,F,1,,0,9,E-F", ""]))
+    assert rows_of(routes.select("route")) == [("A-B",), ("C-D",), ("E-F",)]
+
+
+@pytest.mark.parametrize("remark", ['"call first', '"call" first', '"say ""hello""'])
+@pytest.mark.parametrize("later", ["", '"fine"', '""'])
+def test_a_quote_that_is_not_closed_is_refused_with_its_record(read, remark, later):
+    content = f'lane,remarks\nXXXYYY,"two\nlines"\nAAABBB,{remark}\nCCCDDD,\nEEEFFF,{later}\n'
+    with pytest.raises(UnclosedQuoteError, match=r"truck_schedule\.csv.*begins 'AAABBB,"):
+        read("truck_schedule.csv", content)
+
+
+@pytest.mark.parametrize("name", ["current_routes", "earlier_guide"])
+def test_one_part_with_an_open_quote_is_found_among_many_splits(spark, configure, tmp_path, name):
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    sound = "origin,dest,route,priority,distance_km\n" + 'A,B,"\n",1,"""\n,"\n' * 40
+    inputs = Inputs(spark, {name: str(tmp_path)})
+    (tmp_path / "sound.csv").write_text(sound)
+    assert inputs.read(name).where("origin = 'A'").count() == 40
+    (tmp_path / "cut.csv").write_text(sound + 'C,D,"C-')
+    with pytest.raises(UnclosedQuoteError, match=r"cut\.csv.*begins 'C,D,"):
+        inputs.read(name)
+
+
+def test_a_file_of_random_quotes_is_refused_or_keeps_every_record(read):
+    chance, values = random.Random(3), ["", "x", '6"', '"a,b"', '""', '"\n"', '",\n""\n"'] * 4 + ['"', '"x', '"x" y']
+    for _ in range(12):
+        content = "".join(f"{row},{','.join(chance.choices(values, k=2))}\n" for row in range(5))
+        try:
+            expected = sorted((record[0],) for record in csv.reader(io.StringIO(content), strict=True))
+        except csv.Error:
+            with pytest.raises(UnclosedQuoteError):
+                read("current_routes.csv", content)
+        else:
+            assert rows_of(read("current_routes.csv", content).select("origin")) == expected
+
+
 def test_a_header_without_a_needed_column_is_an_error(read):
     with pytest.raises(AnalysisException, match="direction"):
         read("station_products.csv", "code,product_type\nAAA,MAIL\n")
@@ -152,3 +197,19 @@ def test_a_second_writer_of_the_same_version_fails(spark, table):
     with pytest.raises(Py4JJavaError, match="already exists"):
         table.replace(frame(spark, SCHEMA, ("z", 9)), [1], base)
     assert rows_of(table.read()) == [(None, 0), ("a", 1)]
+
+
+def test_marks_change_with_the_rows_and_outlive_a_dropped_part(table):
+    table.replace(None, [], table.current(), marks={"clock": 5})
+    table.replace(None, [1, 2], table.current())
+    assert (rows_of(table.read()), table.current().marks) == ([(None, 0)], {"clock": 5})
+
+
+def test_a_journal_entry_appears_whole_and_is_never_changed(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "journal"), "id bigint")
+    with pytest.raises(PySparkException, match="disk full"):
+        journal.append(0, spark.range(9).selectExpr("IF(id < 8, id, raise_error('disk full')) AS id"))
+    assert (journal.has(0), rows_of(journal.read())) == (False, [])
+    for entry, rows in [(0, spark.range(2)), (0, spark.range(5)), (1, spark.range(0)), (2, spark.range(7, 8))]:
+        journal.append(entry, rows)
+    assert rows_of(journal.read()) == [(0,), (1,), (7,)]
