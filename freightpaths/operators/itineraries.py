@@ -51,6 +51,14 @@ def itinerary_legs(itineraries: DataFrame, edges: Stage) -> DataFrame:
     )
 
 
+def flight_legs(itineraries: DataFrame) -> DataFrame:
+    """The flown legs of the well-formed itineraries, with the time of submission. Repeated rows repeat their legs."""
+    legs = explode_legs(itineraries.where(_WELL_FORMED), "itinerary_id", "submitted_at", "modes[leg_index] AS mode")
+    return legs.where("mode = 'F'").selectExpr(
+        "itinerary_id", "leg_no", "leg_origin AS origin", "leg_dest AS dest", "submitted_at"
+    )
+
+
 def score_itineraries(
     itineraries: DataFrame, edges: Stage, truck_only: Stage, limits: DetourLimits, config: RoutingConfig
 ) -> DataFrame:

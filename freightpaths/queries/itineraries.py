@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freightpaths.config import RoutingConfig
 from freightpaths.operators import itineraries
 from freightpaths.queries.common import DEFAULT_CONFIG, Source, open_inputs, open_run
+from freightpaths.timetable import notices
 
 
 def itinerary_mode_check(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -30,3 +31,12 @@ def itinerary_scores(spark: SparkSession, source: Source, config: RoutingConfig
 def frequent_itinerary_legs(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The legs that itineraries use most, estimated in fixed memory."""
     return itineraries.frequent_legs(open_inputs(spark, source).read("itineraries"))
+
+
+def itinerary_publications_as_of(
+    spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Each flight leg with the last publication that the warehouse had loaded for its lane when it was submitted."""
+    inputs = open_inputs(spark, source)
+    legs = itineraries.flight_legs(inputs.read("itineraries"))
+    return notices.last_publications(legs, inputs.read("flight_schedule"), config)
