@@ -7,14 +7,14 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from freightpaths.config import RoutingConfig
-from freightpaths.operators import ranking, schedule
-from freightpaths.plans import backfill
+from freightpaths.operators import ranking, schedule, selection
+from freightpaths.plans import backfill, stages
 from freightpaths.plans.quarantine import quarantine_schedule
 from freightpaths.queries.common import DEFAULT_CONFIG, Source, open_inputs, open_run
 from freightpaths.runtime.scratch import scratch_folder
 from freightpaths.runtime.stage import materialize
 from freightpaths.sources.sinks import overwrite_table
-from freightpaths.timetable import capacity, connections, revisions
+from freightpaths.timetable import capacity, connections, journeys, quotes, revisions
 
 
 def schedule_quarantine(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -85,5 +85,18 @@ def earliest_arrivals(spark: SparkSession, source: Source, config: RoutingConfig
     return connections.earliest_arrivals(flights, run.gateways, _handed_in(config))
 
 
+def market_journey_options(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every dated journey along a strict path that no other of its market beats on departure, arrival and legs."""
+    run = open_run(spark, source, config)
+    return journeys.market_journeys(selection.strict_paths(run.search), connections.timed_flights(run.latest_rows))
+
+
+def consignment_quotes(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """For every expected consignment, the published route that delivers it soonest from its ship date."""
+    run = open_run(spark, source, config)
+    flights = connections.timed_flights(run.latest_rows)
+    return quotes.quote_consignments(run.inputs.read("freight_demand"), stages.published_legs(run), flights)
+
+
 def _handed_in(config: RoutingConfig) -> datetime:
     return datetime.combine(config.as_of + timedelta(weeks=1), time())
