@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from freightpaths.config import RoutingConfig
 from freightpaths.queries.common import DEFAULT_CONFIG, Source, open_inputs
 from freightpaths.runtime.scratch import scratch_folder
-from freightpaths.streaming.itineraries import ItineraryScoring, OriginDemand
+from freightpaths.streaming.alerts import WithdrawalAlerts
+from freightpaths.streaming.closing import PublicationClose
+from freightpaths.streaming.itineraries import ItineraryScoring, MarketSessions, OriginDemand
 from freightpaths.streaming.job import StreamJob
 from freightpaths.streaming.schedule import GuideRefresh, LaneStatisticsRefresh, PublicationMonitor, ScheduleUpsert
+from freightpaths.streaming.silence import FeedSilence
 
 
 def stream_schedule_upsert(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -44,5 +47,28 @@ def stream_origin_demand(spark: SparkSession, source: Source, config: RoutingCon
     return _caught_up(OriginDemand, spark, source, config)
 
 
+def stream_publication_close(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each publication date's on-time figures and late rows per lane, once the last load day has ended."""
+    job = PublicationClose(open_inputs(spark, source), config, scratch_folder(spark, "stream"))
+    job.start().awaitTermination()
+    job.end_load_day()
+    return job.result()
+
+
+def stream_withdrawal_alerts(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The flights on an itinerary's legs that were withdrawn within a week of its submission."""
+    return _caught_up(WithdrawalAlerts, spark, source, config)
+
+
+def stream_feed_silence(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """An alarm for each time that a carrier's feed was silent for more than a day and a half."""
+    return _caught_up(FeedSilence, spark, source, config)
+
+
+def stream_market_sessions(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The bursts of itineraries in each market, and how many routings were tried in each."""
+    return _caught_up(MarketSessions, spark, source, config)
+
+
 def _caught_up(job: type[StreamJob], spark: SparkSession, source: Source, config: RoutingConfig) -> DataFrame:
     return job(open_inputs(spark, source), config, scratch_folder(spark, "stream")).catch_up()

@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from freightpaths.functions.expressions import exprs
-from freightpaths.functions.routes import route_of
+from freightpaths.functions.routes import MARKET, route_of
+from freightpaths.operators import sessions
 from freightpaths.operators.itineraries import SCORE_COLUMNS, score_itineraries
 from freightpaths.plans.run import Run
 from freightpaths.runtime.joins import stack
@@ -116,6 +117,38 @@ class OriginDemand(StreamJob):
         return self.periods.read()
 
 
+class MarketSessions(StreamJob):
+    """Groups each market's requests into bursts. A late request counts in full and may join two of them.
+
+    Spark's own session windows would drop it, or else emit every session in every batch, and they
+    sort a whole market in one task. Here a batch merges the sessions of only its own markets.
+    """
+
+    source = "itineraries"
+
+    gap = sessions.SESSION_GAP
+
+    @cached_property
+    def tallies(self) -> VersionedTable:
+        """One row per session and routing."""
+        return self._table("tallies", sessions.TALLY_SCHEMA, self._hash_of(*MARKET))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return sessions.request_tallies(first_deliveries(stream.drop("modes")))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Stored first, so that the stream's state advances even when a replayed batch is skipped below.
+        self.tallies.merge(materialize(batch).frame, self._add_tallies, batch_id)
+
+    def result(self) -> DataFrame:
+        return sessions.sessions_of(self.tallies.read())
+
+    def _add_tallies(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        markets = materialize(arrived.select(*MARKET).distinct()).lookup()
+        merged = sessions.merge_tallies(stack([stored.join(markets, MARKET, "left_semi"), arrived]), self.gap)
+        return stack([stored.join(markets, MARKET, "left_anti"), merged])
+
+
 def _add_requests(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return (
         stack([stored, arrived])

@@ -22,6 +22,11 @@ class SqlResults:
             path = Path(folder, f"{name}.parquet")
             self._db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
 
+    def assume(self, name: str, rows: pa.Table) -> SqlResults:
+        """Let these rows stand for a named statement in all that is evaluated from now on."""
+        self._db.from_arrow(rows).create(name)
+        return self
+
     def table(self, name: str) -> pa.Table:
         """The result of a named statement."""
         return self.query(f"FROM {name}", name)

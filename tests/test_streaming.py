@@ -8,29 +8,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from freightpaths import Inputs, Run
-from freightpaths.streaming.itineraries import ItineraryScoring, OriginDemand
+from freightpaths.streaming.itineraries import ItineraryScoring, MarketSessions, OriginDemand
 from freightpaths.streaming.job import StreamJob
 from freightpaths.streaming.schedule import GuideRefresh, LaneStatisticsRefresh, PublicationMonitor, ScheduleUpsert
 from tests.support.sql import assert_same, rows_of
+from tests.support.streams import stop_after_next_batch
 from tests.support.world import CONFIG, NARROW, WIDE, column
 
 
-def stop_after_next_batch(job: StreamJob) -> None:
-    """Let the job store its next batch and then fail, before Spark has confirmed that batch."""
-    store = job.apply
-
-    def store_then_fail(batch, batch_id):
-        store(batch, batch_id)
-        raise OSError("stopped")
-
-    job.apply = store_then_fail
-    with pytest.raises(StreamingQueryException, match="stopped"):
-        job.catch_up(files_per_batch=1)
-
-
 def feed_in_thirds(job_type: type[StreamJob], spark, tables: str, folder: Path) -> StreamJob:
     """Deliver the job's input as three files, with a new instance for each and a stop during the second."""
     rows, arrivals = pq.read_table(f"{tables}/{job_type.source}.parquet"), folder / "arrivals"
@@ -51,6 +38,7 @@ def feed_in_thirds(job_type: type[StreamJob], spark, tables: str, folder: Path)
         (LaneStatisticsRefresh, "stream_lane_statistics"),
         (PublicationMonitor, "stream_publication_monitor"),
         (OriginDemand, "stream_origin_demand"),
+        (MarketSessions, "stream_market_sessions"),
     ],
 )
 def test_batches_stops_and_arrival_order_do_not_change_the_result(
