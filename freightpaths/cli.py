@@ -19,6 +19,7 @@ from freightpaths.operators.published import load_guide_file
 from freightpaths.operators.ranking import GUIDE_COLUMNS
 from freightpaths.plans import backfill, reconcile
 from freightpaths.plans.history import GuideHistory
+from freightpaths.plans.path_updates import PathStore
 from freightpaths.plans.publish import GuideOutputs, publish_guide
 from freightpaths.plans.quarantine import quarantine_schedule
 from freightpaths.plans.run import Run
@@ -27,17 +28,24 @@ from freightpaths.runtime.session import build_session
 from freightpaths.sources.files import few_rows
 from freightpaths.sources.inputs import Inputs, read_named_columns
 from freightpaths.sources.sinks import overwrite_table
-from freightpaths.streaming.itineraries import ItineraryScoring, OriginDemand
-from freightpaths.streaming.job import DEFAULT_PARTS
+from freightpaths.sources.versioned import DEFAULT_PARTS
+from freightpaths.streaming.alerts import WithdrawalAlerts
+from freightpaths.streaming.closing import PublicationClose
+from freightpaths.streaming.itineraries import ItineraryScoring, MarketSessions, OriginDemand
 from freightpaths.streaming.schedule import GuideRefresh, LaneStatisticsRefresh, PublicationMonitor, ScheduleUpsert
+from freightpaths.streaming.silence import FeedSilence
 
 STREAM_JOBS = {
     "flights": ScheduleUpsert,
     "lanes": LaneStatisticsRefresh,
     "guide": GuideRefresh,
     "feed-monitor": PublicationMonitor,
+    "feed-close": PublicationClose,
+    "feed-silence": FeedSilence,
     "itineraries": ItineraryScoring,
     "demand": OriginDemand,
+    "sessions": MarketSessions,
+    "withdrawals": WithdrawalAlerts,
 }
 
 _RULES = sorted({field.name for field in fields(RoutingConfig)} - {"carrier", "as_of"})
@@ -92,6 +100,12 @@ def _backfill(inputs: Inputs, config: RoutingConfig, options: Namespace) -> None
     backfill.backfill_lanes(inputs, config, run_dates, options.output, options.redo)
 
 
+def _paths(inputs: Inputs, config: RoutingConfig, options: Namespace) -> None:
+    """Update the stored strict paths from the lanes that changed, and log the paths gained and lost."""
+    run_dates = backfill.weekly_run_dates(config.as_of, options.weeks)
+    PathStore(inputs, config, options.output, options.parts).catch_up(run_dates)
+
+
 def _stream(inputs: Inputs, config: RoutingConfig, options: Namespace) -> None:
     """Run a streaming job, resuming from the progress saved in the output folder."""
     job = STREAM_JOBS[options.job](inputs, config, options.output, options.parts)
@@ -181,7 +195,10 @@ def _parser() -> ArgumentParser:
         "--every", metavar="INTERVAL", help="keep running, such as '5 minutes'; else stop when caught up"
     )
     stream.add_argument("--files-per-batch", type=int, help="the most input files in one batch")
-    stream.add_argument("--parts", type=int, default=DEFAULT_PARTS, help="in how many parts lanes and routes are kept")
+    paths = command(_paths)
+    paths.add_argument("--weeks", type=int, default=1, help="the number of weekly runs to apply, up to the as-of date")
+    for sub in (stream, paths):
+        sub.add_argument("--parts", type=int, default=DEFAULT_PARTS, help="in how many parts lanes and routes are kept")
     return parser
 
 

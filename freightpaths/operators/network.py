@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -44,9 +45,9 @@ def truck_only_stations(lanes: DataFrame, station_products: DataFrame) -> DataFr
     return lane_ends(strip_ends(lanes)).where("code <> ''").join(freight_stations, "code", "left_anti")
 
 
-def flight_services(lane_statistics: DataFrame) -> DataFrame:
+def flight_services(lane_statistics: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Flown lanes as input for :func:`network_edges`."""
-    return lane_statistics.selectExpr(*MARKET, "'F' AS mode", "avg_freq AS freq", "wb", "wb_available")
+    return lane_statistics.selectExpr(*within, *MARKET, "'F' AS mode", "avg_freq AS freq", "wb", "wb_available")
 
 
 def truck_services(lanes: DataFrame, config: RoutingConfig) -> DataFrame:
@@ -59,13 +60,15 @@ def truck_services(lanes: DataFrame, config: RoutingConfig) -> DataFrame:
     )
 
 
-def network_edges(services: DataFrame, geography: Geography, config: RoutingConfig) -> DataFrame:
+def network_edges(
+    services: DataFrame, geography: Geography, config: RoutingConfig, within: Sequence[str] = ()
+) -> DataFrame:
     """The services that have a length and may carry freight between their ends.
 
     A flight must go from a station that sends freight to one that receives it, and may leave the
     home country only from a station with customs. A truck may not leave a closed country. Each edge
     carries its ends' ``country`` and ``open``, so that the path search can apply the connection
-    rules without looking stations up again.
+    rules without looking stations up again. The columns ``within`` tell several networks apart.
     """
     is_export = f"{is_home('origin_country', config)} AND NOT {is_home('dest_country', config)}"
     may_fly = f"origin_outbound AND dest_inbound AND (origin_customs OR NOT ({is_export}))"
@@ -74,7 +77,7 @@ def network_edges(services: DataFrame, geography: Geography, config: RoutingConf
         .where(f"IF(mode = 'F', {may_fly}, {may_truck('origin_country', 'dest_country', config)})")
         .withColumn("distance", miles_between(*MARKET))
         .where("distance IS NOT NULL")
-        .selectExpr(*MARKET, "mode", *EDGE_MEASURES, "origin_country", "dest_country", "origin_open", "dest_open")
+        .select(*within, *MARKET, "mode", *EDGE_MEASURES, "origin_country", "dest_country", "origin_open", "dest_open")
     )
 
 

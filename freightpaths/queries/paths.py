@@ -8,7 +8,10 @@ from freightpaths.audit import coverage
 from freightpaths.config import RoutingConfig
 from freightpaths.operators import manual, ranking, selection, trucks
 from freightpaths.operators.paths import PATH_COLUMNS, finalize, to_wide
-from freightpaths.queries.common import DEFAULT_CONFIG, Source, open_run
+from freightpaths.plans.backfill import weekly_run_dates
+from freightpaths.plans.path_updates import PathStore
+from freightpaths.queries.common import DEFAULT_CONFIG, Source, open_inputs, open_run
+from freightpaths.runtime.scratch import scratch_folder
 
 
 def manual_route_parse(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -29,6 +32,13 @@ def strict_flight_paths(spark: SparkSession, source: Source, config: RoutingConf
     return finalize(selection.strict_paths(run.search)).selectExpr(*PATH_COLUMNS, "grade")
 
 
+def strict_path_updates(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The strict paths gained, lost or changed in each weekly run, found from that week's changed lanes alone."""
+    stored = PathStore(open_inputs(spark, source), config, scratch_folder(spark, "paths"))
+    stored.catch_up(weekly_run_dates(config.as_of))
+    return stored.changes()
+
+
 def markets_without_widebody(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The markets where large freight has no strict all-wide-body path."""
     run = open_run(spark, source, config)
