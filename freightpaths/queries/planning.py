@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightpaths.audit import comparison, guides
 from freightpaths.config import RoutingConfig
-from freightpaths.operators import schedule, trucks
-from freightpaths.planning import allocation, outages, truck_design, truck_network, what_if
+from freightpaths.operators import schedule, selection, trucks
+from freightpaths.planning import allocation, demand_lanes, outages, overlap, truck_design, truck_network, what_if
 from freightpaths.plans import stages
 from freightpaths.plans.run import Run
 from freightpaths.queries.common import DEFAULT_CONFIG, Source, open_inputs, open_run
 from freightpaths.runtime.concurrency import concurrently
-from freightpaths.runtime.stage import materialize
+from freightpaths.runtime.joins import stack
+from freightpaths.runtime.stage import materialize, store
 from freightpaths.timetable import capacity, revisions
 
 #: A horizon of four weeks, the as-of date included.
@@ -49,6 +50,13 @@ def gateway_set_selection(spark: SparkSession, source: Source, config: RoutingCo
     return what_if.select_gateways(run.search, config)
 
 
+def approx_gateway_overlap(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The markets that each pair of gateways shares, estimated from one stored sketch per gateway."""
+    run = open_run(spark, source, config)
+    sketches = overlap.gateway_sketches(selection.strict_paths(run.search), materialize(run.gateways))
+    return overlap.estimate_overlap(store(sketches).frame)
+
+
 def truck_lane_proposals(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Truck lanes from freight stations outside the network to the nearest airports where freight connects."""
     run = open_run(spark, source, config)
@@ -67,6 +75,18 @@ def truck_network_design(
     )
 
 
+def demand_truck_design(
+    spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG, budget_miles: int = 5000
+) -> DataFrame:
+    """New truck lanes, picked one at a time within a budget of road miles, for the most demand without a route."""
+    run = open_run(spark, source, config)
+    demand = demand_lanes.unserved_demand(run.inputs.read("freight_demand"), run.guide)
+    candidates = demand_lanes.candidate_edges(run.inputs.read("road_distances"), run.truck_edges, run.limits, config)
+    base, lanes = trucks.base_pool(run.stored_flight_only.frame, config), stack([run.truck_edges.frame, candidates])
+    ways = demand_lanes.ways_to_serve(demand, base, run.flight_edges, lanes, run.limits)
+    return demand_lanes.pick_lanes(ways, budget_miles)
+
+
 def near_term_guide_diff(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The routes that would come, go or move if the guide looked only four weeks ahead."""
     runs = [open_run(spark, source, rules) for rules in (config, replace(config, horizon_days=NEAR_TERM_DAYS))]

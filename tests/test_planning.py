@@ -20,6 +20,7 @@ from freightpaths.queries.planning import (
     demand_allocation,
     guide_without_withdrawn_flights,
     near_term_guide_diff,
+    truck_lane_proposals,
     truck_network_design,
 )
 from tests.support.brute_force import RandomNetwork
@@ -203,3 +204,20 @@ def test_a_nonstop_that_starts_after_four_weeks_is_missing_in_the_near_term(spar
     world.flight("AAA", None, day=1)
     changes = near_term_guide_diff(spark, world.write()).select("route", "change", "old_priority", "new_priority")
     assert rows_of(changes) == [("AAA-BBB-CCC", "moved", 2, 1), ("AAA-CCC", "dropped", 1, None)]
+
+
+def test_outside_stations_get_their_nearest_three_airports(spark, world):
+    world.on_equator(OUT=0, ONE=1, TWO=-2, TIE=2, FOU=4, END=40, FAR=8.4, TRK=0.2)
+    world.station("NOG", 0, 0.5, gateway=False)
+    world.station("INB", 0, 0.1, direction="I")
+    world.station("ISL", 0, -3, "GB")
+    world.station("LON", 0, -7, "GB")
+    world.flights(*(f"{airport}-END" for airport in ("ONE", "TWO", "TIE", "FOU", "NOG", "LON")))
+    world.trucks("TRK-ONE")
+    proposals = rows_of(truck_lane_proposals(spark, world.inputs()))
+    assert [(*row[:3], round(row[3] / DEGREE, 6)) for row in proposals] == [
+        ("ISL", 1, "LON", 4),
+        ("OUT", 1, "ONE", 1),
+        ("OUT", 2, "TIE", 2),
+        ("OUT", 3, "TWO", 2),
+    ]
