@@ -1,13 +1,17 @@
 """Finding benchmark text in a training corpus with suffix arrays of the corpus.
 
 Each task builds a suffix array over one shard of training words at a time and binary-searches the
-suffixes of the benchmark items in it. That gives every verbatim match at its full length and
-place. The corpus is never shuffled; the benchmark is broadcast, in blocks of bounded size.
+suffixes of the benchmark items in it. Suffixes that begin with the same window of words share that
+part of the search, and the range found says which words are hit. The search then goes on in each
+document's own part of the range, for the item's longest match there. So a preamble that many items
+have, and that a document repeats, never costs their product.
+
+The corpus is never shuffled; the benchmark is broadcast, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
@@ -16,60 +20,75 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from freightpaths.functions.expressions import exprs
-from freightpaths.llm.support.arrays import Batches, bounds_of, owners, portions, ranges, run_bounds, text_slices
-from freightpaths.llm.support.tables import join_few, one_row_per_id
+from freightpaths.llm.support.arrays import (
+    Batches,
+    bounds_of,
+    owners,
+    portions,
+    ranges,
+    row_sums,
+    run_bounds,
+    text_slices,
+)
+from freightpaths.llm.support.suffixes import GAP, common_lengths, suffix_array
+from freightpaths.llm.support.tables import ROW_KEY, one_row_per_id, without_rows
 from freightpaths.llm.support.words import ALPHANUMERIC, Words
 from freightpaths.runtime.joins import stack
 from freightpaths.runtime.stage import store
+from freightpaths.runtime.workspace import workspace
 
 #: About how much training text one suffix array covers.
 SHARD_BYTES = 4 << 20
 #: About how much benchmark text is broadcast at once. A larger benchmark costs a pass over the corpus per block.
 BLOCK_BYTES = 16 << 20
 
-_MATCHES = "array<struct<doc_start: long, length: long, item_id: string, item_start: long>>"
-_ROW_KEY = "struct(bigint(doc_id) AS doc_id, xxhash64(string(text)) AS text_hash) AS row_key"
-_OCCURRENCES_AT_ONCE = 1 << 20
+_FOUND = (
+    "row_key struct<doc_id: long, text_hash: long>, n_words long, hits array<struct<start: long, stop: long>>,"
+    " matches array<struct<doc_start: long, length: long, item_id: string, item_start: long>>"
+)
+_SEARCHES_AT_ONCE = 1 << 18
 # Benchmark words are numbered from 0. In training text any other word, and the end of a document,
 # is a gap. Items end in a mark of their own, which so matches nothing.
-_GAP, _ITEM_END = -1, -2
+_ITEM_END = GAP - 1
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """One row per document with what it has verbatim from the benchmark (``item_id``, ``text``).
 
     Words are runs of ASCII letters and digits and of anything beyond ASCII, with A to Z
-    lower-cased. A match is a common run of at least ``window`` words, or a whole shorter item,
-    that cannot be extended. Beside ``doc_id`` and ``n_words``, the result has:
+    lower-cased. A match is a common run of at least ``window`` words, or a whole shorter item.
+    Places are word numbers from 0. Beside ``doc_id`` and ``n_words``, the result has:
 
-    - ``n_hit``, the words inside any match, and ``contaminated`` if there are some;
+    - ``n_hit``, the words inside any match, their spans as ``hits``, and ``contaminated`` if there are some;
     - ``n_items`` and ``items_sha256``, the count and digest of the matched ids, sorted as strings;
-    - ``longest_match`` and ``matches``, with places as word numbers from 0.
+    - ``matches``, with one of the longest for each matched item, and the ``longest_match`` of all.
 
-    A null text has no words and matches nothing. Items that share an id count as one, and an item
-    without an id hits words but is not counted. Of documents that share an id, the one with the
-    greatest text counts; those without an id each have their row. Other columns are ignored.
+    A null text has no words and matches nothing, and a very long one is searched whole. Items that
+    share an id count as one, and an item without an id hits words but is not counted. Of documents
+    that share an id, the one with the greatest text counts; those without an id each have their
+    row. Other columns are ignored, and an empty table gives no rows.
     """
-    found = _find_matches(one_row_per_id(docs.select("doc_id", "text")), benchmark, window)
+    found = _find(one_row_per_id(docs.select("doc_id", "text")), benchmark, window, with_matches=True)
     covered = (
-        "aggregate(matches, named_struct('words', 0L, 'stop', 0L), (seen, m) -> named_struct("
-        "'words', seen.words + greatest(m.doc_start + m.length - greatest(m.doc_start, seen.stop), 0), "
-        "'stop', greatest(m.doc_start + m.length, seen.stop)), seen -> seen.words)"
+        "aggregate(hits, named_struct('words', 0L, 'stop', 0L), (seen, hit) -> named_struct("
+        "'words', seen.words + greatest(hit.stop - greatest(hit.start, seen.stop), 0), "
+        "'stop', greatest(hit.stop, seen.stop)), seen -> seen.words)"
     )
     return found.selectExpr("*", "array_sort(array_distinct(array_compact(matches.item_id))) AS items").selectExpr(
-        "doc_id",
+        "row_key.doc_id",
         "n_words",
         f"{covered} AS n_hit",
         "bigint(size(items)) AS n_items",
         "sha2(array_join(items, ','), 256) AS items_sha256",
-        "size(matches) > 0 AS contaminated",
+        "size(hits) > 0 AS contaminated",
         "coalesce(array_max(matches.length), 0) AS longest_match",
-        "matches",
+        "hits",
+        "sort_array(matches) AS matches",
     )
 
 
 def longest_matches(report: DataFrame) -> DataFrame:
-    """From a :func:`contamination_report`, each matched item's longest match; the earliest if several tie."""
+    """From a :func:`contamination_report`, each matched item's longest match; in the first document if several tie."""
     return (
         report.selectExpr("doc_id", "inline(matches)")
         .groupBy("item_id")
@@ -81,67 +100,72 @@ def longest_matches(report: DataFrame) -> DataFrame:
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, with all their columns, that have no match as :func:`contamination_report` defines it.
 
-    Each row is judged by its own text, whether its id is null, repeated or neither.
+    Each row is judged by all of its own text, whether its id is null, repeated or neither. An empty
+    benchmark removes nothing, and an empty table stays empty.
     """
-    affected = store(_find_matches(docs, benchmark, window).where("size(matches) > 0").select("row_key"))
-    return join_few(docs.selectExpr(_ROW_KEY, "struct(*) AS row"), affected, "row_key", "left_anti").select("row.*")
+    found = _find(docs, benchmark, window, with_matches=False)
+    with workspace(docs.sparkSession) as work:
+        return without_rows(docs, work.keep(found.where("size(hits) > 0").select("row_key")))
 
 
-def _find_matches(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """For every row: ``row_key``, ``doc_id``, ``n_words`` and its sorted ``matches``."""
+def _find(docs: DataFrame, benchmark: DataFrame, window: int, with_matches: bool) -> DataFrame:
+    """For every row: ``row_key``, ``n_words``, its sorted ``hits`` and, if asked for, its ``matches``."""
     if window < 1:
         raise ValueError("a window has at least one word")
     items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").where("text <> ''").distinct()
     size = items.selectExpr("sum(octet_length(concat_ws('', item_id, text)) + 32)").first()[0] or 1
     blocks = ceil(size / BLOCK_BYTES)
-    texts = docs.selectExpr(_ROW_KEY, "string(text) AS text")
+    texts = docs.selectExpr(ROW_KEY, "string(text) AS text")
 
     def search(block: int) -> DataFrame:
-        return _search_block(texts, items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}"), window)
+        own_items = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}")
+        return _search_block(texts, own_items, window, with_matches)
 
-    found = search(0)
-    if blocks > 1:
-        others = stack(store(search(block).where("size(matches) > 0")).frame for block in range(1, blocks))
-        more = others.distinct().groupBy("row_key").agg(*exprs("flatten(collect_list(matches)) AS more"))
-        found = found.join(more, "row_key", "left").selectExpr(
-            "row_key", "n_words", "concat(matches, coalesce(more, array())) AS matches"
-        )
-    return found.selectExpr("row_key", "row_key.doc_id", "n_words", "sort_array(matches) AS matches")
+    if blocks == 1:
+        return search(0)
+    lists = ["hits", "matches"]
+    others = stack(store(search(block).where("size(hits) > 0")).frame for block in range(1, blocks))
+    more = others.distinct().groupBy("row_key").agg(*exprs(*(f"flatten(collect_list({n})) AS more_{n}" for n in lists)))
+    together = (f"sort_array(concat({name}, coalesce(more_{name}, array()))) AS {name}" for name in lists)
+    return search(0).join(more, "row_key", "left").selectExpr("row_key", "n_words", *together)
 
 
-def _search_block(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+def _search_block(texts: DataFrame, items: DataFrame, window: int, with_matches: bool) -> DataFrame:
     shipped = texts.sparkSession.sparkContext.broadcast(items.toArrow())
 
     def search(batches: Batches) -> Iterator[pa.RecordBatch]:
         test = _Benchmark(shipped.value, window)
         for rows in text_slices(batches, SHARD_BYTES):
             numbers, counts = map(np.concatenate, zip(*(test.numbers_of(part["text"]) for part in text_slices([rows]))))
-            train, doc_starts = _with_end_marks(numbers, counts, _GAP)
-            at, length, test_at = _maximal_matches(train, test)
-            doc = np.searchsorted(doc_starts, at, side="right") - 1
-            item = np.searchsorted(test.item_starts, test_at, side="right") - 1
-            matches = pa.StructArray.from_arrays(
-                [at - doc_starts[doc], length, test.item_ids.take(item), test_at - test.item_starts[item]],
-                ["doc_start", "length", "item_id", "item_start"],
-            )
-            listed = pa.ListArray.from_arrays(np.searchsorted(at, doc_starts), matches)
-            yield pa.record_batch({"row_key": rows["row_key"], "n_words": counts, "matches": listed})
+            shard = _Shard(numbers, counts, test)
+            found = pa.record_batch({"row_key": rows["row_key"], "n_words": counts, "hits": shard.hits()})
+            for docs, matches in shard.longest_matches(with_matches):
+                yield found[docs].append_column("matches", matches)
 
-    return texts.mapInArrow(search, f"row_key struct<doc_id: long, text_hash: long>, n_words long, matches {_MATCHES}")
+    return texts.mapInArrow(search, _FOUND)
 
 
 class _Benchmark:
-    """The items as one sequence of word numbers, with the suffixes that are long enough to match."""
+    """The items as one sequence of word numbers, with the suffixes that are long enough to match.
+
+    Those that begin with the same window lie together: window ``w`` has ``widths[w]`` words, and
+    begins the suffixes from ``window_bounds[w]`` to the next bound.
+    """
 
     def __init__(self, items: pa.Table, window: int) -> None:
         words = Words.of(items["text"].combine_chunks(), ALPHANUMERIC)
-        numbers, hashes = pd.factorize(words.hashes())
+        numbers, hashes = pd.factorize(words.hashes(), sort=True)
         self._vocabulary = pd.Index(hashes)
         self.item_ids = items["item_id"].combine_chunks().cast(pa.string())
         self.words, self.item_starts = _with_end_marks(numbers, words.counts, _ITEM_END)
+
         needed = np.minimum(words.counts, window)
-        suffixes = np.where(needed > 0, words.counts - needed + 1, 0)
-        self.suffixes, self.needed = ranges(self.item_starts[:-1], suffixes), needed.repeat(suffixes)
+        counts = np.where(needed > 0, words.counts - needed + 1, 0)
+        suffixes, widths = ranges(self.item_starts[:-1], counts), needed.repeat(counts)
+        spelled = [self.words[suffixes + np.minimum(depth, widths)] for depth in range(widths.max(initial=1))]
+        by_window = np.lexsort(spelled)
+        self.suffixes, self.window_bounds = suffixes[by_window], run_bounds(*(word[by_window] for word in spelled))
+        self.widths = widths[by_window][self.window_bounds[:-1]]
 
     def numbers_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The words of training texts as benchmark word numbers or gaps, and how many each text has."""
@@ -149,6 +173,90 @@ class _Benchmark:
         return self._vocabulary.get_indexer(words.hashes()), words.counts
 
 
+class _Shard:
+    """Some training texts and every place where they have a window, by document, window and suffix order."""
+
+    def __init__(self, numbers: np.ndarray, counts: np.ndarray, test: _Benchmark) -> None:
+        self._test = test
+        self._words, self._doc_starts = _with_end_marks(numbers, counts, GAP)
+        order = suffix_array(self._words)
+        low, high = self._window_ranges(order)
+        at = order[ranges(low, high - low)]
+        doc = np.searchsorted(self._doc_starts, at, side="right") - 1
+        by_doc = np.argsort(doc, kind="stable")
+        self._at, self._doc, self._window = at[by_doc], doc[by_doc], owners(high - low)[by_doc]
+
+    def hits(self) -> pa.Array:
+        """For each text, the disjoint spans that its windows cover."""
+        start, stop = np.sort(self._at), np.sort(self._at + self._test.widths[self._window])
+        opens = start > np.append(-1, stop)[:-1]
+        base = self._doc_starts[self._doc[opens]]
+        spans = pa.StructArray.from_arrays([start[opens] - base, stop[np.roll(opens, -1)] - base], ["start", "stop"])
+        return pa.ListArray.from_arrays(np.searchsorted(start[opens], self._doc_starts), spans)
+
+    def longest_matches(self, wanted: bool) -> Iterator[tuple[slice, pa.Array]]:
+        """For some texts at a time, the longest match of each with each item; or empty lists if none is wanted."""
+        test, places = self._test, run_bounds(self._doc, self._window)[: None if wanted else 1]
+        doc, window = self._doc[places[:-1]], self._window[places[:-1]]
+        before = self._words[self._at[: places[-1]] - 1]
+        least, greatest = (extreme.reduceat(before, places[:-1]) for extreme in (np.minimum, np.maximum))
+        always_before, searches = np.where(least == greatest, least, GAP), np.diff(test.window_bounds)[window]
+
+        doc_bounds = np.searchsorted(doc, np.arange(len(self._doc_starts)))
+        for docs in portions(row_sums(searches, doc_bounds), _SEARCHES_AT_ONCE):
+            own = np.arange(doc_bounds[docs.start], doc_bounds[docs.stop])
+            suffix = test.suffixes[ranges(test.window_bounds[window[own]], searches[own])]
+            own = own.repeat(searches[own])
+            # Otherwise all matches of this suffix are only the tails of longer ones.
+            begins = test.words[suffix - 1] != always_before[own]
+            suffix, own = suffix[begins], own[begins]
+            at, length = self._closest(suffix, places[own], places[own + 1])
+
+            item = np.searchsorted(test.item_starts, suffix, side="right") - 1
+            ranked = np.lexsort((suffix, at, -length, item, doc[own]))
+            best = ranked[run_bounds(doc[own][ranked], item[ranked])[:-1]]
+            text, item = doc[own][best], item[best]
+            fields = {
+                "doc_start": at[best] - self._doc_starts[text],
+                "length": length[best],
+                "item_id": test.item_ids.take(item),
+                "item_start": suffix[best] - test.item_starts[item],
+            }
+            bounds = np.searchsorted(text, np.arange(docs.start, docs.stop + 1))
+            yield docs, pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
+
+    def _window_ranges(self, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's range of the suffix array. All windows narrow theirs together, one word at a time."""
+        test = self._test
+        examples = test.suffixes[test.window_bounds[:-1]]
+        low, high = np.zeros(len(examples), np.int64), np.full(len(examples), len(order))
+        alive, depth = np.arange(len(examples)), 0
+        while len(alive):
+            word, ahead = test.words[examples[alive] + depth], self._words[depth:]
+            low[alive] = _bisect(low[alive], high[alive], lambda some, middle: ahead[order[middle]] < word[some])
+            high[alive] = _bisect(low[alive], high[alive], lambda some, middle: ahead[order[middle]] <= word[some])
+            depth += 1
+            alive = alive[(low[alive] < high[alive]) & (test.widths[alive] > depth)]
+        return low, high
+
+    def _closest(self, suffix: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place in its range at which each test suffix matches longest, and for how many words.
+
+        A binary search visits both neighbours of where the suffix would sort, and one of them is that place.
+        """
+        at, length = np.zeros((2, len(suffix)), np.int64)
+
+        def sorts_before(some: np.ndarray, middle: np.ndarray) -> np.ndarray:
+            ours, theirs = self._at[middle], suffix[some]
+            common = common_lengths(self._words, ours, self._test.words, theirs)
+            longer = common > length[some]
+            at[some[longer]], length[some[longer]] = ours[longer], common[longer]
+            return self._words[ours + common] < self._test.words[theirs + common]
+
+        _bisect(low, high, sorts_before)
+        return at, length
+
+
 def _with_end_marks(numbers: np.ndarray, counts: np.ndarray, mark: int) -> tuple[np.ndarray, np.ndarray]:
     """The texts' word numbers with the mark after each text, and where each text then starts."""
     marked = np.full(len(numbers) + len(counts), mark, np.int32)
@@ -156,66 +264,14 @@ def _with_end_marks(numbers: np.ndarray, counts: np.ndarray, mark: int) -> tuple
     return marked, bounds_of(counts + 1)
 
 
-def suffix_array(words: np.ndarray) -> np.ndarray:
-    """The positions of all words but gaps, ordered by the words from there to the next gap. The last word is a gap.
-
-    By prefix doubling: suffixes that tie on their first ``depth`` words are ordered by the rank of
-    the suffix that follows these. Each gap has a rank of its own, which ends all ties there.
-    """
-    rank = np.arange(-len(words), 0)
-    order = np.flatnonzero(words != _GAP)
-    tied, key, depth = np.arange(len(order)), words[order].astype(np.int64), 1
-    while len(tied):
-        by_key = np.argsort(key)
-        order[tied] = positions = order[tied[by_key]]
-        bounds = run_bounds(key[by_key])
-        sizes = np.diff(bounds)
-        rank[positions] = tied[bounds[:-1]].repeat(sizes)
-        still = (sizes > 1).repeat(sizes)
-        tied, positions = tied[still], positions[still]
-        key, depth = (rank[positions] << 32) + rank[positions + depth], 2 * depth
-    return order
-
-
-def _maximal_matches(train: np.ndarray, test: _Benchmark) -> np.ndarray:
-    """Three rows, sorted by the first: the training position, length and test position of every match.
-
-    All test suffixes narrow their ranges of the suffix array together, one word at a time. The
-    training suffixes that leave a range at some depth match for exactly that many words.
-    """
-    order = suffix_array(train)
-    suffix, needed = test.suffixes, test.needed
-    low, high = np.zeros(len(suffix), np.int64), np.full(len(suffix), len(order))
-    found, depth = [np.zeros((3, 0), np.int64)], 0
-    while len(suffix):
-        word = test.words[suffix + depth]
-        inner_low = _first_at_least(train[depth:], order, low, high, word)
-        inner_high = _first_at_least(train[depth:], order, inner_low, high, word + 1)
-        for start, stop in ((low, inner_low), (inner_high, high)):
-            ending = np.flatnonzero((stop > start) & (depth >= needed))
-            counts = (stop - start)[ending]
-            for some in portions(counts, _OCCURRENCES_AT_ONCE):
-                at = order[ranges(start[ending[some]], counts[some])]
-                test_at = suffix[ending[some]].repeat(counts[some])
-                # Otherwise it is only the tail of a longer match.
-                begins = train[at - 1] != test.words[test_at - 1]
-                found.append(np.stack([at, np.full(len(at), depth), test_at])[:, begins])
-        alive = inner_low < inner_high
-        suffix, needed, low, high, depth = suffix[alive], needed[alive], inner_low[alive], inner_high[alive], depth + 1
-    matches = np.concatenate(found, axis=1)
-    return matches[:, np.argsort(matches[0])]
-
-
-def _first_at_least(
-    words: np.ndarray, order: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray
-) -> np.ndarray:
-    """Binary search in many ranges of ``order`` at once, for the first suffix with the wanted word or more."""
+def _bisect(low: np.ndarray, high: np.ndarray, is_before: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Binary search in many ranges at once, for the first index at which ``is_before(ranges, indices)`` fails."""
     low, high = low.copy(), high.copy()
     open_ranges = np.flatnonzero(low < high)
     while len(open_ranges):
         middle = (low[open_ranges] + high[open_ranges]) >> 1
-        below = words[order[middle]] < wanted[open_ranges]
-        low[open_ranges[below]] = middle[below] + 1
-        high[open_ranges[~below]] = middle[~below]
+        before = is_before(open_ranges, middle)
+        low[open_ranges[before]] = middle[before] + 1
+        high[open_ranges[~before]] = middle[~before]
         open_ranges = open_ranges[low[open_ranges] < high[open_ranges]]
     return low

@@ -18,6 +18,9 @@ from freightpaths.runtime.workspace import Workspace
 #: The most 64-bit words in the filter that :func:`join_few` broadcasts.
 FILTER_WORDS = 1 << 20
 
+#: Tells rows apart by id and text, so that it also serves where ids are null or repeated.
+ROW_KEY = "struct(bigint(doc_id) AS doc_id, xxhash64(string(text)) AS text_hash) AS row_key"
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
@@ -63,6 +66,11 @@ def join_few(docs: DataFrame, few: Stage, on: str, how: str = "inner") -> DataFr
     return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
 
 
+def without_rows(docs: DataFrame, unwanted: Stage) -> DataFrame:
+    """The documents, with all their columns, whose :data:`ROW_KEY` is not among the few unwanted ones."""
+    return join_few(docs.selectExpr(ROW_KEY, "struct(*) AS row"), unwanted, "row_key", "left_anti").select("row.*")
+
+
 def running_total(work: Workspace, frame: DataFrame, order: list[str | Column], weight: str) -> DataFrame:
     """Add ``before``: the sum of the column ``weight`` over all rows that come earlier in ``order``.
 

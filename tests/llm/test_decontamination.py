@@ -8,12 +8,14 @@ from itertools import pairwise, product, takewhile
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from freightpaths.llm import decontamination
-from freightpaths.llm.decontamination import contamination_report, decontaminate, longest_matches, suffix_array
+from freightpaths.llm.decontamination import contamination_report, decontaminate, longest_matches
+from freightpaths.llm.support.suffixes import suffix_array
 from tests.llm.support import ODD_TEXTS, documents, words_of
 from tests.support.sql import rows_of
 from tests.support.world import frame
@@ -65,7 +67,60 @@ def test_the_report_equals_trying_every_position(spark, monkeypatch, split_finel
         texts.append(separator.join([*words(20), "unknown", *quoted, *words(chance.randint(0, 9))]))
 
     report = contamination_report(documents(spark, texts), frame(spark, ITEMS, *items))
-    assert rows_of(report.drop("matches")) == [(doc, *report_by_trial(text, items)) for doc, text in enumerate(texts)]
+    expected = [(doc, *report_by_trial(text, items)) for doc, text in enumerate(texts)]
+    assert rows_of(report.drop("hits", "matches")) == expected
+
+
+def matches_in(texts: list[str], items: list[str], window: int) -> list[list[dict]]:
+    test = decontamination._Benchmark(pa.table({"item_id": range(len(items)), "text": items}), window)
+    shard = decontamination._Shard(*test.numbers_of(pa.array(texts)), test)
+    return [own for _, matches in shard.longest_matches(True) for own in matches.to_pylist()]
+
+
+@settings(deadline=None, max_examples=300)
+@given(*(st.lists(st.text(words, max_size=25), min_size=1, max_size=4) for words in ("abx", "ab")), st.integers(1, 4))
+def test_each_text_has_the_longest_match_with_each_item(texts, items, window):
+    found = matches_in(list(map(" ".join, texts)), list(map(" ".join, items)), window)
+    for text, matches in zip(texts, found, strict=True):
+        expected = {}
+        for number, item in enumerate(items):
+            places = product(range(len(text)), range(len(item)))
+            longest = max((len(commonprefix([text[at:], item[item_at:]])) for at, item_at in places), default=0)
+            if item and longest >= min(window, len(item)):
+                expected[str(number)] = longest
+        assert [(match["item_id"], match["length"]) for match in matches] == list(expected.items())
+        for at, length, item_id, item_at in map(dict.values, matches):
+            assert text[at : at + length] == items[int(item_id)][item_at : item_at + length]
+
+
+def test_the_work_for_a_quotation_is_in_proportion_to_its_length(monkeypatch):
+    measure, compared = decontamination.common_lengths, []
+
+    def counting(*arguments):
+        compared.extend(lengths := measure(*arguments))
+        return lengths
+
+    monkeypatch.setattr(decontamination, "common_lengths", counting)
+    item = " ".join(f"w{number}" for number in range(20_000))
+    assert [match["length"] for match in matches_in([f"said {item} and {item}"], [item], 10)[0]] == [20_000]
+    assert sum(compared) <= 2 * 20_000
+
+
+def test_a_repeated_preamble_of_many_items_gives_one_match_for_each(spark):
+    preamble = "read the following question with care and choose the one best answer"
+    benchmark = frame(spark, ITEMS, *((item, f"{preamble} q{item} end") for item in range(2000)))
+    text = " ".join(f"{preamble} own{copy}" for copy in range(500)) + f" {preamble} q7"
+    row = contamination_report(documents(spark, [text]), benchmark).first()
+    assert (row.n_hit, row.n_items, len(row.matches), len(row.hits)) == (500 * 12 + 13, 2000, 2000, 501)
+    assert [tuple(match) for match in row.matches if match.length > 12] == [(500 * 13, 13, "7", 0)]
+
+
+def test_the_report_with_repeated_and_null_ids_clashing_columns_and_a_very_long_text(spark):
+    rows = [(1, "a secret answer"), (1, "zero"), *[(None, "secret answer")] * 2]
+    rows.append((2, "word " * 900_000 + "secret answer"))
+    docs = frame(spark, "doc_id long, text string", *rows).selectExpr("*", "0 AS matches", "0 AS row_key")
+    report = contamination_report(docs, frame(spark, ITEMS, (0, "secret answer")))
+    assert rows_of(report.select("doc_id", "n_words", "n_hit")) == [(None, 2, 2)] * 2 + [(1, 1, 0), (2, 900_002, 2)]
 
 
 def test_the_longest_match_of_each_item_is_located(spark):
