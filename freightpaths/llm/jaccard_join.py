@@ -31,7 +31,7 @@ from freightpaths.llm.support.arrays import Batches, bounds_of, mix, owners, pac
 from freightpaths.llm.support.bitmaps import as_fraction
 from freightpaths.llm.support.collisions import Entries, candidate_groups, shared_keys
 from freightpaths.llm.support.components import connected_components
-from freightpaths.llm.support.tables import join_few, one_row_per_id
+from freightpaths.llm.support.tables import join_few, one_row_per_id, shuffle_partitions
 from freightpaths.llm.support.tiles import connect, count_links, place_members
 from freightpaths.llm.support.words import Phrases, Words
 from freightpaths.runtime.stage import Stage
@@ -45,35 +45,36 @@ _RAREST = 64
 _HEAVIEST_PART = (1 << 12) - 1
 
 
-def jaccard_components(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def jaccard_components(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, with_links: bool = False
+) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Words are the runs between ASCII white space, with A to Z lower-cased. A document's set holds
     its distinct shingles, or its whole word sequence if that is shorter than one. Documents link
     if their sets' Jaccard similarity is at least ``threshold``. ``component_id`` is the least id
-    that links lead to, and ``n_links`` counts a document's partners, exact copies included.
+    that links lead to. ``with_links`` adds ``n_links``, a document's partners, exact copies included.
+    That needs every pair of near copies compared, where the classes alone take linear work.
 
     A null or blank text has an empty set and links with nothing. So does a row without an id,
     whose component is null. Of rows that share an id, the one with the greatest text counts.
-    Other columns are ignored, and an empty table gives no rows.
+    A very long text is compared whole. Other columns are ignored, and an empty table gives no rows.
     """
     with workspace(docs.sparkSession) as work:
         join = _SelfJoin(work, one_row_per_id(docs.select("doc_id", "text")), shingle_words, threshold)
+        if not with_links:
+            return work.keep(join.classes()).frame
         linked = work.step(count_links(join.sets, join.find_links)).frame
         degrees = linked.groupBy("node").agg(*exprs("sum(links) AS links"))
         return work.keep(join.per_document(connected_components(work, linked).frame.join(degrees, "node"))).frame
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The documents, with all their columns, that are the first of their :func:`jaccard_components` or have no id.
-
-    Links are not counted here, so pairs that are connected anyway need not be compared.
-    """
+    """The documents, with all their columns, that are the first of their :func:`jaccard_components` or have no id."""
     docs = one_row_per_id(docs)
     with workspace(docs.sparkSession) as work:
-        join = _SelfJoin(work, docs, shingle_words, threshold)
-        labels = connect(work, join.sets, join.find_links, join.most_blocks).frame.selectExpr("*", "0L AS links")
-        later = work.keep(join.per_document(labels).where("doc_id > component_id").select("doc_id"))
+        classes = _SelfJoin(work, docs, shingle_words, threshold).classes()
+        later = work.keep(classes.where("doc_id > component_id").select("doc_id"))
     return join_few(docs.selectExpr("doc_id", "struct(*) AS row"), later, "doc_id", "left_anti").select("row.*")
 
 
@@ -84,7 +85,7 @@ class _SelfJoin:
         if width < 1:
             raise ValueError("a shingle has at least one word")
         fraction, docs = as_fraction(threshold), docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-        self._work, self.find_links = work, partial(similar_pairs, threshold=fraction)
+        self._work, self._threshold, self.find_links = work, fraction, partial(similar_pairs, threshold=fraction)
         self._described, sketches = _describe(work, docs, width)
         self._distinct = work.step(
             self._described.frame.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -105,10 +106,15 @@ class _SelfJoin:
         groups = candidate_groups(work, shared_keys(docs.select("text"), keys_of, keys))
         rarity.unpersist()
         members = groups.join(self._distinct.lookup(), "owner").select("group", "node", "size", "copies")
-        placed, self.most_blocks = place_members(work, members)
+        placed, self._most_blocks = place_members(work, members)
         wanted = join_few(docs.selectExpr("doc_id AS node", "text"), work.step(placed), "node")
         self.sets = wanted.mapInArrow(with_sets, f"{wanted.drop('text').schema.toDDL()}, tokens binary")
 
+    def classes(self) -> DataFrame:
+        """Each document's class. Pairs that are connected anyway are not compared."""
+        labels = connect(self._work, self.sets, self.find_links, self._most_blocks, self._threshold).frame
+        return self.per_document(labels.selectExpr("*", "0L AS links")).drop("n_links")
+
     def per_document(self, labels: DataFrame) -> DataFrame:
         """Pass each ``node``'s ``links``, and the least id of its ``component``, on to all documents with its set."""
         least = self._work.step(labels.groupBy("component").agg(*exprs("min(node) AS least")))
@@ -171,8 +177,10 @@ def _rarity(sketches: DataFrame) -> np.ndarray:
         for line, values in sums.items():
             yield pa.record_batch({"line": [line], "counts": [values.tobytes()]})
 
+    # Each task first adds up the counts that it reads, so that a line's last task gets few of them.
+    partial_sums = sketches.coalesce(shuffle_partitions(sketches.sparkSession)).mapInArrow(add_up, sketches.schema)
     counts = np.zeros((_SKETCH_ROWS, _SKETCH_COLUMNS))
-    for line, values in sketches.repartition("line").mapInArrow(add_up, sketches.schema).collect():
+    for line, values in partial_sums.repartition("line").mapInArrow(add_up, sketches.schema).collect():
         counts[line] = np.frombuffer(values, np.int64)
     usual = np.median(counts)
     noise = 4 * np.sqrt(usual + 1)

@@ -44,8 +44,8 @@ from freightpaths.llm.support.tiles import Pairs, Tile, connect, place_members
 from freightpaths.llm.support.words import Phrases, Words
 from freightpaths.runtime.workspace import Workspace, workspace
 
-_SPAN = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
-_SPANS = "array<struct<start: int, stop: int>>"
+_SPAN = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("paragraph_words", pa.int32())])
+_SPANS = "array<struct<start: int, stop: int, paragraph_words: int>>"
 # A low guess of a word's size with its space, which only sizes tasks.
 _BYTES_PER_WORD = 4
 
@@ -62,6 +62,8 @@ class RepeatRules:
     #: The least chance that two paragraphs right at the threshold collide. Closer ones are surer.
     recall: float = 0.999
     max_hashes: int = 128
+    #: Whether repeated passages are also cut where they are not whole paragraphs.
+    floating: bool = True
 
     def __post_init__(self) -> None:
         if min(self.min_words, self.shingle_words) < 1:
@@ -84,17 +86,21 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     Words are the runs between ASCII white space, compared with A to Z lower-cased. The spans give
     the numbers, from 0, of the first word cut and of the first one kept again. The document with
     the least id keeps a repeat, as often as it has it; a document may be left with an empty text.
+    A span's ``paragraph_words`` were cut as whole paragraphs, and its others as floating ones.
 
-    Null and short texts, and rows without an id, stay as they are. Of rows that share an id, the
-    one with the greatest text is returned. Other columns are carried along, except those named
-    like the two added ones. An empty table gives no rows.
+    Null and short texts, and rows without an id, stay as they are, and very long ones are searched
+    whole. Of rows that share an id, the one with the greatest text is returned. Other columns are
+    carried along, except those named like the two added ones. An empty table gives no rows.
     """
     docs = one_row_per_id(docs.drop("removed_words", "removed_spans"))
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     with workspace(docs.sparkSession) as work:
         with workspace(docs.sparkSession) as for_paragraphs:
             paragraphs = work.step(_later_paragraphs(for_paragraphs, texts, rules))
-        cuts = work.keep(_merge_spans(paragraphs.frame.unionByName(_later_windows(work, texts, rules))))
+        repeats = paragraphs.frame.selectExpr("*", "stop - start AS paragraph_words")
+        if rules.floating:
+            repeats = repeats.unionByName(_later_windows(work, texts, rules).selectExpr("*", "0 AS paragraph_words"))
+        cuts = work.keep(_merge_spans(repeats))
 
     shortened = F.arrow_udf(_cut, "string")(F.expr("IF(spans IS NULL, NULL, row.text)"), "spans")
     return (
@@ -136,8 +142,8 @@ def _later_paragraphs(work: Workspace, texts: DataFrame, rules: RepeatRules) ->
         partial(_paragraph_sets, width=rules.shingle_words),
         "node long, places array<struct<group: long, blocks: int>>, tokens binary",
     )
-    verify = partial(_verified_pairs, threshold=as_fraction(rules.threshold))
-    components = connect(work, sets, verify, most_blocks)
+    threshold = as_fraction(rules.threshold)
+    components = connect(work, sets, partial(_verified_pairs, threshold=threshold), most_blocks, threshold)
 
     clustered = work.step(
         located.join(components.lookup(), "node", "left").selectExpr(
@@ -256,10 +262,12 @@ def _merge_spans(cuts: DataFrame) -> DataFrame:
     def merge(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows, docs in whole_runs(batches, "doc_id"):
             apart = owners(np.diff(docs)) << 32
-            start, stop = np.sort(apart + column(rows, "start")), np.sort(apart + column(rows, "stop"))
+            by_start = np.argsort(apart + column(rows, "start"))
+            start, stop = apart + column(rows, "start")[by_start], np.sort(apart + column(rows, "stop"))
             opens = np.append(True, start[1:] > stop[:-1])
-            edges = [start[opens].astype(np.int32), stop[np.roll(opens, -1)].astype(np.int32)]
-            spans = pa.ListArray.from_arrays(run_bounds(apart[opens]), pa.StructArray.from_arrays(edges, type=_SPAN))
+            in_paragraphs = np.add.reduceat(column(rows, "paragraph_words")[by_start], np.flatnonzero(opens))
+            fields = [values.astype(np.int32) for values in (start[opens], stop[np.roll(opens, -1)], in_paragraphs)]
+            spans = pa.ListArray.from_arrays(run_bounds(apart[opens]), pa.StructArray.from_arrays(fields, type=_SPAN))
             yield pa.record_batch({"doc_id": column(rows, "doc_id")[docs[:-1]], "spans": spans})
 
     return cuts.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(merge, f"doc_id long, spans {_SPANS}")

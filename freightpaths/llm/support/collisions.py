@@ -74,13 +74,21 @@ def shared_keys(source: DataFrame, entries_of: Callable[[Batches], Iterable[Entr
 def candidate_groups(work: Workspace, shared: DataFrame) -> DataFrame:
     """Rows of ``group`` and ``owner`` such that any two owners with a common key have a common group.
 
-    Similar owners share many keys, so buckets with the same first owner merge into one group. That
-    group then joins the least group that its first owner is in. Merging stops there: going on
-    would chain unrelated owners into one vast group.
+    Each key's owners are led by the first of them.
     """
     entries = work.step(shared.select("key", "owner", "first"))
     leaders = entries.where("first").lookup("key", "owner AS leader")
-    led = work.step(entries.frame.join(leaders, "key").select("leader", "owner").distinct()).frame
+    return merge_led_groups(work, entries.frame.join(leaders, "key").select("leader", "owner"))
+
+
+def merge_led_groups(work: Workspace, buckets: DataFrame) -> DataFrame:
+    """From the ``leader`` and each ``owner`` of many buckets, each ``group`` and its ``owner``. No bucket is split.
+
+    Similar owners share many keys, so buckets with the same leader merge into one group. That group
+    then joins the least group that its leader is in. Merging stops there: going on would chain
+    unrelated owners into one vast group.
+    """
+    led = work.step(buckets.distinct()).frame
     least = work.step(led.groupBy("owner").agg(*exprs("min(leader) AS group")))
     return led.join(least.lookup("owner AS leader", "group"), "leader").select("group", "owner").distinct()
 

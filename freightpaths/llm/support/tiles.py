@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -18,6 +19,7 @@ from freightpaths.functions.expressions import exprs
 from freightpaths.llm.support.arrays import Batches, column, unlist, unpack, whole_runs
 from freightpaths.llm.support.bitmaps import TokenBitmaps
 from freightpaths.llm.support.components import connected_components
+from freightpaths.llm.support.prefixes import subgroups
 from freightpaths.llm.support.tables import shuffle_partitions
 from freightpaths.runtime.stage import Stage
 from freightpaths.runtime.workspace import Workspace
@@ -61,7 +63,7 @@ def place_members(work: Workspace, members: DataFrame) -> tuple[DataFrame, int]:
     Also returns the most blocks that a group is cut into.
     """
     members = work.step(members).frame
-    blocks = f"int(ceil(greatest(count(*) / {BLOCK_MEMBERS}, sum(size) / greatest({BLOCK_TOKENS}, max(size)))))"
+    blocks = _blocks_for("count(*)", "sum(size)", "max(size)")
     large = work.step(
         members.groupBy("group").agg(*exprs(f"{blocks} AS blocks")).where("blocks > 1"), most="coalesce(max(blocks), 1)"
     )
@@ -83,42 +85,66 @@ def count_links(sets: DataFrame, find_links: FindLinks) -> DataFrame:
     return _compare(_in_blocks(sets, count_once=True), "sequence(0, blocks - 1)", find_links)
 
 
-def connect(work: Workspace, sets: DataFrame, find_links: FindLinks, most_blocks: int) -> Stage:
+def connect(work: Workspace, sets: DataFrame, find_links: FindLinks, most_blocks: int, threshold: Fraction) -> Stage:
     """The ``component`` of each linked ``node``, without the tiles that could connect nothing new.
 
     A block is first compared only with itself and its neighbours in a binary tree of blocks. That
-    joins a mass of near copies into one component with linear work. Then only the strays outside a
-    group's largest component are compared with all its members.
+    joins a mass of near copies into one component with linear work. A group that is still not one
+    component is split by its members' rarest tokens, which loses no pair with a Jaccard similarity
+    of ``threshold``. In each subgroup, only the strays outside the largest component meet all others.
     """
     if most_blocks <= 2:
         linked = _compare(_in_blocks(sets, count_once=False), "sequence(0, blocks - 1)", find_links)
         return connected_components(work, work.step(linked).frame)
 
-    members = _in_blocks(work.step(sets).frame, count_once=False)
+    sets = work.step(sets).frame
+    members = _in_blocks(sets, count_once=False)
     neighbours = "filter(array_distinct(array(block, block DIV 2, 2 * block, 2 * block + 1)), other -> other < blocks)"
     labels = connected_components(work, work.step(_compare(members, neighbours, find_links)).frame)
-    members = members.where("blocks > 2")
-    labelled = work.step(
-        members.selectExpr("group", "node", "blocks", "length(tokens) AS size")
-        .join(labels.lookup(), "node", "left")
-        .selectExpr("* EXCEPT (component)", "coalesce(component, node) AS component")
-    ).frame
-    outside = "1 - least(main.count / count, main.size / size)"
-    with_strays = work.step(
-        labelled.groupBy("group", "blocks", "component")
-        .agg(*exprs("count(*) AS count", "sum(size) AS size"))
-        .groupBy("group", "blocks")
-        .agg(*exprs("max(struct(count, size, component)) AS main", "sum(count) AS count", "sum(size) AS size"))
+
+    def labelled(nodes: DataFrame) -> DataFrame:
+        known = nodes.join(labels.lookup(), "node", "left")
+        return known.selectExpr("* EXCEPT (component)", "coalesce(component, node) AS component")
+
+    members = labelled(members.where("blocks > 2").select("group", "blocks", "block", "node", "tokens"))
+    split = work.step(members.groupBy("group").agg(*exprs("min(component) < max(component) AS split")).where("split"))
+    if not split.rows:
+        return labels
+    regrouped = work.step(subgroups(work, members.join(split.lookup("group"), "group"), threshold))
+    if not regrouped.rows:
+        return labels
+    candidates = work.step(labelled(sets.select("node", "tokens").join(regrouped.lookup(), "node"))).frame
+    rest = _compare_strays(work, candidates, find_links)
+    return connected_components(work, work.step(rest.select("node", "root").union(labels.frame)).frame)
+
+
+def _compare_strays(work: Workspace, members: DataFrame, find_links: FindLinks) -> DataFrame:
+    """Compare the members outside their group's largest component with each other and with that component."""
+    totals = ("sum(count) AS count", "sum(size) AS size", "max(largest) AS largest")
+    layout = work.step(
+        members.selectExpr("*", "1 AS count", "length(tokens) DIV 8 AS size", "size AS largest")
+        .groupBy("group", "component")
+        .agg(*exprs(*totals))
+        .groupBy("group")
+        .agg(*exprs("max(struct(count, size, component)) AS main", *totals))
         .where("main.count < count")
-        .selectExpr("group", "main.component AS main", f"int(ceil(blocks * ({outside}))) AS stray_blocks")
+        .selectExpr(
+            "group",
+            "main.component AS main_component",
+            f"{_blocks_for('main.count', 'main.size', 'largest')} AS blocks",
+            f"{_blocks_for('count - main.count', 'size - main.size', 'largest')} AS stray_blocks",
+        )
     )
     # Strays get blocks of their own, numbered below zero.
-    sorted_out = labelled.join(with_strays.lookup(), "group").selectExpr(
-        "group", "node", "stray_blocks", "IF(component <> main, -1 - pmod(xxhash64(node), stray_blocks), NULL) AS apart"
+    block = "IF(component = main_component, pmod(xxhash64(node), blocks), -1 - pmod(xxhash64(node), stray_blocks))"
+    placed = members.join(layout.lookup(), "group").selectExpr(
+        "*", f"{block} AS block", "1L AS copies", "CAST(array() AS array<long>) AS earlier_groups"
     )
-    regrouped = members.join(sorted_out, ["group", "node"]).selectExpr("* EXCEPT (block)", "nvl(apart, block) AS block")
-    rest = _compare(regrouped, "sequence(-stray_blocks, IF(block < 0, blocks, 0) - 1)", find_links)
-    return connected_components(work, work.step(rest.select("node", "root").union(labels.frame)).frame)
+    return _compare(placed, "sequence(-stray_blocks, IF(block < 0, blocks, 0) - 1)", find_links)
+
+
+def _blocks_for(members: str, tokens: str, largest_set: str) -> str:
+    return f"int(ceil(greatest(({members}) / {BLOCK_MEMBERS}, ({tokens}) / greatest({BLOCK_TOKENS}, {largest_set}))))"
 
 
 def _in_blocks(sets: DataFrame, count_once: bool) -> DataFrame:

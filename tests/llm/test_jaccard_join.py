@@ -51,12 +51,13 @@ def classes_by_trial(texts: list[str | None], width: int, threshold: str) -> lis
 
 @pytest.mark.parametrize(("width", "threshold"), [(3, "0.9"), (1, "0.4")])
 def test_classes_and_link_counts_equal_those_of_all_pairs(spark, width, threshold):
-    found = jaccard_components(documents(spark, corpus()), width, float(threshold))
+    found = jaccard_components(documents(spark, corpus()), width, float(threshold), with_links=True)
     assert rows_of(found) == classes_by_trial(corpus(), width, threshold)
 
 
 def test_splitting_hot_groups_into_tiles_changes_nothing(spark, tiny_limits):
-    assert rows_of(jaccard_components(documents(spark, corpus()))) == classes_by_trial(corpus(), 5, "0.8")
+    found = jaccard_components(documents(spark, corpus()), with_links=True)
+    assert rows_of(found) == classes_by_trial(corpus(), 5, "0.8")
 
 
 def test_skipping_connected_blocks_loses_no_link_of_a_stray(spark, tiny_limits):
@@ -64,7 +65,9 @@ def test_skipping_connected_blocks_loses_no_link_of_a_stray(spark, tiny_limits):
     assert column(drop_near_duplicates(documents(spark, corpus())), "doc_id") == firsts
 
 
-def test_a_mass_of_near_copies_is_connected_with_linear_work(spark, monkeypatch, tiny_limits):
+@pytest.fixture
+def shipped(monkeypatch, tiny_limits) -> list[int]:
+    """How many sets each comparison of tiles is sent."""
     shipped, compare = [], tiles._compare
 
     def counting(members, partners, find_links):
@@ -72,6 +75,21 @@ def test_a_mass_of_near_copies_is_connected_with_linear_work(spark, monkeypatch,
         return compare(members, partners, find_links)
 
     monkeypatch.setattr(tiles, "_compare", counting)
+    return shipped
+
+
+def test_form_letters_meet_only_their_own_near_copies(spark, shipped):
+    chance = random.Random(6)
+    template = made_up_words(chance, 48)
+    # Any two have a similarity of 44/60, and a letter with its copy one of 51/53.
+    letters = [template + made_up_words(chance, 8) for _ in range(700)]
+    texts = [" ".join(words) for words in letters + [[*letter[:-1], "changed"] for letter in letters[:300]]]
+    expected = [row[:3] for row in classes_by_trial(texts, 5, "0.8")]
+    assert rows_of(jaccard_components(documents(spark, texts))) == expected
+    assert sum(shipped) < 10 * len(texts)
+
+
+def test_a_mass_of_near_copies_is_connected_with_linear_work(spark, shipped):
     page = " ".join(made_up_words(random.Random(6), 100))
     assert column(drop_near_duplicates(documents(spark, [f"{page} {copy}" for copy in range(1200)])), "doc_id") == [0]
     # All pairs of its hundred blocks would take a hundred rows per copy.

@@ -85,6 +85,13 @@ def test_line_breaks_other_columns_and_odd_rows_survive(spark):
     ]
 
 
+@pytest.mark.parametrize(("floating", "spans"), [(True, [(1, 10, 5)]), (False, [(5, 10, 5)])])
+def test_spans_tell_whole_paragraphs_from_floating_ones(spark, floating, spans):
+    docs = documents(spark, ["a b c d e f g h\nk l m n o", "x a b c d\nk l m n o\nend"])
+    cut = remove_repeats(docs, RepeatRules(min_words=4, shingle_words=2, floating=floating))
+    assert list(map(tuple, cut.where("doc_id = 1").first().removed_spans)) == spans
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
