@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightpaths.llm.support.arrays import bounds_of, owners, ranges, text_slices, unpack
+from freightpaths.llm.support.tables import ROW_KEY, without_rows
 from freightpaths.llm.support.training import Adam, balanced_sample, log_softmax
+from freightpaths.runtime.workspace import workspace
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -24,7 +26,6 @@ WINDOW_BYTES = 128
 _SPACE = ord(" ")
 # The network sees A to Z in lower case, and a space for every other ASCII byte that is no letter.
 _FOLDED = np.array([b if b >= 0x80 else b | 0x20 if chr(b).isalpha() else _SPACE for b in range(256)], np.uint8)
-_EXCERPT_CHARS = 1024
 _WINDOWS_AT_ONCE = 64
 _BATCH = 48
 
@@ -75,18 +76,26 @@ class LanguageModel:
 def fit_language_model(
     labelled: DataFrame,
     max_documents: int = 8000,
+    windows_per_text: int = 12,
     widths: Sequence[int] = (2, 3, 5),
     filters: int = 16,
     steps: int = 900,
 ) -> LanguageModel:
-    """Train on an excerpt each of at most ``max_documents`` rows of ``doc_id``, ``text`` and ``lang``.
+    """Train on at most ``max_documents`` rows of ``doc_id``, ``text`` and ``lang``.
 
-    Rows without a language or a letter teach nothing. With no other rows, the model knows no language.
+    Each gives ``windows_per_text`` windows, drawn at random from the whole of its text where it
+    lies. So the two numbers bound the sample, however long the texts are. Rows without a language
+    or a letter teach nothing. With no other rows, the model knows no language.
     """
-    place = f"1 + pmod(xxhash64(text), greatest(length(text) - {_EXCERPT_CHARS} + 1, 1))"
-    excerpts = labelled.selectExpr("doc_id", "string(lang) AS lang", f"substr(text, {place}, {_EXCERPT_CHARS}) AS text")
-    sample = balanced_sample(excerpts, "lang", max_documents).where(_has_letter(F.col("text"))).toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in ("draw", "text", "lang")])
+    place = f"1 + int(pmod(xxhash64(text_hash, draw), greatest(length(bytes) - {WINDOW_BYTES} + 1, 1)))"
+    windows = f"transform(sequence(1, {windows_per_text}), draw -> substr(bytes, {place}, {WINDOW_BYTES})) AS windows"
+    examples = (
+        labelled.where(has_letter(F.col("text")))
+        .selectExpr("doc_id", "string(lang) AS lang", "binary(string(text)) AS bytes", "xxhash64(text) AS text_hash")
+        .selectExpr("* EXCEPT (bytes)", windows)
+    )
+    sample = balanced_sample(examples, "lang", max_documents).toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in ("draw", "text_hash", "lang")])
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
 
     random = np.random.default_rng(0)
@@ -99,7 +108,7 @@ def fit_language_model(
         np.zeros(len(languages)),
     )
     if len(languages) > 1:
-        _train(model, sample["text"].combine_chunks(), labels, steps, random)
+        _train(model, sample["windows"].combine_chunks().flatten(), labels.repeat(windows_per_text), steps, random)
     return model
 
 
@@ -107,7 +116,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with ``lang_pred`` and its probability ``score`` added, or replaced if it has such columns.
 
     A text that is null or has no letter is ``und`` with a score of 0, as is every text for a model
-    without languages. A tie goes to the first language by name. Nothing is shuffled.
+    without languages. A tie goes to the first language by name. Each row is judged by all of its
+    own text, repeated or not, and nothing is shuffled. An empty table gives no rows.
     """
 
     def predict(texts: pa.Array) -> pa.Array:
@@ -123,20 +133,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     # Marked so that a filter on the result does not make Spark run the network a second time.
     network = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
     rows = docs.drop("lang_pred", "score")
-    found = network(F.when(_has_letter(F.col("text")), F.col("text").cast("string")))
+    found = network(F.when(has_letter(F.col("text")), F.col("text").cast("string")))
     return rows.select(F.struct("*").alias("row"), found.alias("found")).select("row.*", "found.*")
 
 
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, that are in one of the ``languages``, by default any, with at least ``min_score``."""
+    """The rows, unchanged, that are in one of the ``languages``, by default any, with at least ``min_score``.
+
+    Raises if the model does not know all of those languages, since their texts would be lost unnoticed.
+    """
     wanted = model.languages if languages is None else languages
-    identified = identify_languages(docs.selectExpr("struct(*) AS doc", "text"), model)
-    return identified.where(F.col("lang_pred").isin(list(wanted)) & (F.col("score") >= min_score)).select("doc.*")
+    if unknown := sorted(set(wanted) - set(model.languages)):
+        raise ValueError(f"the model knows {list(model.languages)}, but not {unknown}")
+    identified = identify_languages(docs.selectExpr(ROW_KEY, "text"), model)
+    accepted = F.col("lang_pred").isin(list(wanted)) & (F.col("score") >= min_score)
+    with workspace(docs.sparkSession) as work:
+        return without_rows(docs, work.keep(identified.where(~accepted).select("row_key")))
 
 
-def _has_letter(text: Column) -> Column:
+def has_letter(text: Column) -> Column:
+    """Whether a text has anything that a language could be told from."""
     return text.rlike(r"\p{L}")
 
 
