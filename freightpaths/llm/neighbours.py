@@ -28,6 +28,7 @@ from freightpaths.llm.support.tables import running_total, shuffle_partitions
 from freightpaths.runtime.joins import stack
 from freightpaths.runtime.stage import Stage
 from freightpaths.runtime.workspace import Workspace, workspace
+from freightpaths.sources.files import no_rows
 
 _FOUND = "query_id long, vec_id long, score double"
 _FOUND_COLUMNS = ["query_id", "vec_id", "score"]
@@ -88,19 +89,25 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds
     the vector with its own id, ties go to the smaller id, and it has fewer rows only if there are
-    fewer vectors. Rows take no part if their id is null, or their embedding is null, zero, not of
-    the commonest length, or has a null or non-finite component. Of rows that share an id, the
-    greatest embedding counts.
+    fewer vectors. Rows take no part if their id is null, or their embedding is null, zero, or has a
+    null or non-finite component. Embeddings of different lengths have no cosine, so each length is
+    searched among its own. Of rows that share an id and a length, the greatest embedding counts.
+    An empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
+    points = stack(_usable(rows).selectExpr("*", f"{flag}L AS indexed") for flag, rows in enumerate([queries, vectors]))
+    lengths = points.groupBy(*exprs("size(embedding) AS length")).agg(*exprs("min(indexed) < max(indexed) AS in_both"))
     with workspace(vectors.sparkSession) as work:
-        placed = _place(work, _usable(vectors), _usable(queries), search)
-        reach = _window_reach(placed.frame, k, search)
-        passes = batched(range(search.curves), min(max(search.pass_bytes // (placed.size_bytes + 1), 1), search.curves))
-        *earlier, last = (_search_windows(work, placed, curves, reach, k, search.page_rows) for curves in passes)
-        stored = [work.step(_best(found, k).drop("rank")).frame for found in earlier]
-        return work.keep(_best(stack([*stored, last]), k)).frame
+        found = [no_rows(vectors.sparkSession, _FOUND)]
+        for length, _ in lengths.where("in_both").collect():
+            placed = _place(work, points, length, search)
+            reach = _window_reach(placed.frame, k, search)
+            at_once = min(max(search.pass_bytes // (placed.size_bytes + 1), 1), search.curves)
+            for curves in batched(range(search.curves), at_once):
+                in_windows = _search_windows(work, placed, curves, reach, k, search.page_rows)
+                found.append(work.step(_best(in_windows, k).drop("rank")).frame)
+        return work.keep(_best(stack(found), k)).frame
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -128,16 +135,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _place(work: Workspace, vectors: DataFrame, queries: DataFrame, search: CurveSearch) -> Stage:
-    """Every vector, which is ``indexed``, and every ``probe`` of a query, with its ``positions`` on all curves."""
-    lengths = vectors.groupBy(*exprs("size(embedding) AS length")).count()
-    dimensions = lengths.selectExpr("max(struct(count, length)).length").first()[0] or 0
+def _place(work: Workspace, rows: DataFrame, dimensions: int, search: CurveSearch) -> Stage:
+    """Of one length, every ``indexed`` vector and every ``probe`` of a query, with its ``positions`` on all curves."""
     counted = {"vectors": "count_if(indexed = 1)"}
-    with workspace(vectors.sparkSession) as for_keys:
+    with workspace(rows.sparkSession) as for_keys:
         points = for_keys.step(
-            vectors.selectExpr("*", "1L AS indexed")
-            .unionByName(queries.selectExpr("*", "0L AS indexed"))
-            .where(f"size(embedding) = {dimensions}")
+            rows.where(f"size(embedding) = {dimensions}")
             .groupBy("indexed", "vec_id")
             .agg(*exprs("max(embedding) AS embedding")),
             **counted,
@@ -160,7 +163,7 @@ def _positions(work: Workspace, points: Stage, dimensions: int, search: CurveSea
     def with_keys(batches: Batches) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(search.seed)
         count = search.curves * search.axes
-        frames = [random.normal(size=(dimensions, min(dimensions, count))) for _ in range(0, count, dimensions or 1)]
+        frames = [random.normal(size=(dimensions, min(dimensions, count))) for _ in range(0, count, dimensions)]
         axes = np.hstack([np.linalg.qr(frame)[0] for frame in frames])[:, :count].T * dimensions**0.5
         shifts = random.uniform(-0.25, 0.25, (count, 1))
         for batch in filter(len, batches):

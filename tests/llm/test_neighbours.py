@@ -76,6 +76,13 @@ def test_unusable_rows_take_no_part(spark):
     ]
 
 
+def test_each_length_is_searched_among_its_own(spark):
+    short = [(row, [1.0, 0.0]) for row in range(3)]
+    table = frame(spark, EMBEDDINGS, *short, (3, [0.0, 0.0, 2.0]), (4, [0.0, 0.0, -1.0]))
+    found = nearest_neighbours(table, table.where("vec_id IN (0, 3)"), search=CurveSearch(curves=2))
+    assert rows_of(found) == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (3, 1, 4, -1.0)]
+
+
 @pytest.mark.parametrize(("vectors", "queries"), [(0, 1), (1, 0), (1, 1)])
 def test_nothing_to_find(spark, vectors, queries):
     table = frame(spark, EMBEDDINGS, (0, [1.0]))
