@@ -18,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightpaths.llm.support.arrays import bounds_of, row_sums, text_slices
+from freightpaths.llm.support.arrays import bounds_of, ranges, row_sums, run_bounds, text_slices
 from freightpaths.llm.support.words import Words
 
 #: The most trie nodes that a vocabulary may have. They are broadcast, at 56 bytes each.
 MAX_NODES = 1 << 21
 
 _ROOT, _NO_LINK = 0, -1
+# Longer words are counted in parts of about this size.
+_PART_BYTES = 32
 _COUNTS = ["n_words", "n_tokens", "n_unknown"]
 
 
@@ -41,13 +43,14 @@ class PieceAutomaton:
     """The trie, with nodes numbered level by level so that a node's children are consecutive.
 
     A node has four words of ``edges``, a bit for each byte, and for each word the ``first_child``
-    that its bits stand for.
+    that its bits stand for. ``joined[a, b]`` says whether any piece has the byte ``a`` before ``b``.
     """
 
     edges: np.ndarray
     first_child: np.ndarray
     failure: np.ndarray
     popped: np.ndarray
+    joined: np.ndarray
     word_start: int
 
     @classmethod
@@ -75,16 +78,34 @@ class PieceAutomaton:
 
         bits = np.array(edges, np.uint64)
         first_child = 1 + bounds_of(np.bitwise_count(bits).astype(np.int64))[:-1]
-        return cls(bits, *(np.array(values, np.int32) for values in (first_child, failure, popped)), nodes[b" "])
+        joined, pairs = np.zeros((256, 256), bool), b"".join(label[-2:] for label in labels if len(label) > 1)
+        joined.ravel()[np.frombuffer(pairs, ">u2")] = True
+        links = (np.array(values, np.int32) for values in (first_child, failure, popped))
+        return cls(bits, *links, joined, nodes[b" "])
 
     def count(self, words: Words) -> np.ndarray:
-        """Each word's number of pieces, or 0 if greedy matching cannot spell it. All words advance in step."""
-        counts = np.zeros(len(words.starts), np.int64)
-        word, at, end = np.arange(len(counts)), words.starts, words.ends
-        node, pieces = np.full(len(counts), self.word_start), np.zeros(len(counts), np.int64)
+        """Each word's number of pieces, or 0 if greedy matching cannot spell it.
+
+        Matching starts afresh between two bytes that no piece joins. A long word is cut at such
+        places, so that text without spaces also gives many parts to advance together.
+        """
+        long = np.flatnonzero(words.ends - words.starts > 2 * _PART_BYTES)
+        inner = ranges(words.starts[long] + 1, (words.ends - words.starts)[long] - 1)
+        free = inner[~self.joined[words.data[inner - 1], words.data[inner]]]
+        cuts = free[run_bounds(free // _PART_BYTES)[:-1]]
+        after = np.searchsorted(words.starts, cuts)
+        nodes = np.insert(np.full(len(words.starts), self.word_start), after, _ROOT)
+        starts, ends = np.insert(words.starts, after, cuts), np.insert(words.ends, after - 1, cuts)
+        counts = self._count_parts(words.data, starts, ends, nodes)
+        bounds = np.append(np.flatnonzero(nodes != _ROOT), len(nodes))
+        return np.where(row_sums(counts == 0, bounds) > 0, 0, row_sums(counts, bounds))
+
+    def _count_parts(self, data: np.ndarray, at: np.ndarray, end: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The pieces in each range of bytes, read from its own ``node`` on. All ranges advance in step."""
+        word, counts, pieces = np.arange(len(at)), np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
         # A step costs the same for a handful of words as for hundreds, so the last few go on alone.
         while len(word) > 16:
-            byte = words.data[at]
+            byte = data[at]
             slot = 4 * node + (byte >> 6)
             up_to_byte = self.edges[slot] << (63 - (byte & 63))
             advances = (up_to_byte.view(np.int64) < 0) & (at < end)
@@ -96,7 +117,7 @@ class PieceAutomaton:
             going = np.flatnonzero(~spelled & (node != _NO_LINK))
             word, at, end, node, pieces = (values[going] for values in (word, at, end, node, pieces))
         for one, first, last, state, so_far in zip(*(values.tolist() for values in (word, at, end, node, pieces))):
-            counts[one] = self._finish(words.data[first:last].tobytes(), state, so_far)
+            counts[one] = self._finish(data[first:last].tobytes(), state, so_far)
         return counts
 
     def _finish(self, rest: bytes, node: int, pieces: int) -> int:
@@ -116,7 +137,8 @@ def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
     """Every row with ``n_words``, ``n_tokens`` and ``n_unknown`` added, or replaced if it has such columns.
 
     Words are the runs between ASCII white space, of any length. One that cannot be spelled is a
-    single unknown token. A null or blank text counts zero. Nothing is shuffled.
+    single unknown token. A null or blank text counts zero. Each row is counted by itself, repeated
+    or not, and nothing is shuffled. An empty table gives no rows.
     """
     arrays = docs.sparkSession.sparkContext.broadcast(vars(automaton))
 

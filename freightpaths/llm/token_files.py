@@ -77,8 +77,9 @@ def write_token_files(
     """Encode every text, append ``end_id`` to it, and write the ids to a new folder in the order of ``doc_id``.
 
     A null text is empty and so has the end id alone. Every row is written: those without an id
-    first, and those that share one in the order of their texts' hashes. Other columns are ignored.
-    Texts are shuffled once, and ids not at all.
+    first, and those that share one in the order of their texts' hashes. A very long text goes on
+    over several blocks. Other columns are ignored, and an empty table gives a folder without
+    chunks. Texts are shuffled once, and ids not at all.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text("utf-8")
     dtype = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"

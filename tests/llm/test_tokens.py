@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 from itertools import accumulate, pairwise
 
@@ -31,8 +32,8 @@ from tests.support.sql import rows_of
 from tests.support.world import frame
 
 
-def greedy_count(word: bytes, pieces: set[bytes]) -> int:
-    rest, count, longest = b" " + word, 0, max(map(len, pieces), default=0)
+def greedy_count(word: bytes, pieces: set[bytes], longest: int = 0) -> int:
+    rest, count, longest = b" " + word, 0, longest or max(map(len, pieces), default=0)
     while rest:
         length = next((length for length in range(min(len(rest), longest), 0, -1) if rest[:length] in pieces), 0)
         if not length:
@@ -53,6 +54,17 @@ def test_the_automaton_counts_what_greedy_matching_would_build(vocabulary, words
     assert counts.tolist() == [greedy_count(word.encode(), pieces) for word in words] * copies
 
 
+def test_text_without_spaces_is_counted_in_parts_that_advance_together(monkeypatch):
+    chance, pieces = random.Random(4), set(read_vocabulary(tokenizer_file("byte_bpe_50k.tiktoken"))) - {b"\x01"}
+    chinese = "".join(chr(chance.randint(0x4E00, 0x9FA5)) for _ in range(8000))
+    words = [chinese, "short", base64.b64encode(chance.randbytes(20_000)).decode(), f"{chinese}\x01{chinese}"]
+    alone, finish = [], PieceAutomaton._finish
+    monkeypatch.setattr(PieceAutomaton, "_finish", lambda *given: alone.append(len(given[1])) or finish(*given))
+    counts = PieceAutomaton.of(pieces).count(Words.of(pa.array([" ".join(words)]), lower=False))
+    assert counts.tolist() == [greedy_count(word.encode(), pieces) for word in words]
+    assert counts[-1] == 0 and sum(alone) < 1000
+
+
 def test_counts_equal_those_of_a_word_piece_tokenizer(spark, tmp_path):
     chance = random.Random(2)
     stems = {*"abcdefg", *(word[: chance.randint(2, 5)] for word in made_up_words(chance, 900))}
