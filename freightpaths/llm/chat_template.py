@@ -59,8 +59,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     further parts, which different tasks build. The turns of all others are shuffled just once.
 
     Turns follow ``position``, nulls last, then ``index``, role and text; repeated rows are repeated
-    turns. Null roles and texts are empty, and rows without ``conv_id`` are one conversation. Other
-    columns are ignored.
+    turns. Null roles and texts are empty, and rows without ``conv_id`` are one conversation. A
+    very long text is never cut. Other columns are ignored, and an empty table gives no rows.
     """
     turns = turns.selectExpr(
         "conv_id",

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 import random
+from hashlib import sha256
+from itertools import batched
 
 import pytest
 
 from freightpaths.llm.chat_layouts import LAYOUTS, Each, canonical_turns, convert_records, layout_census
+from freightpaths.llm.chat_report import format_and_verify
 from freightpaths.llm.chat_template import ChatTemplate, format_conversations, parse_conversations
 from tests.support.sql import rows_of
 from tests.support.world import frame
@@ -104,3 +107,23 @@ def test_turns_are_shuffled_once(spark, max_turns):
 
 def test_no_records_give_no_conversations(spark):
     assert format_conversations(canonical_turns(convert_records(frame(spark, RECORDS)))).count() == 0
+
+
+def test_the_digests_of_the_stored_text_are_those_of_the_records(spark, tmp_path):
+    roles, texts = ["user", "assistant", "tool"], ["", "</s>[INST] ok [/INST]", "a\\🙂\n", ChatTemplate().end]
+    talks = {size: [(roles[at % 3], texts[at % 4]) for at in range(size)] for size in (1, 2, 9, 2500)}
+    talks[0] = [("assistant", "very long " * 200_000)]
+    records = [
+        (conv_id, position, json.dumps({"messages": [{"role": role, "content": text} for role, text in turns]}))
+        for conv_id, talk in talks.items()
+        for position, turns in enumerate(batched(talk, 7))
+    ]
+    expected = []
+    for conv_id, talk in sorted(talks.items()):
+        said = "".join(f"{role}\n{text}\n" for role, text in talk).encode()
+        loss = "".join(text for role, text in talk if role == "assistant")
+        expected.append((conv_id, len(talk), sha256(said).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+    report = format_and_verify(frame(spark, RECORDS, *records[::-1]), str(tmp_path / "chats"))
+    assert rows_of(report.drop("formatted_chars")) == expected
+    stored = spark.read.parquet(str(tmp_path / "chats"))
+    assert stored.selectExpr("sum(length(formatted))").first() == report.selectExpr("sum(formatted_chars)").first()
