@@ -47,7 +47,10 @@ def transformer_costs(
 
 
 def pack_sequences(
-    lengths: DataFrame, costs: Mapping[int, float] | None = None, pieces_per_shard: int = 20_000
+    lengths: DataFrame,
+    costs: Mapping[int, float] | None = None,
+    pieces_per_shard: int = 20_000,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Pack rows of ``doc_id`` and ``n_tokens`` into sequences; ``costs`` maps each permitted length to its cost.
 
@@ -58,15 +61,16 @@ def pack_sequences(
     Pieces are dealt at random into shards that are packed apart, which leaves a few more sequences
     part-filled per shard. Ties go by id, so the result does not depend on the input's partitions.
     A row with a null, zero or negative length has no piece. Rows with null or repeated ids are
-    packed like any other, and other columns are ignored.
+    packed like any other; the integer columns ``carry`` stay with their pieces to tell them apart.
+    Other columns are ignored, and an empty table gives no rows.
     """
     costs = transformer_costs() if costs is None else dict(costs)
     if not costs or min(costs) < 1:
         raise ValueError("there must be at least one sequence length, and all must be positive")
-    longest = max(costs)
+    longest, identity, columns = max(costs), ["doc_id", *carry], [*_COLUMNS, *carry]
     counted = store(
-        lengths.selectExpr("bigint(doc_id) AS doc_id", "bigint(n_tokens) AS n_tokens")
-        .groupBy("doc_id", "n_tokens")
+        lengths.selectExpr(*(f"bigint({name}) AS {name}" for name in (*identity, "n_tokens")))
+        .groupBy(*identity, "n_tokens")
         .count()
         .where("n_tokens > 0"),
         pieces=f"sum(count * ceil(n_tokens / {longest}))",
@@ -74,7 +78,7 @@ def pack_sequences(
     shards = ceil((counted.metrics["pieces"] or 1) / pieces_per_shard)
 
     def pack_shard(pieces: pa.Table) -> pa.Table:
-        pieces = pieces.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        pieces = pieces.sort_by([("length", "descending"), *((name, "ascending") for name in (*identity, "start"))])
         sequence, offset, filled = cheapest_plan(column(pieces, "length").tolist(), costs)
         placed = [
             column(pieces, "shard") << 32 | sequence,
@@ -82,20 +86,20 @@ def pack_sequences(
             filled[sequence],
             offset,
         ]
-        return pa.table([*placed, *pieces.select(_COLUMNS[len(placed) :]).columns], _COLUMNS)
+        return pa.table([*placed, *pieces.select(columns[len(placed) :]).columns], columns)
 
     return (
         counted.frame.selectExpr("*", "explode(sequence(1L, count)) AS copy")
         .selectExpr("*", f"explode(sequence(0L, n_tokens - 1, {longest})) AS start")
         .selectExpr(
             f"pmod(xxhash64(doc_id, n_tokens, copy, start), {shards}) AS shard",
-            "doc_id",
+            *identity,
             "start",
             f"least(n_tokens - start, {longest}) AS length",
         )
         .repartition(shuffle_partitions(lengths.sparkSession), "shard")
         .groupBy("shard")
-        .applyInArrow(pack_shard, ", ".join(f"{name} long" for name in _COLUMNS))
+        .applyInArrow(pack_shard, ", ".join(f"{name} long" for name in columns))
     )
 
 

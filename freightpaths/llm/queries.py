@@ -16,7 +16,7 @@ from freightpaths.llm.jaccard_join import jaccard_components
 from freightpaths.llm.language import fit_language_model, identify_languages
 from freightpaths.llm.mixing import plan_mix, weights_in_turn
 from freightpaths.llm.neighbours import nearest_neighbours
-from freightpaths.llm.packing import pack_sequences
+from freightpaths.llm.sequences import plan_sequences
 from freightpaths.llm.substring_dedup import remove_repeats
 from freightpaths.llm.token_counts import PieceAutomaton, count_tokens, read_vocabulary
 from freightpaths.llm.token_files import read_documents, write_token_files
@@ -25,6 +25,8 @@ from freightpaths.runtime.scratch import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+#: The id of the token with which that vocabulary ends a text.
+END_OF_TEXT = 50256
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,15 +34,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packing of documents by their word-piece counts, each with one more token to end it."""
-    counted = count_tokens(docs.select("doc_id", "text"), _word_pieces(tokenizer_dir))
-    return pack_sequences(counted.selectExpr("doc_id", "n_tokens + 1 AS n_tokens"))
+def tokenizer_path(tokenizer_dir: str | None = None, name: str = TOKENIZER_FILE) -> Path:
+    """One of the vocabulary files."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each document, or each piece of a very long one, lies in the training sequences."""
-    return pack_documents(read_table(spark, folder, "documents"), tokenizer_dir)
+    return plan_sequences(read_table(spark, folder, "documents"), tokenizer_path(tokenizer_dir))
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,14 +52,15 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the corpus as token files in the shared folder, and read back each document's place and checksum."""
     files = scratch_folder(spark, "token-ids")
-    write_token_files(read_table(spark, folder, "documents"), files, _tokenizer_path(tokenizer_dir, TOKENIZER_FILE))
+    write_token_files(read_table(spark, folder, "documents"), files, tokenizer_path(tokenizer_dir))
     return read_documents(spark, files).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def word_piece_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's words, greedy word pieces and unknown words."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return count_tokens(docs, _word_pieces(tokenizer_dir)).drop("text")
+    vocabulary = read_vocabulary(tokenizer_path(tokenizer_dir, VOCABULARY_FILE))
+    return count_tokens(docs, PieceAutomaton.of(vocabulary)).drop("text")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,11 +112,3 @@ def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 
 def _held_out(fold: int, folds: int) -> str:
     return f"coalesce(crc32(string(doc_id)) % {folds} = {fold}, false) AS held_out"
-
-
-def _tokenizer_path(tokenizer_dir: str | None, name: str) -> Path:
-    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
-
-def _word_pieces(tokenizer_dir: str | None) -> PieceAutomaton:
-    return PieceAutomaton.of(read_vocabulary(_tokenizer_path(tokenizer_dir, VOCABULARY_FILE)))

@@ -41,6 +41,24 @@ def test_every_piece_goes_where_it_leaves_least_room(lengths):
         rooms[sequence] -= length
 
 
+def least_cost(lengths: list[int], filled: tuple[int, ...] = ()) -> float:
+    if not lengths:
+        return sum(min(cost for size, cost in COSTS.items() if size >= tokens) for tokens in filled)
+    first, *rest = lengths
+    grown = [(*filled[:at], tokens + first, *filled[at + 1 :]) for at, tokens in enumerate([*filled, 0])]
+    return min(least_cost(rest, choice) for choice in grown if max(choice) <= max(COSTS))
+
+
+def test_small_cases_cost_at_most_a_third_more_than_the_exhaustive_optimum():
+    chance, ratios = random.Random(3), []
+    for _ in range(300):
+        lengths = sorted((chance.randint(1, chance.choice([12, 32])) for _ in range(7)), reverse=True)
+        cost = sum(map(COSTS.get, downsize(cheapest_plan(lengths, COSTS).filled, COSTS).tolist()))
+        ratios.append(cost / least_cost(lengths))
+    assert 1 <= min(ratios) and max(ratios) <= 4 / 3
+    assert sum(ratios) / len(ratios) <= 1.05
+
+
 def test_mixed_lengths_are_packed_tightly():
     chance = random.Random(8)
     plan = cheapest_plan(sorted((chance.randint(1, chance.choice([12, 32])) for _ in range(1500)), reverse=True), COSTS)

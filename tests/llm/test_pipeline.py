@@ -1,14 +1,17 @@
-"""The pipeline on a made-up corpus with one planted case for each stage, and the ready-made queries on the samples."""
+"""The pipeline on a made-up corpus with one planted case for each stage, and its classifiers on the samples."""
 
 from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from freightpaths.llm import queries
+from freightpaths.llm.sequences import assemble_sequences
 from freightpaths.runtime.stage import store
 from tests.llm.support import edited, made_up_words
 from tests.support.sql import rows_of
@@ -56,8 +59,56 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, texts, folder):
     assert [row[1:] for row in rows_of(docs.select("doc_id", "text", "n_chars"))] == [(t, len(t)) for t in expected]
 
 
-def test_the_whole_run_packs_what_is_left(spark, folder):
-    assert column(corpus_pipeline.run(spark, folder), "doc_id") == [*range(8), 9]
+def unpacked(pieces) -> list[tuple]:
+    """The id and text of each document, decoded from the assembled sequences."""
+    sequences = {}
+    for row in assemble_sequences(pieces).collect():
+        sequences[row.sequence_id] = np.frombuffer(row.ids, "<u4").tolist()
+        assert len(sequences[row.sequence_id]) <= row.capacity
+    tokenizer, docs, ids = Tokenizer.from_file(str(queries.tokenizer_path())), [], []
+    for piece in pieces.orderBy("doc_id", "start", "ids").collect():
+        ids += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        if ids[-1] == tokenizer.token_to_id("<|endoftext|>"):
+            docs, ids = [*docs, (piece.doc_id, tokenizer.decode(ids))], []
+    return docs
+
+
+def test_the_whole_run_leaves_sequences_that_decode_to_the_cleaned_texts(spark, configure, folder, tmp_path):
+    batch_size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure(batch_size, "1m")
+    spark.conf.unset(batch_size)
+    settings = spark.conf.getAll
+    pieces = corpus_pipeline.run(spark, folder, str(tmp_path / "cleaned"))
+    assert column(pieces, "doc_id") == [*range(8), 9]
+    assert unpacked(pieces) == rows_of(spark.read.parquet(str(tmp_path / "cleaned")).select("doc_id", "text"))
+    assert spark.conf.getAll == settings
+
+
+def test_rows_with_the_same_id_keep_their_own_tokens(spark, folder):
+    rows = [(None, "no id"), (1, "a"), (1, "a"), (1, "b")]
+    docs = frame(spark, "doc_id long, text string", *rows).selectExpr("*", "0 AS ids", "0 AS n_tokens")
+    assert unpacked(corpus_pipeline.pack_for_training(spark, docs, folder)) == rows
+
+
+def test_a_very_long_text_passes_every_stage_whole(spark, folder):
+    text = " ".join(made_up_words(random.Random(2), 100_000))
+    docs = frame(spark, DOCUMENTS, (1, text, "xx", None, None))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = store(stage(spark, docs, folder)).frame
+    assert unpacked(docs) == [(1, text)]
+
+
+def test_a_corpus_without_language_labels_is_not_erased(spark, folder, caplog):
+    docs = queries.read_table(spark, folder, "documents").selectExpr("doc_id", "text", "string(NULL) AS lang")
+    assert column(corpus_pipeline.filter_by_language(spark, docs, folder), "doc_id") == sorted([*range(12), 4])
+    assert "No text is labelled" in caplog.text
+    with pytest.raises(ValueError, match="the model knows"):
+        corpus_pipeline.filter_by_language(spark, docs, folder, languages=["en"])
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_an_empty_table(spark, folder, name):
+    assert dict(corpus_pipeline.STAGES)[name](spark, frame(spark, DOCUMENTS), folder).collect() == []
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
@@ -73,3 +124,5 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     assert (spoken.lang_pred == spoken.lang).mean() >= 0.98
     scored = queries.toxicity_scores(spark, str(folder)).toArrow().to_pandas().merge(labels).query("held_out")
     assert (scored.predicted == scored.toxic).mean() >= 0.95
+    caught = scored.predicted[scored.toxic == 1].sum()
+    assert caught >= 0.75 * scored.toxic.sum() and caught >= 0.9 * scored.predicted.sum()
