@@ -3,28 +3,46 @@
 A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the input tables. All but
 the last return documents, with the columns they were given. Null, empty and letterless texts go in
 the first stage, and rows that share an id fold into one in the second; each stage also accepts
-them, as its operator describes. An empty table stays empty.
+them, as its operator describes. Very long texts are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightpaths.llm.decontamination import decontaminate
 from freightpaths.llm.jaccard_join import drop_near_duplicates
-from freightpaths.llm.language import fit_language_model, keep_identified
-from freightpaths.llm.queries import pack_documents, read_table
+from freightpaths.llm.language import LanguageModel, fit_language_model, has_letter, keep_identified
+from freightpaths.llm.queries import END_OF_TEXT, read_table, tokenizer_path
+from freightpaths.llm.sequences import pack_documents
 from freightpaths.llm.substring_dedup import remove_repeats
 from freightpaths.runtime.workspace import workspace
 
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+log = logging.getLogger(__name__)
+
 
+def filter_by_language(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    model: LanguageModel | None = None,
+    languages: Sequence[str] | None = None,
+) -> DataFrame:
+    """Keep the documents that are more likely than not in one of the ``languages``, by default any of the model's.
 
-def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one of the languages that the corpus is labelled with."""
-    _use_small_batches(spark)
-    return keep_identified(docs, fit_language_model(docs), min_score=0.5)
+    Unless a fitted ``model`` is given, one is trained on the corpus's own ``lang``. If that is null
+    throughout, no language can be told: every text with a letter then stays, with a warning. Asking
+    for a language that the model lacks is an error.
+    """
+    model = model or fit_language_model(docs)
+    if not model.languages and languages is None:
+        log.warning("No text is labelled with a language, so only those without a letter are dropped")
+        return docs.where(has_letter(F.col("text")))
+    return keep_identified(docs, model, min_score=0.5, languages=languages)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,19 +64,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign every document, in pieces if it is very long, to a training sequence."""
-    _use_small_batches(spark)
-    return pack_documents(docs)
-
-
-def _use_small_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, hand texts to Python a few megabytes at a time.
-
-    Workers live through all stages and keep the memory that their largest batch took. The setting
-    stays, because Spark reads it only when the caller writes the stage's result.
-    """
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+    """Encode every document and give its ids, in pieces if it is very long, their place in a training sequence."""
+    return pack_documents(docs, tokenizer_path(), END_OF_TEXT)
 
 
 STAGES = [
@@ -70,11 +77,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each one's result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, cleaned_path: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, storing each one's result in the shared folder.
+
+    The result has the token ids of every piece, and ``assemble_sequences`` joins them. If
+    ``cleaned_path`` names a new folder, the documents that were packed are kept there as Parquet.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, last = (stage for _, stage in STAGES)
     with workspace(spark) as work:
         for stage in cleaning:
             docs = work.step(stage(spark, docs, sf_dir)).frame
+        if cleaned_path:
+            docs.write.parquet(cleaned_path)
         return work.keep(last(spark, docs, sf_dir)).frame
