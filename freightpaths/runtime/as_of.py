@@ -1,8 +1,11 @@
 """The as-of join, which gives each row the other table's nearest row in time without pairing it with the rest.
 
-A key's rows are cut into ranges of time. In each range both sides are sorted together and swept
-once, remembering the last right row passed. What a range inherits from those before it is found
-from one summary row per range and put at its head. So no task ever sorts a whole key.
+A key's rows are cut into ranges of time. In each range the left rows, or questions, are sorted
+together with the right rows, or answers, and swept once, remembering the last answer passed. What a
+range inherits from those before it is found from one summary row per range and put at its head.
+
+So no task sorts a whole key. A range with too many answers is cut again in the same way, and one
+with too many questions, which may all be for one instant, is dealt to several sweeps.
 """
 
 from __future__ import annotations
@@ -14,14 +17,15 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from freightpaths.functions.expressions import exprs
-from freightpaths.functions.times import period_of
+from freightpaths.functions.times import MICROSECOND, period_of
 from freightpaths.runtime.joins import stack
 from freightpaths.runtime.stage import Stage, materialize
 
-#: A range with more left rows than this is dealt to several sweeps, each with a copy of its right rows.
+#: About the most rows of either side that are sorted together.
 ROWS_PER_SWEEP = 200_000
 
 _DIRECTIONS = {"backward": ("ASC NULLS FIRST", "max_by"), "forward": ("DESC NULLS FIRST", "min_by")}
+_FINER_RANGES = 1000
 
 
 def as_of_join(
@@ -39,41 +43,64 @@ def as_of_join(
     however far away. The columns are null if there is none; a null key or time matches nothing.
 
     ``right`` has one row per key and time. ``left`` is read twice, so it should be stored or cheap.
-    ``span``, the length of a range, changes only the plan: shorten it if one key has millions of
-    right rows a day.
+    ``span``, the length of a range, changes only the plan.
     """
-    (order, nearest), keys = _DIRECTIONS[direction], ", ".join(on)
 
-    def in_ranges(rows: DataFrame, time: str, role: str) -> DataFrame:
-        own = rows.selectExpr(*on, f"{time} AS moment", f"struct(* EXCEPT ({keys})) AS {role}")
-        # The hash leads the sort, because Spark sorts fastest on a varied first column.
-        return own.selectExpr("*", f"{period_of('moment', span)} AS period", f"xxhash64({keys}, period) AS range")
+    def as_role(rows: DataFrame, time: str, role: str) -> DataFrame:
+        return rows.selectExpr(*on, f"{time} AS moment", f"struct(* EXCEPT ({', '.join(on)})) AS {role}")
+
+    answers = as_role(right.frame.dropna(subset=[*on, right_time]), right_time, "answer")
+    answered = _answer(stack([answers, as_role(left, left_time, "question")]), on, direction, span)
+    return answered.select(*on, "question.*", "answer.*").select(*left.columns, *right.frame.drop(*on).columns)
+
 
-    one_range = ["range", *on, "period"]
-    questions = in_ranges(left, left_time, "question")
-    answers = in_ranges(right.frame.dropna(subset=[*on, right_time]), right_time, "answer")
+def _answer(rows: DataFrame, keys: Sequence[str], direction: str, span: timedelta) -> DataFrame:
+    """The rows that hold a ``question``, each with the nearest ``answer`` of its keys."""
+    period = f"period_{len(keys)}"
+    # The hash leads every sort, because Spark sorts fastest on a varied first column.
+    one_range = ["range", *keys, period]
+    rows = rows.selectExpr(
+        "*", f"{period_of('moment', span)} AS {period}", f"xxhash64({', '.join(keys)}, {period}) AS range"
+    )
+    heads = _heads(rows, one_range, direction)
+    rows, finer = stack([heads.frame.select(*one_range, "answer"), rows]), []
+
+    if heads.metrics["dense"] and span > MICROSECOND:
+        dense = materialize(heads.frame.where("dense").select("range")).lookup()
+        inside = rows.join(dense, "range", "left_semi").drop("range")
+        finer = [_answer(inside, [*keys, period], direction, max(span // _FINER_RANGES, MICROSECOND))]
+        rows = rows.join(dense, "range", "left_anti")
+    if heads.metrics["crowded"]:
+        rows = _deal_to_sweeps(rows, heads.frame)
+    in_time = _so_far(one_range, f"moment {_DIRECTIONS[direction][0]}, question IS NOT NULL")
+    swept = rows.selectExpr(*keys, "question", f"last(answer, true) {in_time} AS answer")
+    return stack([swept.where("question IS NOT NULL"), *finer])
+
+
+def _heads(rows: DataFrame, one_range: Sequence[str], direction: str) -> Stage:
+    """For each range with questions: the ``answer`` that it inherits, its ``sweeps``, and whether it is ``dense``."""
+    (_, *keys, period), (order, nearest) = one_range, _DIRECTIONS[direction]
+    asked, offered = (rows.where(f"{role} IS NOT NULL").groupBy(*one_range) for role in ("question", "answer"))
+    # The head of a range that is cut again has no moment, and so is alone in the first of the finer ranges.
+    last_offered = f"coalesce({nearest}(answer, moment), any_value(answer)) AS answer"
     summaries = stack(
         [
-            questions.groupBy(*one_range).agg(*exprs(f"ceil(count(*) / {ROWS_PER_SWEEP}) AS sweeps")),
-            answers.groupBy(*one_range).agg(*exprs(f"{nearest}(answer, moment) AS answer")),
+            asked.agg(*exprs(f"ceil(count(*) / {ROWS_PER_SWEEP}) AS sweeps", "0 AS side")),
+            offered.agg(*exprs(last_offered, f"IF(count(*) > {ROWS_PER_SWEEP}, range, NULL) AS dense", "1 AS side")),
         ]
     )
-    inherited = _last_answer(on, f"period {order}, sweeps IS NULL")
-    heads = materialize(
-        summaries.selectExpr(*one_range, "sweeps", inherited).where("sweeps > 0"), crowded="count_if(sweeps > 1)"
+    in_turn = f"{period} {order}, side"
+    heads = summaries.selectExpr(
+        *one_range,
+        "sweeps",
+        f"last(answer, true) {_so_far(keys, in_turn)} AS answer",
+        f"lead(dense) OVER (PARTITION BY {', '.join(keys)} ORDER BY {in_turn}) <=> range AS dense",
     )
-
-    rows = stack([heads.frame.drop("sweeps"), answers, questions])
-    if heads.metrics["crowded"]:
-        rows = _deal_to_sweeps(rows, heads.frame)
-    swept = rows.selectExpr(*on, "question", _last_answer(one_range, f"moment {order}, question IS NOT NULL"))
-    found = swept.where("question IS NOT NULL").select(*on, "question.*", "answer.*")
-    return found.select(*left.columns, *right.frame.drop(*on).columns)
+    return materialize(heads.where("sweeps > 0"), dense="count_if(dense)", crowded="count_if(sweeps > 1 AND NOT dense)")
 
 
-def _last_answer(group: Sequence[str], order: str) -> str:
-    so_far = f"PARTITION BY {', '.join(group)} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
-    return f"last(answer, true) OVER ({so_far}) AS answer"
+def _so_far(group: Sequence[str], order: str) -> str:
+    return f"OVER (PARTITION BY {', '.join(group)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
 
 
 def _deal_to_sweeps(rows: DataFrame, heads: DataFrame) -> DataFrame:

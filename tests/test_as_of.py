@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -46,17 +47,18 @@ def test_each_row_gets_the_nearest_of_its_key(spark, monkeypatch, direction, spa
     assert rows_of(joined) == by_nested_loops(left, right, direction)
 
 
-@pytest.mark.parametrize("days", [60, 1], ids=["over many days", "at one instant"])
-def test_a_hot_lane_is_shared_among_all_tasks(spark, configure, no_broadcast, monkeypatch, days):
+@pytest.mark.parametrize("seconds", [1000, 1, 0], ids=["over many days", "within one day", "at one instant"])
+def test_a_hot_lane_is_shared_among_many_tasks(spark, configure, no_broadcast, monkeypatch, seconds):
     configure("spark.sql.shuffle.partitions", "6")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(as_of, "ROWS_PER_SWEEP", 100)
-    left = frame(spark, ASKED, *((at, "HOT", START + timedelta(days=at % days)) for at in range(6000)))
-    right = materialize(frame(spark, LOADED, ("HOT", START - 900 * HOUR, 7)))
-    joined = as_of_join(left, right, ["lane"], "asked", "loaded").selectExpr("period", "spark_partition_id() AS task")
-    tasks = rows_of(joined.groupBy("task", "period").count())
-    assert [(task, period) for task, period, _ in tasks] == [(task, 7) for task in range(6)]
-    assert sum(rows for *_, rows in tasks) == 6000 > 3 * max(rows for *_, rows in tasks)
+    moments = [START + timedelta(seconds=seconds * at) for at in range(6000)]
+    left = frame(spark, ASKED, *((at, "HOT", moment) for at, moment in enumerate(moments)))
+    right = materialize(frame(spark, LOADED, *{("HOT", moment - TICK, 7) for moment in moments}))
+    joined = as_of_join(left, right, ["lane"], "asked", "loaded").selectExpr("*", "spark_partition_id() AS task")
+    rows = joined.collect()
+    assert [row.asked - row.loaded for row in rows] == [TICK] * 6000
+    assert max(Counter(row.task for row in rows).values()) < 2000
 
 
 def test_a_leg_sees_only_the_own_listings_loaded_by_its_submission(spark, world):
