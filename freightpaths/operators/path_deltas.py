@@ -17,7 +17,7 @@ from freightpaths.functions.routes import MARKET, ROUTE_KEY, route_of
 from freightpaths.functions.rules import one_stop_countries_ok, two_stop_countries_ok
 from freightpaths.operators.geography import DetourLimits
 from freightpaths.operators.search import within_limit
-from freightpaths.runtime.joins import fan_out_join, stack
+from freightpaths.runtime.joins import compact, fan_out_join, stack
 from freightpaths.runtime.stage import Stage, materialize
 
 _CHAIN = {
@@ -44,13 +44,14 @@ _MAX_LEGS = 3
 _OVERLAPS = 20
 
 
-def changed_edges(chains: DataFrame, flight_edges: DataFrame) -> Stage:
-    """The edges whose service ``now`` is not what the stored chains had ``before``: null for one that is new."""
+def changed_edges(chains: DataFrame, flight_edges: DataFrame, limits: DetourLimits) -> Stage:
+    """As chains, the edges whose service is not what the stored chains had ``before``, which is null for a new one."""
     stored = chains.where("stops = 0").selectExpr(*MARKET, f"{_SERVICE} AS before")
     facts = (f"max({name}) AS {name}" for name in ("before", "distance", "origin_country", "dest_country", "dest_open"))
     now = f"coalesce(max(wb_available), {_GONE}) AS now"
     compared = stack([stored, flight_edges]).groupBy(*MARKET).agg(*exprs(*facts, now))
-    return materialize(compared.where("before IS DISTINCT FROM now"), new="count_if(before IS NULL)")
+    changed = _as_chains(compared.where("before IS DISTINCT FROM now"), limits)
+    return materialize(changed, new="count_if(before IS NULL)")
 
 
 def changed_chains(chains: DataFrame, edges: Stage, limits: DetourLimits, config: RoutingConfig) -> DataFrame:
@@ -63,13 +64,13 @@ def changed_chains(chains: DataFrame, edges: Stage, limits: DetourLimits, config
         return revised.where("touched").drop("touched")
 
     counts = {f"with_{stops}": f"count_if(stops = {stops})" for stops in (0, 1)}
-    stored = materialize(revised.where("touched OR stops < 2"), **counts)
+    stored = compact(materialize(revised.where("touched OR stops < 2"), **counts))
     kept = [
         stored.where(f"stops = {stops} AND {STILL_FLOWN}", stored.metrics[name]).select(*CHAIN_COLUMNS)
         for stops, name in enumerate(counts)
     ]
-    nonstop = materialize(_as_chains(edges.frame.where("before IS NULL"), limits))
-    one_stop = materialize(_lawful(_new_overlaps(kept[0], nonstop), 1, limits, config))
+    nonstop = edges.where("before IS NULL", edges.metrics["new"]).select(*CHAIN_COLUMNS)
+    one_stop = compact(materialize(_lawful(_new_overlaps(kept[0], nonstop), 1, limits, config)))
     two_stop = _lawful(_new_overlaps(kept[1], one_stop), 2, limits, config)
     return stack([stored.frame.where("touched").drop("touched"), nonstop.frame, one_stop.frame, two_stop])
 
@@ -100,7 +101,8 @@ def _with_present_service(chains: DataFrame, edges: Stage) -> DataFrame:
     rows = chains.selectExpr("*", *(f"coalesce(get(stations, {at}), route) AS at_{at}" for at in range(_MAX_LEGS + 1)))
     for leg in legs:
         ends = [f"at_{leg}", f"at_{leg + 1}"]
-        rows = rows.join(edges.lookup(f"origin AS {ends[0]}", f"dest AS {ends[1]}", f"now AS now_{leg}"), ends, "left")
+        changes = edges.lookup(f"origin AS {ends[0]}", f"dest AS {ends[1]}", f"{_SERVICE} AS now_{leg}")
+        rows = rows.join(changes, ends, "left")
     present = ", ".join(f"coalesce(now_{leg}, get(leg_service, {leg}))" for leg in legs)
     return rows.selectExpr(
         *chains.drop("leg_service").columns,
@@ -121,7 +123,7 @@ def _as_chains(edges: DataFrame, limits: DetourLimits) -> DataFrame:
         "distance AS last_distance",
         "array(now) AS leg_service",
         f"coalesce({within_limit()}, false) AS strict",
-    ).select(*CHAIN_COLUMNS)
+    ).select(*CHAIN_COLUMNS, "before")
 
 
 def _new_overlaps(kept: Stage, new: Stage) -> DataFrame:

@@ -14,7 +14,7 @@ from freightpaths.operators import network, path_deltas
 from freightpaths.operators.geography import DetourLimits
 from freightpaths.plans.backfill import lanes_as_of
 from freightpaths.plans.run import Run
-from freightpaths.runtime.joins import stack
+from freightpaths.runtime.joins import compact, stack
 from freightpaths.runtime.stage import materialize, store
 from freightpaths.sources.inputs import Inputs
 from freightpaths.sources.journal import Journal
@@ -66,15 +66,13 @@ class PathStore:
         if base.number and base.marks != self._premises:
             raise ValueError(f"{self._folder} holds paths for other station data, bands or rules; use a new folder")
         stored = self.chains.read(version=base)
-        edges = path_deltas.changed_edges(stored, flight_edges)
+        edges = path_deltas.changed_edges(stored, flight_edges, self._limits)
         if not edges.rows:
             self.chains.replace(None, [], base, run, self._premises)
             return
 
-        changed = materialize(
-            path_deltas.changed_chains(stored, edges, self._limits, self._config),
-            parts=f"collect_set({self.chains.part_of})",
-        )
+        found = path_deltas.changed_chains(stored, edges, self._limits, self._config)
+        changed = compact(materialize(found, parts=f"collect_set({self.chains.part_of})"))
         self._log.append(run, path_deltas.path_changes(changed.frame).selectExpr(f"{literal(as_of)} AS as_of", "*"))
         parts = set(changed.metrics["parts"])
         untouched = self.chains.read(parts, base).join(changed.lookup("stations"), "stations", "left_anti")

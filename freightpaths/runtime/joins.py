@@ -28,6 +28,11 @@ def spread(frame: DataFrame, tasks: int, *keys: str) -> DataFrame:
     return frame.repartition(_affordable(frame, tasks), *keys)
 
 
+def compact(stage: Stage) -> Stage:
+    """The stage in no more tasks than its rows are worth. Unions of small stages otherwise pile up empty ones."""
+    return stage.narrowed(lambda frame: frame.coalesce(max(tasks_for(stage.rows), 1)))
+
+
 def has_too_few_partitions(stage: Stage, tasks: int) -> bool:
     """Whether :func:`spread` would more than double the stage's tasks, and so be worth its shuffle."""
     wanted = _affordable(stage.frame, tasks)

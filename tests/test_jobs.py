@@ -102,6 +102,7 @@ def test_nothing_is_written_without_any_path(triangle, tmp_path):
         (["query", "lane_statistics"], "lane_statistics", 2),
         (["quarantine"], "clean", 2),
         (["backfill", "--weeks", "2"], "", 4),
+        (["paths", "--weeks", "2"], "changes", 3),
     ],
 )
 def test_commands_store_their_results(spark, triangle, command, arguments, table, rows):
