@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from freightpaths.functions.expressions import Value, exprs, literal
+from freightpaths.runtime.concurrency import concurrently
 from freightpaths.sources.quoting import line_ending, require_closed_quotes
 
 #: RFC 4180 quoting, with padding kept as it is: the operators decide what to trim.
@@ -44,8 +45,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_csv_with_header(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """The named columns, wherever they stand in the file. Fails if the header lacks one."""
-    require_closed_quotes(spark, path)
-    return conform(spark.read.options(header="true", **_CSV_READ_OPTIONS).csv(path), columns)
+    reader = spark.read.options(header="true", **_CSV_READ_OPTIONS)
+    _, rows = concurrently(spark, lambda: require_closed_quotes(spark, path), lambda: reader.csv(path))
+    return conform(rows, columns)
 
 
 def read_csv_by_position(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
@@ -55,9 +57,8 @@ def read_csv_by_position(spark: SparkSession, path: str, columns: Mapping[str, s
     """
     fields = ", ".join(f"{name} string" for name in columns if name != "line_no")
     if "line_no" not in columns:
-        require_closed_quotes(spark, path)
-        reader = spark.read.schema(fields).options(**_CSV_READ_OPTIONS, lineSep=line_ending(spark, path))
-        return conform(reader.csv(path), columns)
+        _, ending = concurrently(spark, lambda: require_closed_quotes(spark, path), lambda: line_ending(spark, path))
+        return conform(spark.read.schema(fields).options(**_CSV_READ_OPTIONS, lineSep=ending).csv(path), columns)
     parsed = read_lines(spark, path).where("trim(line) <> ''")
     return conform(parsed.selectExpr("line_no", f"inline(array(from_csv(line, {literal(fields)})))"), columns)
 

@@ -39,7 +39,9 @@ def require_closed_quotes(spark: SparkSession, path: str) -> None:
             f"{_ends_inside(_CONTINUED)} AS from_inside",
         )
     )
-    if not lines.where("from_outside IS DISTINCT FROM 0").isEmpty() and (fault := _faults(lines).first()):
+    # Sorted, the first row takes one job over all splits and not a series of ever wider ones.
+    irregular = lines.where("from_outside IS DISTINCT FROM 0").select("file").orderBy("file").first()
+    if irregular and (fault := _faults(lines).first()):
         raise UnclosedQuoteError(f"{fault.file}: a quote is not closed in the record that begins {fault.record!r}")
 
 
