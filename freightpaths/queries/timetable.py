@@ -10,9 +10,11 @@ from freightpaths.config import RoutingConfig
 from freightpaths.operators import ranking, schedule, selection
 from freightpaths.plans import backfill, stages
 from freightpaths.plans.quarantine import quarantine_schedule
+from freightpaths.plans.run import Run
 from freightpaths.queries.common import DEFAULT_CONFIG, Source, open_inputs, open_run
+from freightpaths.runtime.concurrency import concurrently
 from freightpaths.runtime.scratch import scratch_folder
-from freightpaths.runtime.stage import materialize
+from freightpaths.runtime.stage import Stage, materialize
 from freightpaths.sources.sinks import overwrite_table
 from freightpaths.timetable import capacity, connections, journeys, quotes, revisions
 
@@ -87,8 +89,19 @@ def earliest_arrivals(spark: SparkSession, source: Source, config: RoutingConfig
 
 def market_journey_options(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every dated journey along a strict path that no other of its market beats on departure, arrival and legs."""
-    run = open_run(spark, source, config)
-    return journeys.market_journeys(selection.strict_paths(run.search), connections.timed_flights(run.latest_rows))
+    return journeys.market_journeys(*_paths_and_timetable(open_run(spark, source, config)))
+
+
+def market_journey_flights(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The flights to book for each unbeaten journey, with the wait at each connection."""
+    paths, timetable = _paths_and_timetable(open_run(spark, source, config))
+    return journeys.journey_flights(journeys.market_journeys(paths, timetable), timetable)
+
+
+def market_service_levels(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each market's best, mean and worst time from handing freight in, at any moment, to its arrival by air."""
+    start = datetime.combine(config.as_of, time())
+    return journeys.service_levels(market_journey_options(spark, source, config), start)
 
 
 def consignment_quotes(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -98,5 +111,11 @@ def consignment_quotes(spark: SparkSession, source: Source, config: RoutingConfi
     return quotes.quote_consignments(run.inputs.read("freight_demand"), stages.published_legs(run), flights)
 
 
+def _paths_and_timetable(run: Run) -> tuple[DataFrame, Stage]:
+    flights = connections.timed_flights(run.latest_rows)
+    search, timetable = concurrently(run.spark, lambda: run.search, lambda: journeys.lane_timetable(flights))
+    return selection.strict_paths(search), timetable
+
+
 def _handed_in(config: RoutingConfig) -> datetime:
     return datetime.combine(config.as_of + timedelta(weeks=1), time())

@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame
 
 from freightpaths.functions.expressions import exprs, literal
 from freightpaths.functions.routes import MARKET, ROUTE_KEY
-from freightpaths.operators.sequences import LEG
-from freightpaths.runtime.as_of import as_of_join
-from freightpaths.runtime.joins import stack
+from freightpaths.runtime.concurrency import concurrently
 from freightpaths.runtime.stage import Stage, materialize, store
 from freightpaths.timetable.connections import MIN_CONNECTION
-from freightpaths.timetable.journeys import lane_timetable
+from freightpaths.timetable.journeys import fly_routes, lane_timetable
 
 # All that a quote depends on. Consignments that agree in this are quoted together.
 _REQUEST = [*MARKET, "ship_date", "is_large"]
@@ -52,8 +50,16 @@ def quote_consignments(
         )
     )
     sizes = "explode(IF(widebody = 1, array(false, true), array(false))) AS is_large"
-    timetable = lane_timetable(flights.selectExpr("*", sizes), ["is_large"])
-    arrivals = _arrivals(consignments.select(*_REQUEST).distinct(), _routings(legs, handling), timetable, handling)
+    timetable, routings = concurrently(
+        flights.sparkSession,
+        lambda: lane_timetable(flights.selectExpr("*", sizes), ["is_large"]),
+        lambda: _routings(legs, handling),
+    )
+    offered = consignments.select(*_REQUEST).distinct().join(routings.lookup(), MARKET)
+    at_airport = offered.selectExpr("* EXCEPT (pickup)", "CAST(ship_date AS timestamp_ntz) + pickup AS ready")
+    flown = fly_routes(at_airport, timetable, handling.transfer, ["is_large"])
+    ended = flown.where("arr_gmt IS NULL OR leg_no = size(stations) - 1")
+    arrivals = ended.selectExpr("*", "arr_gmt + delivery AS arrival")
     quotes = store(
         arrivals.groupBy(*_REQUEST).agg(
             *exprs(
@@ -75,7 +81,7 @@ def quote_consignments(
 
 
 def _routings(legs: DataFrame, handling: Handling) -> Stage:
-    """Each route's ``flown`` legs in order, and the time that a truck and its transfer add before and after them."""
+    """The ``stations`` that each route flies through, and the time that a truck adds before and after them."""
     drive = f"ceil(distance * {literal(float(handling.truck_minutes_per_mile))}) * INTERVAL 1 MINUTE"
 
     def by_truck(place: str) -> str:
@@ -83,23 +89,10 @@ def _routings(legs: DataFrame, handling: Handling) -> Stage:
 
     routings = legs.groupBy(*ROUTE_KEY, "priority").agg(
         *exprs(
-            f"sort_array(collect_list(IF(mode = 'F', struct(leg_no, {', '.join(LEG)}), NULL))) AS flown",
+            "sort_array(collect_list(IF(mode = 'F', struct(leg_no, leg_origin, leg_dest), NULL))) AS flown",
             f"{by_truck('leg_no = 1')} AS pickup",
             f"{by_truck('leg_no > 1')} AS delivery",
         )
     )
-    return materialize(routings, most_flights="coalesce(max(size(flown)), 1)")
-
-
-def _arrivals(requests: DataFrame, routings: Stage, timetable: Stage, handling: Handling) -> DataFrame:
-    """Each request's ``arrival`` by each route of its market, null if some leg has no flight left."""
-    carried = [*_REQUEST, "route", "priority", "flown", "delivery"]
-    at_airport = "CAST(ship_date AS timestamp_ntz) + pickup AS ready"
-    waiting, ended = store(requests.join(routings.lookup(), MARKET).selectExpr(*carried, at_airport)).frame, []
-    for flight in range(routings.metrics["most_flights"]):
-        on_leg = waiting.selectExpr("*", *(f"flown[{flight}].{end} AS {end}" for end in LEG))
-        landed = store(as_of_join(on_leg, timetable, [*LEG, "is_large"], "ready", "dep_gmt", "forward")).frame
-        flies_on = f"arr_gmt IS NOT NULL AND size(flown) > {flight + 1}"
-        ended.append(landed.where(f"NOT ({flies_on})").selectExpr(*carried, "arr_gmt + delivery AS arrival"))
-        waiting = landed.where(flies_on).selectExpr(*carried, f"arr_gmt + {literal(handling.transfer)} AS ready")
-    return stack(ended)
+    stations = "array_prepend(flown.leg_dest, flown[0].leg_origin) AS stations"
+    return materialize(routings.selectExpr("* EXCEPT (flown)", stations))

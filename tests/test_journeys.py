@@ -9,13 +9,15 @@ from itertools import pairwise, permutations, product
 import pytest
 
 from freightpaths.sources.schemas import INPUTS
-from freightpaths.timetable.journeys import market_journeys, unbeaten
+from freightpaths.timetable.journeys import journey_flights, lane_timetable, market_journeys, service_levels
+from freightpaths.timetable.pareto import unbeaten
 from freightpaths.timetable.quotes import quote_consignments
 from tests.support.sql import rows_of
 from tests.support.world import frame
 
-TIMED = "origin string, dest string, dep_gmt timestamp_ntz, arr_gmt timestamp_ntz, widebody int"
+TIMED = "origin string, dest string, dep_gmt timestamp_ntz, arr_gmt timestamp_ntz, widebody int, op_flight long"
 PATHS = "origin string, dest string, via array<string>"
+JOURNEYS = "origin string, dest string, departure timestamp_ntz, arrival timestamp_ntz, legs int, route string"
 START, HOUR, MINUTE = datetime(2024, 3, 9), timedelta(hours=1), timedelta(minutes=1)
 
 
@@ -23,13 +25,13 @@ def at(hours: float) -> datetime:
     return START + hours * HOUR
 
 
-def flight(lane: str, leaves: float, lands: float, widebody: int = 0) -> tuple:
-    return *lane, at(leaves), at(lands), widebody
+def flight(lane: str, leaves: float, lands: float, widebody: int = 0, number: int = 1) -> tuple:
+    return *lane, at(leaves), at(lands), widebody, number
 
 
 def journeys_of(spark, routes: list[str], flights: list[tuple]) -> list[tuple]:
     paths = frame(spark, PATHS, *((route[0], route[-1], list(route[1:-1])) for route in routes))
-    return rows_of(market_journeys(paths, frame(spark, TIMED, *flights)))
+    return rows_of(market_journeys(paths, lane_timetable(frame(spark, TIMED, *flights))))
 
 
 def pareto_set(labels: set[tuple]) -> list[tuple]:
@@ -81,6 +83,26 @@ def test_connections_ties_and_fewer_legs_by_hand(spark):
     ]
 
 
+def test_a_journey_with_time_to_spare_is_booked_on_its_earliest_flights(spark):
+    middle = [flight("BC", 4, 9), flight("BC", 5, 7, number=30), flight("BC", 5, 7, number=20), flight("BC", 8, 10)]
+    timetable = lane_timetable(frame(spark, TIMED, flight("AB", 0, 2), *middle, flight("CD", 20, 22)))
+    booked = journey_flights(frame(spark, JOURNEYS, ("A", "D", at(0), at(22), 3, "A-B-C-D")), timetable)
+    assert rows_of(booked.select("leg_no", "op_flight", "dep_gmt", "wait_minutes")) == [
+        (1, 1, at(0), None),
+        (2, 20, at(5), 180),
+        (3, 1, at(20), 780),
+    ]
+
+
+def test_service_levels_equal_handing_freight_in_every_minute(spark):
+    times = [(-1, 1, 1), (2, 30, 1), (2, 9, 2), (10, 12, 3), (900, 905, 1)]
+    journeys = frame(spark, JOURNEYS, *(("A", "B", at(leaves), at(lands), legs, "") for leaves, lands, legs in times))
+    moments = [minute + 0.5 for minute in range(900 * 60)]
+    taken = [min(60 * lands for leaves, lands, _ in times if 60 * leaves >= moment) - moment for moment in moments]
+    expected = 3, at(900), min(taken) - 0.5, pytest.approx(sum(taken) / len(taken)), max(taken) + 0.5
+    assert rows_of(service_levels(journeys, START)) == [("A", "B", *expected)]
+
+
 def test_without_paths_there_are_no_journeys(spark):
     assert journeys_of(spark, [], [flight("AB", 0, 1)]) == []
 
