@@ -21,7 +21,7 @@ MONDAYS = weekly_run_dates(CONFIG.as_of)
 
 
 def whole_search(tables: str, lanes: pa.Table) -> dict[tuple, tuple]:
-    columns = "origin, dest, route, stops, round(distance, 4), wb_available"
+    columns = "origin, dest, route, stops, round(distance, 6), wb_available"
     searched = SqlResults(tables).assume("lane_statistics", lanes)
     paths = searched.query(f"SELECT {columns} FROM strict_flight_paths", "strict_flight_paths")
     return {row[:3]: row[3:] for row in rows_of(paths)}
@@ -37,7 +37,7 @@ def differences(as_of: date, old: dict[tuple, tuple], new: dict[tuple, tuple]) -
 
 
 def rounded(rows) -> list[tuple]:
-    return rows_of(rows.selectExpr(*("round(distance, 4)" if name == "distance" else name for name in rows.columns)))
+    return rows_of(rows.selectExpr(*("round(distance, 6)" if name == "distance" else name for name in rows.columns)))
 
 
 def test_each_update_is_the_difference_of_two_whole_searches(spark, scuffed, scuffed_sql, tmp_path, configure):
