@@ -134,6 +134,14 @@ def test_token_files_give_back_every_id_in_order(spark, tmp_path, planes):
     assert np.frombuffer(window, "<u4").tolist() == sum(expected, [])[100:5000]
 
 
+def test_a_very_long_text_is_read_back_from_several_blocks(spark, tmp_path):
+    text, file = " ".join(made_up_words(random.Random(5), 70_000)), tokenizer_file("byte_bpe_50k.json")
+    write_token_files(documents(spark, [text]), str(tmp_path), file)
+    ids = np.frombuffer(read_documents(spark, str(tmp_path)).first().ids, "<u4").tolist()
+    assert ids == [*Tokenizer.from_file(str(file)).encode(text, add_special_tokens=False).ids, 0]
+    assert len(ids) > 3 * PlaneFormat().block_ids
+
+
 def test_an_empty_corpus_has_empty_files(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path / "ids"), tokenizer_file("byte_bpe_50k.json"))
     assert read_documents(spark, str(tmp_path / "ids")).count() == 0
