@@ -16,7 +16,7 @@ from tests.support.sql import SqlResults
 from tests.support.world import CONFIG, World
 
 # Many short jobs finish sooner without the optimising compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +32,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
+            # Otherwise every stream compiles its generated code anew, and every replanning formats a long plan.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             # No result may depend on the session's zone; this one changes its clocks within the horizon.
             "spark.sql.session.timeZone": "America/Chicago",
         },
