@@ -42,7 +42,9 @@ def filter_by_language(
     if not model.languages and languages is None:
         log.warning("No text is labelled with a language, so only those without a letter are dropped")
         return docs.where(has_letter(F.col("text")))
-    return keep_identified(docs, model, min_score=0.5, languages=languages)
+    # Stored here, the texts reach Python in small batches whatever the caller's session says.
+    with workspace(spark) as work:
+        return work.keep(keep_identified(docs, model, min_score=0.5, languages=languages)).frame
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
