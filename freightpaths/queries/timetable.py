@@ -16,7 +16,7 @@ from freightpaths.runtime.concurrency import concurrently
 from freightpaths.runtime.scratch import scratch_folder
 from freightpaths.runtime.stage import Stage, materialize
 from freightpaths.sources.sinks import overwrite_table
-from freightpaths.timetable import capacity, connections, journeys, quotes, revisions
+from freightpaths.timetable import capacity, connections, disruptions, journeys, quotes, revisions
 
 
 def schedule_quarantine(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -104,6 +104,22 @@ def market_service_levels(spark: SparkSession, source: Source, config: RoutingCo
     return journeys.service_levels(market_journey_options(spark, source, config), start)
 
 
+def journey_connection_risks(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """For each connection of an unbeaten journey, the time to spare and the delay if it is missed."""
+    paths, timetable = _paths_and_timetable(open_run(spark, source, config))
+    return disruptions.missed_connections(journeys.market_journeys(paths, timetable), timetable)
+
+
+def withdrawn_journey_replacements(
+    spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The unbeaten journeys that withdrawn flights take away, each with the journey to offer instead."""
+    run = open_run(spark, source, config)
+    listed = schedule.of_carrier(run.inputs.read("flight_schedule"), config)
+    standing = connections.timed_flights(revisions.without_withdrawn(run.latest_rows, listed))
+    return disruptions.lost_journeys(*_paths_and_timetable(run), journeys.lane_timetable(standing))
+
+
 def consignment_quotes(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """For every expected consignment, the published route that delivers it soonest from its ship date."""
     run = open_run(spark, source, config)
