@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from datetime import timedelta
 from functools import cached_property
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from freightpaths.functions.expressions import exprs
 from freightpaths.functions.routes import MARKET, route_of
+from freightpaths.functions.times import period_of
 from freightpaths.operators import sessions
 from freightpaths.operators.itineraries import SCORE_COLUMNS, score_itineraries
 from freightpaths.plans.run import Run
@@ -121,7 +123,9 @@ class MarketSessions(StreamJob):
     """Groups each market's requests into bursts. A late request counts in full and may join two of them.
 
     Spark's own session windows would drop it, or else emit every session in every batch, and they
-    sort a whole market in one task. Here a batch merges the sessions of only its own markets.
+    sort a whole market in one task. Here sessions are kept by the week in which they began, and a
+    batch merges those of only its own markets and weeks, so its cost does not grow with the
+    history. A session may thus lie in pieces in several weeks, which are joined when it is read.
     """
 
     source = "itineraries"
@@ -130,8 +134,9 @@ class MarketSessions(StreamJob):
 
     @cached_property
     def tallies(self) -> VersionedTable:
-        """One row per session and routing."""
-        return self._table("tallies", sessions.TALLY_SCHEMA, self._hash_of(*MARKET))
+        """One row per routing and piece of a session."""
+        week = period_of("first_at", timedelta(weeks=1))
+        return self._table("tallies", sessions.TALLY_SCHEMA, f"{week} * {self.parts} + {self._hash_of(*MARKET)}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return sessions.request_tallies(first_deliveries(stream.drop("modes")))
@@ -141,7 +146,7 @@ class MarketSessions(StreamJob):
         self.tallies.merge(materialize(batch).frame, self._add_tallies, batch_id)
 
     def result(self) -> DataFrame:
-        return sessions.sessions_of(self.tallies.read())
+        return sessions.sessions_of(sessions.merge_tallies(self.tallies.read(), self.gap))
 
     def _add_tallies(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         markets = materialize(arrived.select(*MARKET).distinct()).lookup()
