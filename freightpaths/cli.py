@@ -30,7 +30,7 @@ from freightpaths.sources.inputs import Inputs, read_named_columns
 from freightpaths.sources.sinks import overwrite_table
 from freightpaths.sources.versioned import DEFAULT_PARTS
 from freightpaths.streaming.alerts import WithdrawalAlerts
-from freightpaths.streaming.closing import PublicationClose
+from freightpaths.streaming.closing import ItineraryClose, PublicationClose
 from freightpaths.streaming.itineraries import ItineraryScoring, MarketSessions, OriginDemand
 from freightpaths.streaming.schedule import GuideRefresh, LaneStatisticsRefresh, PublicationMonitor, ScheduleUpsert
 from freightpaths.streaming.silence import FeedSilence
@@ -44,6 +44,7 @@ STREAM_JOBS = {
     "feed-silence": FeedSilence,
     "itineraries": ItineraryScoring,
     "demand": OriginDemand,
+    "demand-close": ItineraryClose,
     "sessions": MarketSessions,
     "withdrawals": WithdrawalAlerts,
 }

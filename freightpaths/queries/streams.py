@@ -8,7 +8,7 @@ from freightpaths.config import RoutingConfig
 from freightpaths.queries.common import DEFAULT_CONFIG, Source, open_inputs
 from freightpaths.runtime.scratch import scratch_folder
 from freightpaths.streaming.alerts import WithdrawalAlerts
-from freightpaths.streaming.closing import PublicationClose
+from freightpaths.streaming.closing import ItineraryClose, PublicationClose
 from freightpaths.streaming.itineraries import ItineraryScoring, MarketSessions, OriginDemand
 from freightpaths.streaming.job import StreamJob
 from freightpaths.streaming.schedule import GuideRefresh, LaneStatisticsRefresh, PublicationMonitor, ScheduleUpsert
@@ -55,6 +55,11 @@ def stream_publication_close(spark: SparkSession, source: Source, config: Routin
     return job.result()
 
 
+def stream_itinerary_close(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each day's final count of itineraries per origin, and the rows that came after the day had closed."""
+    return _caught_up(ItineraryClose, spark, source, config)
+
+
 def stream_withdrawal_alerts(spark: SparkSession, source: Source, config: RoutingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The flights on an itinerary's legs that were withdrawn within a week of its submission."""
     return _caught_up(WithdrawalAlerts, spark, source, config)

@@ -1,14 +1,15 @@
-"""Final figures for each publication date of the schedule feed, behind an event-time watermark.
+"""Final figures for each day of a feed, behind an event-time watermark.
 
 Spark's own watermark moves when a micro-batch ends, so what is late would depend on how files fall
-into batches, and late rows would be dropped unseen. This one moves when a load day ends, whether
-that is inside a batch or between two, and is stored in the same version as the state that it expires.
+into batches, and late rows would be dropped unseen. These move with the rows, whether inside a
+batch or between two, and are stored in the same version as the state that they expire.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from functools import cached_property
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -19,12 +20,16 @@ from freightpaths.runtime.stage import Stage, materialize
 from freightpaths.sources.files import few_rows
 from freightpaths.sources.journal import Journal
 from freightpaths.sources.schemas import INPUTS
-from freightpaths.sources.versioned import Version, VersionedTable
+from freightpaths.sources.versioned import Marks, Version, VersionedTable
 from freightpaths.streaming.job import StreamJob
 
 _LANE_DAY = ["published", "op_carrier", "origin", "dest"]
 _LANE_DAY_SCHEMA = "published date, op_carrier string, origin string, dest string"
 _FLIGHT = ["op_flight", "dep_date", "dep_minute"]
+_ORIGIN_DAY = ["submitted_on", "origin"]
+_ORIGIN_DAY_SCHEMA = "submitted_on date, origin string"
+# A file stream takes the oldest files first, so this order also holds from one batch to the next.
+_PLACE = "struct(_metadata.file_modification_time, _metadata.file_path, _metadata.row_index)"
 
 # The two parts of the working table.
 _OPEN, _DUE = 0, 1
@@ -40,35 +45,69 @@ class FeedClock(NamedTuple):
     newest: int | None = None
 
 
-class PublicationClose(StreamJob):
-    """Closes each publication date for good once the feed has moved on, and sets the rows that come later aside.
-
-    Files are expected in the order of their load days. A row of an earlier load day still counts:
-    as on time if its date is open, and else as late. Rows that lack either date are skipped.
-    """
+class ClosingJob(StreamJob):
+    """A job that remembers only its open days, issues each day's figures once, and keeps the rows that come later."""
 
-    source = "flight_schedule"
-
-    #: When a load day ends, the dates close that lie more than this many days before the newest publication.
-    open_days = 2
+    working_schema: ClassVar[str]
+    figures_schema: ClassVar[str]
 
     @cached_property
     def working(self) -> VersionedTable:
-        """The job's state: one row per flight of each date that is still open, with the clock as its marks."""
-        flight = "op_flight bigint, dep_date date, dep_minute int, listings bigint, withdrawn boolean"
-        return self._table("working", f"{_LANE_DAY_SCHEMA}, {flight}, due boolean", "int(due)")
+        """The job's state: what it knows of the days that are still open, with the clock as its marks."""
+        return self._table("working", f"{self.working_schema}, due boolean", "int(due)")
 
     @cached_property
     def closed(self) -> Journal:
-        """The final on-time figures of each closed date, per carrier and lane."""
-        counts = "on_time_rows bigint, flights bigint, withdrawn_flights bigint"
-        return self._journal("closed", f"{_LANE_DAY_SCHEMA}, {counts}")
+        """The final on-time figures of each closed day."""
+        return self._journal("closed", self.figures_schema)
 
     @cached_property
     def late(self) -> Journal:
-        """Every row that came after its date had closed, as it was delivered."""
+        """Every row that came after its day had closed, as it was delivered."""
         return self._journal("late", INPUTS[self.source].schema)
 
+    @abstractmethod
+    def figures(self, state: DataFrame) -> DataFrame:
+        """The figures of the days in these rows of the working table."""
+
+    def _remember(self, state: DataFrame, is_due: str, base: Version, batch_id: int, clock: Marks) -> None:
+        self.working.replace(state.selectExpr("*", f"{is_due} AS due"), [_OPEN], base, batch_id, clock)
+        self._close_due()
+
+    def _close_due(self) -> Version:
+        """Issue the figures of the days that are due and forget their rows. Safe to repeat after any stop."""
+        version = self.working.current()
+        if str(_DUE) in version.folders:
+            self.closed.append(version.number, self.figures(self.working.read([_DUE], version)))
+            self.working.replace(None, [_DUE], version)
+        return self.working.current()
+
+    def _totals(self, keys: list[str], counts: list[str], late: DataFrame) -> DataFrame:
+        """The figures of closed and open days alike, with their ``late_rows`` among the counts."""
+        still_open = self.figures(self.working.read([_OPEN])).selectExpr("*", "true AS open")
+        return (
+            stack([self.closed.read(), still_open, late.selectExpr(*keys, "1L AS late_rows")])
+            .groupBy(*keys)
+            .agg(*exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts), "count(open) = 0 AS closed"))
+        )
+
+
+class PublicationClose(ClosingJob):
+    """Closes each publication date for good once the feed has moved on, and sets the rows that come later aside.
+
+    Files are expected in the order of their load days. A row of an earlier load day still counts:
+    as on time if its date is open, and else as late. Rows that lack either date are skipped.
+    """
+
+    source = "flight_schedule"
+    working_schema = (
+        f"{_LANE_DAY_SCHEMA}, op_flight bigint, dep_date date, dep_minute int, listings bigint, withdrawn boolean"
+    )
+    figures_schema = f"{_LANE_DAY_SCHEMA}, on_time_rows bigint, flights bigint, withdrawn_flights bigint"
+
+    #: When a load day ends, the dates close that lie more than this many days before the newest publication.
+    open_days = 2
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("loaded_at IS NOT NULL AND published IS NOT NULL")
 
@@ -102,31 +141,89 @@ class PublicationClose(StreamJob):
             flights = self.working.read(version=base).drop("due")
             self._advance(flights, clock._replace(settled=clock.newest), base, base.batch_id)
 
+    def figures(self, state: DataFrame) -> DataFrame:
+        identified = " AND ".join(f"{name} IS NOT NULL" for name in _FLIGHT)
+        return state.groupBy(*_LANE_DAY).agg(
+            *exprs(
+                "sum(listings) AS on_time_rows",
+                f"count_if({identified}) AS flights",
+                f"count_if({identified} AND withdrawn) AS withdrawn_flights",
+            )
+        )
+
     def result(self) -> DataFrame:
         counts = ["on_time_rows", "late_rows", "flights", "withdrawn_flights"]
-        still_open = _figures(self.working.read([_OPEN])).selectExpr("*", "true AS open")
-        late = trim_codes(self.late.read()).selectExpr(*_LANE_DAY, "1L AS late_rows")
-        return (
-            stack([self.closed.read(), still_open, late])
-            .groupBy(*_LANE_DAY)
-            .agg(*exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts), "count(open) = 0 AS closed"))
-        )
+        return self._totals(_LANE_DAY, counts, trim_codes(self.late.read()))
 
     def _is_closed(self, settled: str) -> str:
         return f"coalesce(unix_date(published) < {settled} - {self.open_days}, false)"
 
     def _advance(self, flights: DataFrame, clock: FeedClock, base: Version, batch_id: int) -> None:
-        marked = flights.selectExpr("*", f"{self._is_closed(literal(clock.settled))} AS due")
-        self.working.replace(marked, [_OPEN], base, batch_id, clock._asdict())
-        self._close_due()
+        self._remember(flights, self._is_closed(literal(clock.settled)), base, batch_id, clock._asdict())
 
-    def _close_due(self) -> Version:
-        """Issue the figures of the dates that are due and forget their flights. Safe to repeat after any stop."""
-        version = self.working.current()
-        if str(_DUE) in version.folders:
-            self.closed.append(version.number, _figures(self.working.read([_DUE], version)))
-            self.working.replace(None, [_DUE], version)
-        return self.working.current()
+
+class ItineraryClose(ClosingJob):
+    """Closes each day's itineraries for good once much newer ones arrive, and sets those that come later aside.
+
+    Rows arrive in the order in which they lie in their Parquet files, and each may move the clock.
+    One dated beyond the horizon does not, or a single wild date would make all that follow late.
+    Copies count as one request, for which only the ids of open days are remembered. Rows without a
+    time are skipped, and a null origin is a value of its own.
+    """
+
+    source = "itineraries"
+    working_schema = f"{_ORIGIN_DAY_SCHEMA}, itinerary_id bigint, by_truck boolean, deliveries bigint"
+    figures_schema = f"{_ORIGIN_DAY_SCHEMA}, on_time_rows bigint, requests bigint, truck_requests bigint"
+
+    #: A day closes with the first row that was submitted more than this many days after it.
+    open_days = 2
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.selectExpr("*", f"{_PLACE} AS place").where("submitted_at IS NOT NULL")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        base = self._close_due()
+        if batch_id <= base.batch_id:
+            return
+        rows, clock = batch.selectExpr("*", "unix_date(date(submitted_at)) AS day"), base.marks.get("clock")
+        days = self._closing_places(rows, clock)
+        judged = rows.join(days.lookup("day", "closes_at"), "day")
+        is_late = f"({self._is_closed('day', clock)} OR coalesce(place > closes_at, false))"
+        self.late.append(batch_id, judged.where(is_late).select(*batch.drop("place").columns))
+
+        requests = (
+            stack([self.working.read(version=base), _requests(judged.where(f"NOT {is_late}"))])
+            .groupBy(*_ORIGIN_DAY, "itinerary_id", "by_truck")
+            .agg(*exprs("sum(deliveries) AS deliveries"))
+        )
+        is_due = self._is_closed("unix_date(submitted_on)", days.metrics["clock"])
+        self._remember(requests, is_due, base, batch_id, dict(days.metrics))
+
+    def figures(self, state: DataFrame) -> DataFrame:
+        return state.groupBy(*_ORIGIN_DAY).agg(
+            *exprs("sum(deliveries) AS on_time_rows", "count(*) AS requests", "count_if(by_truck) AS truck_requests")
+        )
+
+    def result(self) -> DataFrame:
+        counts = ["on_time_rows", "late_rows", "requests", "truck_requests"]
+        return self._totals(_ORIGIN_DAY, counts, _requests(self.late.read()))
+
+    def _is_closed(self, day: str, clock: int | None) -> str:
+        return f"coalesce({day} < {literal(clock)} - {self.open_days}, false)"
+
+    def _closing_places(self, rows: DataFrame, clock: int | None) -> Stage:
+        """For each ``day``, the place in the batch that it ``closes_at``, if any. The metric is the clock afterwards.
+
+        Only a day's first row can move the clock, so one row per day is sorted and not the batch.
+        """
+        believed = f"day <= unix_date({literal(self.config.horizon_end)})"
+        much_newer = f"ORDER BY day DESC RANGE BETWEEN UNBOUNDED PRECEDING AND {self.open_days + 1} PRECEDING"
+        days = (
+            rows.groupBy("day")
+            .agg(*exprs("min(place) AS first_place"))
+            .selectExpr("day", f"min(IF({believed}, first_place, NULL)) OVER ({much_newer}) AS closes_at")
+        )
+        return materialize(days, clock=f"greatest(max(IF({believed}, day, NULL)), {literal(clock)})")
 
 
 def _load_days(rows: DataFrame, clock: FeedClock) -> Stage:
@@ -143,12 +240,11 @@ def _load_days(rows: DataFrame, clock: FeedClock) -> Stage:
     return materialize(days, **{name: f"max({name})" for name in FeedClock._fields})
 
 
-def _figures(flights: DataFrame) -> DataFrame:
-    identified = " AND ".join(f"{name} IS NOT NULL" for name in _FLIGHT)
-    return flights.groupBy(*_LANE_DAY).agg(
-        *exprs(
-            "sum(listings) AS on_time_rows",
-            f"count_if({identified}) AS flights",
-            f"count_if({identified} AND withdrawn) AS withdrawn_flights",
-        )
+def _requests(itineraries: DataFrame) -> DataFrame:
+    return itineraries.selectExpr(
+        "date(submitted_at) AS submitted_on",
+        "trim(get(stations, 0)) AS origin",
+        "itinerary_id",
+        "array_contains(modes, 'T') <=> true AS by_truck",
+        "1L AS deliveries",
     )

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from freightpaths.sources.versioned import VersionedTable
 from freightpaths.streaming.alerts import WithdrawalAlerts
-from freightpaths.streaming.closing import PublicationClose
+from freightpaths.streaming.closing import ItineraryClose, PublicationClose
 from freightpaths.streaming.itineraries import MarketSessions
 from freightpaths.streaming.silence import FeedSilence
 from tests.support.sql import assert_same, rows_of
@@ -111,6 +111,47 @@ def test_a_date_stays_open_until_the_load_day_ends_and_is_then_final(world, tmp_
     assert day(0) not in column(job.working.read(), "published")
 
 
+def test_itinerary_days_close_alike_in_any_batches_and_leave_no_state(world, tmp_path, scuffed, scuffed_sql):
+    feed, submitted = Feed(ItineraryClose, world, tmp_path), pq.read_table(f"{scuffed}/itineraries.parquet")
+    for piece in in_pieces(submitted, 13):
+        feed.deliver("itineraries", piece)
+    stop_after_next_batch(feed.job())
+    job = feed.job()
+    result = job.catch_up(files_per_batch=3).toArrow()
+    assert_same(result, scuffed_sql.table("stream_itinerary_close"))
+
+    versions = map(job.working.version, range(1, job.working.current().number + 1))
+    for version in {version.batch_id: version for version in versions}.values():
+        days = set(column(job.working.read(version=version), "submitted_on"))
+        assert len({day for day in days if day <= job.config.horizon_end}) <= 3
+
+    late, timed = rows_of(job.late.read()), submitted.filter(submitted["submitted_at"].is_valid())
+    assert late and Counter(map(repr, late)) < Counter(map(repr, rows_of(timed)))
+    assert sum(result["on_time_rows"].to_pylist()) + len(late) == timed.num_rows
+
+
+def test_a_day_closes_at_the_very_row_that_is_too_new_and_not_at_a_wild_one(world, tmp_path):
+    feed = Feed(ItineraryClose, world, tmp_path)
+    wild = datetime(9999, 1, 1)
+    for number, moment in [(1, at(5)), (2, wild), (3, at(72) - TICK), (1, at(5)), (4, at(72)), (5, at(24) - TICK)]:
+        submit(world, number, moment, " AAA-BBB")
+    submit(world, 6, None, "AAA-BBB")
+    job = feed.flush()
+    job.catch_up()
+    assert rows_of(job.closed.read()) == [(day(0), "AAA", 2, 1, 0)]
+
+    submit(world, 7, at(24), "AAA-BBB")
+    submit(world, 1, at(5), " AAA-BBB")
+    submit(world, 8, at(-30), "AAA-BBB")
+    assert rows_of(feed.flush().catch_up().drop("origin", "truck_requests")) == [
+        (day(-2), 0, 1, 0, True),
+        (day(0), 2, 2, 1, True),
+        *((submitted_on, 1, 0, 1, False) for submitted_on in (day(1), day(2), day(3), wild.date())),
+    ]
+    assert rows_of(job.closed.read()) == [(day(0), "AAA", 2, 1, 0)]
+    assert sorted(column(job.late.read(), "itinerary_id")) == [1, 5, 8]
+
+
 def test_alerts_equal_the_batch_join_across_a_restart(world, tmp_path, scuffed, scuffed_sql):
     feed = Feed(WithdrawalAlerts, world, tmp_path)
     for name, files in [("itineraries", 2), ("flight_schedule", 3)]:
@@ -193,7 +234,21 @@ def test_a_late_request_joins_two_sessions(world, tmp_path):
     assert rows_of(feed.flush().catch_up()) == [("AAA", "BBB", at(0), at(18), 4, 3), *others]
 
 
-@pytest.mark.parametrize("job_type", [PublicationClose, WithdrawalAlerts, FeedSilence, MarketSessions])
+def test_a_batch_leaves_earlier_weeks_alone_even_within_an_endless_session(world, tmp_path):
+    feed = Feed(MarketSessions, world, tmp_path)
+    for number in range(120):
+        submit(world, number, at(6 * number), "AAA-BBB")
+    job = feed.flush()
+    job.start().awaitTermination()
+    history = job.tallies.current().folders
+
+    submit(world, 120, at(720), "AAA-BBB")
+    submit(world, 121, at(726), "AAA-HUB-BBB")
+    assert rows_of(feed.flush().catch_up()) == [("AAA", "BBB", at(0), at(726), 122, 2)]
+    assert history and history.items() < job.tallies.current().folders.items()
+
+
+@pytest.mark.parametrize("job_type", [PublicationClose, ItineraryClose, WithdrawalAlerts, FeedSilence, MarketSessions])
 def test_empty_files_give_an_empty_result(world, tmp_path, job_type):
     feed = Feed(job_type, world, tmp_path)
     feed.deliver(job_type.source, pq.read_table(f"{world.write()}/{job_type.source}.parquet"))
