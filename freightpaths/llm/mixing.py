@@ -30,7 +30,12 @@ _COPIES = "decimal(28, 15)"
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: float = 4.0, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    budget: float = 1.0,
+    max_epochs: float = 4.0,
+    seed: int = 0,
+    size_column: str | None = None,
 ) -> DataFrame:
     """The mix itself: each document with all its columns, once for each copy that :func:`plan_mix` gives it.
 
@@ -38,7 +43,7 @@ def mix_sources(
     and text stand in for each other, and their copies are numbered together.
     """
     copies = (
-        plan_mix(docs, weights, budget, max_epochs, seed)
+        plan_mix(docs, weights, budget, max_epochs, seed, size_column)
         .where("copies > 0")
         .groupBy("row_key")
         .agg(*exprs("sum(copies) AS copies"))
@@ -48,7 +53,12 @@ def mix_sources(
 
 
 def plan_mix(
-    docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: float = 4.0, seed: int = 0
+    docs: DataFrame,
+    weights: DataFrame,
+    budget: float = 1.0,
+    max_epochs: float = 4.0,
+    seed: int = 0,
+    size_column: str | None = None,
 ) -> DataFrame:
     """For each row of ``doc_id``, ``source`` and ``text``: its ``copies`` in the mix and the words so ``taken``.
 
@@ -56,6 +66,8 @@ def plan_mix(
     gives each ``source``. None gets more than ``max_epochs`` times its own words; the others share
     the excess, and if all are full the mix stays short. Each row also has its ``size`` in words
     between ASCII white space, its ``expected_copies``, and its ``source_size`` and ``target``.
+    A ``size_column``, such as a token count, takes the place of words throughout; null and
+    negative values in it count as 0.
 
     Null is a source like any other. A source without a positive weight gets nothing, and one
     listed twice has the sum of its weights. A null or blank text has size 0 and no copies; a very
@@ -66,8 +78,7 @@ def plan_mix(
     if not (budget >= 0 and max_epochs > 0):
         raise ValueError("the budget must not be negative, and max_epochs must be positive")
     with workspace(docs.sparkSession) as work:
-        size = f"bigint(coalesce(regexp_count(string(text), {_WORD}), 0)) AS size"
-        sized = work.step(docs.selectExpr(_ROW_KEY, _SOURCE_KEY, size)).frame
+        sized = work.step(docs.selectExpr(_ROW_KEY, _SOURCE_KEY, _size(size_column))).frame
         listed = weights.where("weight > 0 AND NOT isnan(weight)").selectExpr(_SOURCE_KEY, "double(weight) AS weight")
         sources = work.step(
             sized.unionByName(listed, allowMissingColumns=True)
@@ -128,6 +139,35 @@ def weights_in_turn(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     return with_positions(sources, ["one"], ["last", "source"]).selectExpr("source", f"{weight} AS weight")
 
 
+def weights_by_temperature(docs: DataFrame, temperature: float, size_column: str | None = None) -> DataFrame:
+    """A ``weight`` for each ``source``: its size to the power of one over the temperature.
+
+    At 1 the sources keep their natural shares, and the higher it is, the more alike they weigh.
+    """
+    if not temperature >= 1:
+        raise ValueError("the temperature must be at least 1")
+    sized = docs.selectExpr("string(source) AS source", _size(size_column))
+    return sized.groupBy("source").agg(*exprs(f"pow(sum(size), {literal(1 / temperature)}) AS weight"))
+
+
+def mix_report(plan: DataFrame) -> DataFrame:
+    """For each ``source`` of a :func:`plan_mix`: how near it came to its target, and what is left out or repeated."""
+    return plan.groupBy("source", "source_size", "target").agg(
+        *exprs(
+            "sum(taken) AS taken",
+            "try_divide(sum(taken), source_size) AS epochs",
+            "count(*) AS documents",
+            "count_if(copies = 0) AS left_out",
+            "count_if(copies > 1) AS repeated",
+        )
+    )
+
+
+def _size(column: str | None) -> str:
+    measure = f"`{column}`" if column else f"regexp_count(string(text), {_WORD})"
+    return f"greatest(bigint({measure}), 0L) AS size"
+
+
 def _capped_targets(sources: Stage, words: float, max_epochs: float) -> Stage:
     """Each source's ``target``. Every pass reshares what the full sources cannot take, until no more fill up."""
     ceiling = f"{literal(float(max_epochs))} * source_size"

@@ -10,7 +10,14 @@ from itertools import accumulate, cycle
 import pytest
 from pyspark.sql import Row
 
-from freightpaths.llm.mixing import mix_sources, plan_mix, systematic_copies, weights_in_turn
+from freightpaths.llm.mixing import (
+    mix_report,
+    mix_sources,
+    plan_mix,
+    systematic_copies,
+    weights_by_temperature,
+    weights_in_turn,
+)
 from freightpaths.llm.queries import mixed_sources, read_table
 from freightpaths.runtime.workspace import workspace
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, words_of
@@ -119,6 +126,20 @@ def test_the_mix_emits_each_planned_copy_with_its_columns(spark):
     assert len(set(mixed)) == len(mixed)
 
 
+def test_a_mix_by_token_counts_and_temperature_by_hand(spark):
+    counts = [*[("web", 10)] * 90, *[(None, 25)] * 4, ("broken", None), ("broken", -5)]
+    docs = frame(spark, f"{SOURCED}, n_tokens int", *((at, "word", *row) for at, row in enumerate(counts)))
+    weights = weights_by_temperature(docs, 2, "n_tokens")
+    assert dict(weights.collect()) == {"web": 30, None: 10, "broken": 0}
+    assert rows_of(mix_report(plan_mix(docs, weights, budget=0.6, size_column="n_tokens"))) == [
+        (None, 100, 150, 150, 1.5, 4, 0, 2),
+        ("broken", 0, 0, 0, None, 2, 2, 0),
+        ("web", 900, 450, 450, 0.5, 90, 45, 0),
+    ]
+    with pytest.raises(ValueError, match="temperature"):
+        weights_by_temperature(docs, 0)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = frame(spark, SOURCED)
     assert mix_sources(docs, weights_in_turn(docs, (1,))).collect() == []
