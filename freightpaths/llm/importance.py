@@ -62,6 +62,14 @@ class Resampling:
         return "<u2" if self.buckets <= 1 << 16 else "<u4"
 
 
+@dataclass(frozen=True)
+class ImportanceModel:
+    """Each bucket's log ratio of target to corpus, in thousandths, and the settings that fill the buckets."""
+
+    gains: np.ndarray
+    settings: Resampling
+
+
 def resample(docs: DataFrame, target: DataFrame, settings: Resampling = Resampling()) -> DataFrame:
     """The documents that :func:`importance_scores` draws, with all their columns and their ``rank`` in the draw."""
     docs = one_row_per_id(docs.drop("rank"))
@@ -85,19 +93,23 @@ def importance_scores(docs: DataFrame, target: DataFrame, settings: Resampling =
     """
     with workspace(docs.sparkSession) as work:
         hashed = work.step(hashed_ngrams(one_row_per_id(docs.select("doc_id", "text")), settings)).frame
-        wanted = hashed_ngrams(target.selectExpr("NULL AS doc_id", "text"), settings)
-        gains = docs.sparkSession.sparkContext.broadcast(
-            _gains(_bucket_counts(hashed, settings), _bucket_counts(wanted, settings))
-        )
+        return _draw(work.step(_weights(hashed, _fit(hashed, target, settings))).frame, settings)
+
 
-        def weigh(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                buckets, bounds = unpack(batch["buckets"], settings.bucket_type)
-                columns = batch["doc_id"], batch["n_words"], np.diff(bounds), row_sums(gains.value[buckets], bounds)
-                yield pa.record_batch(list(columns), ["doc_id", "n_words", "n_features", "weight"])
+def fit_importance_model(docs: DataFrame, target: DataFrame, settings: Resampling = Resampling()) -> ImportanceModel:
+    """The gains by which :func:`importance_scores` would weigh these documents, for use on later ones."""
+    return _fit(hashed_ngrams(one_row_per_id(docs.select("doc_id", "text")), settings), target, settings)
 
-        weighed = work.step(hashed.mapInArrow(weigh, "doc_id long, n_words long, n_features long, weight long"))
-        return _draw(weighed.frame, settings)
+
+def weigh_documents(docs: DataFrame, model: ImportanceModel) -> DataFrame:
+    """Each row's ``doc_id``, ``n_words``, ``n_features``, ``weight`` and ``score`` by a model fitted earlier.
+
+    Scores compare with those of the fitted corpus, so keeping the long enough rows that reach its
+    last drawn score extends that draw to a new delivery. Rows are treated as in
+    :func:`importance_scores`, but each is weighed by itself, repeated or not. Nothing is shuffled or
+    stored, and ``docs`` may be a stream.
+    """
+    return _weights(hashed_ngrams(docs, model.settings), model).selectExpr("*", _score(model.settings))
 
 
 def hashed_ngrams(docs: DataFrame, settings: Resampling) -> DataFrame:
@@ -135,6 +147,28 @@ def ngram_crcs(words: Words, max_ngram: int, shifts: Shifts) -> tuple[np.ndarray
     return crcs, slots[words.bounds]
 
 
+def _fit(hashed: DataFrame, target: DataFrame, settings: Resampling) -> ImportanceModel:
+    wanted = hashed_ngrams(target.selectExpr("NULL AS doc_id", "text"), settings)
+    return ImportanceModel(_gains(_bucket_counts(hashed, settings), _bucket_counts(wanted, settings)), settings)
+
+
+def _weights(hashed: DataFrame, model: ImportanceModel) -> DataFrame:
+    gains, bucket_type = hashed.sparkSession.sparkContext.broadcast(model.gains), model.settings.bucket_type
+
+    def weigh(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets, bounds = unpack(batch["buckets"], bucket_type)
+            columns = batch["doc_id"], batch["n_words"], np.diff(bounds), row_sums(gains.value[buckets], bounds)
+            yield pa.record_batch(list(columns), ["doc_id", "n_words", "n_features", "weight"])
+
+    return hashed.mapInArrow(weigh, "doc_id long, n_words long, n_features long, weight long")
+
+
+def _score(settings: Resampling) -> str:
+    bits = f"bigint(conv(left(sha2(concat('{settings.seed}:', doc_id), 256), 8), 16, 10))"
+    return f"weight + floor(-1000 * ln(-ln(({bits} + 0.5D) / {1 << 32}))) AS score"
+
+
 def _bucket_counts(hashed: DataFrame, settings: Resampling) -> np.ndarray:
     """The features in each bucket. Every task counts its own, so a frequent word is no hot key."""
 
@@ -160,10 +194,9 @@ def _gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 def _draw(weighed: DataFrame, settings: Resampling) -> DataFrame:
     """Add the noise and rank. The draw grows with the corpus, so it is ranked in ranges and not by one task."""
-    bits = f"bigint(conv(left(sha2(concat('{settings.seed}:', doc_id), 256), 8), 16, 10))"
     scored = weighed.selectExpr(
         "*",
-        f"weight + floor(-1000 * ln(-ln(({bits} + 0.5D) / {1 << 32}))) AS score",
+        _score(settings),
         "-score AS shortfall",
         f"n_words >= {settings.min_words} AND doc_id IS NOT NULL AS eligible",
     )

@@ -14,7 +14,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from freightpaths.llm.importance import Resampling, importance_scores, ngram_crcs, resample
+from freightpaths.llm.importance import (
+    Resampling,
+    fit_importance_model,
+    importance_scores,
+    ngram_crcs,
+    resample,
+    weigh_documents,
+)
 from freightpaths.llm.prefix_crc import RunningCrc, Shifts
 from freightpaths.llm.queries import documents_like_benchmark, read_table
 from freightpaths.llm.support.words import ALPHANUMERIC, Words
@@ -103,5 +110,19 @@ def test_the_drawn_documents_resemble_the_target_and_keep_their_columns(spark):
     assert (nameless.n_features, nameless.score, nameless.rank) == (53, None, None)
 
 
+def test_a_fitted_model_weighs_a_stream_as_it_would_its_own_corpus(spark, tmp_path):
+    chance, how = random.Random(2), Resampling(seed=5)
+    vocabulary = made_up_words(chance, 30)
+    texts, target = [*ODD_TEXTS, *(" ".join(chance.choices(vocabulary, k=25)) for _ in range(40))], vocabulary[:9]
+    model = fit_importance_model(documents(spark, texts), documents(spark, target), how)
+
+    documents(spark, texts[:-20]).write.parquet(f"{tmp_path}/delivery")
+    weighed = weigh_documents(spark.readStream.schema(DOCUMENTS).parquet(f"{tmp_path}/delivery"), model)
+    writer = weighed.writeStream.option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True)
+    writer.start(f"{tmp_path}/weighed").awaitTermination()
+    found = spark.read.parquet(f"{tmp_path}/weighed").drop("n_words")
+    assert rows_of(found) == [row[:4] for row in plain_scores(dict(enumerate(texts)), target, how)[:-20]]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert resample(frame(spark, DOCUMENTS), documents(spark, ["some words"])).collect() == []
