@@ -9,8 +9,9 @@ pieces is all that a link has to store.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,9 @@ MAX_NODES = 1 << 21
 _ROOT, _NO_LINK = 0, -1
 # Longer words are counted in parts of about this size.
 _PART_BYTES = 32
+# A part that stays longer than this would keep all others waiting, and is read alone.
+_ALONE_BYTES = 512
+_REMEMBERED_MOVES = 1 << 16
 _COUNTS = ["n_words", "n_tokens", "n_unknown"]
 
 
@@ -103,6 +107,10 @@ class PieceAutomaton:
     def _count_parts(self, data: np.ndarray, at: np.ndarray, end: np.ndarray, node: np.ndarray) -> np.ndarray:
         """The pieces in each range of bytes, read from its own ``node`` on. All ranges advance in step."""
         word, counts, pieces = np.arange(len(at)), np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+        long = end - at > _ALONE_BYTES
+        alone = np.stack([values[long] for values in (word, at, end, node, pieces)])
+        if long.any():
+            word, at, end, node, pieces = (values[~long] for values in (word, at, end, node, pieces))
         # A step costs the same for a handful of words as for hundreds, so the last few go on alone.
         while len(word) > 16:
             byte = data[at]
@@ -116,22 +124,31 @@ class PieceAutomaton:
             counts[word[spelled]] = pieces[spelled]
             going = np.flatnonzero(~spelled & (node != _NO_LINK))
             word, at, end, node, pieces = (values[going] for values in (word, at, end, node, pieces))
-        for one, first, last, state, so_far in zip(*(values.tolist() for values in (word, at, end, node, pieces))):
-            counts[one] = self._finish(data[first:last].tobytes(), state, so_far)
+        # Text with no place to cut has few letters, so it makes the same moves again and again.
+        move = lru_cache(_REMEMBERED_MOVES)(self._move)
+        for one, first, last, state, so_far in np.hstack([alone, [word, at, end, node, pieces]]).T.tolist():
+            counts[one] = self._finish(data[first:last].tobytes(), state, so_far, move)
         return counts
 
-    def _finish(self, rest: bytes, node: int, pieces: int) -> int:
+    def _finish(self, rest: bytes, node: int, pieces: int, move: Callable[[int, int], tuple[int, int]]) -> int:
         """The count of one word that has reached ``node`` with ``rest`` still to read."""
-        at = 0
-        while node != _NO_LINK and (at < len(rest) or node != _ROOT):
-            slot, bit = divmod(256 * node + (rest[at] if at < len(rest) else 0), 64)
-            edges = self.edges.item(slot)
-            if at < len(rest) and edges >> bit & 1:
-                node, at = self.first_child.item(slot) + (edges % (1 << bit)).bit_count(), at + 1
-            else:
-                node, pieces = self.failure.item(node), pieces + self.popped.item(node)
+        for byte in rest:
+            node, popped = move(node, byte)
+            pieces += popped
+        while node not in (_ROOT, _NO_LINK):
+            node, pieces = self.failure.item(node), pieces + self.popped.item(node)
         return 0 if node == _NO_LINK else pieces
 
+    def _move(self, node: int, byte: int) -> tuple[int, int]:
+        """The node after reading one byte, and the pieces popped by the failure links on the way."""
+        pieces, bit = 0, byte % 64
+        while node != _NO_LINK:
+            slot = 4 * node + byte // 64
+            if (edges := self.edges.item(slot)) >> bit & 1:
+                return self.first_child.item(slot) + (edges % (1 << bit)).bit_count(), pieces
+            node, pieces = self.failure.item(node), pieces + self.popped.item(node)
+        return node, pieces
+
 
 def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
     """Every row with ``n_words``, ``n_tokens`` and ``n_unknown`` added, or replaced if it has such columns.

@@ -65,6 +65,20 @@ def test_text_without_spaces_is_counted_in_parts_that_advance_together(monkeypat
     assert counts[-1] == 0 and sum(alone) < 1000
 
 
+def test_text_with_no_place_to_cut_works_out_each_move_once(monkeypatch):
+    chance, pieces = random.Random(5), set(read_vocabulary(tokenizer_file("byte_bpe_50k.tiktoken")))
+    genes = ["".join(chance.choices("ACGT", k=2000)) for _ in range(20)]
+    words = ["a" * 30_001, "short", "-" * 9000, "ha" * 5000, *genes]
+    moves, move = [], PieceAutomaton._move
+    monkeypatch.setattr(PieceAutomaton, "_move", lambda *given: moves.append(given[1:]) or move(*given))
+    counts = PieceAutomaton.of(pieces).count(Words.of(pa.array([" ".join(words)]), lower=False))
+    assert counts.tolist() == [greedy_count(word.encode(), pieces, 128) for word in words]
+    assert 0 < len(moves) == len(set(moves)) < 1000
+
+    in_pairs = PieceAutomaton.of([b" ", b"aa"]).count(Words.of(pa.array(["a" * 4000, "a" * 4001])))
+    assert in_pairs.tolist() == [2001, 0]
+
+
 def test_counts_equal_those_of_a_word_piece_tokenizer(spark, tmp_path):
     chance = random.Random(2)
     stems = {*"abcdefg", *(word[: chance.randint(2, 5)] for word in made_up_words(chance, 900))}
