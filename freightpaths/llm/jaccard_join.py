@@ -9,8 +9,9 @@ its own trees:
    shingles, say ``d``, so they agree on all but ``d`` parts, and on one of their ``d + 1`` rarest.
    Those parts are the set's keys, and sets with a common key form a group. Parts made of
    boilerplate are never among the rarest unless the document has little else.
-3. Dual traversal of signature trees finds the links within each group, tile by tile.
-4. Connected components of the links are the classes of near duplicates.
+3. Short parity bitmaps rule out most members that only share a passage, whose sets then never travel.
+4. Dual traversal of signature trees finds the links within each group, tile by tile.
+5. Connected components of the links are the classes of near duplicates.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from freightpaths.llm.support.arrays import Batches, bounds_of, mix, owners, pac
 from freightpaths.llm.support.bitmaps import as_fraction
 from freightpaths.llm.support.collisions import Entries, candidate_groups, shared_keys
 from freightpaths.llm.support.components import connected_components
+from freightpaths.llm.support.parities import parity_bitmaps, thin_groups
 from freightpaths.llm.support.tables import join_few, one_row_per_id, shuffle_partitions
 from freightpaths.llm.support.tiles import connect, count_links, place_members
 from freightpaths.llm.support.words import Phrases, Words
@@ -105,7 +107,9 @@ class _SelfJoin:
         keys = 2 * (_most_differences(self._described.metrics["shingles"] or 0, fraction) + self._described.rows)
         groups = candidate_groups(work, shared_keys(docs.select("text"), keys_of, keys))
         rarity.unpersist()
-        members = groups.join(self._distinct.lookup(), "owner").select("group", "node", "size", "copies")
+        grouped = groups.join(self._distinct.lookup(), "owner").select("group", "node", "size")
+        thinned = thin_groups(work, grouped.join(self._described.lookup("doc_id AS node", "parity"), "node"), fraction)
+        members = thinned.join(self._distinct.lookup(), "node").select("group", "node", "size", "copies")
         placed, self._most_blocks = place_members(work, members)
         wanted = join_few(docs.selectExpr("doc_id AS node", "text"), work.step(placed), "node")
         self.sets = wanted.mapInArrow(with_sets, f"{wanted.drop('text').schema.toDDL()}, tokens binary")
@@ -143,7 +147,7 @@ def _fingerprints(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _describe(work: Workspace, docs: DataFrame, width: int) -> tuple[Stage, DataFrame]:
-    """In one pass: each document's set size and fingerprint, and each task's shingle counts."""
+    """In one pass: each document's set size, fingerprint and parity bitmap, and each task's shingle counts."""
 
     def describe(batches: Batches) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_COUNTER_MASK + 1, np.uint32)
@@ -151,18 +155,17 @@ def _describe(work: Workspace, docs: DataFrame, width: int) -> tuple[Stage, Data
             shingles, bounds = _sets(rows, width)
             np.add.at(counts, (shingles & _COUNTER_MASK).view(np.int64), np.uint32(1))
             absent = pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.binary())
-            yield pa.record_batch([rows["doc_id"], np.diff(bounds), *_fingerprints(shingles, bounds), *absent], names)
+            digests = *_fingerprints(shingles, bounds), pack(*parity_bitmaps(shingles, bounds))
+            yield pa.record_batch([rows["doc_id"], np.diff(bounds), *digests, *absent], names)
         if counts.any():
             lines = np.arange(_SKETCH_ROWS + 1)
-            absent = [pa.nulls(_SKETCH_ROWS, pa.int64())] * 4
+            absent = [pa.nulls(_SKETCH_ROWS, pa.int64())] * 4 + [pa.nulls(_SKETCH_ROWS, pa.binary())]
             yield pa.record_batch([*absent, lines[:-1], pack(counts, lines * _SKETCH_COLUMNS)], names)
 
-    names = ["doc_id", "n_shingles", "owner", "check", "line", "counts"]
-    both = work.step(
-        docs.mapInArrow(describe, "doc_id long, n_shingles long, owner long, check long, line long, counts binary"),
-        shingles="sum(n_shingles)",
-    )
-    return both.where("line IS NULL").select(*names[:4]), both.frame.where("line IS NOT NULL").select(*names[4:])
+    names = ["doc_id", "n_shingles", "owner", "check", "parity", "line", "counts"]
+    schema = "doc_id long, n_shingles long, owner long, check long, parity binary, line long, counts binary"
+    both = work.step(docs.mapInArrow(describe, schema), shingles="sum(n_shingles)")
+    return both.where("line IS NULL").select(*names[:5]), both.frame.where("line IS NOT NULL").select(*names[5:])
 
 
 def _rarity(sketches: DataFrame) -> np.ndarray:
