@@ -9,10 +9,12 @@ from itertools import pairwise, permutations, product
 import pytest
 
 from freightpaths.sources.schemas import INPUTS
+from freightpaths.timetable import tiles
 from freightpaths.timetable.journeys import journey_flights, lane_timetable, market_journeys, service_levels
 from freightpaths.timetable.pareto import unbeaten
 from freightpaths.timetable.quotes import quote_consignments
 from tests.support.sql import rows_of
+from tests.support.traffic import rows_and_scratch_bytes
 from tests.support.world import frame
 
 TIMED = "origin string, dest string, dep_gmt timestamp_ntz, arr_gmt timestamp_ntz, widebody int, op_flight long"
@@ -34,6 +36,16 @@ def journeys_of(spark, routes: list[str], flights: list[tuple]) -> list[tuple]:
     return rows_of(market_journeys(paths, lane_timetable(frame(spark, TIMED, *flights))))
 
 
+def busy_hub(spark, every: int = 1) -> tuple:
+    """The paths of 400 markets over one hub, and a timetable that gives each 200 journeys, or some of them."""
+    origins, dests = ([f"{side}{number}" for number in range(20)] for side in "OD")
+    hours = range(0, 200, every)
+    flights = [flight((origin, "H"), hour, hour + 1) for origin in origins for hour in hours]
+    flights += [flight(("H", dest), hour + 3, hour + 4) for dest in dests for hour in hours]
+    paths = frame(spark, PATHS, *((*market, ["H"]) for market in product(origins, dests)))
+    return paths, lane_timetable(frame(spark, TIMED, *flights))
+
+
 def pareto_set(labels: set[tuple]) -> list[tuple]:
     def beats(one: tuple, other: tuple) -> bool:
         return one != other and one[0] >= other[0] and one[1] <= other[1] and one[2] <= other[2]
@@ -68,6 +80,21 @@ def test_the_journeys_are_those_of_trying_every_chain_of_flights(spark, configur
     assert journeys_of(spark, routes, flights + flights[:20]) == expected
 
 
+def test_the_journeys_do_not_depend_on_how_markets_are_tiled(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "tasks_for", lambda rows: 9)
+    chance = random.Random(3)
+    routes = ["".join(stations) for size in (2, 3, 4) for stations in permutations("ABCDE", size)]
+    hours = [chance.randint(0, 60) for _ in range(120)]
+    flights = [flight(chance.sample("ABCDE", 2), hour, hour + chance.choice([1, 2, 9])) for hour in hours]
+    assert journeys_of(spark, routes, flights) == by_exhaustive_search(routes, flights)
+
+
+def test_the_search_takes_no_scratch_space_per_journey(spark):
+    paths, timetable = busy_hub(spark)
+    rows, scratch = rows_and_scratch_bytes(spark, lambda: market_journeys(paths, timetable))
+    assert rows == 80_000 and scratch < 500_000
+
+
 def test_connections_ties_and_fewer_legs_by_hand(spark):
     flights = [
         flight("AD", 0, 12),
