@@ -130,6 +130,12 @@ def test_service_levels_equal_handing_freight_in_every_minute(spark):
     assert rows_of(service_levels(journeys, START)) == [("A", "B", *expected)]
 
 
+def test_service_levels_take_little_scratch_space(spark):
+    paths, timetable = busy_hub(spark)
+    rows, scratch = rows_and_scratch_bytes(spark, lambda: service_levels(market_journeys(paths, timetable), START))
+    assert rows == 400 and scratch < 500_000
+
+
 def test_without_paths_there_are_no_journeys(spark):
     assert journeys_of(spark, [], [flight("AB", 0, 1)]) == []
 
