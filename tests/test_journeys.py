@@ -121,6 +121,12 @@ def test_a_journey_with_time_to_spare_is_booked_on_its_earliest_flights(spark):
     ]
 
 
+def test_booking_flights_takes_little_scratch_space(spark):
+    paths, timetable = busy_hub(spark)
+    rows, scratch = rows_and_scratch_bytes(spark, lambda: journey_flights(market_journeys(paths, timetable), timetable))
+    assert rows == 160_000 and scratch < 500_000
+
+
 def test_service_levels_equal_handing_freight_in_every_minute(spark):
     times = [(-1, 1, 1), (2, 30, 1), (2, 9, 2), (10, 12, 3), (900, 905, 1)]
     journeys = frame(spark, JOURNEYS, *(("A", "B", at(leaves), at(lands), legs, "") for leaves, lands, legs in times))
