@@ -10,13 +10,17 @@ toxic text. That leads max pooling to the few offending words of a long document
 step. In training, a document's own words are left out of these odds, so it cannot vouch for itself.
 
 The threshold on the logit is calibrated for each language, which is told from the text itself.
+
+Every labelled text takes part in the fit. Spark counts the odds over all of them, trains a copy of
+the network on each shard of them, and averages the copies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +29,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightpaths.llm.language import LanguageModel
-from freightpaths.llm.support.arrays import bounds_of, ranges, text_slices
-from freightpaths.llm.support.training import Adam, balanced_sample, sigmoid
+from freightpaths.llm.support.arrays import Batches, bounds_of, column, ranges, text_slices
+from freightpaths.llm.support.sums import TERMS, add_terms, hand_out, terms_of
+from freightpaths.llm.support.tables import join_few
+from freightpaths.llm.support.training import Adam, sigmoid
 from freightpaths.llm.support.words import ALPHANUMERIC, Words
+from freightpaths.runtime.stage import Stage
+from freightpaths.runtime.workspace import Workspace, workspace
 
 #: Scores are scaled so that this one lies on the calibrated threshold of every language.
 DECISION_SCORE = 0.7
 FILTER_WIDTHS = (1, 2, 3)
+#: About how much text one copy of the network is trained on.
+SHARD_BYTES = 8 << 20
 
 _FILTERS_PER_WIDTH = 8
 _PEAKS = 3
@@ -46,6 +56,10 @@ _SMOOTHING = 4.0
 # Rarer rows get no trained embedding, with which they could only memorise their documents.
 _MIN_OCCURRENCES = 10
 _BATCH, _EMBEDDING_RATE = 32, 0.3
+# What a text counts for in a shard besides its bytes, so that shards of short texts are bounded too.
+_TEXT_BYTES = 256
+# For calibration, texts are counted by their logit in steps of this size.
+_LOGIT_STEP = 1 / 256
 
 
 @dataclass(frozen=True)
@@ -99,50 +113,44 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     languages: LanguageModel,
-    max_documents: int = 4000,
-    max_bytes: int = 16 << 20,
     steps: int = 300,
     calibration_share: float = 0.2,
 ) -> ToxicityModel:
-    """Train on the whole texts of a sample of ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
+    """Train on the whole of every text that has one of the ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
+
+    Null labels and texts teach nothing, and copies of a text count once. Unless both labels occur,
+    the model gives all texts the same score.
 
-    The sample has at most ``max_documents`` and ``max_bytes``, and no text above a sixteenth of
-    that size. Null labels and texts teach nothing, and copies of a text count once. Unless both
-    labels occur, the model gives all texts the same score.
+    One shard is first trained for at least ``steps`` steps. From that common start, which keeps the
+    copies alike enough to average, every shard then goes through all of its texts.
 
-    The thresholds are calibrated on ``calibration_share`` of each label's texts, which are kept out
-    of the network's training. Only if a label is too rare to spare one do all texts serve for both.
+    The thresholds are calibrated on about ``calibration_share`` of the texts, which are kept out of
+    the network's training. Only if a label is too rare to spare one do all texts serve for both.
     """
-    labels = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
-    sample = (
-        docs.selectExpr("doc_id", "string(text) AS text")
-        .join(F.broadcast(balanced_sample(labels, "toxic", max_documents)), "doc_id")
-        .where(f"octet_length(text) <= {max_bytes // 16}")
-        .groupBy("text", "toxic")
-        .agg(F.min("draw").alias("draw"))
-        .selectExpr("*", "sum(octet_length(text) + 1) OVER (ORDER BY draw, text, toxic) AS bytes")
-        .where(f"bytes <= {max_bytes}")
-        .toArrow()
-        .sort_by("bytes")
-    )
-    toxic, random = sample["toxic"].to_numpy(), np.random.default_rng(0)
-    network, thresholds = _new_network(random), np.zeros(max(len(languages.languages), 1))
-    if len(np.unique(toxic)) < 2:
-        network.weights[:], network.intercept[:] = 0, 4 if toxic.any() else -4
-        return ToxicityModel(network, languages, thresholds, 1.0)
-
-    slices = [rows["text"] for rows in text_slices(sample.to_batches())]
-    corpus = _TrainingTexts(slices, toxic, network.table)
-    trained, held_back = _split_by_label(toxic, calibration_share)
-    _train(network, corpus, trained, steps, random)
-    some_texts = np.array_split(held_back, len(held_back) // _BATCH + 1)
-    logits = np.concatenate([network.logits(*corpus.embed(texts)[1:]) for texts in some_texts])
-    spoken = np.concatenate([_language_numbers(languages, texts) for texts in slices])[held_back]
-    toxic = toxic[held_back]
-    # The sample favours the rarer label; the weights give each label its true share again.
-    share = labels.selectExpr("avg(toxic)").first()[0]
-    weight = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
-    return ToxicityModel(network, languages, *calibrate(logits, toxic, spoken, len(thresholds), weight))
+    network, spoken = _new_network(np.random.default_rng(0)), max(len(languages.languages), 1)
+    with workspace(docs.sparkSession) as work:
+        examples = _examples(work, docs, labels, calibration_share)
+        texts = np.array([examples.metrics[f"texts_{label}"] for label in (0, 1)])
+        spared = np.array([examples.metrics[f"spared_{label}"] for label in (0, 1)])
+        if not texts.all():
+            network.weights[:], network.intercept[:] = 0, 4 if texts[1] else -4
+            return ToxicityModel(network, languages, np.zeros(spoken), 1.0)
+
+        counts = _count_words(work, examples.frame)
+        network.table[:, 0] = _log_odds(counts, _prior(counts))
+        trained = held_back = examples.frame
+        if spared.all() and (texts - spared).all():
+            trained, held_back, texts = trained.where("NOT spare"), held_back.where("spare"), texts - spared
+        shards = ceil((examples.metrics["text_bytes"] + _TEXT_BYTES * examples.rows) / SHARD_BYTES)
+        dealt = _deal(trained, texts, shards)
+        first, filled = dealt.selectExpr("min(shard)", "count(DISTINCT shard)").first()
+        _train_copies(work, network, counts, dealt.where(f"shard = {first}"), 1, steps)
+        if filled > 1:
+            _train_copies(work, network, counts, dealt, filled, 1)
+
+        found = _count_logits(work, network, counts, held_back, languages)
+    logit, toxic, language, weight = (column(found, name) for name in found.column_names)
+    return ToxicityModel(network, languages, *calibrate(logit, toxic, language, spoken, weight))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -184,13 +192,88 @@ def calibrate(
     return -(fitted[1] + fitted[2:]) / slope, slope
 
 
-def _split_by_label(toxic: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """The texts to train on and those to calibrate on. The sample is in random order already."""
-    everything = np.arange(len(toxic))
-    spared = [texts[: int(len(texts) * share)] for texts in (everything[toxic == label] for label in (0, 1))]
-    if not all(map(len, spared)):
-        return everything, everything
-    return np.delete(everything, np.concatenate(spared)), np.concatenate(spared)
+def _examples(work: Workspace, docs: DataFrame, labels: DataFrame, share: float) -> Stage:
+    """Each distinct ``text`` and ``toxic``, with its ``text_hash`` and whether it is ``spare`` for calibration.
+
+    Copies are told by their hashes, so that the texts themselves are shuffled only once.
+    """
+    labels = labels.selectExpr("doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)")
+    docs = docs.where("text IS NOT NULL").selectExpr("doc_id", "string(text) AS text")
+    keyed = docs.selectExpr("*", "struct(doc_id, xxhash64(text) AS text_hash) AS row_key")
+    chosen = work.step(
+        keyed.join(labels, "doc_id")
+        .groupBy("row_key.text_hash")
+        .agg(F.min("row_key").alias("row_key"), F.collect_set("toxic").alias("labels"))
+    )
+    return work.step(
+        join_few(keyed.drop("doc_id"), chosen, "row_key")
+        .dropDuplicates(["row_key"])
+        .selectExpr("text", "text_hash", "explode(labels) AS toxic")
+        .withColumn("spare", F.pmod(F.xxhash64("text_hash"), F.lit(1 << 20)) < share * (1 << 20)),
+        text_bytes="sum(octet_length(text))",
+        **{f"texts_{label}": f"count_if(toxic = {label})" for label in (0, 1)},
+        **{f"spared_{label}": f"count_if(toxic = {label} AND spare)" for label in (0, 1)},
+    )
+
+
+def _count_words(work: Workspace, examples: DataFrame) -> np.ndarray:
+    """How often each row of the table occurs among the distinct words of each text, as [label, row]."""
+
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        texts = (
+            text for rows in text_slices(batches) for text in zip(_rows_by_text(rows["text"]), column(rows, "toxic"))
+        )
+        yield from terms_of([_occurrences(texts)]).to_batches()
+
+    counts = _occurrences([])
+    add_terms(work, examples.mapInArrow(count, TERMS), [counts])
+    return counts
+
+
+def _deal(examples: DataFrame, texts: np.ndarray, shards: int) -> DataFrame:
+    """Give each example a ``shard``. Those of a label with too few ``texts`` to go round get several."""
+    clean, toxic = (min(ceil(shards * _BATCH / count), shards) for count in texts)
+    copy = f"explode(sequence(1, IF(toxic = 1, {toxic}, {clean}))) AS copy"
+    shard = f"(pmod(text_hash, {shards}) + copy) % {shards} AS shard"
+    return examples.selectExpr("*", copy).selectExpr("text", "text_hash", "toxic", shard)
+
+
+def _train_copies(
+    work: Workspace, network: Network, counts: np.ndarray, dealt: DataFrame, shards: int, steps: int
+) -> None:
+    """Train a copy of the network on each of so many shards, and move the network to their mean."""
+    own_copy = hand_out(dealt.sparkSession, (network, counts))
+
+    def train(shard: pa.Table) -> pa.Table:
+        (copy, occurrences), shard = own_copy(), shard.sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
+        start = [values.copy() for values in vars(copy).values()]
+        slices = [rows["text"] for rows in text_slices(shard.to_batches())]
+        corpus = _TrainingTexts(slices, column(shard, "toxic"), copy.table, occurrences)
+        _train(copy, corpus, np.arange(len(shard)), steps, np.random.default_rng(shard["shard"][0].as_py()))
+        return terms_of(np.subtract(now, before, out=before) for now, before in zip(vars(copy).values(), start))
+
+    add_terms(work, dealt.groupBy("shard").applyInArrow(train, TERMS), list(vars(network).values()), 1 / shards)
+
+
+def _count_logits(
+    work: Workspace, network: Network, counts: np.ndarray, examples: DataFrame, languages: LanguageModel
+) -> pa.Table:
+    """The ``count`` of the examples with each ``logit``, ``toxic`` and ``language``."""
+    own_copy = hand_out(examples.sparkSession, (network, counts))
+
+    def judge(batches: Batches) -> Iterator[pa.RecordBatch]:
+        copy, occurrences = own_copy()
+        for batch in filter(len, batches):
+            slices = list(text_slices([batch]))
+            corpus = _TrainingTexts([rows["text"] for rows in slices], column(batch, "toxic"), copy.table, occurrences)
+            for rows, bounds in zip(slices, pairwise(bounds_of(np.array([len(rows) for rows in slices])))):
+                logits = np.rint(copy.logits(*corpus.embed(np.arange(*bounds))[1:]) / _LOGIT_STEP) * _LOGIT_STEP
+                language = _language_numbers(languages, rows["text"])
+                yield pa.record_batch({"logit": logits, "toxic": rows["toxic"], "language": language})
+
+    judged = examples.mapInArrow(judge, "logit double, toxic int, language long")
+    found = work.step(judged.groupBy(*judged.columns).count()).frame.toArrow()
+    return found.sort_by([(name, "ascending") for name in judged.columns])
 
 
 def _language_numbers(model: LanguageModel, texts: pa.Array) -> np.ndarray:
@@ -227,35 +310,52 @@ def _new_network(random: np.random.Generator) -> Network:
     return Network(table, filters.astype(np.float32), np.zeros(len(mask)), weights, np.full(1, -4.0))
 
 
-class _TrainingTexts:
-    """The sample as table rows. Counts the odds into the table, and for each text the odds without it."""
+def _rows_by_text(texts: pa.Array) -> list[np.ndarray]:
+    words = Words.of(texts, ALPHANUMERIC)
+    rows = _table_rows(words)
+    return [rows[:, start:stop] for start, stop in pairwise(words.bounds)]
 
-    def __init__(self, slices: Sequence[pa.Array], toxic: np.ndarray, table: np.ndarray) -> None:
-        self.toxic, self._table, self._rows = toxic, table, []
-        for texts in slices:
-            words = Words.of(texts, ALPHANUMERIC)
-            rows = _table_rows(words)
-            self._rows += [rows[:, start:stop] for start, stop in pairwise(words.bounds)]
 
-        counts = np.zeros((2, len(table)), np.float32)
-        for rows, label in zip(self._rows, toxic):
-            np.add.at(counts[label], self._of_distinct_words(rows), np.float32(1))
-        totals = counts.sum(axis=1, keepdims=True) + 1
-        prior = _SMOOTHING * totals / totals.sum()
+def _of_distinct_words(rows: np.ndarray) -> np.ndarray:
+    return rows[:, np.unique(rows[0].astype(np.int64) << 32 | rows[1], return_index=True)[1]].ravel()
+
+
+def _occurrences(texts: Iterable[tuple[np.ndarray, int]]) -> np.ndarray:
+    counts = np.zeros((2, _VIEWS << _ROW_BITS), np.float32)
+    for rows, label in texts:
+        np.add.at(counts[label], _of_distinct_words(rows), np.float32(1))
+    return counts
+
+
+def _prior(counts: np.ndarray) -> np.ndarray:
+    totals = counts.sum(axis=1, keepdims=True) + 1
+    return _SMOOTHING * totals / totals.sum()
+
 
-        def log_odds(occurrences: np.ndarray) -> np.ndarray:
-            return np.log((1 + occurrences[1] / prior[1]) / (1 + occurrences[0] / prior[0]))
+def _log_odds(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    return np.log((1 + counts[1] / prior[1]) / (1 + counts[0] / prior[0]))
 
-        table[:, 0], self.trainable, self._odds = log_odds(counts), counts.sum(axis=0) >= _MIN_OCCURRENCES, []
+
+class _TrainingTexts:
+    """Texts as table rows. Puts the odds into the table, and keeps for each text the odds without it.
+
+    ``counts`` are those of the corpus that the texts are part of; by default they are all of it.
+    """
+
+    def __init__(
+        self, slices: Sequence[pa.Array], toxic: np.ndarray, table: np.ndarray, counts: np.ndarray | None = None
+    ) -> None:
+        self.toxic, self._table, self._odds = toxic, table, []
+        self._rows = [rows for texts in slices for rows in _rows_by_text(texts)]
+        counts = _occurrences(zip(self._rows, toxic)) if counts is None else counts
+        prior = _prior(counts)
+        table[:, 0], self.trainable = _log_odds(counts, prior), counts.sum(axis=0) >= _MIN_OCCURRENCES
         for rows, label in zip(self._rows, toxic):
-            own = self._of_distinct_words(rows)
+            own = _of_distinct_words(rows)
+            with_own = counts[label, own]
             np.subtract.at(counts[label], own, np.float32(1))
-            self._odds.append(log_odds(counts[:, rows]).astype(np.float16))
-            np.add.at(counts[label], own, np.float32(1))
-
-    @staticmethod
-    def _of_distinct_words(rows: np.ndarray) -> np.ndarray:
-        return rows[:, np.unique(rows[0].astype(np.int64) << 32 | rows[1], return_index=True)[1]].ravel()
+            self._odds.append(_log_odds(counts.take(rows, axis=1), prior).astype(np.float16))
+            counts[label, own] = with_own
 
     def embed(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The table rows, table entries and word counts of some texts."""
@@ -268,11 +368,19 @@ class _TrainingTexts:
 def _train(
     network: Network, corpus: _TrainingTexts, chosen: np.ndarray, steps: int, random: np.random.Generator
 ) -> None:
-    """Minimise the cross-entropy. Through max pooling, only the words under a filter's peaks get a gradient."""
+    """Minimise the cross-entropy in at least so many steps, and in as many as it takes to meet every chosen text.
+
+    Through max pooling, only the words under a filter's peaks get a gradient.
+    """
+    by_label = [members for label in (0, 1) if len(members := chosen[corpus.toxic[chosen] == label])]
+    steps, mask = max(steps, ceil(max(map(len, by_label)) / (_BATCH // 2))), _filter_mask()
     optimiser = Adam([network.filters, network.bias, network.weights, network.intercept], rate=0.03, steps=steps)
-    by_label, mask = [chosen[corpus.toxic[chosen] == label] for label in (0, 1)], _filter_mask()
-    for _ in range(steps):
-        texts = np.concatenate([random.choice(members, _BATCH // 2) for members in by_label])
+
+    def in_turns(members: np.ndarray) -> np.ndarray:
+        turns = [random.permutation(members) for _ in range(ceil(steps * (_BATCH // 2) / len(members)))]
+        return np.resize(turns, (steps, _BATCH // 2))
+
+    for texts in np.hstack([in_turns(members) for members in by_label]):
         rows, embedded, counts = corpus.embed(texts)
         windows, responses, bounds = network.convolve(embedded, counts)
         peaks = _pool(responses, bounds)

@@ -179,6 +179,28 @@ def test_held_out_toxic_texts_are_caught_and_clean_ones_left_alone(labelled, tox
     assert ((scored.score >= 0.7) == scored.predicted).all()
 
 
+def test_every_labelled_text_counts_and_the_averaged_shards_still_classify(spark, labelled, languages, monkeypatch):
+    monkeypatch.setattr(abuse, "SHARD_BYTES", 1 << 20)
+    rows = [(doc, f"kato only{doc}", "ka", 0) for doc in range(1000, 6000)]
+    rows.append((6000, "kato" + " " * (1 << 20) + "only6000", "ka", 0))
+    docs = labelled.where("doc_id < 600").union(frame(spark, LABELLED, *rows))
+    model = fit_toxicity_model(docs, docs, languages, steps=150)
+    (own_words,) = abuse._rows_by_text(pa.array([" ".join(f"only{doc}" for doc, *_ in rows)]))
+    assert (model.network.table[own_words[:2], 0].min(axis=0) < 0).all()
+    scored = score_toxicity(labelled.where("doc_id >= 600"), model).toArrow().to_pandas()
+    assert scored.predicted[scored.toxic == 1].mean() >= 0.95
+    assert scored.predicted[scored.toxic == 0].mean() <= 0.01
+
+
+def test_training_meets_every_text_however_few_steps_are_asked_for():
+    chance, labels = np.random.default_rng(4), np.array([0] * 97 + [1] * 3)
+    network = abuse._new_network(chance)
+    corpus = abuse._TrainingTexts([pa.array([f"word{text}" for text in range(100)])], labels, network.table)
+    corpus.embed = Mock(wraps=corpus.embed)
+    abuse._train(network, corpus, np.arange(100), 1, chance)
+    assert {text for call in corpus.embed.call_args_list for text in call.args[0]} == set(range(100))
+
+
 def test_an_insult_at_the_very_end_counts_and_never_for_the_next_text(spark, toxicity):
     long = prose(random.Random(12), "ka", 150) * 600
     texts = [long, f"{long} GROBNAK! grobnik", "kato", "grobnak grobnik", "kato", *ODD_TEXTS]
