@@ -65,8 +65,10 @@ class Geography:
         """Add the direct distance in miles from each row's ``origin`` to its ``dest``; null if there is none.
 
         Rows whose ends are surely closer than the expression ``at_least`` are dropped unsolved.
+        Positions that :meth:`locate` has already added to both ends are used up and not looked up again.
         """
-        located = self.locate(rows, MARKET, ["lat", "lon"])
+        is_located = {"origin_lat", "origin_lon", "dest_lat", "dest_lon"} <= set(rows.columns)
+        located = rows if is_located else self.locate(rows, MARKET, ["lat", "lon"])
         if at_least:
             located = located.where(f"{most_miles('origin_lat', 'origin_lon', 'dest_lat', 'dest_lon')} >= {at_least}")
         located = located.withColumn(name, miles_between(*MARKET))

@@ -11,6 +11,7 @@ from freightpaths.functions.expressions import exprs, literal
 from freightpaths.functions.routes import MARKET, market_rank, micromiles
 from freightpaths.operators.geography import DetourLimits
 from freightpaths.operators.trucks import with_flown_legs
+from freightpaths.planning.lane_offers import LANE, OpenOffers, tabulate_offers
 from freightpaths.planning.truck_network import drivable_lanes
 from freightpaths.runtime.concurrency import concurrently
 from freightpaths.runtime.joins import fan_out_join, stack
@@ -20,8 +21,6 @@ from freightpaths.sources.files import few_rows, no_rows
 #: How many of the cheapest lanes are weighed against the budget at a time. Further passes take the rest.
 LANES_PER_PASS = 2000
 
-_LANE = ["lane_origin", "lane_dest"]
-
 
 def spare_lanes(paths: DataFrame, truck_edges: DataFrame) -> DataFrame:
     """Truck lanes that can all close together without any market losing its service or its wide-body service.
@@ -37,7 +36,7 @@ def spare_lanes(paths: DataFrame, truck_edges: DataFrame) -> DataFrame:
 
 
 class LaneProspects:
-    """The unserved markets that a new lane would serve, with flights alone or with a running truck beyond them.
+    """The markets that a new lane would serve, with flights alone or with a running truck beyond them.
 
     A lane may link any station that has a position with any airport where freight may connect.
     """
@@ -45,13 +44,12 @@ class LaneProspects:
     def __init__(
         self,
         base: DataFrame,
-        paths: DataFrame,
         flight_edges: Stage,
         running: Stage,
         limits: DetourLimits,
         config: RoutingConfig,
     ) -> None:
-        self._limits, self._config, self._served = limits, config, paths.select(*MARKET).distinct()
+        self._limits, self._config = limits, config
         shortest = with_flown_legs(base, flight_edges).groupBy(*MARKET).agg(*exprs("min(distance) AS beyond"))
         flown = materialize(limits.geography.locate(shortest, MARKET, ["open"]))
 
@@ -63,7 +61,8 @@ class LaneProspects:
                 "airport", f"last AS {far}", "beyond + distance AS beyond"
             )
             either_way = stack([by_air.frame, driven_on])
-            journeys = store(either_way.groupBy("airport", far).agg(*exprs("min(beyond) AS beyond")))
+            nearest = either_way.groupBy("airport", far).agg(*exprs("min(beyond) AS beyond"))
+            journeys = store(limits.geography.locate(nearest, [far], ["lat", "lon"]))
             airports = journeys.frame.groupBy("airport").agg(*exprs("count(*) AS reach"))
             return journeys, materialize(airports, widest="coalesce(max(reach), 1)")
 
@@ -80,35 +79,37 @@ class LaneProspects:
             geography, widest = self._limits.geography, airports.metrics["widest"]
             ends = {near: geography.stations.frame, far: airports.frame.selectExpr("airport AS code")}
             longest = min(max_miles, max_price * widest)
-            lanes = materialize(
+            drivable = (
                 drivable_lanes(ends["origin"], ends["dest"], geography, self._config, longest)
                 .selectExpr(*MARKET, near, far, "distance")
-                .toDF(*_LANE, near, "airport", "driven")
+                .toDF(*LANE, near, "airport", "driven")
                 .join(airports.lookup(), "airport")
                 .where(f"driven / reach <= {literal(max_price)}")
             )
+            # Both ends are located before the join multiplies them, since a lookup may take a shuffle.
+            lanes = materialize(geography.locate(drivable, [near], ["lat", "lon"]))
             joined = fan_out_join(lanes, journeys, ["airport"], growth=widest)
-            extended.append(joined.selectExpr(*MARKET, *_LANE, "driven", "driven + beyond AS distance"))
-        lawful = self._limits.keep_within_limit(stack(extended)).select(*MARKET, *_LANE, "driven")
-        return lawful.join(self._served, MARKET, "left_anti")
+            extended.append(joined.selectExpr("* EXCEPT (airport, reach, beyond)", "driven + beyond AS distance"))
+        return self._limits.keep_within_limit(stack(extended)).select(*MARKET, *LANE, "driven")
 
 
-def open_lanes(prospects: LaneProspects, miles: float) -> DataFrame:
+def open_lanes(prospects: LaneProspects, miles: float, served: DataFrame | None = None) -> DataFrame:
     """Spend ``miles`` on the lanes with the fewest miles per market gained, until no lane that gains one still fits.
 
     No lane is ruled out for its length or its stations. Cheap lanes are short, so they are sought
     first, and the search widens only while miles are left. A market counts for one lane. Those
-    that need two new lanes count for neither, so the gains add up to a lower bound.
+    that need two new lanes count for neither, so the gains add up to a lower bound. Markets that
+    are already ``served`` are no gain.
     """
     budget, max_price = round(miles * 1e6), 1.0
-    wanted = store(prospects.markets(max_price, miles)).frame
-    spark = wanted.sparkSession
-    gained = [no_rows(spark, wanted.schema.toDDL())]
+    pairs = prospects.markets(max_price, miles)
+    spark, wanted = pairs.sparkSession, tabulate_offers(pairs)
+    gained = [no_rows(spark, pairs.schema.toDDL())]
     while True:
-        affordable = wanted.where(f"{micromiles('driven')} <= {budget}L")
-        on_offer = materialize(affordable.join(stack(gained), MARKET, "left_anti")).frame
+        on_offer = OpenOffers(wanted, stack(gained if served is None else [served, *gained]))
+        affordable = on_offer.lanes.where(f"{micromiles('driven')} <= {budget}L")
         cheapest = (
-            _per_lane(_credit_once(on_offer))
+            _per_lane(on_offer.credit_once(affordable))
             .selectExpr(*MARKET, f"{micromiles('distance')} AS length", "distance / markets_gained AS price")
             .where(f"price <= {literal(max_price)}")
             .orderBy("price", *MARKET)
@@ -121,7 +122,7 @@ def open_lanes(prospects: LaneProspects, miles: float) -> DataFrame:
                 opened.append((lane.origin, lane.dest))
         if opened:
             chosen = few_rows(spark, opened, "lane_origin string, lane_dest string")
-            gained.append(store(_credit_once(on_offer.join(chosen, _LANE, "left_semi"))).frame)
+            gained.append(store(on_offer.credit_once(affordable.join(chosen, LANE, "left_semi"))).frame)
 
         if max_price == inf:
             if len(opened) == len(cheapest) < LANES_PER_PASS:
@@ -129,7 +130,7 @@ def open_lanes(prospects: LaneProspects, miles: float) -> DataFrame:
         elif len(cheapest) < LANES_PER_PASS:
             # Once a lane has not fitted, so few miles are left that they bound the search by themselves.
             max_price = inf if len(opened) < len(cheapest) or 4 * max_price >= budget / 1e6 else 4 * max_price
-            wanted = store(prospects.markets(max_price, budget / 1e6)).frame
+            wanted = tabulate_offers(prospects.markets(max_price, budget / 1e6))
 
 
 def design_network(
@@ -151,8 +152,9 @@ def design_network(
     closed = materialize(spare_lanes(paths, truck_edges.frame), length=length)
     running = materialize(truck_edges.frame.join(closed.lookup(*MARKET), MARKET, "left_anti"), length=length)
     freed, present = closed.metrics["length"], closed.metrics["length"] + running.metrics["length"]
-    prospects = LaneProspects(base, paths, flight_edges, running, limits, config)
-    opened = open_lanes(prospects, max(0, freed + growth * present) / 1e6)
+    prospects = LaneProspects(base, flight_edges, running, limits, config)
+    served = store(paths.select(*MARKET).distinct()).frame
+    opened = open_lanes(prospects, max(0, freed + growth * present) / 1e6, served)
     return stack(
         [
             opened.selectExpr("'open' AS action", "*", "0L AS routes_lost", "0L AS first_choices_lost"),
@@ -167,17 +169,6 @@ def design_network(
     )
 
 
-def _credit_once(markets: DataFrame) -> DataFrame:
-    """Each market with only the lane that has the fewest miles per market among those that would serve it."""
-    costs = materialize(markets.groupBy(*_LANE).agg(*exprs("min(driven) / count(*) AS miles_per_market")))
-    return (
-        markets.join(costs.lookup(), _LANE)
-        .selectExpr(*markets.columns, f"{market_rank('miles_per_market, lane_origin, lane_dest')} AS place")
-        .where("place = 1")
-        .drop("place")
-    )
-
-
 def _per_lane(credited: DataFrame) -> DataFrame:
     lanes = credited.groupBy(*exprs("lane_origin AS origin", "lane_dest AS dest"))
     return lanes.agg(*exprs("min(driven) AS distance", "count(*) AS markets_gained"))

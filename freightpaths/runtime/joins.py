@@ -59,7 +59,8 @@ def fan_out_join(left: Stage, right: Stage, on: list[str], growth: float = 20) -
         return (spread(left.frame, tasks) if tasks > 1 else left.frame).join(right.lookup(), on)
 
     # Salts are dealt to tasks at random, which evens out only if each task gets several.
-    rows_per_salt = min(ROWS_PER_SALT, ceil(_ROWS_PER_TASK / growth / 8))
+    rows_per_task = max(_ROWS_PER_TASK / growth, left.rows / _affordable(left.frame, tasks))
+    rows_per_salt = min(ROWS_PER_SALT, ceil(rows_per_task / 8))
     hot_keys = materialize(
         left.frame.groupBy(*on).agg(*exprs(f"ceil(count(*) / {rows_per_salt}) AS salts")).where("salts > 1")
     ).lookup()

@@ -25,6 +25,7 @@ from freightpaths.queries.planning import (
 )
 from tests.support.brute_force import RandomNetwork
 from tests.support.sql import SqlResults, rows_of
+from tests.support.traffic import rows_and_scratch_bytes
 from tests.support.world import CONFIG, DEGREE, WIDE, World, frame, station_line
 
 
@@ -155,6 +156,25 @@ def test_tied_lanes_and_later_ones_that_fit_spend_the_budget(spark, monkeypatch,
     assert rows_of(opened) == [("A", "HUB", 100, 5), ("C", "HUB", 40, 1)]
 
 
+def test_rival_lanes_take_little_scratch_space_for_each_market_and_gain_no_served_one(spark):
+    pairs = spark.range(400_000, numPartitions=2).selectExpr(
+        "concat('T', id DIV 100000) AS origin",
+        "string(id % 1000) AS dest",
+        "origin AS lane_origin",
+        "concat('A', id DIV 1000 % 100) AS lane_dest",
+        "10D + id DIV 1000 % 100 AS driven",
+    )
+    prospects = Mock(markets=lambda _, max_miles: pairs.where(f"driven <= {max_miles}"))
+    served, opened = frame(spark, "origin string, dest string", ("T0", "7"), ("7", "T1")), []
+
+    def design():
+        opened.append(truck_design.open_lanes(prospects, 109, served))
+        return opened[0]
+
+    assert rows_and_scratch_bytes(spark, design)[1] < 3_000_000
+    assert rows_of(opened[0]) == [(f"T{town}", "A0", 10, 1000 - (town == 0)) for town in range(4)]
+
+
 def test_the_allocation_equals_offering_every_market_in_turn(spark, sample, sample_sql):
     waiting, free, flown = Counter(), Counter(), defaultdict(set)
     for _, origin, dest, day, kg in rows_of(pq.read_table(f"{sample}/freight_demand.parquet")):
