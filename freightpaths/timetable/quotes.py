@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
+from itertools import pairwise
+from operator import itemgetter
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from freightpaths.functions.expressions import exprs, literal
 from freightpaths.functions.routes import MARKET, ROUTE_KEY
+from freightpaths.functions.times import MICROSECOND
 from freightpaths.runtime.concurrency import concurrently
-from freightpaths.runtime.stage import Stage, materialize, store
+from freightpaths.runtime.joins import stack
+from freightpaths.runtime.runs import MISSING, Record, Run, map_groups_to_runs, pack_runs, unpack_run
+from freightpaths.runtime.stage import Stage, store
 from freightpaths.timetable.connections import MIN_CONNECTION
-from freightpaths.timetable.journeys import fly_routes, lane_timetable
+from freightpaths.timetable.journeys import lane_timetable
+from freightpaths.timetable.tiles import Lanes, map_tiles
 
-# All that a quote depends on. Consignments that agree in this are quoted together.
-_REQUEST = [*MARKET, "ship_date", "is_large"]
+# All that a quote depends on besides the day. Consignments that agree in this are quoted together.
+_REQUEST = [*MARKET, "is_large"]
+_ARRIVALS = "origin string, dest string, is_large boolean, priority int, route string, day int, arrival timestamp_ntz"
+_DAY = timedelta(days=1) // MICROSECOND
 
 
 @dataclass(frozen=True)
@@ -45,7 +56,7 @@ def quote_consignments(
         .selectExpr(
             "demand_id",
             *(f"trim({end}) AS {end}" for end in MARKET),
-            "ship_date",
+            "unix_date(ship_date) AS day",
             f"weight_kg > {handling.max_narrowbody_kg} AS is_large",
         )
     )
@@ -55,37 +66,57 @@ def quote_consignments(
         lambda: lane_timetable(flights.selectExpr("*", sizes), ["is_large"]),
         lambda: _routings(legs, handling),
     )
-    offered = consignments.select(*_REQUEST).distinct().join(routings.lookup(), MARKET)
-    at_airport = offered.selectExpr("* EXCEPT (pickup)", "CAST(ship_date AS timestamp_ntz) + pickup AS ready")
-    flown = fly_routes(at_airport, timetable, handling.transfer, ["is_large"])
-    ended = flown.where("arr_gmt IS NULL OR leg_no = size(stations) - 1")
-    arrivals = ended.selectExpr("*", "arr_gmt + delivery AS arrival")
-    quotes = store(
-        arrivals.groupBy(*_REQUEST).agg(
-            *exprs(
-                "min(IF(arrival IS NULL, NULL, struct(arrival, priority, route))) AS best",
-                "min(IF(priority = 1, arrival, NULL)) AS first_choice_arrival",
-                "IF(count(arrival) > 0, 'ok', 'no_service') AS status",
-            )
-        )
+    requests = consignments.groupBy(*_REQUEST).agg(*exprs("sort_array(collect_set(day)) AS days"))
+    offered = store(requests.join(routings.lookup(), MARKET)).frame
+    carry = partial(_carry, transfer=handling.transfer // MICROSECOND)
+    arrivals = stack(
+        map_tiles(offered.where(size), timetable.where(size), carry, _ARRIVALS) for size in ("is_large", "NOT is_large")
     )
-    return consignments.join(quotes.lookup(), _REQUEST, "left").selectExpr(
+    by_route = pack_runs(arrivals, [*_REQUEST, "priority", "route"], ["day", "arrival"])
+    quotes = store(map_groups_to_runs(by_route, _REQUEST, _soonest, f"{_ARRIVALS}, first_choice_arrival timestamp_ntz"))
+    return consignments.join(quotes.lookup("*", "true AS has_route"), [*_REQUEST, "day"], "left").selectExpr(
         "demand_id",
         *MARKET,
-        "coalesce(status, 'no_route') AS status",
-        "best.route",
-        "best.priority",
-        "best.arrival",
+        "CASE WHEN arrival IS NOT NULL THEN 'ok' WHEN has_route THEN 'no_service' ELSE 'no_route' END AS status",
+        "IF(arrival IS NULL, NULL, route) AS route",
+        "IF(arrival IS NULL, NULL, priority) AS priority",
+        "arrival",
         "first_choice_arrival",
     )
 
 
+def _carry(routes: Iterator[Record], lanes: Lanes, transfer: int) -> Iterator[Run]:
+    """When freight arrives by each route from each of its ``days``."""
+    for route in routes:
+        days = np.array(route["days"], np.int64)
+        ready = days * _DAY + route["pickup"]
+        for leg in pairwise(route["stations"]):
+            ready = lanes.next_flights(leg, ready)[1] + transfer
+        arrival = np.minimum(ready + (route["delivery"] - transfer), MISSING)
+        yield itemgetter(*_REQUEST, "priority", "route")(route), (days, arrival)
+
+
+def _soonest(request: tuple[str, str, bool], routes: list[Record]) -> Iterator[Run]:
+    """For each day of a request, the route that arrives first, and when the first choice does."""
+    routes.sort(key=itemgetter("priority", "route"))
+    runs = [unpack_run(route) for route in routes]
+    days = np.unique(np.concatenate([run[0] for run in runs]))
+    arrivals = np.full((len(routes), len(days)), MISSING)
+    for row, (own_days, arrival) in zip(arrivals, runs):
+        row[days.searchsorted(own_days)] = arrival
+    first_choice = arrivals[[route["priority"] == 1 for route in routes]].min(axis=0, initial=MISSING)
+    best, quotes = arrivals.argmin(axis=0), np.array([days, arrivals.min(axis=0), first_choice])
+    for taken in set(best.tolist()):
+        yield (*request, routes[taken]["priority"], routes[taken]["route"]), quotes.compress(best == taken, axis=1)
+
+
 def _routings(legs: DataFrame, handling: Handling) -> Stage:
-    """The ``stations`` that each route flies through, and the time that a truck adds before and after them."""
+    """The ``stations`` that each route flies through, and the microseconds that a truck adds before and after them."""
     drive = f"ceil(distance * {literal(float(handling.truck_minutes_per_mile))}) * INTERVAL 1 MINUTE"
 
     def by_truck(place: str) -> str:
-        return f"max(IF(mode = 'T' AND {place}, {drive} + {literal(handling.transfer)}, INTERVAL 0 MINUTE))"
+        added = f"max(IF(mode = 'T' AND {place}, {drive} + {literal(handling.transfer)}, INTERVAL 0 MINUTE))"
+        return f"{added} DIV {literal(MICROSECOND)}"
 
     routings = legs.groupBy(*ROUTE_KEY, "priority").agg(
         *exprs(
@@ -95,4 +126,4 @@ def _routings(legs: DataFrame, handling: Handling) -> Stage:
         )
     )
     stations = "array_prepend(flown.leg_dest, flown[0].leg_origin) AS stations"
-    return materialize(routings.selectExpr("* EXCEPT (flown)", stations))
+    return store(routings.selectExpr("* EXCEPT (flown)", stations))

@@ -156,6 +156,26 @@ def test_the_pareto_set_does_not_depend_on_how_time_is_cut(spark, span):
     assert rows_of(found.drop("market")) == pareto_set(set(labels))
 
 
+def test_quotes_take_no_scratch_space_per_consignment_route_and_leg(spark):
+    legs = [
+        ("A", "Z", f"A-{hub}-Y-Z", priority, number, *leg, "F", 1.0)
+        for priority, hub in enumerate("BCDEFGH", 1)
+        for number, leg in enumerate(pairwise(f"A{hub}YZ"), 1)
+    ]
+    schema = (
+        "origin string, dest string, route string, priority int,"
+        " leg_no int, leg_origin string, leg_dest string, mode string, distance double"
+    )
+    flights = frame(spark, TIMED, *(flight(leg[5:7], 4 * leg[4], 4 * leg[4] + 1) for leg in legs))
+    demand = spark.range(20_000).selectExpr(
+        "id AS demand_id", "'A' AS origin", "'Z' AS dest", "DATE '2024-03-09' - int(id) AS ship_date", "5 AS weight_kg"
+    )
+    rows, scratch = rows_and_scratch_bytes(
+        spark, lambda: quote_consignments(demand, frame(spark, schema, *legs), flights).where("priority = 1")
+    )
+    assert rows == 20_000 and scratch < 1_500_000
+
+
 def test_quotes_by_hand(spark):
     routes = [("TAC", 1, "TF"), ("TABC", 2, "TFT"), ("TBC", 3, "FF"), ("AB", 1, "F")]
     legs = [
