@@ -38,6 +38,11 @@ class TruckLegs:
     pickups_per_hub: float
     deliveries_per_hub: float
 
+    @property
+    def growth(self) -> float:
+        """How many paths a flight path between busy airports becomes, itself included."""
+        return (1 + self.pickups_per_hub) * (1 + self.deliveries_per_hub)
+
     @classmethod
     def of(cls, truck_edges: Stage) -> TruckLegs:
         """Sort and measure the edges. Each airport counts once per lane, so that hubs decide the averages."""
@@ -82,7 +87,7 @@ def truck_proposals(base: Stage, flight_edges: Stage, legs: TruckLegs, config: R
     """
     at_front, at_end = 1 + legs.pickups_per_hub, 1 + legs.deliveries_per_hub
     extended = with_flown_legs(base.frame, flight_edges)
-    tasks = tasks_for(base.rows * at_front * at_end)
+    tasks = tasks_for(base.rows * legs.growth)
     # The base is stored by market, and stays so while flights are looked up by broadcast.
     if legs.pickups.is_small and (not flight_edges.is_small or has_too_few_partitions(base, tasks)):
         extended = spread(extended, tasks, *MARKET)
@@ -114,22 +119,28 @@ def truck_candidates(proposals: DataFrame, limits: DetourLimits) -> DataFrame:
     return limits.keep_within_limit(proposals).drop("max_circuity")
 
 
-def preferred_variants(candidates: DataFrame) -> DataFrame:
-    """One row per route, partitioned by market."""
-    return one_per_route(candidates.repartition(*MARKET), _VARIANT_ORDER)
+def preferred_variants(candidates: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One row per route, partitioned by market: for so many ``tasks``, or as adaptive execution sees fit."""
+    by_market = spread(candidates, tasks, *MARKET) if tasks else candidates.repartition(*MARKET)
+    return one_per_route(by_market, _VARIANT_ORDER)
 
 
-def add_truck_paths(flight_only: DataFrame, candidates: DataFrame, config: RoutingConfig) -> DataFrame:
+def add_truck_paths(
+    flight_only: DataFrame, candidates: DataFrame, config: RoutingConfig, tasks: int | None = None
+) -> DataFrame:
     """The flight-only paths and each market's best new truck paths, with ``served`` and ``truck_rank``.
 
     Both sets are shuffled by market together. That settles which routes are new and which markets
     are already served without a join, and leaves the result partitioned for the ranking.
+
+    Adaptive execution sizes tasks by compressed bytes, but these rows are wide and are sorted many
+    times over. A number of ``tasks`` keeps each of them small, and those of all later steps too.
     """
     existing = flight_only.selectExpr("*", "false AS front_truck", "false AS end_truck")
     places = f"IF(served, {config.served_market_truck_paths}, {config.new_market_truck_paths})"
     so_far = market_so_far(f"kind = 'truck', {_TRUCK_ORDER}")
     return (
-        preferred_variants(stack([existing.selectExpr(*candidates.columns), candidates]))
+        preferred_variants(stack([existing.selectExpr(*candidates.columns), candidates]), tasks)
         .selectExpr(
             "*",
             f"bool_or(kind <> 'truck') OVER {so_far} AS served",

@@ -13,6 +13,7 @@ from freightpaths.operators.geography import DetourLimits, Geography
 from freightpaths.operators.paths import finalize
 from freightpaths.operators.search import PathSearch
 from freightpaths.runtime.concurrency import concurrently
+from freightpaths.runtime.joins import tasks_for
 from freightpaths.runtime.stage import Stage, materialize
 from freightpaths.sources.files import no_rows
 from freightpaths.sources.inputs import Inputs
@@ -178,7 +179,9 @@ class Run:
     @cached_property
     def paths(self) -> DataFrame:
         """All selected paths of the four kinds."""
-        return finalize(trucks.add_truck_paths(self.stored_flight_only.frame, self.truck_candidates, self.config))
+        flown = self.stored_flight_only
+        tasks = tasks_for(flown.rows * self.truck_legs.growth)
+        return finalize(trucks.add_truck_paths(flown.frame, self.truck_candidates, self.config, tasks))
 
     @cached_property
     def stored_paths(self) -> Stage:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from freightpaths.audit.guides import route_legs
 from freightpaths.audit.ledger import subset_ledger
 from freightpaths.functions.expressions import one_of
-from freightpaths.functions.routes import ROUTE_KEY
+from freightpaths.functions.routes import MARKET, ROUTE_KEY
 from freightpaths.operators import ranking, selection
 from freightpaths.operators.paths import PATH_COLUMNS, to_wide
 from freightpaths.plans.run import Run
+from freightpaths.runtime.joins import spread, tasks_for
 from freightpaths.runtime.stage import materialize
 
 # The kinds of path in each stage of the search. No route is of two kinds, so what a step added is
@@ -46,7 +47,7 @@ def run_stages(run: Run) -> dict[str, DataFrame]:
 
 def run_ledger(run: Run) -> DataFrame:
     """Rows, markets and routes of the :func:`run_stages`, counted together and not stage by stage."""
-    paths = run.stored_paths.frame
+    paths = _by_market(run)
     by_kind = {name: one_of("kind", kinds) for name, kinds in _STAGE_KINDS.items()}
     pools = {"all": "true", "small": "in_small", "large": "in_large"}
     ranked = {"combined": "true", "export": f"position <= {run.config.export_size}"}
@@ -100,3 +101,8 @@ def register_views(stages: Mapping[str, DataFrame], prefix: str = "") -> None:
     """Make each stage a temporary view under its own name, after an optional prefix."""
     for name, stage in stages.items():
         stage.createOrReplaceTempView(f"`{prefix}{name}`")
+
+
+def _by_market(run: Run) -> DataFrame:
+    """The stored paths, dealt out for ranking by their number. By bytes, a task would get too many to sort."""
+    return spread(run.stored_paths.frame, tasks_for(run.stored_paths.rows), *MARKET)
