@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from freightpaths import Inputs, Run
+from freightpaths.operators import schedule
 from freightpaths.plans import stages
 from freightpaths.runtime import joins
 from tests.support.world import CONFIG
@@ -26,3 +27,8 @@ def test_the_stored_paths_are_dealt_by_their_number(run):
 def test_the_ledger_ranks_and_counts_in_all_tasks(run, monkeypatch):
     monkeypatch.setattr(stages, "subset_ledger", list)
     assert [table.rdd.getNumPartitions() for table, _ in stages.run_ledger(run)[2:]] == [TASKS, TASKS]
+
+
+def test_a_load_is_merged_into_the_stored_flights_by_all_tasks(run):
+    versions = schedule.version_counts(run.operated_flights)
+    assert schedule.add_versions(schedule.newest_counts(versions), versions).rdd.getNumPartitions() == TASKS
