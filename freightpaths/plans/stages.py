@@ -31,14 +31,14 @@ _STAGE_KINDS = {
 
 def run_stages(run: Run) -> dict[str, DataFrame]:
     """Every stage from the lanes to the export. The search runs once for all of them."""
-    paths = run.stored_paths.frame
-    combined = ranking.interleaved_pool(paths, run.config)
+    paths, by_market = run.stored_paths.frame, _by_market(run)
+    combined = ranking.interleaved_pool(by_market, run.config)
     return {
         "lanes": run.lanes,
         "truck_lanes": run.truck_lanes,
         **{name: paths.where(one_of("kind", kinds)).select(*PATH_COLUMNS) for name, kinds in _STAGE_KINDS.items()},
         "all": to_wide(paths),
-        "small": ranking.small_shipment_pool(paths, run.config),
+        "small": ranking.small_shipment_pool(by_market, run.config),
         "large": ranking.large_shipment_pool(paths),
         "combined": combined,
         "export": ranking.export_pool(combined, run.config),

@@ -32,3 +32,7 @@ def test_the_ledger_ranks_and_counts_in_all_tasks(run, monkeypatch):
 def test_a_load_is_merged_into_the_stored_flights_by_all_tasks(run):
     versions = schedule.version_counts(run.operated_flights)
     assert schedule.add_versions(schedule.newest_counts(versions), versions).rdd.getNumPartitions() == TASKS
+
+
+def test_the_export_that_is_compared_is_ranked_by_all_tasks(run):
+    assert stages.run_stages(run)["export"].rdd.getNumPartitions() == TASKS
