@@ -36,3 +36,7 @@ def test_a_load_is_merged_into_the_stored_flights_by_all_tasks(run):
 
 def test_the_export_that_is_compared_is_ranked_by_all_tasks(run):
     assert stages.run_stages(run)["export"].rdd.getNumPartitions() == TASKS
+
+
+def test_the_guide_that_outages_are_measured_on_is_ranked_by_all_tasks(run):
+    assert run.guide.rdd.getNumPartitions() == TASKS
