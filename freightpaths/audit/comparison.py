@@ -79,13 +79,15 @@ def trace_dropped_routes(
         .agg(*exprs("bool_or(is_old) AS is_old", "min(steps_short) AS steps_short"))
         .where("is_old AND steps_short IS DISTINCT FROM 0")
     )
-    return with_route_measures(dropped.frame, limits, edges).selectExpr(
+    never_built = dropped.frame.where("steps_short IS NULL")
+    examined = with_route_measures(never_built, limits, edges).selectExpr(
         *ROUTE_KEY,
-        f"""CASE WHEN steps_short IS NOT NULL THEN get({array_literal(reached)}, steps_short - 1)
-                 WHEN legs = 0 OR substring_index(route, '-', 1) <> origin
-                      OR substring_index(route, '-', -1) <> dest THEN 'malformed'
-                 WHEN unserved_legs > 0 THEN 'missing_leg'
-                 WHEN max_circuity IS NULL THEN 'no_band'
-                 WHEN circuity > max_circuity THEN 'too_circuitous'
-                 ELSE 'other' END AS reason""",
+        """CASE WHEN legs = 0 OR substring_index(route, '-', 1) <> origin
+                     OR substring_index(route, '-', -1) <> dest THEN 'malformed'
+                WHEN unserved_legs > 0 THEN 'missing_leg'
+                WHEN max_circuity IS NULL THEN 'no_band'
+                WHEN circuity > max_circuity THEN 'too_circuitous'
+                ELSE 'other' END AS reason""",
     )
+    built = dropped.frame.where("steps_short IS NOT NULL")
+    return stack([built.selectExpr(*ROUTE_KEY, f"get({array_literal(reached)}, steps_short - 1) AS reason"), examined])

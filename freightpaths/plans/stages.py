@@ -14,7 +14,7 @@ from freightpaths.operators import ranking, selection
 from freightpaths.operators.paths import PATH_COLUMNS, to_wide
 from freightpaths.plans.run import Run
 from freightpaths.runtime.joins import spread, tasks_for
-from freightpaths.runtime.stage import materialize
+from freightpaths.runtime.stage import materialize, store
 
 # The kinds of path in each stage of the search. No route is of two kinds, so what a step added is
 # simply the paths of its kind.
@@ -76,9 +76,10 @@ def path_sets(run: Run) -> dict[str, DataFrame]:
 def route_progress(run: Run) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The computed guide, and for each reason why a route can miss it, the routes that got that far."""
     paths = run.stored_paths.frame
-    export = materialize(ranking.export_pool(ranking.interleaved_pool(paths, run.config), run.config)).frame
+    export = materialize(ranking.export_pool(ranking.interleaved_pool(_by_market(run), run.config), run.config)).frame
     pooled = ranking.small_shipment_pool(paths, run.config).unionByName(ranking.large_shipment_pool(paths))
-    candidates = materialize(
+    # A table, unlike a checkpoint, lets each of its two readers skip the other's rows without building them.
+    candidates = store(
         selection.candidate_paths(run.search).selectExpr(*ROUTE_KEY, f"{selection.STATION_RULES} AS stations_ok")
     ).frame
     return ranking.short_list(export, run.config), {
