@@ -107,13 +107,9 @@ def version_counts(flights: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 def newest_counts(versions: DataFrame) -> DataFrame:
     """Of :func:`version_counts`, each flight's newest: the latest schedule with one row per flight."""
-    return versions.groupBy(*FLIGHT).agg(
-        *exprs(
-            "max(published) AS published",
-            "max_by(flights, published) AS flights",
-            "max_by(widebodies, published) AS widebodies",
-        )
-    )
+    # An aggregation or a top-1 would hold every flight a second time in the task that has just counted its versions.
+    successor = f"lead(published) OVER (PARTITION BY {SAME_FLIGHT} ORDER BY published) AS successor"
+    return versions.selectExpr("*", successor).where("successor IS NULL").selectExpr(*VERSION, "flights", "widebodies")
 
 
 def count_flights(flights: DataFrame) -> DataFrame:

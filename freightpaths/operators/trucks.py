@@ -12,7 +12,7 @@ from freightpaths.functions.routes import MARKET, market_rank, market_so_far, ro
 from freightpaths.functions.rules import widebody_available
 from freightpaths.operators.geography import DetourLimits
 from freightpaths.operators.paths import SOURCE_PRIORITY, one_per_route
-from freightpaths.runtime.joins import fan_out_join, has_too_few_partitions, spread, stack, tasks_for
+from freightpaths.runtime.joins import fan_out_join, has_too_few_partitions, spread, spread_to_sort, stack, tasks_for
 from freightpaths.runtime.stage import Stage, materialize
 
 _BASE_ORDER = f"stops, {SOURCE_PRIORITY}, tot_freq DESC, circuity, wb_available DESC, tot_wb DESC, route"
@@ -35,6 +35,8 @@ class TruckLegs:
 
     pickups: Stage
     deliveries: Stage
+    #: For each station's ``code``, the number of pickups ``arriving`` there and of deliveries ``leaving``.
+    hubs: Stage
     pickups_per_hub: float
     deliveries_per_hub: float
 
@@ -43,15 +45,26 @@ class TruckLegs:
         """How many paths a flight path between busy airports becomes, itself included."""
         return (1 + self.pickups_per_hub) * (1 + self.deliveries_per_hub)
 
+    def count_extensions(self, paths: DataFrame) -> int:
+        """In how many ways trucks can extend the paths: an upper bound for their :func:`truck_proposals`."""
+        return (
+            paths.join(self.hubs.lookup("code AS origin", "arriving"), "origin", "left")
+            .join(self.hubs.lookup("code AS dest", "leaving"), "dest", "left")
+            .selectExpr("coalesce(sum((1 + coalesce(arriving, 0)) * (1 + coalesce(leaving, 0)) - 1), 0)")
+            .first()[0]
+        )
+
     @classmethod
     def of(cls, truck_edges: Stage) -> TruckLegs:
         """Sort and measure the edges. Each airport counts once per lane, so that hubs decide the averages."""
         sides = "stack(2, dest, int(dest_open), 0, origin, 0, int(origin_open)) AS (code, arriving, leaving)"
-        per_hub = (
+        hubs = materialize(
             truck_edges.frame.selectExpr(sides)
             .groupBy("code")
             .agg(*exprs("sum(arriving) AS arriving", "sum(leaving) AS leaving"))
-            .selectExpr(*(f"coalesce(try_divide(sum({n} * {n}), sum({n})), 0)" for n in ("arriving", "leaving")))
+        )
+        per_hub = hubs.frame.selectExpr(
+            *(f"coalesce(try_divide(sum({n} * {n}), sum({n})), 0)" for n in ("arriving", "leaving"))
         )
         return cls(
             truck_edges.where("dest_open").select(
@@ -60,6 +73,7 @@ class TruckLegs:
             truck_edges.where("origin_open").select(
                 "origin AS dest", "dest AS delivery", "distance AS delivery_distance", "freq AS delivery_freq"
             ),
+            hubs,
             *per_hub.first(),
         )
 
@@ -79,18 +93,21 @@ def base_pool(ranked: DataFrame, config: RoutingConfig) -> DataFrame:
     return ranked.where(f"base_rank <= {config.truck_base_size} OR tot_wb > {literal(config.truck_base_widebodies)}")
 
 
-def truck_proposals(base: Stage, flight_edges: Stage, legs: TruckLegs, config: RoutingConfig) -> DataFrame:
+def truck_proposals(
+    base: Stage, flight_edges: Stage, legs: TruckLegs, config: RoutingConfig, extensions: int = 0
+) -> DataFrame:
     """Every extension of the base paths that keeps the gateway rule, flagged ``front_truck`` and ``end_truck``.
 
     A path is multiplied by the lanes at both its ends, so tasks are sized by that product. A hub's
     paths are spread over all of them, by market if the lanes can be broadcast and else by salting.
+    A task buffers its output for the next shuffle, so a count of the ``extensions`` may add tasks by market.
     """
     at_front, at_end = 1 + legs.pickups_per_hub, 1 + legs.deliveries_per_hub
     extended = with_flown_legs(base.frame, flight_edges)
     tasks = tasks_for(base.rows * legs.growth)
     # The base is stored by market, and stays so while flights are looked up by broadcast.
-    if legs.pickups.is_small and (not flight_edges.is_small or has_too_few_partitions(base, tasks)):
-        extended = spread(extended, tasks, *MARKET)
+    if legs.pickups.is_small and (not flight_edges.is_small or has_too_few_partitions(base, tasks, extensions)):
+        extended = spread(extended, tasks, *MARKET, holding=extensions)
     extended = _optionally_join(extended, legs.pickups, "origin", "front_truck", "pickup", at_front)
     extended = _optionally_join(extended, legs.deliveries, "dest", "end_truck", "delivery", at_end)
 
@@ -119,14 +136,14 @@ def truck_candidates(proposals: DataFrame, limits: DetourLimits) -> DataFrame:
     return limits.keep_within_limit(proposals).drop("max_circuity")
 
 
-def preferred_variants(candidates: DataFrame, tasks: int | None = None) -> DataFrame:
-    """One row per route, partitioned by market: for so many ``tasks``, or as adaptive execution sees fit."""
-    by_market = spread(candidates, tasks, *MARKET) if tasks else candidates.repartition(*MARKET)
+def preferred_variants(candidates: DataFrame, rows: int | None = None) -> DataFrame:
+    """One row per route, partitioned by market: for at most so many ``rows``, or as adaptive execution sees fit."""
+    by_market = spread_to_sort(candidates, rows, *MARKET) if rows else candidates.repartition(*MARKET)
     return one_per_route(by_market, _VARIANT_ORDER)
 
 
 def add_truck_paths(
-    flight_only: DataFrame, candidates: DataFrame, config: RoutingConfig, tasks: int | None = None
+    flight_only: DataFrame, candidates: DataFrame, config: RoutingConfig, rows: int | None = None
 ) -> DataFrame:
     """The flight-only paths and each market's best new truck paths, with ``served`` and ``truck_rank``.
 
@@ -134,13 +151,13 @@ def add_truck_paths(
     are already served without a join, and leaves the result partitioned for the ranking.
 
     Adaptive execution sizes tasks by compressed bytes, but these rows are wide and are sorted many
-    times over. A number of ``tasks`` keeps each of them small, and those of all later steps too.
+    times over. A bound on the ``rows`` of both sets keeps each task small, and those of all later steps too.
     """
     existing = flight_only.selectExpr("*", "false AS front_truck", "false AS end_truck")
     places = f"IF(served, {config.served_market_truck_paths}, {config.new_market_truck_paths})"
     so_far = market_so_far(f"kind = 'truck', {_TRUCK_ORDER}")
     return (
-        preferred_variants(stack([existing.selectExpr(*candidates.columns), candidates]), tasks)
+        preferred_variants(stack([existing.selectExpr(*candidates.columns), candidates]), rows)
         .selectExpr(
             "*",
             f"bool_or(kind <> 'truck') OVER {so_far} AS served",

@@ -13,7 +13,6 @@ from freightpaths.operators.geography import DetourLimits, Geography
 from freightpaths.operators.paths import finalize
 from freightpaths.operators.search import PathSearch
 from freightpaths.runtime.concurrency import concurrently
-from freightpaths.runtime.joins import tasks_for
 from freightpaths.runtime.stage import Stage, materialize
 from freightpaths.sources.files import no_rows
 from freightpaths.sources.inputs import Inputs
@@ -169,19 +168,31 @@ class Run:
         self._beside_schedule(lambda: (self.truck_edges, self.entered_paths))
         return concurrently(self.spark, lambda: materialize(self.flight_only_paths), lambda: self.truck_legs)[0]
 
+    @cached_property
+    def truck_base(self) -> Stage:
+        """The flight-only paths that are worth extending."""
+        return self.stored_flight_only.narrowed(lambda paths: trucks.base_pool(paths, self.config))
+
+    @cached_property
+    def truck_extensions(self) -> int:
+        """The most rows that :attr:`truck_candidates` can have, counted without building any."""
+        base = self.truck_base
+        return self.truck_legs.count_extensions(base.frame)
+
     @cached_property
     def truck_candidates(self) -> DataFrame:
         """The base paths extended by trucks within the detour and gateway rules, in all variants."""
-        base = self.stored_flight_only.narrowed(lambda paths: trucks.base_pool(paths, self.config))
-        proposals = trucks.truck_proposals(base, self.flight_edges, self.truck_legs, self.config)
+        proposals = trucks.truck_proposals(
+            self.truck_base, self.flight_edges, self.truck_legs, self.config, self.truck_extensions
+        )
         return trucks.truck_candidates(proposals, self.limits)
 
     @cached_property
     def paths(self) -> DataFrame:
         """All selected paths of the four kinds."""
         flown = self.stored_flight_only
-        tasks = tasks_for(flown.rows * self.truck_legs.growth)
-        return finalize(trucks.add_truck_paths(flown.frame, self.truck_candidates, self.config, tasks))
+        rows = flown.rows + self.truck_extensions
+        return finalize(trucks.add_truck_paths(flown.frame, self.truck_candidates, self.config, rows))
 
     @cached_property
     def stored_paths(self) -> Stage:

@@ -13,7 +13,7 @@ from freightpaths.functions.routes import MARKET, ROUTE_KEY
 from freightpaths.operators import ranking, selection
 from freightpaths.operators.paths import PATH_COLUMNS, to_wide
 from freightpaths.plans.run import Run
-from freightpaths.runtime.joins import spread, tasks_for
+from freightpaths.runtime.joins import spread_to_sort
 from freightpaths.runtime.stage import materialize, store
 
 # The kinds of path in each stage of the search. No route is of two kinds, so what a step added is
@@ -106,4 +106,4 @@ def register_views(stages: Mapping[str, DataFrame], prefix: str = "") -> None:
 
 def _by_market(run: Run) -> DataFrame:
     """The stored paths, dealt out for ranking by their number. By bytes, a task would get too many to sort."""
-    return spread(run.stored_paths.frame, tasks_for(run.stored_paths.rows), *MARKET)
+    return spread_to_sort(run.stored_paths.frame, run.stored_paths.rows, *MARKET)

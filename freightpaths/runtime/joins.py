@@ -17,15 +17,27 @@ ROWS_PER_SALT = 128
 # Fewer rows of output than this are not worth a task of their own.
 _ROWS_PER_TASK = 30_000
 
+# A path takes about a kilobyte in all the sorts that rank it, so this many take about half a gigabyte.
+_MOST_ROWS_HELD = 500_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def spread(frame: DataFrame, tasks: int, *keys: str) -> DataFrame:
-    """Repartition for so many tasks, up to the session's shuffle partitions, which adaptive execution may not merge."""
-    return frame.repartition(_affordable(frame, tasks), *keys)
+def spread(frame: DataFrame, tasks: int, *keys: str, holding: int = 0) -> DataFrame:
+    """Repartition for so many tasks, up to the session's shuffle partitions, which adaptive execution may not merge.
+
+    ``holding`` is how many rows the tasks will keep in memory between them. If those are too many for
+    the session's partitions, there are more tasks instead of larger ones.
+    """
+    return frame.repartition(_affordable(frame, tasks, holding), *keys)
+
+
+def spread_to_sort(frame: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """:func:`spread` at most so many ``rows`` over tasks whose size does not grow with their number."""
+    return spread(frame, tasks_for(rows), *keys, holding=rows)
 
 
 def spread_fully(frame: DataFrame, *keys: str) -> DataFrame:
@@ -38,9 +50,9 @@ def compact(stage: Stage) -> Stage:
     return stage.narrowed(lambda frame: frame.coalesce(max(tasks_for(stage.rows), 1)))
 
 
-def has_too_few_partitions(stage: Stage, tasks: int) -> bool:
+def has_too_few_partitions(stage: Stage, tasks: int, holding: int = 0) -> bool:
     """Whether :func:`spread` would more than double the stage's tasks, and so be worth its shuffle."""
-    wanted = _affordable(stage.frame, tasks)
+    wanted = _affordable(stage.frame, tasks, holding)
     return wanted > 2 and wanted > 2 * stage.frame.rdd.getNumPartitions()
 
 
@@ -79,5 +91,6 @@ def fan_out_join(left: Stage, right: Stage, on: list[str], growth: float = 20) -
     return spread(salted, tasks, *keys).join(spread(repeated, tasks, *keys).hint("merge"), keys).drop("salt")
 
 
-def _affordable(frame: DataFrame, tasks: int) -> int:
-    return max(1, min(tasks, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+def _affordable(frame: DataFrame, tasks: int, holding: int = 0) -> int:
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(tasks, partitions), ceil(holding / _MOST_ROWS_HELD))

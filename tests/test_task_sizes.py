@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from freightpaths import Inputs, Run
-from freightpaths.operators import schedule
+from freightpaths.operators import schedule, trucks
+from freightpaths.planning import outages
 from freightpaths.plans import stages
 from freightpaths.runtime import joins
-from tests.support.world import CONFIG
+from tests.support.sql import rows_of
+from tests.support.world import CONFIG, WIDE, World
 
 TASKS = 6
 
@@ -40,3 +44,51 @@ def test_the_export_that_is_compared_is_ranked_by_all_tasks(run):
 
 def test_the_guide_that_outages_are_measured_on_is_ranked_by_all_tasks(run):
     assert run.guide.rdd.getNumPartitions() == TASKS
+
+
+def trucked_network(world: World, airports: int, depots: int) -> Run:
+    """Flights from each of so many eastern airports to as many western ones. Every airport has depots of its own."""
+    for n in range(airports):
+        world.station(f"A{n:02}", n / 10, 10)
+        world.station(f"B{n:02}", n / 10, 50)
+        world.flights(*(f"A{n:02}-B{other:02}" for other in range(airports)))
+        for pickup, delivery in ("PD", "QE", "RF")[:depots]:
+            world.station(f"{pickup}{n:02}", n / 10, 9)
+            world.station(f"{delivery}{n:02}", n / 10, 51)
+            world.trucks(f"{pickup}{n:02}-A{n:02}", f"B{n:02}-{delivery}{n:02}")
+    return world.run()
+
+
+def task_sizes(rows) -> list[int]:
+    return [size for _, size in rows_of(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+
+
+@pytest.mark.parametrize("airports", [10, 20])
+def test_a_larger_network_gets_more_tasks_and_not_larger_ones(world, configure, monkeypatch, airports):
+    configure("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr(joins, "_MOST_ROWS_HELD", 100)
+    run = trucked_network(world, airports, depots=1)
+    for rows in (run.guide, run.truck_candidates, stages.run_stages(run)["export"]):
+        assert max(task_sizes(rows)) < 150
+    expected = [(f"{side}{n:02}", *[2 * airports] * 4) for side in "AB" for n in range(airports)]
+    assert rows_of(outages.station_outage_impact(run.guide)) == expected
+
+
+@pytest.mark.parametrize(("threshold", "depots", "extensions"), [("10m", 0, 0), ("10m", 3, 60), ("-1", 3, 60)])
+def test_truck_extensions_are_counted_before_they_are_built(world, configure, threshold, depots, extensions):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    run = trucked_network(world, 2, depots)
+    built = trucks.truck_proposals(run.truck_base, run.flight_edges, run.truck_legs, CONFIG)
+    assert run.truck_extensions == built.count() == extensions
+
+
+def test_a_task_that_counts_versions_builds_no_second_table_of_flights(world, capsys):
+    world.flight("AAA", "BBB", op_flight=1)
+    for _ in range(2):
+        world.flight("AAA", "BBB", WIDE, op_flight=1, published=date(2023, 12, 8))
+    counted = schedule.count_flights(world.run().operated_flights)
+    counted.explain()
+    assert all(step.count("HashAggregate") <= 1 for step in capsys.readouterr().out.split("- Exchange "))
+    assert [tuple(row) for row in counted.select("published", "flights", "widebodies").collect()] == [
+        (date(2023, 12, 8), 2, 2)
+    ]
